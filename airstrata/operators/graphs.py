@@ -1,0 +1,98 @@
+"""PageRank and shortest paths over a table of directed edges from ``src`` to ``dst``.
+
+Each step is one join and one aggregation. Several steps run as one Spark plan, which is then
+checkpointed and tested for convergence in the same pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from airstrata.workspace import materialize, materialize_measured
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """The ``score`` of every ``node`` under the edges' positive ``weight``; scores sum to 1.
+
+    Each score is within the relative ``tolerance`` of the fixed point.
+
+    The iteration solves ``mass = 1 + damping * inflow`` and lets the mass of nodes without
+    outgoing edges drain away. Spreading it evenly instead would only scale the solution, so the
+    final division by the sum accounts for it. Masses rise toward the solution, and once no step
+    adds more than ``tolerance`` to any of them, each lacks less than that share of its limit.
+    """
+    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    shares = edges.join(outflow, "src").select(
+        "src", "dst", (F.col("weight") / F.col("outflow")).alias("share")
+    )
+    links = _with_stays(shares, share=0.0)
+    mass = (1 + damping * F.sum(F.col("share") * F.col("mass"))).alias("mass")
+    before = _own("mass").alias("mass_before")
+
+    masses = _iterate(
+        links.where("is_stay").select(F.col("src").alias("node"), F.lit(1.0).alias("mass")),
+        lambda nodes: _send(nodes, links, mass, before),
+        is_settled=F.col("mass") - F.col("mass_before") <= tolerance,
+        steps_per_plan=10,
+    )
+    total = masses.agg(F.sum("mass")).scalar()
+    return masses.select("node", (F.col("mass") / total).alias("score"))
+
+
+def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The least ``hops`` and the least ``total_cost`` from any source ``node`` to each other.
+
+    The edges' ``cost`` is a whole number and not negative. The two minima may belong to
+    different paths. Nodes that cannot be reached do not appear.
+    """
+    links = _with_stays(edges.select("src", "dst", "cost", F.lit(1).alias("hop")), cost=0, hop=0)
+    measures = [
+        F.min(F.col("hops") + F.col("hop")).alias("hops"),
+        F.min(F.col("total_cost") + F.col("cost")).alias("total_cost"),
+        _own("total_cost").alias("cost_before"),
+    ]
+    reached = _iterate(
+        sources.select("node", F.lit(0).alias("hops"), F.lit(0).cast("bigint").alias("total_cost")),
+        lambda nodes: _send(nodes, links, *measures),
+        is_settled=F.col("total_cost").eqNullSafe(F.col("cost_before")),
+        steps_per_plan=5,
+    )
+    return reached.select("node", "hops", "total_cost")
+
+
+def _with_stays(edges: DataFrame, **neutral: float) -> DataFrame:
+    """Add an edge from every node to itself, by which it keeps its row and its last value."""
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    stays = nodes.withColumns(
+        {"dst": F.col("src"), "is_stay": F.lit(True)}
+        | {name: F.lit(value) for name, value in neutral.items()}
+    )
+    return materialize(edges.withColumn("is_stay", F.lit(False)).unionByName(stays))
+
+
+def _own(name: str) -> Column:
+    """Aggregate: the value that the node itself had before the step."""
+    return F.max(F.when(F.col("is_stay"), F.col(name)))
+
+
+def _send(nodes: DataFrame, links: DataFrame, *measures: Column) -> DataFrame:
+    """Pass each node's row along its edges, and aggregate what arrives at each node."""
+    arrivals = links.join(nodes.hint("shuffle_hash"), F.col("src") == F.col("node"))
+    return arrivals.groupBy(F.col("dst").alias("node")).agg(*measures)
+
+
+def _iterate(
+    nodes: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    is_settled: Column,
+    steps_per_plan: int,
+) -> DataFrame:
+    while True:
+        for _ in range(steps_per_plan):
+            nodes = step(nodes)
+        nodes, measured = materialize_measured(nodes, unsettled=F.count_if(~is_settled))
+        if measured["unsettled"] == 0:
+            return nodes
