@@ -20,8 +20,12 @@ def distance_km(
     north = F.sin(F.radians(column(lat_b) - column(lat_a)) / 2)
     east = F.sin(F.radians(column(lon_b) - column(lon_a)) / 2)
     haversine = F.pow(north, 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(east, 2)
-    # Rounding can lift the haversine of antipodes just above 1, where asin is NaN.
-    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2)
+    return _half_chord_to_km(F.sqrt(haversine))
+
+
+def _half_chord_to_km(half_chord: Column) -> Column:
+    # Rounding can lift the half chord of antipodes just above 1, where asin is NaN.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(half_chord), F.pi() / 2)
 
 
 def wrap_degrees(angle: ColumnOrName) -> Column:
@@ -47,6 +51,12 @@ def unit_vector(
     return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
 
 
+def arc_km(dx: ColumnOrName, dy: ColumnOrName, dz: ColumnOrName) -> Column:
+    """The great-circle distance between two unit vectors, given their difference."""
+    chord = F.sqrt(F.pow(dx, 2) + F.pow(dy, 2) + F.pow(dz, 2))
+    return _half_chord_to_km(chord / 2)
+
+
 def position_of(x: ColumnOrName, y: ColumnOrName, z: ColumnOrName) -> list[Column]:
     """The ``latitude`` and ``longitude`` under a vector of any length."""
     return [

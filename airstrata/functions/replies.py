@@ -57,19 +57,25 @@ def poll_outcome(status: ColumnOrName, parsed: ColumnOrName) -> Column:
     )
 
 
-def vector_values(state: ColumnOrName) -> Column:
-    """The values of a state vector; null if the element of ``states`` is not a list."""
-    return F.try_variant_get(state, "$", "array<variant>")
+def raw_value(vector: ColumnOrName, position: int) -> Column:
+    """The JSON value at a position of a state vector; null if the vector is too short."""
+    return F.try_variant_get(vector, f"$[{position}]", "variant")
 
 
-def convert_value(value: Column, data_type: DataType) -> Column:
-    """A raw JSON value as ``data_type``, or null if it cannot be converted.
+def is_vector(state: ColumnOrName) -> Column:
+    """Whether an element of ``states`` is a list. Only those without a first value are inspected."""
+    return raw_value(state, 0).isNotNull() | F.schema_of_variant(state).startswith("ARRAY")
+
+
+def typed_value(vector: ColumnOrName, position: int, data_type: DataType) -> Column:
+    """The value at a position of a state vector as ``data_type``, or null if there is none such.
 
     Numeric columns take numbers, numeric strings and booleans; whole-number columns cut a
     fraction toward zero but refuse a string with one. Lists and objects are not text.
     """
-    converted = F.try_variant_get(value, "$", data_type.simpleString())
+    converted = F.try_variant_get(vector, f"$[{position}]", data_type.simpleString())
     if not isinstance(data_type, StringType):
         return converted
     looks_nested = F.substring(converted, 1, 1).isin("[", "{")
-    return F.when(~looks_nested | (F.schema_of_variant(value) == "STRING"), converted)
+    is_text = F.schema_of_variant(raw_value(vector, position)) == "STRING"
+    return F.when(~looks_nested | is_text, converted)

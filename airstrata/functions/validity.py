@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def valid_coordinates(
 
 def valid_altitude(altitude: ColumnOrName = "baro_altitude", floor: float = 0) -> Column:
     """The altitude is not below the floor. Null and NaN pass."""
-    return F.isnull(altitude) | (column(altitude) >= floor)
+    # NaN is named because Parquet's statistics ignore it: a file of NaNs and negatives would be skipped.
+    return F.isnull(altitude) | F.isnan(altitude) | (column(altitude) >= floor)
 
 
 def valid_address(address: ColumnOrName = "icao24") -> Column:
@@ -43,11 +46,13 @@ RULES = {
 }
 
 
+@cache
 def is_valid_report() -> Column:
     """All rules as one conjunction, most of which Spark pushes into the file scan."""
     return all_of(rule() for rule in RULES.values())
 
 
+@cache
 def rejection_reason() -> Column:
     """The name of the first rule that the row breaks; null for a valid row."""
     return F.coalesce(*[F.when(~rule(), reason) for reason, rule in RULES.items()])

@@ -49,5 +49,6 @@ def floor_div(value: ColumnOrName, size: float) -> Column:
 
 
 def ascii_upper(text: ColumnOrName) -> Column:
-    """Upper case for a to z only; ``upper`` would also rewrite letters such as ß."""
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    """Upper case for a to z only. The much faster ``upper`` is safe for pure ASCII alone."""
+    letter_by_letter = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(F.octet_length(text) == F.length(text), F.upper(text)).otherwise(letter_by_letter)

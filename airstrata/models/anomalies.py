@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import MINUTE
 from airstrata.functions.flight import is_airborne
-from airstrata.functions.geo import EARTH_RADIUS_KM, unit_vector, wrap_degrees
+from airstrata.functions.geo import arc_km, unit_vector, wrap_degrees
 from airstrata.functions.values import finite
 from airstrata.models.moments import Moments
+from airstrata.schemas import REPORT_KEY
 from airstrata.tracks import track
-from airstrata.tracks.legs import reports_in_legs
+from airstrata.tracks.legs import aggregate_legs
+from airstrata.tracks.track import MAX_GAP_SECONDS, TRACK
 from airstrata.workspace import materialize
 
 # The features of each aspect, with the size below which a value is as good as zero.
@@ -44,39 +46,48 @@ def leg_features(silver: DataFrame) -> DataFrame:
     is in degrees per minute, and ``jump_share`` is the share of impossible steps. The two
     mismatches compare a reported rate with the one that consecutive reports imply.
     """
-    measured = ("baro_altitude", "velocity", "true_track", "vertical_rate")
-    reports = reports_in_legs(
-        silver, "latitude", "longitude", "on_ground", *[finite(name).alias(name) for name in measured]
-    )
+    measured = [finite(name).alias(name) for name in ("baro_altitude", "velocity", "true_track", "vertical_rate")]
+    direction = [axis.alias(name) for name, axis in zip("xyz", unit_vector())]
+    reports = silver.select(*REPORT_KEY, "on_ground", *direction, *measured)
     km, seconds, is_plausible = F.col("km"), F.col("seconds"), F.col("is_plausible")
-    in_air = is_airborne() & is_airborne("previous.on_ground") & (seconds > 0)
-    steps = reports.withColumns({"km": track.step_km(), "seconds": track.step_seconds()}).withColumn(
-        "is_plausible", F.when(in_air, track.is_reachable(km, seconds))
-    )
-
-    def flown(value: Column) -> Column:
-        return F.when(is_plausible, value)
 
     def change(name: str) -> Column:
         return F.col(name) - F.col("previous")[name]
 
-    moves = zip(unit_vector(), unit_vector("previous.latitude", "previous.longitude"))
-    chord = F.sqrt(sum(F.pow(F.sum(flown(here - there)), 2) for here, there in moves))
-    direct_km = 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / 2, F.lit(1.0)))
-    features = {
-        "detour": F.greatest(1 - F.try_divide(direct_km, F.sum(flown(km))), F.lit(0.0)),
-        "turn_rate": F.avg(flown(F.abs(wrap_degrees(change("true_track"))) * MINUTE / seconds)),
-        "jump_share": F.avg((~is_plausible).cast("double")),
-        "mean_speed": F.avg(flown(F.col("velocity"))),
-        "speed_mismatch": F.avg(flown(F.abs(F.col("velocity") - km * 1000 / seconds))),
-        "mean_altitude": F.avg(flown(F.col("baro_altitude"))),
-        "climb_activity": F.avg(flown(F.abs("vertical_rate"))),
-        "climb_mismatch": F.avg(flown(F.abs(F.col("vertical_rate") - change("baro_altitude") / seconds))),
+    def flown(value: Column) -> Column:
+        return F.when(is_plausible, value)
+
+    in_air = is_airborne() & is_airborne("previous.on_ground") & (seconds > 0)
+    steps = (
+        TRACK.steps(reports, MAX_GAP_SECONDS)
+        .withColumns({"km": arc_km(*map(change, "xyz")), "seconds": track.step_seconds()})
+        .withColumn("is_plausible", F.when(in_air, track.is_reachable(km, seconds)))
+    )
+    averaged = {
+        "turn_rate": flown(F.abs(wrap_degrees(change("true_track"))) * MINUTE / seconds),
+        "jump_share": (~is_plausible).cast("double"),
+        "mean_speed": flown(F.col("velocity")),
+        "speed_mismatch": flown(F.abs(F.col("velocity") - km * 1000 / seconds)),
+        "mean_altitude": flown(F.col("baro_altitude")),
+        "climb_activity": flown(F.abs("vertical_rate")),
+        "climb_mismatch": flown(F.abs(F.col("vertical_rate") - change("baro_altitude") / seconds)),
     }
-    return (
-        steps.groupBy("icao24", "leg_no")
-        .agg(*track.run_extent(), *[feature.alias(name) for name, feature in features.items()])
-        .where(F.isnotnull("jump_share"))
+    summed = {
+        "reports": F.lit(1),
+        "km": flown(km),
+        **{axis: flown(change(axis)) for axis in "xyz"},
+        **averaged,
+        **{f"{name}_steps": value.isNotNull().cast("int") for name, value in averaged.items()},
+    }
+    legs = aggregate_legs(steps, **{name: (F.sum, value) for name, value in summed.items()})
+    return legs.where(F.col("jump_share_steps") > 0).select(
+        "icao24",
+        "leg_no",
+        "start_time",
+        "end_time",
+        "reports",
+        F.greatest(1 - F.try_divide(arc_km(*"xyz"), km), F.lit(0.0)).alias("detour"),
+        *[F.try_divide(name, f"{name}_steps").alias(name) for name in averaged],
     )
 
 

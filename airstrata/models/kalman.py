@@ -19,10 +19,11 @@ _OUTLIER_PASSES = 2
 
 
 class Noise(NamedTuple):
-    """Standard deviations: of a measurement, of the rate's change per root second, of any rate."""
+    """Standard deviations. A drift is the change of the rate per square root of a second."""
 
     measurement: float
-    drift: float
+    steady_drift: float
+    manoeuvre_drift: float
     initial_rate: float
 
 
@@ -37,35 +38,55 @@ class Estimate(NamedTuple):
 
 
 def smooth_robustly(times: np.ndarray, measured: np.ndarray, starts: np.ndarray, noise: Noise) -> Estimate:
-    """Smooth n x d measurements, NaN where missing, leaving out those that fit no smooth path.
+    """Smooth n x d measurements, NaN where missing. ``starts`` marks each series' first point.
 
-    ``starts`` marks the first point of each series, and times rise within a series.
+    The first passes allow for a manoeuvre anywhere, and leave out measurements that fit no such
+    path. The last pass allows for one only where those found one, and so smooths the rest more.
     """
     measured, series = measured.copy(), np.cumsum(starts)
-    state, covariance = _smooth(times, measured, starts, noise)
+    drift = np.full(len(times), noise.manoeuvre_drift)
+    state, covariance = _smooth(times, measured, starts, drift, noise)
     for _ in range(_OUTLIER_PASSES):
         # Scaled like this, a residual equals the one from smoothing without its own point.
-        variance = np.maximum(noise.measurement**2 - covariance[:, 0, 0], 1e-6)
+        variance = np.maximum(noise.measurement**2 - covariance[:, 0, 0], 1e-3)
         surprise = np.nan_to_num(np.linalg.norm(measured - state[:, 0], axis=1) / np.sqrt(variance))
-        before = np.where(starts, 0, np.roll(surprise, 1))
-        after = np.roll(np.where(starts, 0, surprise), -1)
-        is_outlier = (surprise > _OUTLIER_DEVIATIONS) & (surprise > before) & (surprise >= after)
+        is_outlier = (surprise > _OUTLIER_DEVIATIONS) & (surprise == _peak_nearby(surprise, starts))
         if not is_outlier.any():
             break
         measured[is_outlier] = np.nan
         redo = np.isin(series, series[is_outlier])
-        state[redo], covariance[redo] = _smooth(times[redo], measured[redo], starts[redo], noise)
+        state[redo], covariance[redo] = _smooth(times[redo], measured[redo], starts[redo], drift[redo], noise)
 
     is_used = ~np.isnan(measured[:, 0])
-    support = np.bincount(series, is_used)[series]
+    drift = _local_drift(times, state[:, 1], starts, is_used, noise)
+    state, covariance = _smooth(times, measured, starts, drift, noise)
     error = np.sqrt(np.maximum(np.diagonal(covariance, axis1=1, axis2=2), 0))
+    # It takes one measurement to know a value and two to know a rate.
+    support = np.bincount(series, is_used)[series]
     for order in (0, 1):
         state[support <= order, order] = error[support <= order, order] = np.nan
     return Estimate(state[:, 0], state[:, 1], error[:, 0], error[:, 1], is_used)
 
 
+def _peak_nearby(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The greatest of each value, none of them negative, and its two neighbours in the series."""
+    before, after = np.where(starts, 0, np.roll(values, 1)), np.roll(np.where(starts, 0, values), -1)
+    return np.maximum.reduce([before, values, after])
+
+
+def _local_drift(
+    times: np.ndarray, rate: np.ndarray, starts: np.ndarray, is_used: np.ndarray, noise: Noise
+) -> np.ndarray:
+    """The drift that ``rate`` shows around each step. Unobserved steps are never taken for steady."""
+    seconds = np.where(starts, np.inf, np.diff(times, prepend=0))
+    shown = np.linalg.norm(np.diff(rate, axis=0, prepend=0), axis=1) / np.sqrt(seconds * rate.shape[1])
+    unknown = np.sqrt(noise.steady_drift * noise.manoeuvre_drift)
+    least = np.where(is_used & np.roll(is_used, 1), noise.steady_drift, unknown)
+    return np.clip(_peak_nearby(shown, starts), least, noise.manoeuvre_drift)
+
+
 def _smooth(
-    times: np.ndarray, measured: np.ndarray, starts: np.ndarray, noise: Noise
+    times: np.ndarray, measured: np.ndarray, starts: np.ndarray, drift: np.ndarray, noise: Noise
 ) -> tuple[np.ndarray, np.ndarray]:
     """Filter forward, then correct backward (Rauch, Tung and Striebel).
 
@@ -77,7 +98,7 @@ def _smooth(
 
     dt = np.where(starts, 0, np.diff(times, prepend=0)).astype(float)[:, None, None]
     motion = np.eye(2) + dt * np.eye(2, k=1)
-    disturbance = noise.drift**2 * np.block([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]])
+    disturbance = drift[:, None, None] ** 2 * np.block([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]])
     error_variance = np.where(np.isnan(measured[:, :1]), np.inf, noise.measurement**2)[:, None]
     observed = np.nan_to_num(measured)[:, None]
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import HOUR, MINUTE, period_start
-from airstrata.functions.geo import EARTH_RADIUS_KM, position_of, unit_vector
+from airstrata.functions.geo import EARTH_RADIUS_KM, arc_km, position_of, unit_vector
 from airstrata.functions.values import finite, floor_div
 from airstrata.models.kalman import Noise, smooth_robustly
 from airstrata.operators.batches import map_sorted_groups, ship_with_tasks
@@ -25,9 +25,10 @@ from airstrata.tracks.track import MAX_GAP_SECONDS, TRACK, is_reachable
 
 ship_with_tasks(__name__)
 
-HORIZONTAL_NOISE = Noise(measurement=60.0, drift=10.0, initial_rate=300.0)
-VERTICAL_NOISE = Noise(measurement=20.0, drift=1.5, initial_rate=20.0)
+HORIZONTAL_NOISE = Noise(measurement=60.0, steady_drift=0.1, manoeuvre_drift=10.0, initial_rate=300.0)
+VERTICAL_NOISE = Noise(measurement=20.0, steady_drift=0.03, manoeuvre_drift=1.5, initial_rate=20.0)
 
+_EARTH_RADIUS_METRES = EARTH_RADIUS_KM * 1000
 _MARGIN_SECONDS = MAX_GAP_SECONDS + 300
 _VOTERS = (-2, -1, 1, 2)
 
@@ -55,21 +56,21 @@ def smooth_tracks(silver: DataFrame, slice_seconds: int = 4 * HOUR) -> DataFrame
 def _can_reach(other: Column) -> Column:
     """Whether the row's ``fix`` and another one can belong to the same flight."""
     fix = F.col("fix")
-    chord_km = F.sqrt(sum(F.pow(fix[axis] - other[axis], 2) for axis in "xyz")) / 1000
-    return is_reachable(chord_km, F.abs(fix["time_position"] - other["time_position"]))
+    km = arc_km(*[fix[axis] - other[axis] for axis in "xyz"])
+    return is_reachable(km, F.abs(fix["time_position"] - other["time_position"]))
 
 
 def _vote_out_jumps(silver: DataFrame, timeline: Timeline) -> DataFrame:
     """One row per slice and second. ``fix`` is null if most of its neighbours cannot reach it."""
     time, window = F.col("time_position"), timeline.in_order()
-    metres = [(axis * EARTH_RADIUS_KM * 1000).alias(name) for name, axis in zip("xyz", unit_vector())]
+    direction = [axis.alias(name) for name, axis in zip("xyz", unit_vector())]
     reports = silver.select(*REPORT_KEY, "latitude", "longitude", finite("baro_altitude").alias("altitude"))
     # Later reports of the same second repeat the position beside an altitude that has moved on.
     points = (
         timeline.with_margins(reports, _MARGIN_SECONDS, _MARGIN_SECONDS)
         .withColumn("previous_time", F.lag(time).over(window))
         .where(~F.col("previous_time").eqNullSafe(time))
-        .withColumn("fix", F.struct(time, *metres))
+        .withColumn("fix", F.struct(time, *direction))
     )
     voters = {f"voter_{i}": F.lag("fix", offset).over(window) for i, offset in enumerate(_VOTERS)}
 
@@ -107,7 +108,7 @@ def _bridge_gaps(points: DataFrame) -> DataFrame:
         "segment",
         "time",
         is_reported.alias("is_reported"),
-        *[F.when(is_reported, F.col("fix")[axis]).alias(axis) for axis in "xyz"],
+        *[F.when(is_reported, F.col("fix")[axis] * _EARTH_RADIUS_METRES).alias(axis) for axis in "xyz"],
         F.when(is_reported, F.col("altitude")).alias("altitude"),
     )
 

@@ -4,6 +4,7 @@ What the models learn cannot be stated in SQL; the tests judge that by its accur
 """
 
 from airstrata.operators.sql import KEY, date_and_hour_of
+from airstrata.places.sql import ROUTE_MATRIX
 
 _CUT = "epoch(DATE '2025-12-30')::BIGINT"
 
@@ -26,3 +27,7 @@ SELECT origin_country, {date_and_hour_of("hour_start")},
        count(*) FILTER (last_contact // 3600 * 3600 = hour_start - 86400) AS day_before
 FROM hours JOIN silver_reports USING (origin_country) GROUP BY ALL
 """
+
+TRIPS_BETWEEN_AIRFIELDS = f"""
+SELECT origin_id, destination_id, trips FROM ({ROUTE_MATRIX}) WHERE origin_id <> destination_id
+"""

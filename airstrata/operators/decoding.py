@@ -31,14 +31,13 @@ def triage_polls(polls: DataFrame) -> DataFrame:
 def explode_states(polls: DataFrame) -> DataFrame:
     """Replace each poll's ``body`` by one row per state vector.
 
-    ``state_index`` is the vector's place in the reply and ``vector`` its raw values. Failed,
+    ``state_index`` is the vector's place in the reply and ``vector`` is a variant. Failed,
     empty and malformed polls give no rows, and neither do elements that are not lists.
     """
-    states = F.transform(replies.reply_states("_reply"), lambda state: replies.vector_values(state))
     return (
         _parsed(polls.where(F.col("status") == replies.HTTP_OK))
-        .select("*", F.posexplode(states).alias("state_index", "vector"))
-        .where(F.isnotnull("vector"))
+        .select("*", F.posexplode(replies.reply_states("_reply")).alias("state_index", "vector"))
+        .where(replies.is_vector("vector"))
         .drop("_reply")
     )
 
@@ -49,7 +48,7 @@ def normalize_states(vectors: DataFrame, schema: StructType) -> DataFrame:
     Extra positions are ignored. Missing ones and values that cannot be converted become null.
     """
     columns = [
-        replies.convert_value(F.get("vector", position), field.dataType).alias(field.name)
+        replies.typed_value("vector", position, field.dataType).alias(field.name)
         for position, field in enumerate(schema)
     ]
     return vectors.select(*columns, *[name for name in vectors.columns if name != "vector"])

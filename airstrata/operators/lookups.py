@@ -41,7 +41,8 @@ class Lookup:
         limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         if self.size <= int(limit):
             return facts.join(F.broadcast(self.rows), list(on), how)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), _SALTS))
+        # A retried task draws the same salts again, and even identical rows do not all get the same.
+        salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), _SALTS))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

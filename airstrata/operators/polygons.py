@@ -19,6 +19,8 @@ from airstrata.operators.lookups import Lookup
 _CELL_HEIGHT = 0.25
 _CELL_WIDTH = 4.0
 
+_FEW_EDGES = 6
+
 
 @dataclass(frozen=True)
 class PolygonIndex:
@@ -52,28 +54,31 @@ class PolygonIndex:
             is_near = is_near & condition
         return (
             self.pieces.join(placed, ["_cell_row", "_cell_column"])
-            .where(is_near & _encloses(F.col("_edges"), F.col("longitude"), F.col("latitude")))
+            .where(is_near & _is_enclosed())
             .drop("_cell_row", "_cell_column", "_west", "_east", "_edges")
         )
 
 
 def _with_edges(polygons: DataFrame) -> DataFrame:
-    """Replace ``boundary`` by ``_edges``, each running from (x1, y1) to (x2, y2)."""
+    """Replace ``boundary`` by ``_edges``, each from its southern end (x1, y1) to (x2, y2)."""
     corners = F.col("boundary")
     is_usable = (F.size(corners) >= 3) & F.forall(
         corners, lambda corner: is_finite(corner["longitude"]) & is_finite(corner["latitude"])
     )
     successors = F.concat(F.slice(corners, 2, F.size(corners)), F.slice(corners, 1, 1))
-    edges = F.zip_with(
-        corners,
-        successors,
-        lambda start, end: F.struct(
-            start["longitude"].alias("x1"),
-            start["latitude"].alias("y1"),
-            end["longitude"].alias("x2"),
-            end["latitude"].alias("y2"),
-        ),
-    )
+
+    def northward(a: Column, b: Column) -> Column:
+        def edge(start: Column, end: Column) -> Column:
+            return F.struct(
+                start["longitude"].alias("x1"),
+                start["latitude"].alias("y1"),
+                end["longitude"].alias("x2"),
+                end["latitude"].alias("y2"),
+            )
+
+        return F.when(a["latitude"] <= b["latitude"], edge(a, b)).otherwise(edge(b, a))
+
+    edges = F.zip_with(corners, successors, northward)
     return polygons.where(is_usable).withColumn("_edges", edges).drop("boundary")
 
 
@@ -82,11 +87,10 @@ def _cut_into_cells(polygons: DataFrame) -> DataFrame:
     south, west = F.col("_cell_row") * _CELL_HEIGHT, F.col("_cell_column") * _CELL_WIDTH
 
     def meets_row(edge: Column) -> Column:
-        ends = edge["y1"], edge["y2"]
-        return (F.greatest(*ends) >= south) & (F.least(*ends) <= south + _CELL_HEIGHT)
+        return (edge["y2"] >= south) & (edge["y1"] <= south + _CELL_HEIGHT)
 
     longitudes = F.concat(edges["x1"], edges["x2"])
-    rows = _cells_between(F.array_min(edges["y1"]), F.array_max(edges["y1"]), _CELL_HEIGHT, 90)
+    rows = _cells_between(F.array_min(edges["y1"]), F.array_max(edges["y2"]), _CELL_HEIGHT, 90)
     return (
         polygons.withColumn("_cell_row", rows)
         .withColumn("_edges", F.filter(edges, meets_row))
@@ -102,17 +106,20 @@ def _cells_between(low: Column, high: Column, size: float, limit: int) -> Column
     return F.explode(F.sequence(first, last))
 
 
-def _encloses(edges: Column, x: Column, y: Column) -> Column:
-    def crossings(edge: Column) -> Column:
-        """1 if a ray east from the point crosses the edge, null if the point lies on it."""
-        x1, y1, x2, y2 = edge["x1"], edge["y1"], edge["x2"], edge["y2"]
-        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        return (
-            F.when(~y.between(F.least(y1, y2), F.greatest(y1, y2)), 0)
-            .when(x.between(F.least(x1, x2), F.greatest(x1, x2)) & (side == 0), None)
-            .when(((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1)), 1)
-            .otherwise(0)
-        )
+def _crossings(edge: str) -> str:
+    """SQL: 1 if a ray east from the point crosses the edge, 0 if not, null if the point is on it."""
+    x1, y1, x2, y2 = (f"{edge}.{name}" for name in ("x1", "y1", "x2", "y2"))
+    point_east, edge_east = f"({y2} - {y1}) * (longitude - {x1})", f"({x2} - {x1}) * (latitude - {y1})"
+    return f"""CASE
+        WHEN {y1} IS NULL OR latitude < {y1} OR latitude > {y2} THEN 0
+        WHEN {point_east} < {edge_east} THEN int(latitude < {y2})
+        WHEN {point_east} > {edge_east} THEN 0
+        WHEN longitude < least({x1}, {x2}) OR longitude > greatest({x1}, {x2}) THEN 0
+    END"""
+
 
-    count = F.aggregate(edges, F.lit(0), lambda total, edge: total + crossings(edge))
-    return F.coalesce(count % 2 == 1, F.lit(True))
+def _is_enclosed() -> Column:
+    # Spark compiles plain expressions but interprets a loop, so the usual few edges are spelled out.
+    few = " + ".join(_crossings(f"get(_edges, {index})") for index in range(_FEW_EDGES))
+    many = f"aggregate(_edges, 0, (total, edge) -> total + {_crossings('edge')})"
+    return F.expr(f"coalesce(if(size(_edges) <= {_FEW_EDGES}, {few}, {many}) % 2 = 1, true)")

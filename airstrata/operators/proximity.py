@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.flight import is_airborne
-from airstrata.functions.geo import EARTH_RADIUS_KM, unit_vector
+from airstrata.functions.geo import EARTH_RADIUS_KM, arc_km, unit_vector
 from airstrata.functions.values import all_of, floor_div, is_finite
 from airstrata.operators.lookups import Lookup
 
@@ -121,8 +121,7 @@ def _match(
     def difference(name: str) -> Column:
         return F.col(f"a.{name}") - F.col(f"b.{name}")
 
-    chord = F.sqrt(sum(F.pow(difference(axis), 2) for axis in "xyz"))
-    distance = 2 * EARTH_RADIUS_KM * F.asin(chord / 2)
+    distance = arc_km(*map(difference, "xyz"))
     is_close = [
         *[F.col(f"a.{name}") == F.col(f"b.{name}") for name in _CELL],
         F.col("a.copied").bitwiseAND(F.col("b.copied")) == 0,

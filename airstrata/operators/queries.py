@@ -19,7 +19,8 @@ def poll_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the state vectors of all replies, with the number of values in each."""
     vectors = decoding.explode_states(dataset.polls(spark, data_dir))
-    return vectors.select("poll_id", "state_index", F.size("vector").alias("value_count"))
+    values = F.col("vector").cast("array<variant>")
+    return vectors.select("poll_id", "state_index", F.size(values).alias("value_count"))
 
 
 def state_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions import clock, flight
@@ -13,27 +14,38 @@ from airstrata.schemas import GOLD_KEY
 
 def enrich_reports(reports: DataFrame, impossible_speed_as_null: bool = False) -> DataFrame:
     """Add the horizontal speed, the UTC time of the last contact, the phase and two flags."""
-    return reports.withColumns(
-        {
-            "horizontal_speed": flight.horizontal_speed(impossible_as_null=impossible_speed_as_null),
-            "timestamp_utc": clock.utc_text("last_contact"),
-            "date": clock.utc_date("last_contact"),
-            "hour": clock.utc_hour("last_contact"),
-            "flight_phase": flight.flight_phase(),
-            "is_high_altitude": flight.is_high_altitude(),
-            "is_fast": flight.is_fast(),
-        }
-    )
+    return reports.withColumns(_derived_columns(impossible_speed_as_null))
 
 
 def summarize_traffic(enriched: DataFrame, keys: Sequence[str] = GOLD_KEY) -> DataFrame:
-    """The gold measures per key, for a batch or a stream. A "flight" is one report.
+    """The gold measures per key, for a batch or a stream. A "flight" is one report."""
+    return enriched.groupBy(*keys).agg(*_gold_measures())
+
+
+def hourly_country_stats(silver: DataFrame, impossible_speed_as_null: bool = False) -> DataFrame:
+    """Gold rows: one per country and UTC hour of last contact. Nulls form groups."""
+    return summarize_traffic(enrich_reports(silver, impossible_speed_as_null))
 
-    The number of phases is derived from the three phase counts: a distinct count would cost a
-    second shuffle, and streams do not support it.
-    """
-    phase_counts = [F.count_if(F.col("flight_phase") == phase) for phase in flight.FLIGHT_PHASES]
-    return enriched.groupBy(*keys).agg(
+
+@cache
+def _derived_columns(impossible_speed_as_null: bool) -> dict[str, Column]:
+    return {
+        "horizontal_speed": flight.horizontal_speed(impossible_as_null=impossible_speed_as_null),
+        "timestamp_utc": clock.utc_text("last_contact"),
+        "date": clock.utc_date("last_contact"),
+        "hour": clock.utc_hour("last_contact"),
+        "flight_phase": flight.flight_phase(),
+        "is_high_altitude": flight.is_high_altitude(),
+        "is_fast": flight.is_fast(),
+    }
+
+
+@cache
+def _gold_measures() -> tuple[Column, ...]:
+    in_phase = {phase: F.count_if(F.col("flight_phase") == phase) for phase in flight.FLIGHT_PHASES}
+    # A distinct count of the phases would cost a second shuffle, and streams do not support it.
+    phases_present = sum((count > 0).cast("bigint") for count in in_phase.values())
+    return (
         F.count("*").alias("total_flights"),
         F.count_if("is_high_altitude").alias("high_altitude_flights"),
         F.count_if("is_fast").alias("fast_flights"),
@@ -43,14 +55,6 @@ def summarize_traffic(enriched: DataFrame, keys: Sequence[str] = GOLD_KEY) -> Da
         F.avg("vertical_rate").alias("avg_vertical_rate"),
         F.max("baro_altitude").alias("max_altitude"),
         F.min("baro_altitude").alias("min_altitude"),
-        sum((count > 0).cast("bigint") for count in phase_counts).alias("flight_phases_detected"),
-        *[
-            count.alias(f"{phase}_flights")
-            for phase, count in zip(flight.FLIGHT_PHASES, phase_counts)
-        ],
+        phases_present.alias("flight_phases_detected"),
+        *[count.alias(f"{phase}_flights") for phase, count in in_phase.items()],
     )
-
-
-def hourly_country_stats(silver: DataFrame, impossible_speed_as_null: bool = False) -> DataFrame:
-    """Gold rows: one per country and UTC hour of last contact. Nulls form groups."""
-    return summarize_traffic(enrich_reports(silver, impossible_speed_as_null))

@@ -60,22 +60,22 @@ CASE WHEN vertical_rate > 1 THEN 'climbing' WHEN vertical_rate < -1 THEN 'descen
 _HAS_FIELDS = """(
     icao24 IS NOT NULL AND time_position IS NOT NULL
     AND coalesce(NOT isnan(latitude) AND NOT isnan(longitude), false))"""
-_ON_GLOBE = "(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)"
+ON_GLOBE = "(abs(latitude) <= 90 AND abs(longitude) <= 180 AND isfinite(latitude + longitude))"
 _ABOVE_GROUND = "coalesce(baro_altitude >= 0, true)"
 _IS_ADDRESS = "regexp_full_match(icao24, '[0-9a-fA-F]{6}')"
 
 WITH_REASON = f"""
 SELECT *, CASE WHEN NOT {_HAS_FIELDS} THEN 'missing_field'
-               WHEN NOT {_ON_GLOBE} THEN 'bad_coordinates'
+               WHEN NOT {ON_GLOBE} THEN 'bad_coordinates'
                WHEN NOT {_ABOVE_GROUND} THEN 'negative_altitude'
                WHEN NOT {_IS_ADDRESS} THEN 'bad_address' END AS reason
 FROM bronze_reports
 """
-IS_VALID = f"{_HAS_FIELDS} AND {_ON_GLOBE} AND {_ABOVE_GROUND} AND {_IS_ADDRESS}"
+IS_VALID = f"{_HAS_FIELDS} AND {ON_GLOBE} AND {_ABOVE_GROUND} AND {_IS_ADDRESS}"
 VALID_BRONZE = f"SELECT * FROM bronze_reports WHERE {IS_VALID}"
 
 REQUIRE_FIELDS = f"SELECT * FROM bronze_reports WHERE {_HAS_FIELDS}"
-VALID_COORDINATES = f"SELECT * FROM bronze_reports WHERE {_ON_GLOBE}"
+VALID_COORDINATES = f"SELECT * FROM bronze_reports WHERE {ON_GLOBE}"
 VALID_ALTITUDE = f"SELECT * FROM bronze_reports WHERE {_ABOVE_GROUND}"
 VALID_ADDRESS = f"SELECT * FROM bronze_reports WHERE {_IS_ADDRESS}"
 

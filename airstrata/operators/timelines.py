@@ -58,8 +58,9 @@ class Timeline:
     def steps(self, rows: DataFrame, max_gap: int, last_per_second: bool = False) -> DataFrame:
         """Add ``previous``: the row before as a struct, if it is at most ``max_gap`` seconds old.
 
-        This is the cheap way to look back, with one shuffle and one sort. ``last_per_second``
-        first removes all but the last of a key's rows that share a second.
+        This is the cheap way to look back, with one shuffle and one sort; grouping the result by
+        the keys and its ``slice`` column needs no other. ``last_per_second`` first removes all
+        but the last of a key's rows that share a second.
         """
         time, window = F.col(self.time), self.in_order()
         sliced = self.with_margins(rows, before=max_gap)
@@ -71,7 +72,7 @@ class Timeline:
         return (
             sliced.withColumn("previous", earlier)
             .where("is_own")
-            .select(*rows.columns, previous.alias("previous"))
+            .select(*rows.columns, "slice", previous.alias("previous"))
         )
 
     def chain(self, rows: DataFrame, breaks: RunBreak | None = None) -> DataFrame:
@@ -136,7 +137,8 @@ class Timeline:
         )
 
     def _slice_of(self, time: Column) -> Column:
-        return floor_div(time, self.slice_seconds)
+        # Never null, or the optimizer would add a filter to only one reader of a shared shuffle.
+        return F.coalesce(floor_div(time, self.slice_seconds), F.lit(0))
 
     def _values(self, rows: DataFrame) -> list[str]:
         return [name for name in rows.columns if name not in self.keys]

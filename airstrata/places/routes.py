@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import DAY
-from airstrata.operators.graphs import page_rank, shortest_paths
 from airstrata.operators.lookups import Lookup
+from airstrata.operators.page_rank import page_rank
+from airstrata.operators.shortest_paths import shortest_paths
 from airstrata.places.airfields import chained_movements
 from airstrata.workspace import materialize
 

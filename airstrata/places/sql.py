@@ -1,11 +1,9 @@
 """The results of ``queries`` in plain DuckDB SQL, with which the tests compare them."""
 
-from airstrata.operators.sql import KEY, date_and_hour_of, distance_km
+from airstrata.operators.sql import KEY, ON_GLOBE, date_and_hour_of, distance_km
 from airstrata.tracks.sql import EMERGENCY_CODES, TRACK, with_prior
 
-_KNOWN_AIRFIELDS = """(
-SELECT * FROM airfields WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
-"""
+_KNOWN_AIRFIELDS = f"(SELECT * FROM airfields WHERE {ON_GLOBE})"
 _KM = distance_km("p.latitude", "p.longitude", "f.latitude", "f.longitude")
 
 # The nearest airfield within five kilometres of the position ``p``.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import date_and_hour, poll_date
 from airstrata.functions.validity import RULES, rejection_reason
 from airstrata.operators.cleaning import first_deliveries, valid_reports
+from airstrata.operators.lookups import Lookup
 from airstrata.schemas import REPORT_COLUMNS, REPORT_KEY, REPORT_VALUES
 
 
@@ -30,9 +31,23 @@ def funnel(bronze: DataFrame) -> DataFrame:
 
 
 def conflicting_copies(bronze: DataFrame) -> DataFrame:
-    """The reports that were delivered with different values, so that deduplication loses some."""
+    """The reports that were delivered with different values, so that deduplication loses some.
+
+    A narrow pass over 64-bit fingerprints finds the few keys in question, and only their rows
+    are compared column by column.
+    """
+    copies = valid_reports(bronze).withColumn("key", F.struct(*REPORT_KEY))
+    # Spark's hash skips nulls, also within a list, so their places are hashed separately.
+    fingerprint = F.xxhash64(*REPORT_VALUES, *map(F.isnull, REPORT_VALUES), F.col("sensors").cast("string"))
+    suspects = (
+        copies.groupBy(*REPORT_KEY)
+        .agg((F.min(fingerprint) != F.max(fingerprint)).alias("varies"))
+        .where("varies")
+        .select(F.struct(*REPORT_KEY).alias("key"))
+    )
     versions = (
-        valid_reports(bronze)
+        Lookup.of(suspects)
+        .join(copies, ["key"], "semi")
         .groupBy(*REPORT_COLUMNS)
         .agg(
             F.count("*").alias("copies"),

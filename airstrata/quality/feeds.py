@@ -22,13 +22,13 @@ def conversion_counts(polls: DataFrame, schema: StructType) -> DataFrame:
     """
 
     def tally(position: int, name: str) -> Column:
-        value = F.get("vector", position)
+        value = replies.raw_value("vector", position)
         return F.struct(
             F.lit(position).alias("column_index"),
             F.lit(name).alias("column_name"),
             F.count_if(value.isNull()).alias("absent"),
             F.count_if(F.is_variant_null(value)).alias("json_null"),
-            F.count(replies.convert_value(value, schema[name].dataType)).alias("converted"),
+            F.count(replies.typed_value("vector", position, schema[name].dataType)).alias("converted"),
         )
 
     tallies = F.array(*[tally(position, name) for position, name in enumerate(schema.names)])
@@ -74,14 +74,14 @@ def churn(polls: DataFrame, schema: StructType) -> DataFrame:
     """
 
     def report_key(vector: Column) -> Column:
-        values = {name: F.get(vector, schema.names.index(name)) for name in REPORT_KEY}
-        return F.struct(
-            *[replies.convert_value(values[name], schema[name].dataType).alias(name) for name in values]
-        )
+        values = [
+            replies.typed_value(vector, schema.names.index(name), schema[name].dataType).alias(name)
+            for name in REPORT_KEY
+        ]
+        return F.struct(*values)
 
     states = replies.reply_states("reply")
-    vectors = F.transform(states, lambda state: replies.vector_values(state))
-    keys = F.filter(F.transform(vectors, report_key), lambda key: key["icao24"].isNotNull())
+    keys = F.filter(F.transform(states, report_key), lambda key: key["icao24"].isNotNull())
     # Exploding a list of one keeps the good replies, where a filter would parse each twice.
     snapshots = polls.withColumn("reply", replies.parse_reply()).select(
         "feed_id",

@@ -1,8 +1,9 @@
-"""The Spark session of the command line. Library callers bring their own."""
+"""Session settings. Library callers bring their own session; the command line builds one here."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -35,3 +36,16 @@ def build_session(app_name: str, defaults: Mapping[str, str] | None = None) -> S
     for key, value in {**RECOMMENDED_SETTINGS, **(defaults or {})}.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``defaults`` on which the session has no setting of its own."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -8,10 +8,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airstrata.session import temporary_defaults
 from airstrata.sources import storage
 from airstrata.sources.tables import Table
 from airstrata.sources.upserts import merged_partitions, store_partitions
 
+# No extra batch just to expire state at the end of a run: the next run's first batch does that.
+_BACKLOG_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own, while Spark's
+# default way of committing a checkpoint file starts several shell processes for each.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -34,7 +47,9 @@ ONE_BATCH = Pace(interval=None, max_bytes=None)
 
 def start_append(rows: DataFrame, table: Table, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Append a stream to a table through Spark's file sink."""
-    return _writer(rows, checkpoint, pace, "append").start(table.path, format=table.file_format)
+    spark = rows.sparkSession
+    file_format = table.file_format or spark.conf.get("spark.sql.sources.default")
+    return _start(spark, rows.writeStream.format(file_format).option("path", table.path), checkpoint, pace)
 
 
 def start_append_by_batch(
@@ -46,7 +61,7 @@ def start_append_by_batch(
         folder = f"{table.path}/batch_id={batch_id}"
         batch.write.save(folder, format=table.file_format, mode="overwrite")
 
-    return _writer(rows, checkpoint, pace, "append").foreachBatch(write_batch).start()
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(write_batch), checkpoint, pace)
 
 
 def start_upsert(
@@ -80,11 +95,15 @@ def start_upsert(
             storage.make_folder(spark, saved_marker)
         store_partitions(table, spark.read.parquet(pending))
 
-    return _writer(rows, checkpoint, pace, "update").foreachBatch(write_batch).start()
+    return _start(spark, rows.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, pace)
 
 
-def _writer(rows: DataFrame, checkpoint: str, pace: Pace, output_mode: str) -> DataStreamWriter:
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
+    settings = _LOCAL_DISK_SETTINGS if storage.is_local(spark, checkpoint) else {}
     if pace.interval is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=pace.interval)
+        writer, settings = writer.trigger(availableNow=True), settings | _BACKLOG_SETTINGS
+    else:
+        writer = writer.trigger(processingTime=pace.interval)
+    # A stream copies the session's settings as it starts, and has no other way of taking these.
+    with temporary_defaults(spark, settings):
+        return writer.start(checkpointLocation=checkpoint)

@@ -52,7 +52,7 @@ def emergencies(silver: DataFrame) -> DataFrame:
         TRACK.steps(nearby, MAX_GAP_SECONDS)
         .where(flight.is_emergency())
         .withColumn("continues", F.col("previous.squawk").eqNullSafe(F.col("squawk")))
-        .drop("previous")
+        .drop("previous", "slice")
     )
     return (
         TRACK.chain(calls, breaks=lambda call, _: ~call["continues"])

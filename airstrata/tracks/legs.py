@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.flight import is_airborne, stripped_callsign
-from airstrata.functions.values import ColumnOrName, finite, floor_div
+from airstrata.functions.values import finite, floor_div
 from airstrata.operators.timelines import number_spans
 from airstrata.schemas import REPORT_KEY
 from airstrata.tracks import track
 from airstrata.tracks.track import MAX_GAP_SECONDS, TRACK
 
-
-def reports_in_legs(silver: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """The reports' keys and ``columns``, with ``leg_no``, ``row_no`` and the leg's ``previous``."""
-    chained = TRACK.chain(silver.select(*REPORT_KEY, *columns), track.follows_gap)
-    previous = F.when(track.step_seconds() <= MAX_GAP_SECONDS, F.col("previous"))
-    with_leg = chained.withColumns({"leg_no": F.col("run_no").cast("int"), "previous": previous})
-    return with_leg.drop("run_no", "following")
+# An aggregate that can be applied again to its own results (sum, min or max), and its input.
+Measure = tuple[Callable[[Column], Column], Column]
 
 
 def summarize_legs(silver: DataFrame) -> DataFrame:
@@ -26,34 +23,42 @@ def summarize_legs(silver: DataFrame) -> DataFrame:
 
     Steps that no aircraft could have flown add nothing to the distance.
     """
-    reports = reports_in_legs(
-        silver,
+    reports = silver.select(
+        *REPORT_KEY,
         "latitude",
         "longitude",
         "on_ground",
         stripped_callsign().alias("callsign"),
         finite("baro_altitude").alias("altitude"),
-    ).withColumn("step_km", track.step_km())
-    flown = F.when(track.is_reachable("step_km", track.step_seconds()), F.col("step_km"))
-    return reports.groupBy("icao24", "leg_no").agg(
-        *track.run_extent(),
-        F.count_if(is_airborne()).alias("airborne_reports"),
-        track.first_known("callsign").alias("callsign"),
-        F.sum(flown.otherwise(0.0)).alias("distance_km"),
-        F.max("altitude").alias("max_altitude"),
     )
+    steps = TRACK.steps(reports, MAX_GAP_SECONDS).withColumn("km", track.step_km())
+    flown = F.when(track.is_reachable("km", track.step_seconds()), F.col("km")).otherwise(0.0)
+    named = F.when(F.isnotnull("callsign"), F.struct("time_position", "last_contact", "callsign"))
+    legs = aggregate_legs(
+        steps,
+        reports=(F.sum, F.lit(1)),
+        airborne_reports=(F.sum, F.when(is_airborne(), 1).otherwise(0)),
+        callsign=(F.min, named),
+        distance_km=(F.sum, flown),
+        max_altitude=(F.max, F.col("altitude")),
+    )
+    return legs.withColumn("callsign", F.col("callsign.callsign"))
 
 
-def leg_spans(silver: DataFrame) -> DataFrame:
-    """Only the ``icao24``, ``start_time`` and ``end_time`` of each leg, without sorting reports.
+def aggregate_legs(rows: DataFrame, /, **measures: Measure) -> DataFrame:
+    """One row per leg of reports or steps, with ``leg_no``, ``start_time``, ``end_time`` and measures.
 
-    No gap within a slot as long as the longest allowed gap ends a leg, so each slot is reduced
-    to its first and last time before anything is shuffled.
+    No gap within a slot as long as the longest allowed gap ends a leg. So each slot is reduced
+    to one row first, and only the slots are put in order.
     """
-    slots = silver.groupBy("icao24", floor_div("time_position", MAX_GAP_SECONDS)).agg(*track.run_extent())
+    time = F.col("time_position")
+    measures = {"start_time": (F.min, time), "end_time": (F.max, time), **measures}
+    partitioning = [name for name in ("icao24", "slice") if name in rows.columns]
+    slots = rows.groupBy(*partitioning, floor_div(time, MAX_GAP_SECONDS)).agg(
+        *[combine(value).alias(name) for name, (combine, value) in measures.items()]
+    )
     return (
         number_spans(slots, ["icao24"], MAX_GAP_SECONDS)
-        .groupBy("icao24", "span_no")
-        .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"))
-        .drop("span_no")
+        .groupBy("icao24", F.col("span_no").cast("int").alias("leg_no"))
+        .agg(*[combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()])
     )

@@ -11,7 +11,7 @@ from airstrata.functions.geo import EARTH_RADIUS_KM
 from airstrata.functions.values import floor_div
 from airstrata.operators.batches import map_sorted_groups, ship_with_tasks
 from airstrata.schemas import REPORT_KEY
-from airstrata.tracks.legs import reports_in_legs
+from airstrata.tracks.track import TRACK, follows_gap, run_number
 from airstrata.tracks.vectors import angle_between, dot, unit_vectors
 
 ship_with_tasks(__name__)
@@ -24,10 +24,10 @@ def simplify(silver: DataFrame, tolerance_km: float = 0.5, piece_rows: int = 16_
     bounds a task's memory at the price of two extra points per piece.
     """
     columns = [*REPORT_KEY, "leg_no", "latitude", "longitude"]
-    points = reports_in_legs(silver, "latitude", "longitude").select(
-        *columns,
-        "row_no",
-        floor_div(F.col("row_no") - 1, piece_rows).alias("piece"),
+    points = (
+        TRACK.chain(silver.select(*REPORT_KEY, "latitude", "longitude"), follows_gap)
+        .select("*", run_number("leg_no"))
+        .select(*columns, "row_no", floor_div(F.col("row_no") - 1, piece_rows).alias("piece"))
     )
     tolerance = tolerance_km / EARTH_RADIUS_KM
 

@@ -68,7 +68,7 @@ FROM {in_runs(NAMED_REPORTS, "callsign = prior.callsign")} GROUP BY icao24, run_
 
 _HEADINGS = f"""(
 SELECT {KEY}, latitude, longitude, round(true_track)::INT AS heading
-FROM silver_reports WHERE NOT on_ground AND true_track BETWEEN 0 AND 360)
+FROM silver_reports WHERE NOT on_ground AND isfinite(true_track) AND true_track BETWEEN 0 AND 360)
 """
 _TURNS = f"""(
 SELECT {KEY}, prior AS origin, (heading - prior.heading + 540) % 360 - 180 AS turn,

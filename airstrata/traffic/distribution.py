@@ -12,7 +12,7 @@ from airstrata.functions.flight import flight_phase, is_airborne
 from airstrata.functions.geo import grid_cell
 from airstrata.functions.values import finite, floor_div, is_finite
 from airstrata.operators.quantiles import cumulative_histogram, exact_quantile
-from airstrata.tracks.legs import leg_spans
+from airstrata.tracks.legs import aggregate_legs
 
 
 def altitude_bands(silver: DataFrame, band_metres: int = 1_000, top_band: int = 15_000) -> DataFrame:
@@ -68,7 +68,7 @@ def hourly_peaks(silver: DataFrame) -> DataFrame:
     enters = F.greatest("start_time", hour_start)
     leaves = F.least(F.col("end_time") + 1, hour_start + HOUR)
     changes = (
-        leg_spans(silver)
+        aggregate_legs(silver)
         .withColumn("hour_start", F.explode(hours))
         .select(hour_start, F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("second", "step"))
         .groupBy(hour_start, "second")
