@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from airstrata import catalog
 from airstrata.plans import aircraft_state, bronze, gold, silver
 from airstrata.plans.lake import load_lake, rebuild_lake
-from airstrata.session import LARGE_STATE_SETTINGS, build_session
+from airstrata.session import build_session
 from airstrata.sources.layers import Lake
 from airstrata.sources.tables import Table
-from airstrata.streaming import alerts, layers, monitors, sessions
+from airstrata.streaming import alerts, layers, monitors, proximity, sessions
 from airstrata.streaming.lake import advance_lake
 from airstrata.streaming.progress import follow
-from airstrata.streaming.sinks import LIVE, Pace
+from airstrata.streaming.settings import LIVE, Pace
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +35,12 @@ def run_query(spark: SparkSession, name: str, data_path: str, output_path: str |
 
 
 # A command's options are the parameters of its function: ``silver_path`` is ``--silver``.
-BATCH_COMMANDS: dict[str, Callable] = {
+COMMANDS: dict[str, Callable] = {
     "ingest": bronze.ingest_polls,
     "backfill-silver": silver.backfill_silver,
     "merge-silver": silver.merge_into_silver,
     "quarantine": silver.quarantine_rejects,
+    "replay-quarantine": silver.replay_quarantine,
     "expire-silver": silver.expire_reports,
     "compact-silver": silver.compact_by_date,
     "refresh-gold": gold.refresh_gold,
@@ -48,13 +49,10 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "upsert-state": aircraft_state.upsert_state,
     "load-lake": load_lake,
     "rebuild-lake": rebuild_lake,
-    "query": run_query,
-}
-STREAM_COMMANDS: dict[str, Callable] = {
     "advance-lake": advance_lake,
     "stream-bronze": layers.start_bronze_stream,
     "stream-silver": layers.start_silver_stream,
-    "catch-up-silver": layers.start_silver_catch_up,
+    "stream-silver-merge": layers.start_silver_merge_stream,
     "stream-gold": layers.start_gold_stream,
     "stream-state": monitors.start_latest_state,
     "stream-traffic": monitors.start_sliding_traffic,
@@ -62,9 +60,9 @@ STREAM_COMMANDS: dict[str, Callable] = {
     "stream-sessions": sessions.start_contact_sessions,
     "alert-emergencies": alerts.start_emergency_alerts,
     "alert-restricted": alerts.start_restricted_alerts,
-    "alert-proximity": alerts.start_proximity_alerts,
+    "alert-proximity": proximity.start_proximity_alerts,
+    "query": run_query,
 }
-COMMANDS = BATCH_COMMANDS | STREAM_COMMANDS
 
 
 def utc_time(text: str) -> datetime:
@@ -82,7 +80,7 @@ _OPTIONS = {
     "lateness_seconds": {"type": int, "help": "forget state, and drop rows, that are this old"},
     "max_bytes": {"type": int, "help": "most bytes of files in one micro-batch"},
     "name": {"choices": list(catalog.queries()), "help": "see the command 'list'"},
-    "run_no": {"type": int, "help": "store this number with every row of this run"},
+    "now": {"type": utc_time, "help": "stamp new rows with this time instead of the present"},
     "schema_path": {"help": "DDL file with the columns of a state vector"},
 }
 
@@ -116,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     journal_path = options.pop("journal", None)
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("max_bytes"))
-    spark = build_session(f"airstrata {command}", LARGE_STATE_SETTINGS if command in STREAM_COMMANDS else {})
+    spark = build_session(f"airstrata {command}")
     result = COMMANDS[command](spark, **options)
     if isinstance(result, StreamingQuery):
         follow(spark, result, journal_path)

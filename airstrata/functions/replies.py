@@ -73,9 +73,11 @@ def typed_value(vector: ColumnOrName, position: int, data_type: DataType) -> Col
     Numeric columns take numbers, numeric strings and booleans; whole-number columns cut a
     fraction toward zero but refuse a string with one. Lists and objects are not text.
     """
-    converted = F.try_variant_get(vector, f"$[{position}]", data_type.simpleString())
+
+    def value_as(type_name: str) -> Column:
+        return F.try_variant_get(vector, f"$[{position}]", type_name)
+
+    converted = value_as(data_type.simpleString())
     if not isinstance(data_type, StringType):
         return converted
-    looks_nested = F.substring(converted, 1, 1).isin("[", "{")
-    is_text = F.schema_of_variant(raw_value(vector, position)) == "STRING"
-    return F.when(~looks_nested | is_text, converted)
+    return F.when(value_as("array<variant>").isNull() & value_as("map<string,variant>").isNull(), converted)

@@ -12,6 +12,9 @@ from airstrata.functions.values import ColumnOrName, all_of, column
 # Exactly six ASCII hex digits. The anchors refuse a trailing line break, which ``$`` lets in.
 ADDRESS_PATTERN = r"\A[0-9a-fA-F]{6}\z"
 
+# All columns that the rules read.
+CHECKED_COLUMNS = ("icao24", "time_position", "latitude", "longitude", "baro_altitude")
+
 
 def has_required_fields() -> Column:
     """The report says who was where and when. A NaN coordinate counts as missing."""

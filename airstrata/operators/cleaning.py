@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.validity import is_valid_report, rejection_reason
+from airstrata.functions.validity import is_valid_report, rejection_reason, valid_altitude
 from airstrata.operators.selection import first_per_key
 from airstrata.schemas import DELIVERY_COLUMNS, REPORT_COLUMNS, REPORT_KEY
 
@@ -25,6 +25,17 @@ def rejected_reports(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("reason", rejection_reason()).where(F.isnotnull("reason"))
 
 
+def repair_reports(rejected: DataFrame) -> DataFrame:
+    """Undo the faults that leave no doubt about who was where. Other rows stay invalid.
+
+    An address loses the white space around it and gets ASCII digits for full-width ones. A
+    negative altitude, which high air pressure causes at low airfields, becomes unknown.
+    """
+    address = F.translate(F.btrim("icao24", F.lit(" \t\r\n")), "０１２３４５６７８９", "0123456789")
+    altitude = F.when(valid_altitude(), F.col("baro_altitude"))
+    return rejected.withColumns({"icao24": address, "baro_altitude": altitude})
+
+
 def delivery_order(bronze: DataFrame) -> list[str]:
     """The columns by which this bronze table tells which row was delivered first."""
     return [name for name in DELIVERY_COLUMNS if name in bronze.columns]

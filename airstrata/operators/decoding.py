@@ -1,4 +1,4 @@
-"""From raw poll replies to typed reports. No step shuffles, and all work on streams."""
+"""From raw poll replies to typed reports. Decoding needs no shuffle, and works on streams."""
 
 from __future__ import annotations
 
@@ -10,6 +10,16 @@ from airstrata import schemas
 from airstrata.functions import replies
 
 
+def spread_polls(polls: DataFrame) -> DataFrame:
+    """Share a batch of polls out over all cores if its files would leave most of them idle.
+
+    Replies compress well and are costly to decode, so a file too small for Spark to split can
+    be minutes of work. An input of any real size has enough splits, and is left as it is.
+    """
+    cores = polls.sparkSession.sparkContext.defaultParallelism
+    return polls.repartition(cores, "poll_id") if 2 * polls.rdd.getNumPartitions() <= cores else polls
+
+
 def _parsed(polls: DataFrame) -> DataFrame:
     return polls.withColumn("_reply", replies.parse_reply()).drop("body")
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from airstrata.workspace import materialize_measured
 
@@ -42,14 +42,15 @@ class Lookup:
         if self.size <= int(limit):
             return facts.join(F.broadcast(self.rows), list(on), how)
         # A retried task draws the same salts again, and even identical rows do not all get the same.
-        salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), _SALTS))
+        hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
+        salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), _SALTS))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _fixed_size(data_type: DataType) -> int | None:
     """The bytes that every value of the type takes, or ``None`` if they vary."""
-    if isinstance(data_type, (StringType, ArrayType)):
+    if isinstance(data_type, (StringType, BinaryType, ArrayType, MapType)):
         return None
     if not isinstance(data_type, StructType):
         return _WORD_BYTES
@@ -61,8 +62,11 @@ def _size_of(value: Column, data_type: DataType) -> Column:
     """About how many bytes a value takes in memory."""
     if fixed := _fixed_size(data_type):
         return F.lit(fixed).cast("bigint")
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, (StringType, BinaryType)):
         content = F.octet_length(value)
+    elif isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        content = _size_of(F.map_entries(value), ArrayType(entry))
     elif isinstance(data_type, StructType):
         content = sum(_size_of(value[field.name], field.dataType) for field in data_type)
     else:

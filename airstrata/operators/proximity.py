@@ -8,6 +8,7 @@ they were not both copied along the same axis, so an equi-join finds each pair o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +19,13 @@ from airstrata.functions.geo import EARTH_RADIUS_KM, arc_km, unit_vector
 from airstrata.functions.values import all_of, floor_div, is_finite
 from airstrata.operators.lookups import Lookup
 
-_AXES = ("time_position", "baro_altitude", "x", "y", "z")
-_CELL = tuple(f"cell_{axis}" for axis in _AXES)
+_AXES = ("time", "altitude", "x", "y", "z")
 
 # A cell's side in multiples of the separation. Wider cells copy less and compare more.
-_CELL_SIDE = 4
+_CELL_SIDE = 6
+
+# Stands for all aircraft with few reports in a cell. It sorts before every address.
+_ANY_AIRCRAFT = ""
 
 
 @dataclass(frozen=True)
@@ -39,107 +42,106 @@ class Separation:
         return dict(zip(_AXES, (self.seconds, self.metres_vertical, arc, arc, arc)))
 
 
+STANDARD_SEPARATION = Separation()
+
+# The comparisons in a cell with more reports than this are shared out among several tasks.
+CROWD = 2_000
+
+
 def close_pairs(
-    reports: DataFrame, separation: Separation = Separation(), crowd: int = 2_000
+    reports: DataFrame, separation: Separation = STANDARD_SEPARATION, crowd: int = CROWD
 ) -> DataFrame:
     """One row per pair of close airborne reports of different aircraft.
 
     The columns are ``icao24_a`` (the lesser address, in lower case), ``time_a``, ``icao24_b``,
-    ``time_b`` and ``distance_km``. The comparisons in a cell with more than ``crowd`` reports
-    are shared out among several tasks.
+    ``time_b`` and ``distance_km``.
     """
-    points = _airborne_points(reports)
-    placed = _place(points, separation)
-    crowded = Lookup.of(
-        points.groupBy(*_home_cell(separation))
-        .agg(F.ceil(F.count("*") / crowd).alias("shares"))
-        .where(F.col("shares") > 1)
-    )
-    if crowded.size == 0:
-        return _match(placed, placed, separation, F.lit(True))
-
-    shared = crowded.join(placed, _CELL, "left").fillna({"shares": 1})
-    share = F.pmod(F.xxhash64("address", *_AXES), F.col("shares"))
-    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    return _match(
-        shared.withColumn("share", share),
-        shared.withColumn("share", every_share),
-        separation,
-        F.col("a.share") == F.col("b.share"),
-    )
-
-
-def close_pairs_in_stream(
-    reports: DataFrame, lateness_seconds: int, separation: Separation = Separation()
-) -> DataFrame:
-    """:func:`close_pairs` as a stream-to-stream join that forgets reports after the lateness.
+    return pair_points(airborne_points(reports), separation, crowd)
 
-    The result also has ``event_time``, which is ``time_a`` with the watermark.
-    """
-    points = (
-        _airborne_points(reports)
-        .withColumn("event_time", F.timestamp_seconds("time_position"))
-        .withWatermark("event_time", f"{lateness_seconds} seconds")
-    )
-    placed = _place(points, separation)
-    # Spark works out what it may forget from this restatement of the time limit.
-    span, time_b = F.expr(f"INTERVAL {separation.seconds} SECONDS"), F.col("b.event_time")
-    in_time = F.col("a.event_time").between(time_b - span, time_b + span)
-    return _match(placed, placed, separation, in_time, "a.event_time")
 
-
-def _airborne_points(reports: DataFrame) -> DataFrame:
+def airborne_points(reports: DataFrame) -> DataFrame:
+    """The reports that can be close to another, of a batch or a stream, as points of the grid."""
     return reports.where(is_airborne() & is_finite("baro_altitude")).select(
-        F.lower("icao24").alias("address"),
-        "time_position",
-        "baro_altitude",
+        F.lower("icao24").alias("icao24"),
+        F.col("time_position").alias("time"),
+        "last_contact",
+        F.col("baro_altitude").alias("altitude"),
         *[axis.alias(name) for name, axis in zip("xyz", unit_vector())],
     )
 
 
-def _home_cell(separation: Separation) -> list[Column]:
-    return [
-        floor_div(axis, _CELL_SIDE * reach).alias(f"cell_{axis}")
-        for axis, reach in separation.reaches().items()
-    ]
+def pair_points(
+    points: DataFrame, separation: Separation, crowd: int = CROWD, carry: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`close_pairs` of :func:`airborne_points`, with the ``carry`` columns of both points."""
+    placed = _place(points, separation)
+    crowded = Lookup.of(placed.groupBy("cell").count().where(F.col("count") > crowd).select("cell"))
+    if crowded.size == 0:
+        return _match(placed, placed, ["cell"], separation, carry)
+    left, right = _share_out(placed, crowded, crowd)
+    return _match(left, right, ["cell", "owner", "share"], separation, carry)
 
 
 def _place(points: DataFrame, separation: Separation) -> DataFrame:
-    """Each point in every cell it reaches; ``copied`` has a bit per axis along which it moved."""
+    """Each point in every ``cell`` it reaches; ``copied`` has a bit per axis along which it moved."""
     placed = points
     for axis, reach in separation.reaches().items():
         side = _CELL_SIDE * reach
         reached = F.sequence(floor_div(axis, side), floor_div(F.col(axis) + reach, side))
         placed = placed.select("*", F.posexplode(reached).alias(f"moved_{axis}", f"cell_{axis}"))
+    cell = F.xxhash64(*[f"cell_{axis}" for axis in _AXES])
     copied = sum(F.shiftleft(f"moved_{axis}", bit) for bit, axis in enumerate(_AXES))
-    return placed.select(*points.columns, *_CELL, copied.alias("copied"))
+    return placed.select(*points.columns, cell.alias("cell"), copied.alias("copied"))
+
+
+def _share_out(placed: DataFrame, crowded: Lookup, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a join in which each crowded cell is split into shares of about ``crowd``.
+
+    On the left a point is in one share, and on the right it visits all that may hold a partner.
+    An aircraft that crowds a cell on its own, as a stuck transmitter does, is the ``owner`` of its
+    shares and does not visit them, so its reports are never compared with each other.
+    """
+    address, owner, shares = F.col("icao24"), F.col("owner"), F.col("shares")
+    per_owner = (
+        crowded.join(placed, ["cell"], "semi")
+        .groupBy("cell", address)
+        .count()
+        .groupBy("cell", F.when(F.col("count") > crowd, address).otherwise(_ANY_AIRCRAFT).alias("owner"))
+        .agg(F.ceil(F.sum("count") / crowd).alias("parts"))
+    )
+    as_map = F.map_from_entries(F.collect_list(F.struct(owner, "parts")))
+    planned = (
+        Lookup.of(per_owner.groupBy("cell").agg(as_map.alias("shares")))
+        .join(placed, ["cell"], "left")
+        .withColumn("shares", F.coalesce(shares, F.create_map(F.lit(_ANY_AIRCRAFT), F.lit(1))))
+    )
+    left = planned.withColumn(
+        "owner", F.when(F.map_contains_key(shares, address), address).otherwise(_ANY_AIRCRAFT)
+    ).withColumn("share", F.pmod(F.xxhash64(*placed.columns), shares[owner]))
+    right = (
+        planned.select(*placed.columns, F.explode(shares).alias("owner", "parts"))
+        .where(owner < address)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    )
+    return left, right
 
 
 def _match(
-    left: DataFrame, right: DataFrame, separation: Separation, condition: Column, *extra: str
+    left: DataFrame, right: DataFrame, on: Sequence[str], separation: Separation, carry: Sequence[str]
 ) -> DataFrame:
     def difference(name: str) -> Column:
         return F.col(f"a.{name}") - F.col(f"b.{name}")
 
     distance = arc_km(*map(difference, "xyz"))
     is_close = [
-        *[F.col(f"a.{name}") == F.col(f"b.{name}") for name in _CELL],
+        *[F.col(f"a.{name}") == F.col(f"b.{name}") for name in on],
         F.col("a.copied").bitwiseAND(F.col("b.copied")) == 0,
-        F.abs(difference("time_position")) <= separation.seconds,
-        F.abs(difference("baro_altitude")) < separation.metres_vertical,
-        F.col("a.address") < F.col("b.address"),
-        condition,
+        F.abs(difference("time")) <= separation.seconds,
+        F.abs(difference("altitude")) < separation.metres_vertical,
+        F.col("a.icao24") < F.col("b.icao24"),
         distance < separation.km_horizontal,
     ]
-    return (
-        left.alias("a")
-        .join(right.alias("b"), all_of(is_close))
-        .select(
-            F.col("a.address").alias("icao24_a"),
-            F.col("a.time_position").alias("time_a"),
-            F.col("b.address").alias("icao24_b"),
-            F.col("b.time_position").alias("time_b"),
-            distance.alias("distance_km"),
-            *extra,
-        )
-    )
+    ends = [F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in ("icao24", "time", *carry)]
+    # Both sides are several times the reports, which Spark's estimate of their size overlooks.
+    pairs = left.alias("a").join(right.alias("b").hint("merge"), all_of(is_close))
+    return pairs.select(*ends, distance.alias("distance_km"))

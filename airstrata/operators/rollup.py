@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from airstrata.functions import clock, flight
 from airstrata.schemas import GOLD_KEY
 
+# All columns of silver that gold depends on.
+GOLD_INPUTS = ("origin_country", "last_contact", "baro_altitude", "velocity", "vertical_rate")
+
 
 def enrich_reports(reports: DataFrame, impossible_speed_as_null: bool = False) -> DataFrame:
     """Add the horizontal speed, the UTC time of the last contact, the phase and two flags."""

@@ -16,6 +16,18 @@ from airstrata.workspace import materialize
 
 STATE_KEY = ("icao24",)
 
+# The part of a state that a traffic display shows.
+STATE_COLUMNS = (
+    *schemas.REPORT_KEY,
+    "callsign",
+    "origin_country",
+    "longitude",
+    "latitude",
+    "baro_altitude",
+    "on_ground",
+    "velocity",
+)
+
 _SHARDS = 8
 
 

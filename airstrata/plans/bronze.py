@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from airstrata.operators.decoding import decode_polls
+from airstrata.operators.decoding import decode_polls, explode_states, spread_polls
 from airstrata.sources.files import load_schema
 from airstrata.sources.layers import bronze_table, polls_table
 
@@ -21,8 +21,9 @@ def ingest_polls(
     Nothing is validated or deduplicated, so that silver can always be rebuilt from bronze.
     Failed, empty and malformed polls add nothing and stop nothing.
     """
-    reports = decode_polls(polls_table(polls_path).read(spark), load_schema(schema_path))
-    if reports.isEmpty():
+    polls = polls_table(polls_path).read(spark)
+    if explode_states(polls).isEmpty():
         log.warning("The replies in %s hold no reports", polls_path)
         return 0
+    reports = decode_polls(spread_polls(polls), load_schema(schema_path))
     return bronze_table(bronze_path).write(reports, "append").rows

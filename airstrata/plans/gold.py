@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import DAY, HOUR, period_start
+from airstrata.functions.clock import DAY, HOUR, date_and_hour, period_start
 from airstrata.operators import cleaning
-from airstrata.operators.rollup import hourly_country_stats
+from airstrata.operators.rollup import GOLD_INPUTS, hourly_country_stats
 from airstrata.sources.layers import bronze_table, gold_table, silver_table
 from airstrata.sources.tables import Partition
 from airstrata.workspace import materialize
@@ -33,19 +33,30 @@ def apply_increment(
     Returns those hours as (date, hour). Gold is written first: if the job dies in between, the
     reports are still new to the next run, which then does the same work again.
     """
-    silver, gold = silver_table(silver_path), gold_table(gold_path)
+    silver = silver_table(silver_path)
     silver.check_appendable(spark)
     stored = silver.read(spark)
     missing = cleaning.missing_reports(bronze_table(bronze_path).read(spark), stored)
     new = materialize(cleaning.stamp_ingestion(missing))
-    touched = gold.partitions_of(hourly_country_stats(new))
+    touched = rewrite_hours(stored, new, gold_path)
     if touched:
-        reports = stored.where(_contact_within(touched)).unionByName(new)
-        gold.replace_partitions(hourly_country_stats(reports))
         silver.write(new, "append")
     return touched
 
 
+def rewrite_hours(stored: DataFrame, new: DataFrame, gold_path: str) -> set[Partition]:
+    """Recompute the gold hours of the ``new`` reports, from them and the ``stored`` ones.
+
+    Returns those hours. ``new`` is read twice, and no other partition of gold is opened.
+    """
+    gold = gold_table(gold_path)
+    touched = gold.partitions_of(new.select(*date_and_hour("last_contact")))
+    if touched:
+        reports = stored.where(_contact_within(touched)).select(*GOLD_INPUTS).union(new.select(*GOLD_INPUTS))
+        gold.replace_partitions(hourly_country_stats(reports))
+    return touched
+
+
 def _contact_within(hours: Collection[Partition]) -> Column:
     """Selects the reports of some gold hours. The range lets the scan skip older files."""
     contact = F.col("last_contact")

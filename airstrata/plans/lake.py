@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from airstrata.plans.bronze import ingest_polls
 from airstrata.plans.gold import refresh_gold
-from airstrata.plans.silver import backfill_silver, merge_into_silver
-from airstrata.sources.layers import Lake
+from airstrata.plans.silver import add_missing_reports, backfill_silver
+from airstrata.sources.layers import Lake, bronze_table, silver_table
 
 
 def load_lake(
@@ -17,11 +17,9 @@ def load_lake(
 
     Loading the same replies again lands them in bronze again, but changes neither silver nor gold.
     """
-    return {
-        "bronze": ingest_polls(spark, polls_path, lake.bronze, schema_path),
-        "silver": merge_into_silver(spark, lake.bronze, lake.silver),
-        "gold": refresh_gold(spark, lake.silver, lake.gold),
-    }
+    landed = ingest_polls(spark, polls_path, lake.bronze, schema_path)
+    cleaned = add_missing_reports(bronze_table(lake.bronze).read_or_empty(spark), silver_table(lake.silver))
+    return {"bronze": landed, "silver": cleaned, "gold": refresh_gold(spark, lake.silver, lake.gold)}
 
 
 def rebuild_lake(spark: SparkSession, lake: Lake) -> dict[str, int]:

@@ -12,12 +12,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstrata.operators.cleaning import missing_reports
+from airstrata.operators.rollup import GOLD_INPUTS
 from airstrata.plans import aircraft_state, bronze, gold, silver
 from airstrata.plans.lake import load_lake, rebuild_lake
-from airstrata.schemas import REPORT_COLUMNS, REPORT_KEY
+from airstrata.schemas import REPORT_COLUMNS
 from airstrata.sources import dataset
 from airstrata.sources.layers import Lake, bronze_table, gold_table, silver_table
-from airstrata.workspace import run_folder
+from airstrata.workspace import materialize, run_folder
 
 RETENTION_CUTOFF = datetime(2025, 12, 29, 12, 30, tzinfo=UTC)
 
@@ -36,6 +38,18 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.quarantine_table(path).read(spark).select(*REPORT_COLUMNS, "polled_at", "reason")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bronze, repair what was rejected for a harmless fault, and list what silver gains."""
+    bronze_path, folder = dataset.location(data_dir, "bronze_reports"), run_folder(spark, "repair")
+    silver_path, quarantine_path = f"{folder}/silver", f"{folder}/quarantine"
+    silver.backfill_silver(spark, bronze_path, silver_path)
+    silver.quarantine_rejects(spark, bronze_path, quarantine_path)
+    now = datetime.now(UTC)
+    silver.replay_quarantine(spark, quarantine_path, silver_path, now)
+    gained = silver_table(silver_path).read(spark).where(F.col("ingestion_timestamp") == now)
+    return gained.select(*REPORT_COLUMNS)
+
+
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver from all of bronze, keeping the first delivery of each report."""
     silver_path = run_folder(spark, "silver")
@@ -45,10 +59,10 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_merge_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into a copy of silver; ``inserted`` marks the reports that it lacked."""
-    silver_path, now = _working_copy_of_silver(spark, data_dir), datetime.now(UTC)
-    silver.merge_into_silver(spark, dataset.location(data_dir, "bronze_reports"), silver_path, now)
-    merged = silver_table(silver_path).read(spark)
-    return merged.withColumn("inserted", F.col("ingestion_timestamp") == F.lit(now))
+    table, now = silver_table(run_folder(spark, "silver")), datetime.now(UTC)
+    table.write(dataset.silver_reports(spark, data_dir))
+    silver.merge_into_silver(spark, dataset.location(data_dir, "bronze_reports"), table.path, now)
+    return table.read(spark).withColumn("inserted", F.col("ingestion_timestamp") == F.lit(now))
 
 
 def silver_partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +109,10 @@ def gold_refresh_after_retention(
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, then apply bronze to it; ``rewritten`` marks the hours that had to change."""
-    silver_path, gold_path = _working_copy_of_silver(spark, data_dir), run_folder(spark, "gold")
-    gold.refresh_gold(spark, silver_path, gold_path)
-    bronze_path = dataset.location(data_dir, "bronze_reports")
-    touched = gold.apply_increment(spark, bronze_path, silver_path, gold_path)
-    table = gold_table(gold_path)
+    table, stored = gold_table(run_folder(spark, "gold")), dataset.silver_reports(spark, data_dir)
+    gold.refresh_gold(spark, dataset.location(data_dir, "silver_reports"), table.path)
+    new = missing_reports(dataset.bronze_reports(spark, data_dir), stored)
+    touched = gold.rewrite_hours(stored, materialize(new.select(*GOLD_INPUTS)), table.path)
     return table.read(spark).withColumn("rewritten", table.in_partitions(touched))
 
 
@@ -122,20 +135,5 @@ def aircraft_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "aircraft-state")
     aircraft_state.build_state(spark, dataset.location(data_dir, "silver_reports"), path)
     changed = aircraft_state.upsert_state(spark, dataset.location(data_dir, "bronze_reports"), path)
-    states = aircraft_state.state_table(path).read(spark).select(
-        *REPORT_KEY,
-        "callsign",
-        "origin_country",
-        "longitude",
-        "latitude",
-        "baro_altitude",
-        "on_ground",
-        "velocity",
-    )
+    states = aircraft_state.state_table(path).read(spark).select(*aircraft_state.STATE_COLUMNS)
     return states.join(changed, "icao24", "left").fillna({"outcome": "unchanged"})
-
-
-def _working_copy_of_silver(spark: SparkSession, data_dir: str) -> str:
-    path = run_folder(spark, "silver")
-    silver_table(path).write(dataset.silver_reports(spark, data_dir))
-    return path

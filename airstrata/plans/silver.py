@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata import schemas
@@ -39,9 +39,12 @@ def merge_into_silver(
     Stored rows are never touched, so the merge can be repeated after a replay or a lost
     checkpoint. New rows are stamped with ``now``, by default the processing time.
     """
-    silver = silver_table(silver_path)
-    bronze = bronze_table(bronze_path).read_or_empty(spark)
-    new = cleaning.missing_reports(bronze, silver.read_or_empty(spark))
+    return add_missing_reports(bronze_table(bronze_path).read(spark), silver_table(silver_path), now)
+
+
+def add_missing_reports(bronze: DataFrame, silver: Table, now: datetime | None = None) -> int:
+    """:func:`merge_into_silver` for any bronze rows, such as those of a micro-batch."""
+    new = cleaning.missing_reports(bronze, silver.read_or_empty(bronze.sparkSession))
     return silver.write(cleaning.stamp_ingestion(new, now), "append").rows
 
 
@@ -51,6 +54,14 @@ def quarantine_rejects(spark: SparkSession, bronze_path: str, quarantine_path: s
     return quarantine_table(quarantine_path).write(rejected, "overwrite").rows
 
 
+def replay_quarantine(
+    spark: SparkSession, quarantine_path: str, silver_path: str, now: datetime | None = None
+) -> int:
+    """Append the quarantined reports that can be repaired and that silver lacks; returns their number."""
+    repaired = cleaning.repair_reports(quarantine_table(quarantine_path).read(spark))
+    return add_missing_reports(repaired, silver_table(silver_path), now)
+
+
 def expire_reports(spark: SparkSession, silver_path: str, retained_path: str, cutoff: datetime) -> int:
     """Store silver without the positions from before ``cutoff``; returns how many rows remain.
 

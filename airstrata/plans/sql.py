@@ -16,6 +16,18 @@ BRONZE_INGEST = f"SELECT {REPORT_COLUMNS} FROM ({STATE_NORMALIZE})"
 
 BRONZE_QUARANTINE = f"SELECT * FROM ({WITH_REASON}) WHERE reason IS NOT NULL"
 
+QUARANTINE_REPLAY = f"""
+SELECT {REPORT_COLUMNS}
+FROM (
+    SELECT * REPLACE (
+        translate(trim(icao24, ' \t\r\n'), '０１２３４５６７８９', '0123456789') AS icao24,
+        if(baro_altitude < 0, NULL, baro_altitude) AS baro_altitude)
+    FROM ({WITH_REASON}))
+WHERE {IS_VALID}
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY reason IS NOT NULL, polled_at) = 1
+    AND reason IS NOT NULL
+"""
+
 NEW_REPORTS = f"""
 SELECT {REPORT_COLUMNS} FROM ({DEDUP_REPORTS}) b
 WHERE NOT EXISTS (

@@ -1,14 +1,15 @@
-"""How the position source behaves: bad values, outages and churn between replies."""
+"""How the position source behaves: bad values, outages, churn and overlap between feeds."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airstrata.functions import replies
 from airstrata.functions.clock import epoch_seconds
-from airstrata.operators.decoding import explode_states, triage_polls
+from airstrata.operators.cleaning import valid_reports
+from airstrata.operators.decoding import explode_states, normalize_states, triage_polls
 from airstrata.operators.timelines import Timeline
 from airstrata.schemas import REPORT_KEY
 
@@ -108,3 +109,31 @@ def churn(polls: DataFrame, schema: StructType) -> DataFrame:
         F.col("previous.poll_id").alias("previous_poll_id"),
         *[F.size(members).cast("bigint").alias(name) for name, members in sets.items()],
     )
+
+
+def overlap(polls: DataFrame, schema: StructType) -> DataFrame:
+    """Per feed, its valid ``deliveries``, their distinct ``reports``, and what it adds to the others.
+
+    No other feed delivered its ``sole_reports``, and none was earlier with its ``first_reports``.
+    """
+    # After this a report has one row per feed, however often it was repeated.
+    per_feed = (
+        valid_reports(normalize_states(explode_states(polls), schema))
+        .groupBy(*REPORT_KEY, "feed_id")
+        .agg(F.count("*").alias("deliveries"), F.min("polled_at").alias("polled_at"))
+    )
+    report = Window.partitionBy(*REPORT_KEY)
+    flags = {
+        "is_sole": F.count("*").over(report) == 1,
+        "is_first": F.col("polled_at") == F.min("polled_at").over(report),
+    }
+    return (
+        per_feed.withColumns(flags)
+        .groupBy("feed_id")
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("reports"),
+            F.count_if("is_sole").alias("sole_reports"),
+            F.count_if("is_first").alias("first_reports"),
+        )
+    )

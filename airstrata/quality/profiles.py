@@ -1,4 +1,4 @@
-"""Daily column profiles and hourly ingestion latency."""
+"""Daily column profiles, in which a change of gaps or ranges at the source stands out."""
 
 from __future__ import annotations
 
@@ -8,14 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FractionalType, IntegralType, StringType, StructField
 
-from airstrata.functions.clock import date_and_hour, epoch_seconds, poll_date
+from airstrata.functions.clock import poll_date
 from airstrata.functions.values import finite
-from airstrata.operators.quantiles import cumulative_histogram, exact_quantile
 from airstrata.schemas import REPORT_COLUMNS
 
-# A report that takes longer than one gold refresh interval misses a refresh.
-LATE_AFTER_SECONDS = 300
-
 
 def column_profile(bronze: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
     """Per poll date and column: nulls, NaNs, empty values, exact distinct count and finite range.
@@ -66,22 +62,3 @@ def _typed_slots(field: StructField) -> list[Column]:
         (F.col(field.name) if slot == own else F.lit(None)).cast(slot)
         for slot in ("bigint", "double", "string")
     ]
-
-
-def latency(silver: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """Per hour of ingestion, exact percentiles of the seconds from last contact to silver."""
-    stored_at, hour = epoch_seconds("ingestion_timestamp"), ["date", "hour"]
-    lags = silver.where(F.isnotnull("last_contact")).select(
-        *date_and_hour(stored_at), (stored_at - F.col("last_contact")).alias("lag")
-    )
-    late = F.when(F.col("lag") > late_after, F.col("occurrences")).otherwise(0)
-    return (
-        cumulative_histogram(lags, hour, "lag")
-        .groupBy(*hour)
-        .agg(
-            F.sum("occurrences").alias("reports"),
-            *[exact_quantile("lag", percent).alias(f"p{percent}_lag") for percent in (50, 95, 99)],
-            F.max("lag").alias("max_lag"),
-            F.sum(late).alias("late_reports"),
-        )
-    )

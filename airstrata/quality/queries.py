@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstrata.quality import accounting, feeds, profiles
+from airstrata.quality import accounting, feeds, lateness, profiles
 from airstrata.sources import dataset
 from airstrata.sources.files import load_schema
 
 
 def state_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per report column, the raw values that were absent, null or not convertible."""
-    return feeds.conversion_counts(dataset.polls(spark, data_dir), load_schema())
+    return feeds.conversion_counts(dataset.polls_to_decode(spark, data_dir), load_schema())
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,11 @@ def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.churn(dataset.polls(spark, data_dir), load_schema())
 
 
+def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each feed adds to the others, to find those that only use up the rate limit."""
+    return feeds.overlap(dataset.polls_to_decode(spark, data_dir), load_schema())
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every bronze row: rejected by which rule, a duplicate, or kept."""
     return accounting.funnel(dataset.bronze_reports(spark, data_dir))
@@ -47,4 +52,14 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per hour how long reports took to reach silver."""
-    return profiles.latency(dataset.silver_reports(spark, data_dir))
+    return lateness.latency(dataset.silver_reports(spark, data_dir))
+
+
+def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much and how long each gold hour kept changing after it looked complete."""
+    return lateness.restatements(dataset.silver_reports(spark, data_dir))
+
+
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the reports that a bounded cleaning stream would lose, for several bounds."""
+    return lateness.losses_by_lateness(dataset.bronze_reports(spark, data_dir))

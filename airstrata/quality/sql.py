@@ -4,6 +4,7 @@ from airstrata import schemas
 from airstrata.operators.sql import (
     DECODED_COLUMNS,
     DEDUP_REPORTS,
+    IS_VALID,
     KEY,
     POLL_DATE,
     REPORT_COLUMNS,
@@ -63,6 +64,17 @@ SELECT c.poll_id, c.feed_id, c.previous_poll_id, c.aircraft, c.aircraft - c.stay
 FROM counted c LEFT JOIN counted p ON p.poll_id = c.previous_poll_id
 """
 
+FEED_OVERLAP = f"""
+SELECT feed_id, count(*) AS deliveries, count(DISTINCT ({KEY})) AS reports,
+       count(DISTINCT ({KEY})) FILTER (feeds = 1) AS sole_reports,
+       count(DISTINCT ({KEY})) FILTER (polled_at = earliest) AS first_reports
+FROM (
+    SELECT *, count(DISTINCT feed_id) OVER report AS feeds, min(polled_at) OVER report AS earliest
+    FROM ({STATE_NORMALIZE}) JOIN (SELECT poll_id, feed_id FROM polls) USING (poll_id)
+    WHERE {IS_VALID} WINDOW report AS (PARTITION BY {KEY}))
+GROUP BY ALL
+"""
+
 CLEANING_FUNNEL = f"""
 SELECT origin_country, {POLL_DATE} AS poll_date, count(*) AS raw_rows,
        count(*) FILTER (reason = 'missing_field') AS missing_field,
@@ -130,3 +142,27 @@ FROM (
     FROM silver_reports WHERE last_contact IS NOT NULL)
 GROUP BY ALL
 """
+
+GOLD_RESTATEMENTS = f"""
+SELECT {date_and_hour_of("last_contact")}, count(*) AS reports,
+       count(*) FILTER (stored_at < hour_end + 300) AS reports_at_close,
+       count(DISTINCT stored_at // 300) FILTER (stored_at >= hour_end + 300) AS restatements,
+       greatest(max(stored_at // 300 * 300 + 300 - hour_end), 0) AS settled_after
+FROM (
+    SELECT last_contact, epoch_us(ingestion_timestamp) // 1000000 AS stored_at,
+           last_contact // 3600 * 3600 + 3600 AS hour_end
+    FROM silver_reports WHERE last_contact IS NOT NULL)
+GROUP BY ALL
+"""
+
+LATENESS_TRADEOFF = f"""
+WITH deliveries AS (
+    SELECT {KEY}, max(time_position) OVER earlier - time_position AS behind FROM ({VALID_BRONZE})
+    WINDOW earlier AS (
+        ORDER BY epoch_us(polled_at) // 10000000 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT lateness_seconds, count(*) FILTER (behind >= lateness_seconds) AS lost_reports,
+       count(*) AS reports, lost_reports / reports AS lost_share
+FROM (SELECT min(coalesce(behind, 0)) AS behind FROM deliveries GROUP BY {KEY}),
+     (SELECT unnest([60, 300, 900, 3600, 21600, 86400]) AS lateness_seconds)
+GROUP BY lateness_seconds
+"""

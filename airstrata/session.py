@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-# No result depends on these. Whatever spark-submit or spark-defaults.conf sets wins over them.
+# No result depends on these. They keep a long-running job from piling up lineage checkpoints,
+# and spare every column expression a round trip that only serves error messages.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -16,26 +16,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Keeps stream state on the executors' disks, for streams that remember every report key.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
-def build_session(app_name: str, defaults: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session, applying ``defaults`` wherever the deployment sets nothing."""
+def build_session(app_name: str) -> SparkSession:
+    """The active session, or a new one with :data:`RECOMMENDED_SETTINGS`."""
     active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    # SparkConf sees the deployment's settings only once the JVM is up.
-    SparkContext._ensure_initialized()
-    conf = SparkConf().setAppName(app_name)
-    for key, value in {**RECOMMENDED_SETTINGS, **(defaults or {})}.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return active or SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 @contextmanager
@@ -49,3 +34,8 @@ def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iter
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session shares out a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

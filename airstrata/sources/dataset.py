@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata import schemas
+from airstrata.operators.decoding import spread_polls
 
 
 def location(data_dir: str, table: str) -> str:
@@ -21,6 +22,11 @@ def polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "polls", schemas.POLLS)
 
 
+def polls_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`polls`, in enough partitions to keep every core busy."""
+    return spread_polls(polls(spark, data_dir))
+
+
 def bronze_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded reports that have not been cleaned, with the time of their poll."""
     return _read(spark, data_dir, "bronze_reports", f"{schemas.REPORT}, polled_at TIMESTAMP")

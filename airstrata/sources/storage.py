@@ -1,14 +1,18 @@
-"""The few file-system calls that the DataFrame API lacks, on any storage that Spark can reach."""
+"""The few file-system calls that the DataFrame API lacks, on any storage that Spark can reach.
+
+This is the only module that reaches through to Hadoop's ``FileSystem``. It deletes nothing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
@@ -26,16 +30,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file, or a folder with anything but markers and metadata in it."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def data_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, or that of a file, without markers and metadata. Lists lazily."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return False
+        return
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with anything but markers and metadata in it."""
+    return any(data_names(spark, path))
 
 
 def contains_any(spark: SparkSession, path: str, file_uris: Iterable[str]) -> bool:
@@ -53,3 +74,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet, in an existing folder of the same storage."""
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} to {new_path}.")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airstrata.session import shuffle_partitions
 from airstrata.sources import storage
 
 log = logging.getLogger(__name__)
@@ -87,7 +88,10 @@ class Table:
         storage.make_folder(spark, self.path)
         schema = self._declared_schema() or self.read(spark).schema
         limit = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
-        return spark.readStream.load(self.path, format=self.file_format, schema=schema, **limit)
+        # A stream reads folders and patterns, so a single file is named by a pattern that it alone fits.
+        source = f"{self.path[:-1]}[{self.path[-1]}]" if storage.is_file(spark, self.path) else self.path
+        rows = spark.readStream.load(source, format=self.file_format, schema=schema, **limit)
+        return rows.select(*schema.names)
 
     def write(
         self, rows: DataFrame, mode: str | None = None, merge_schema: bool | None = None
@@ -119,9 +123,16 @@ class Table:
         return WriteResult(mode, written)
 
     def check_appendable(self, spark: SparkSession) -> None:
-        """Refuse a table that a stream's file sink writes: readers see only the files in its log."""
+        """Refuse a table in which readers would overlook appended files.
+
+        They see only the files in a stream's log if there is one, and only those in partition
+        folders if there are any.
+        """
         if storage.exists(spark, f"{self.path}/{_STREAM_LOG}"):
             raise WriteRefused(f"A stream writes {self.path}; readers would not see batch rows.")
+        entry = next(storage.data_names(spark, self.path), None)
+        if entry is not None and entry.split("=")[:-1] != list(self.partition_by[:1]):
+            raise WriteRefused(f"{self.path} is partitioned differently: it holds {entry}.")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong: one short tuple per folder."""
@@ -180,8 +191,7 @@ class Table:
         if not self.small_partitions:
             return rows.hint("rebalance", *self.partition_by)
         # A fixed task count: adaptive execution would have one task create all the small files.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(tasks, *self.partition_by)
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.partition_by)
 
     def _save(self, rows: DataFrame, mode: str, overwrite_scope: str) -> int:
         counter = Observation()

@@ -1,4 +1,4 @@
-"""Alerts on emergencies, restricted airspaces and lost separation."""
+"""Alerts on emergencies and on entries into restricted airspace."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ from airstrata import schemas
 from airstrata.functions.clock import HOUR, date_and_hour
 from airstrata.functions.flight import is_emergency
 from airstrata.operators.cleaning import valid_reports
-from airstrata.operators.proximity import close_pairs_in_stream
 from airstrata.places.airspaces import restricted_entries
 from airstrata.sources.layers import bronze_table, silver_table
 from airstrata.sources.tables import Table
-from airstrata.streaming.sinks import LIVE, Pace, start_append, start_upsert
+from airstrata.streaming.settings import LIVE, Pace
+from airstrata.streaming.sinks import start_append, start_upsert
 from airstrata.streaming.windows import in_windows, window_start
 
 
@@ -92,26 +92,3 @@ def start_restricted_alerts(
     reports = silver_table(silver_path).read_stream(spark, pace.max_bytes)
     alerts = restricted_entries(reports, Table(airspaces_path, schemas.AIRSPACES).read(spark))
     return start_append(alerts, restricted_alert_table(alerts_path), checkpoint, pace)
-
-
-def proximity_alert_table(path: str) -> Table:
-    """One alert per two aircraft and the position times at which they were close."""
-    return Table(path, "icao24_a STRING, time_a BIGINT, icao24_b STRING, time_b BIGINT")
-
-
-def start_proximity_alerts(
-    spark: SparkSession,
-    silver_path: str,
-    alerts_path: str,
-    checkpoint: str,
-    pace: Pace = LIVE,
-    lateness_seconds: int = HOUR,
-) -> StreamingQuery:
-    """Append an alert whenever two airborne aircraft are too close, with bounded memory.
-
-    Reports are forgotten after ``lateness_seconds``; pairs with a later report may be missed.
-    """
-    reports = silver_table(silver_path).read_stream(spark, pace.max_bytes)
-    pairs = close_pairs_in_stream(reports, lateness_seconds)
-    alerts = pairs.drop("distance_km").dropDuplicates().drop("event_time")
-    return start_append(alerts, proximity_alert_table(alerts_path), checkpoint, pace)

@@ -9,7 +9,7 @@ from airstrata.plans.gold import refresh_gold
 from airstrata.sources.layers import Lake, bronze_table, gold_table, silver_table
 from airstrata.streaming.layers import start_bronze_stream, start_silver_stream
 from airstrata.streaming.progress import follow
-from airstrata.streaming.sinks import BACKLOG
+from airstrata.streaming.settings import BACKLOG
 
 
 def advance_lake(spark: SparkSession, polls_path: str, lake: Lake) -> None:

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import schemas
-from airstrata.functions.clock import epoch_seconds
 from airstrata.operators.cleaning import clean_reports
 from airstrata.operators.decoding import decode_polls
 from airstrata.operators.rollup import hourly_country_stats
+from airstrata.plans.silver import add_missing_reports
 from airstrata.sources.files import load_schema
 from airstrata.sources.layers import bronze_table, gold_table, polls_table, silver_table
-from airstrata.sources.tables import Table
 from airstrata.streaming import sinks
-from airstrata.streaming.progress import INPUT_OBSERVATION, OUTPUT_OBSERVATION
-from airstrata.streaming.sinks import LIVE, Pace
-
-CATCH_UP_BYTES = 10_000_000
+from airstrata.streaming.progress import observe_input, observe_output
+from airstrata.streaming.settings import LIVE, Pace
 
 
 def start_bronze_stream(
@@ -45,36 +41,30 @@ def start_silver_stream(
     checkpoint: str,
     pace: Pace = LIVE,
     lateness_seconds: int | None = None,
-    run_no: int | None = None,
 ) -> StreamingQuery:
     """Validate, deduplicate and stamp bronze reports, and append them to silver.
 
     By default no report is dropped for being late, and the checkpoint holds every key ever seen.
     ``lateness_seconds`` bounds it, at the price of reports that are at least that late.
-    ``run_no`` is stored as a further column, to tell which start of the stream wrote a row.
     """
-    reports = _cleaned(spark, bronze_path, pace, lateness_seconds)
-    if run_no is not None:
-        reports = reports.withColumn("run_no", F.lit(run_no))
+    bronze = observe_input(bronze_table(bronze_path).read_stream(spark, pace.max_bytes))
+    reports = observe_output(clean_reports(bronze, lateness_seconds))
     return sinks.start_append(reports, silver_table(silver_path), checkpoint, pace)
 
 
-def batched_silver_table(path: str) -> Table:
-    """Silver as :func:`start_silver_catch_up` writes it, partitioned by micro-batch."""
-    return Table(path, f"{schemas.SILVER}, batch_id BIGINT", partition_by=("batch_id",))
-
-
-def start_silver_catch_up(
-    spark: SparkSession,
-    bronze_path: str,
-    silver_path: str,
-    checkpoint: str,
-    max_bytes: int = CATCH_UP_BYTES,
+def start_silver_merge_stream(
+    spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str, pace: Pace = LIVE
 ) -> StreamingQuery:
-    """Clean a bronze backlog in micro-batches of at most ``max_bytes``, then stop."""
-    pace = Pace(interval=None, max_bytes=max_bytes)
-    reports = _cleaned(spark, bronze_path, pace, lateness_seconds=None)
-    return sinks.start_append_by_batch(reports, batched_silver_table(silver_path), checkpoint, pace)
+    """Keep adding to a silver table that batch jobs built, with the table as the only memory.
+
+    Each micro-batch is merged like a batch, so there is no state to grow or to lose, and copies
+    of a report are thinned out before they are shuffled. In return a batch reads the stored keys
+    of its own time range, which makes it slower than one of :func:`start_silver_stream`.
+    """
+    silver = silver_table(silver_path)
+    silver.check_appendable(spark)
+    bronze = bronze_table(bronze_path).read_stream(spark, pace.max_bytes)
+    return sinks.start_batches(bronze, lambda batch, _: add_missing_reports(batch, silver), checkpoint, pace)
 
 
 def start_gold_stream(
@@ -86,18 +76,3 @@ def start_gold_stream(
     """
     stats = hourly_country_stats(silver_table(silver_path).read_stream(spark, pace.max_bytes))
     return sinks.start_upsert(stats, gold_table(gold_path), schemas.GOLD_KEY, checkpoint, pace)
-
-
-def _cleaned(
-    spark: SparkSession, bronze_path: str, pace: Pace, lateness_seconds: int | None
-) -> DataFrame:
-    polled = epoch_seconds("polled_at")
-    bronze = (
-        bronze_table(bronze_path)
-        .read_stream(spark, pace.max_bytes)
-        .observe(
-            INPUT_OBSERVATION, F.min(polled).alias("first_polled"), F.max(polled).alias("last_polled")
-        )
-    )
-    reports = clean_reports(bronze, lateness_seconds)
-    return reports.observe(OUTPUT_OBSERVATION, F.count("*").alias("rows"))

@@ -13,12 +13,16 @@ from airstrata.operators.decoding import triage_polls
 from airstrata.plans.aircraft_state import STATE_KEY, latest_states, newest_first, state_table
 from airstrata.sources.layers import bronze_table, polls_table, silver_table
 from airstrata.sources.tables import Table
-from airstrata.streaming.sinks import LIVE, Pace, start_upsert
+from airstrata.streaming.settings import LIVE, Pace
+from airstrata.streaming.sinks import start_upsert
 from airstrata.streaming.windows import in_windows, window_start
 
 TRAFFIC_WINDOW_SECONDS = 900
 REFRESH_SECONDS = 300
 
+# All columns of silver that the sliding windows depend on.
+TRAFFIC_INPUTS = ("time_position", "origin_country", "icao24", "on_ground")
+
 
 def start_latest_state(
     spark: SparkSession, bronze_path: str, state_path: str, checkpoint: str, pace: Pace = LIVE
@@ -48,7 +52,7 @@ def sliding_traffic(reports: DataFrame, lateness_seconds: int | None = None) ->
     found by deduplication, and is then counted along with the reports.
     """
     windowed = in_windows(
-        reports.select("time_position", "origin_country", "icao24", "on_ground"),
+        reports.select(*TRAFFIC_INPUTS),
         F.timestamp_seconds("time_position"),
         TRAFFIC_WINDOW_SECONDS,
         REFRESH_SECONDS,

@@ -8,25 +8,25 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
+from airstrata.functions.clock import epoch_seconds
+from airstrata.operators.lookups import Lookup
 from airstrata.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Names under which a stream may observe figures for the journal: ``first_polled`` and
-# ``last_polled`` (epoch seconds) of its input, and the ``rows`` of its output.
-INPUT_OBSERVATION = "input"
-OUTPUT_OBSERVATION = "output"
+_INPUT, _OUTPUT = "airstrata.input", "airstrata.output"
 
 _EVENT_SCHEMA = (
     "event STRING, query_id STRING, run_id STRING, recorded_at TIMESTAMP, batch_id BIGINT, "
     "input_rows BIGINT, written_rows BIGINT, rows_per_second DOUBLE, state_rows BIGINT, "
-    "first_polled BIGINT, last_polled BIGINT, error STRING"
+    "first_polled BIGINT, last_polled BIGINT, stamp_micros BIGINT, error STRING"
 )
 
 
@@ -45,6 +45,7 @@ class StreamEvent:
     state_rows: int | None = None
     first_polled: int | None = None
     last_polled: int | None = None
+    stamp_micros: int | None = None
     error: str | None = None
 
 
@@ -53,6 +54,29 @@ def journal_table(path: str) -> Table:
     return Table(path, _EVENT_SCHEMA)
 
 
+def observe_input(bronze: DataFrame) -> DataFrame:
+    """Let the journal record the epoch seconds of each batch's first and last poll."""
+    polled = epoch_seconds("polled_at")
+    return bronze.observe(_INPUT, F.min(polled).alias("first_polled"), F.max(polled).alias("last_polled"))
+
+
+def observe_output(silver: DataFrame) -> DataFrame:
+    """Let the journal record how many rows each batch wrote, and the stamp that they share."""
+    stamp = F.unix_micros(F.max("ingestion_timestamp"))
+    return silver.observe(_OUTPUT, F.count("*").alias("written_rows"), stamp.alias("stamp_micros"))
+
+
+def with_origin(silver: DataFrame, journal_path: str) -> DataFrame:
+    """Add the ``run_id`` and ``batch_id`` that wrote each row; null if the journal has no such batch."""
+    batches = (
+        journal_table(journal_path)
+        .read(silver.sparkSession)
+        .groupBy(F.timestamp_micros("stamp_micros").alias("ingestion_timestamp"))
+        .agg(F.max_by("run_id", "recorded_at").alias("run_id"), F.max("batch_id").alias("batch_id"))
+    )
+    return Lookup.of(batches).join(silver, ["ingestion_timestamp"], "left")
+
+
 class Journal:
     """Records the events of one run of a stream.
 
@@ -122,8 +146,8 @@ def _figures(progress: StreamingQueryProgress) -> dict[str, object]:
     return {
         "batch_id": progress.batchId,
         "input_rows": progress.numInputRows,
-        "written_rows": observed.get(OUTPUT_OBSERVATION, {}).get("rows"),
         "rows_per_second": rate if math.isfinite(rate) else 0.0,
         "state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),
-        **observed.get(INPUT_OBSERVATION, {}),
+        **observed.get(_INPUT, {}),
+        **observed.get(_OUTPUT, {}),
     }

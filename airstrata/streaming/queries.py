@@ -1,84 +1,99 @@
 """The streaming jobs, run over the whole history in a data set folder.
 
-Each function replays a table in several deliveries, stopping and restarting the job between
-them, and returns the job's table as read back at the end.
+Most functions replay a table in several deliveries, stopping and restarting the job between
+them. All return the job's table as read back at the end.
 """
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata import schemas
 from airstrata.functions.clock import HOUR, poll_date, utc_date
-from airstrata.plans.aircraft_state import state_table
+from airstrata.functions.validity import CHECKED_COLUMNS
+from airstrata.operators.rollup import GOLD_INPUTS
+from airstrata.plans.aircraft_state import STATE_COLUMNS, state_table
 from airstrata.schemas import REPORT_COLUMNS, REPORT_KEY
-from airstrata.sources import dataset
+from airstrata.sources import dataset, storage
 from airstrata.sources.layers import Lake, bronze_table, gold_table, silver_table
 from airstrata.sources.tables import Table
-from airstrata.streaming import alerts, layers, monitors, sessions
+from airstrata.streaming import alerts, layers, monitors, proximity, sessions
 from airstrata.streaming.lake import advance_lake, lake_sizes
-from airstrata.streaming.progress import follow, journal_table
-from airstrata.streaming.replay import Replay, StreamJob, equal_periods, utc_days
+from airstrata.streaming.progress import follow, journal_table, with_origin
+from airstrata.streaming.replay import Replay, equal_periods
+from airstrata.streaming.settings import BACKLOG, ONE_BATCH, state_sized_for
 from airstrata.workspace import run_folder
 
 RESTART_TIME = datetime(2026, 1, 2, tzinfo=UTC)
+CATCH_UP_BYTES = 10_000_000
+
+_WHERE_IN_THE_AIR = (*REPORT_KEY, "latitude", "longitude", "baro_altitude", "on_ground")
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest replies as they land, tracing each report to its poll."""
-    bronze = bronze_table(_replay_polls(spark, data_dir, layers.start_bronze_stream))
+    bronze = bronze_table(_replay_polls(spark, data_dir).run(layers.start_bronze_stream))
     return bronze.read_or_empty(spark).select("poll_id", "state_index", "polled_at", *REPORT_COLUMNS)
 
 
 def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuously validate, deduplicate and stamp bronze reports into silver."""
-    silver = silver_table(_replay_bronze(spark, data_dir, layers.start_silver_stream))
-    return silver.read_or_empty(spark)
+    """Validate, deduplicate and stamp all of bronze into silver, streaming it from where it lies."""
+    bronze_path, lake = dataset.location(data_dir, "bronze_reports"), Lake.under(run_folder(spark, "clean"))
+    with state_sized_for(spark, storage.size_in_bytes(spark, bronze_path)):
+        follow(spark, layers.start_silver_stream(spark, bronze_path, lake.silver, lake.checkpoints, BACKLOG))
+    return silver_table(lake.silver).read_or_empty(spark)
 
 
 def silver_stream_restart(
     spark: SparkSession, data_dir: str, restart_time: datetime = RESTART_TIME
 ) -> DataFrame:
     """Stop the cleaning stream at ``restart_time`` and resume; ``run_no`` says which run wrote."""
-    bronze = dataset.bronze_reports(spark, data_dir)
-    is_early = F.col("polled_at") < restart_time
-    replay = Replay.in_new_folder(spark, "restart")
-    replay.run(layers.start_silver_stream, [bronze.where(is_early)], run_no=1)
-    replay.run(layers.start_silver_stream, [bronze.where(~is_early)], run_no=2)
-    return Table(replay.table, f"{schemas.REPORT}, run_no INT").read(spark)
+    run_of_poll = F.when(F.col("polled_at") < restart_time, 1).otherwise(2)
+    replay, run_no = Replay.of(dataset.bronze_reports(spark, data_dir), run_of_poll), F.lit(1)
+    for run in replay.deliveries():
+        run_no = F.when(F.col("ingestion_timestamp") >= datetime.now(UTC), int(run)).otherwise(run_no)
+        replay.resume(layers.start_silver_stream)
+    return silver_table(replay.table).read_or_empty(spark).select(*REPORT_COLUMNS, run_no.alias("run_no"))
 
 
 def silver_stream_rate_limited(
-    spark: SparkSession, data_dir: str, max_bytes: int = layers.CATCH_UP_BYTES
+    spark: SparkSession, data_dir: str, max_bytes: int = CATCH_UP_BYTES
 ) -> DataFrame:
     """Catch up on a backlog in micro-batches of limited size; list each key with its batch."""
-    replay = Replay.in_new_folder(spark, "catch-up")
-    backlog = dataset.bronze_reports(spark, data_dir).withColumn("poll_date", poll_date())
-    backlog.write.save(replay.landing, partitionBy="poll_date")
-    locations = replay.landing, replay.table, replay.checkpoint
-    follow(spark, layers.start_silver_catch_up(spark, *locations, max_bytes))
-    silver = layers.batched_silver_table(replay.table)
-    return silver.read_or_empty(spark).select(*REPORT_KEY, "batch_id")
+    replay = Replay.of(dataset.bronze_reports(spark, data_dir), poll_date())
+    replay.deliver_all()
+    replay.resume(layers.start_silver_stream, replace(BACKLOG, max_bytes=max_bytes), keep_journal=True)
+    silver = silver_table(replay.table).read_or_empty(spark)
+    return with_origin(silver, replay.journal).select(*REPORT_KEY, "batch_id")
 
 
 def silver_stream_bounded_state(
     spark: SparkSession, data_dir: str, lateness_seconds: int = HOUR
 ) -> DataFrame:
     """Clean bronze with bounded memory, at the price of reports that come too late."""
-    job = layers.start_silver_stream
-    silver = silver_table(_replay_bronze(spark, data_dir, job, lateness_seconds=lateness_seconds))
-    return silver.read_or_empty(spark).select(*REPORT_COLUMNS)
+    replay = _replay_bronze(spark, data_dir, *REPORT_COLUMNS)
+    # The files of a delivery are in no order, so splitting it would make punctual rows look late.
+    path = replay.run(layers.start_silver_stream, pace=ONE_BATCH, lateness_seconds=lateness_seconds)
+    return silver_table(path).read_or_empty(spark).select(*REPORT_COLUMNS)
+
+
+def silver_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue a copy of the stored silver history from the bronze stream, keeping no state."""
+    replay = _replay_bronze(spark, data_dir, *REPORT_COLUMNS)
+    silver = silver_table(replay.table)
+    silver.write(dataset.silver_reports(spark, data_dir))
+    replay.run(layers.start_silver_merge_stream, pace=ONE_BATCH)
+    return silver.read(spark).select(*REPORT_COLUMNS)
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean one day of bronze per micro-batch; list the rows read and written, and the speed."""
-    days = utc_days(dataset.bronze_reports(spark, data_dir), "polled_at")
-    journal = journal_table(run_folder(spark, "journal"))
-    Replay.in_new_folder(spark, "metrics").run(layers.start_silver_stream, days.values(), journal.path)
-    batches = journal.read_or_empty(spark).where(F.col("event") == "batch")
+    replay = Replay.of(dataset.bronze_reports(spark, data_dir), poll_date())
+    replay.run(layers.start_silver_stream, pace=ONE_BATCH, keep_journal=True)
+    batches = journal_table(replay.journal).read_or_empty(spark).where(F.col("event") == "batch")
     return batches.select(
         utc_date("first_polled").alias("poll_date"),
         "query_id",
@@ -91,91 +106,81 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polls_to_gold_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance all three layers after each day of replies, and measure the tables each time."""
-    folder = run_folder(spark, "live")
-    lake, landing = Lake.under(folder), f"{folder}/landing"
-    sizes = Table(
-        f"{folder}/sizes",
-        "poll_date DATE, bronze_rows BIGINT, silver_rows BIGINT, gold_flights BIGINT, "
-        "gold_hours BIGINT",
-    )
-    for day, replies in utc_days(dataset.polls(spark, data_dir), "polled_at").items():
-        replies.write.save(landing, mode="append")
-        advance_lake(spark, landing, lake)
-        sizes.write(lake_sizes(spark, lake).withColumn("poll_date", F.lit(day)))
+    replay = Replay.of(dataset.polls_to_decode(spark, data_dir), poll_date())
+    lake = Lake.under(run_folder(spark, "live"))
+    counts = "bronze_rows BIGINT, silver_rows BIGINT, gold_flights BIGINT, gold_hours BIGINT"
+    sizes = Table(replay.table, f"poll_date DATE, {counts}")
+    for day in replay.deliveries():
+        with state_sized_for(spark, replay.input_bytes):
+            advance_lake(spark, replay.landing, lake)
+        sizes.write(lake_sizes(spark, lake).withColumn("poll_date", F.lit(date.fromisoformat(day))))
     return sizes.read_or_empty(spark)
 
 
 def gold_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly country statistics current from a stream of silver reports."""
-    return gold_table(_replay_silver(spark, data_dir, layers.start_gold_stream)).read_or_empty(spark)
+    path = _replay_silver(spark, data_dir, *GOLD_INPUTS).run(layers.start_gold_stream)
+    return gold_table(path).read_or_empty(spark)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the live position and flight phase of every aircraft."""
-    states = state_table(_replay_bronze(spark, data_dir, monitors.start_latest_state))
-    return states.read_or_empty(spark).select(
-        *REPORT_KEY,
-        "callsign",
-        "origin_country",
-        "longitude",
-        "latitude",
-        "baro_altitude",
-        "on_ground",
-        "velocity",
-        "true_track",
-        "flight_phase",
-    )
+    shown = (*STATE_COLUMNS, "true_track")
+    path = _replay_bronze(spark, data_dir, *shown, "vertical_rate").run(monitors.start_latest_state)
+    return state_table(path).read_or_empty(spark).select(*shown, "flight_phase")
 
 
 def stream_sliding_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each country's traffic over the last 15 minutes, refreshed every five."""
-    path = _replay_silver(spark, data_dir, monitors.start_sliding_traffic)
+    path = _replay_silver(spark, data_dir, *monitors.TRAFFIC_INPUTS).run(monitors.start_sliding_traffic)
     return monitors.traffic_window_table(path).read_or_empty(spark).drop("date")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each feed's successes, rate limits and errors in five-minute windows."""
-    path = _replay_polls(spark, data_dir, monitors.start_feed_health)
+    path = _replay_polls(spark, data_dir).run(monitors.start_feed_health)
     return monitors.feed_health_table(path).read_or_empty(spark).drop("date", "hour")
 
 
 def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each aircraft's periods of contact, and flag those that ended in the air."""
-    path = _replay_bronze(spark, data_dir, sessions.start_contact_sessions)
+    path = _replay_bronze(spark, data_dir, "on_ground").run(sessions.start_contact_sessions)
     return sessions.read_sessions(spark, path)
 
 
 def stream_emergency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per aircraft, emergency code and hour, once a second position confirms it."""
-    path = _replay_bronze(spark, data_dir, alerts.start_emergency_alerts)
+    path = _replay_bronze(spark, data_dir, "squawk").run(alerts.start_emergency_alerts)
     return alerts.emergency_alert_table(path).read_or_empty(spark)
 
 
 def stream_restricted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on every airborne report inside a restricted airspace."""
-    airspaces = dataset.location(data_dir, "airspaces")
-    path = _replay_silver(spark, data_dir, alerts.start_restricted_alerts, airspaces_path=airspaces)
+    replay = _replay_silver(spark, data_dir, *_WHERE_IN_THE_AIR, "callsign")
+    path = replay.run(alerts.start_restricted_alerts, airspaces_path=dataset.location(data_dir, "airspaces"))
     return alerts.restricted_alert_table(path).read_or_empty(spark)
 
 
 def stream_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on airborne aircraft that are too close to each other, with bounded memory."""
-    path = _replay_silver(spark, data_dir, alerts.start_proximity_alerts)
-    return alerts.proximity_alert_table(path).read_or_empty(spark)
-
-
-def _replay(rows: DataFrame, arrival: str, job: StreamJob, **options: object) -> str:
-    replay = Replay.in_new_folder(rows.sparkSession, "replay")
-    return replay.run(job, equal_periods(rows, arrival), **options)
+    replay = _replay_silver(spark, data_dir, *_WHERE_IN_THE_AIR)
+    path = replay.run(proximity.start_proximity_alerts, pace=ONE_BATCH)
+    return proximity.proximity_alert_table(path).read_or_empty(spark).drop("batch_id")
 
 
-def _replay_polls(spark: SparkSession, data_dir: str, job: StreamJob) -> str:
-    return _replay(dataset.polls(spark, data_dir), "polled_at", job)
+def _replay_polls(spark: SparkSession, data_dir: str) -> Replay:
+    period = equal_periods(dataset.polls(spark, data_dir), "polled_at")
+    return Replay.of(dataset.polls_to_decode(spark, data_dir), period)
 
 
-def _replay_bronze(spark: SparkSession, data_dir: str, job: StreamJob, **options: object) -> str:
-    return _replay(dataset.bronze_reports(spark, data_dir), "polled_at", job, **options)
+def _replay_bronze(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
+    """Bronze in the order of polling, with ``columns`` and those that validation reads."""
+    needed = dict.fromkeys([*columns, *CHECKED_COLUMNS, "polled_at"])
+    bronze = dataset.bronze_reports(spark, data_dir).select(*needed)
+    return Replay.of(bronze, equal_periods(bronze, "polled_at"))
 
 
-def _replay_silver(spark: SparkSession, data_dir: str, job: StreamJob, **options: object) -> str:
-    return _replay(dataset.silver_reports(spark, data_dir), "ingestion_timestamp", job, **options)
+def _replay_silver(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
+    """``columns`` of silver, in the order in which the reports were stored."""
+    silver = dataset.silver_reports(spark, data_dir).select(*columns, "ingestion_timestamp")
+    return Replay.of(silver, equal_periods(silver, "ingestion_timestamp"))

@@ -2,76 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstrata.functions.clock import epoch_seconds, utc_date
+from airstrata.functions.clock import epoch_seconds
+from airstrata.functions.values import floor_div
+from airstrata.sources import storage
 from airstrata.streaming.progress import follow
-from airstrata.streaming.sinks import ONE_BATCH
+from airstrata.streaming.settings import BACKLOG, Pace, state_sized_for
 from airstrata.workspace import run_folder
 
 # Any ``start_*`` function: (spark, source_path, table_path, checkpoint, pace, **options).
 StreamJob = Callable[..., StreamingQuery]
 
 
-def equal_periods(rows: DataFrame, timestamp: str, count: int = 3) -> list[DataFrame]:
-    """All rows, cut into ``count`` consecutive periods of a timestamp that is never null."""
-    micros = F.unix_micros(timestamp)
-    first, last = rows.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        return []
-    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * i // count)) for i in range(count + 1)]
-    moment = F.col(timestamp)
-    return [rows.where((moment >= start) & (moment < end)) for start, end in zip(cuts, cuts[1:])]
-
-
-def utc_days(rows: DataFrame, timestamp: str) -> dict[date, DataFrame]:
-    """All rows by the UTC date of a timestamp that is never null, in date order."""
-    dates = rows.select(utc_date(epoch_seconds(timestamp))).distinct().collect()
-    moment, days = F.col(timestamp), {}
-    for (day,) in sorted(dates):
-        midnight = datetime.combine(day, time(), UTC)
-        days[day] = rows.where((moment >= midnight) & (moment < midnight + timedelta(days=1)))
-    return days
+def equal_periods(rows: DataFrame, timestamp: str, count: int = 3) -> Column:
+    """Labels that cut the rows into ``count`` consecutive periods of a timestamp that is never null."""
+    second = epoch_seconds(timestamp)
+    first, last = rows.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
+    period = floor_div(second - first, (last - first) // count + 1)
+    return F.lpad(period.cast("string"), len(str(count)), "0")
 
 
 @dataclass(frozen=True)
 class Replay:
-    """The locations of one replay: where rows land, and the job's table and checkpoint."""
+    """Stored rows that arrive in deliveries, and the locations for the job that takes them."""
 
     spark: SparkSession
+    waiting: str
     landing: str
     table: str
     checkpoint: str
+    journal: str
+    input_bytes: int
 
     @classmethod
-    def in_new_folder(cls, spark: SparkSession, purpose: str) -> Replay:
-        """A replay that starts from nothing."""
-        folder = run_folder(spark, purpose)
-        return cls(spark, f"{folder}/landing", f"{folder}/table", f"{folder}/checkpoint")
-
-    def land(self, rows: DataFrame) -> None:
-        """Make rows arrive, unchanged."""
-        rows.write.save(self.landing, mode="append")
-
-    def run(
-        self,
-        job: StreamJob,
-        deliveries: Iterable[DataFrame],
-        journal_path: str | None = None,
-        **options: object,
-    ) -> str:
-        """Land each delivery and let the job take it as one micro-batch; returns its table's path.
-
-        The job stops after every delivery and resumes from its checkpoint for the next.
+    def of(cls, rows: DataFrame, delivery: Column) -> Replay:
+        """Sort all rows, unchanged, into deliveries. These arrive in the text order of their labels.
+
+        This takes one pass however many deliveries there are. Pass only the columns that the job
+        reads: writing them is most of the cost of a replay.
         """
-        for rows in deliveries:
-            self.land(rows)
-            query = job(self.spark, self.landing, self.table, self.checkpoint, ONE_BATCH, **options)
-            follow(self.spark, query, journal_path)
+        spark = rows.sparkSession
+        folder = run_folder(spark, "replay")
+        paths = {part: f"{folder}/{part}" for part in ("waiting", "landing", "table", "checkpoint", "journal")}
+        rows.withColumn("delivery", delivery).write.save(paths["waiting"], partitionBy="delivery")
+        return cls(spark, **paths, input_bytes=storage.size_in_bytes(spark, paths["waiting"]))
+
+    def deliveries(self) -> Iterator[str]:
+        """Let one delivery after the other arrive in ``landing``, and give its label."""
+        storage.make_folder(self.spark, self.landing)
+        for name in sorted(storage.data_names(self.spark, self.waiting)):
+            storage.move(self.spark, f"{self.waiting}/{name}", f"{self.landing}/{name}")
+            yield name.removeprefix("delivery=")
+
+    def deliver_all(self) -> None:
+        """Let everything arrive at once, as a backlog."""
+        storage.move(self.spark, self.waiting, self.landing)
+
+    def resume(
+        self, job: StreamJob, pace: Pace = BACKLOG, keep_journal: bool = False, **options: object
+    ) -> None:
+        """Start the job from its checkpoint, and wait until it has taken all that has arrived."""
+        with state_sized_for(self.spark, self.input_bytes):
+            query = job(self.spark, self.landing, self.table, self.checkpoint, pace, **options)
+        follow(self.spark, query, self.journal if keep_journal else None)
+
+    def run(self, job: StreamJob, **options: object) -> str:
+        """:meth:`resume` the job after each delivery; returns the location of its table."""
+        for _ in self.deliveries():
+            self.resume(job, **options)
         return self.table

@@ -18,7 +18,8 @@ from airstrata.operators.timelines import number_spans
 from airstrata.sources.layers import bronze_table
 from airstrata.sources.tables import Table
 from airstrata.sources.upserts import REMOVED
-from airstrata.streaming.sinks import LIVE, Pace, start_upsert
+from airstrata.streaming.settings import LIVE, Pace
+from airstrata.streaming.sinks import start_upsert
 from airstrata.tracks.track import MAX_GAP_SECONDS
 from airstrata.workspace import materialize_measured
 

@@ -1,67 +1,41 @@
-"""Exactly-once sinks, and the pace at which a stream feeds them."""
+"""Sinks that store every row exactly once, however often a micro-batch is repeated."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from airstrata.session import temporary_defaults
 from airstrata.sources import storage
-from airstrata.sources.tables import Table
+from airstrata.sources.tables import Table, WriteRefused
 from airstrata.sources.upserts import merged_partitions, store_partitions
+from airstrata.streaming.settings import Pace, start
 
-# No extra batch just to expire state at the end of a run: the next run's first batch does that.
-_BACKLOG_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own, while Spark's
-# default way of committing a checkpoint file starts several shell processes for each.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
-
-@dataclass(frozen=True)
-class Pace:
-    """When micro-batches run and how large they get.
+def start_append(rows: DataFrame, table: Table, checkpoint: str, pace: Pace) -> StreamingQuery:
+    """Append a stream to a table of its own through Spark's file sink.
 
-    Attributes:
-        interval: Time between micro-batches. ``None`` works off the backlog and then stops.
-        max_bytes: The most bytes of files in one micro-batch, or ``None`` for no limit. The limit
-            also bounds what a flood of copies of one report can send to a single task.
+    A new checkpoint needs an empty table. The sink's log would hide rows that batch jobs wrote,
+    and the log of an earlier stream would make it skip its first batches without a word.
     """
-
-    interval: str | None = "10 seconds"
-    max_bytes: int | None = 1 << 30
-
-
-LIVE = Pace()
-BACKLOG = Pace(interval=None)
-ONE_BATCH = Pace(interval=None, max_bytes=None)
-
-
-def start_append(rows: DataFrame, table: Table, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Append a stream to a table through Spark's file sink."""
     spark = rows.sparkSession
+    if table.exists(spark) and not storage.holds_data(spark, f"{checkpoint}/offsets"):
+        raise WriteRefused(f"{table.path} has rows that the checkpoint {checkpoint} knows nothing of.")
     file_format = table.file_format or spark.conf.get("spark.sql.sources.default")
-    return _start(spark, rows.writeStream.format(file_format).option("path", table.path), checkpoint, pace)
+    return start(spark, rows.writeStream.format(file_format).option("path", table.path), checkpoint, pace)
 
 
-def start_append_by_batch(
-    rows: DataFrame, table: Table, checkpoint: str, pace: Pace
+def start_batches(
+    rows: DataFrame, store: Callable[[DataFrame, int], object], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    """Append each micro-batch as the partition ``batch_id``; a repeated batch replaces itself."""
+    """Hand the new and changed rows of each micro-batch, and its id, to ``store``.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{table.path}/batch_id={batch_id}"
-        batch.write.save(folder, format=table.file_format, mode="overwrite")
-
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(write_batch), checkpoint, pace)
+    After a crash the last batch comes again, and ``store`` must then add nothing twice.
+    """
+    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+    return start(rows.sparkSession, writer, checkpoint, pace)
 
 
 def start_upsert(
@@ -81,29 +55,26 @@ def start_upsert(
     """
     spark, pending = rows.sparkSession, f"{checkpoint}/pending"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        saved_marker = f"{pending}/_saved_{batch_id}"
+    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+        saved_marker, reader = f"{pending}/_saved_{batch_id}", spark.read
         if storage.exists(spark, saved_marker):
             # The batch must still run once, so that the stream's own state is committed.
             batch.write.save(format="noop", mode="overwrite")
         else:
-            changes = (to_changes(batch) if to_changes else batch).persist()
-            try:
-                merged_partitions(table, changes, keys, prefer).write.parquet(pending, "overwrite")
-            finally:
-                changes.unpersist()
+            with cached(to_changes(batch) if to_changes else batch) as changes:
+                content = merged_partitions(table, changes, keys, prefer)
+                content.write.parquet(pending, "overwrite")
             storage.make_folder(spark, saved_marker)
-        store_partitions(table, spark.read.parquet(pending))
+            reader = reader.schema(content.schema)
+        store_partitions(table, reader.parquet(pending))
 
-    return _start(spark, rows.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, pace)
+    return start_batches(rows, upsert_batch, checkpoint, pace)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
-    settings = _LOCAL_DISK_SETTINGS if storage.is_local(spark, checkpoint) else {}
-    if pace.interval is None:
-        writer, settings = writer.trigger(availableNow=True), settings | _BACKLOG_SETTINGS
-    else:
-        writer = writer.trigger(processingTime=pace.interval)
-    # A stream copies the session's settings as it starts, and has no other way of taking these.
-    with temporary_defaults(spark, settings):
-        return writer.start(checkpointLocation=checkpoint)
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Within the block, compute a micro-batch once however often it is read."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()

@@ -13,11 +13,13 @@ from airstrata.operators.sql import (
     gold_of,
 )
 from airstrata.places.sql import REPORTS_IN_AIRSPACES
-from airstrata.plans.sql import LATEST_BRONZE
+from airstrata.plans.sql import LATEST_BRONZE, MERGED_REPORTS
 from airstrata.tracks.sql import CLOSE_PAIRS, EMERGENCY_CODES, in_runs
 
 BRONZE_INGEST_STREAM = f"SELECT poll_id, state_index, polled_at, {REPORT_COLUMNS} FROM ({STATE_NORMALIZE})"
 
+SILVER_STREAM_MERGE = f"SELECT {REPORT_COLUMNS} FROM ({MERGED_REPORTS})"
+
 # The columns of ``stream_batch_metrics`` that do not depend on the run.
 ROWS_PER_POLL_DATE = f"""
 SELECT poll_date, input_rows, coalesce(written_rows, 0) AS written_rows

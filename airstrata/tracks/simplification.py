@@ -46,10 +46,11 @@ def _needed_points(points: np.ndarray, starts: np.ndarray, tolerance: float) ->
     while len(undecided):
         kept = np.flatnonzero(keep)
         after = np.searchsorted(kept, undecided)
-        error = _angle_to_arc(points[undecided], points[kept[after - 1]], points[kept[after]])
-
         opens_arc = np.diff(after, prepend=0) > 0
         arc, arc_starts = np.cumsum(opens_arc) - 1, np.flatnonzero(opens_arc)
+        ends = after[arc_starts]
+        error = _angle_to_arc(points[undecided], arc, points[kept[ends - 1]], points[kept[ends]])
+
         worst = np.maximum.reduceat(error, arc_starts)
         farthest = np.minimum.reduceat(np.where(error == worst[arc], undecided, len(keep)), arc_starts)
         keep[farthest[worst > tolerance]] = True
@@ -57,15 +58,14 @@ def _needed_points(points: np.ndarray, starts: np.ndarray, tolerance: float) ->
     return keep
 
 
-def _angle_to_arc(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The angle from each point to the nearest point of the shorter arc from start to end."""
+def _angle_to_arc(point: np.ndarray, arc: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The angle from each point to the nearest point of its ``arc``, an index into the two ends."""
     normal = np.cross(start, end)
-    length = np.linalg.norm(normal, axis=1)
-    is_abeam = (
-        (length > 1e-12)
-        & (dot(np.cross(start, point), normal) > 0)
-        & (dot(np.cross(point, end), normal) > 0)
-    )
-    sine = np.abs(dot(point, normal)) / np.where(is_abeam, length, 1)
-    to_ends = np.minimum(angle_between(point, start), angle_between(point, end))
-    return np.where(is_abeam, np.arcsin(np.minimum(sine, 1)), to_ends)
+    length = np.linalg.norm(normal, axis=1, keepdims=True)
+    # An arc that is a single point gets no normal, so that nothing lies abeam of it.
+    normal /= np.where(length > 1e-12, length, np.inf)
+    forward, backward = np.cross(normal, start), np.cross(end, normal)
+    angle = np.arcsin(np.minimum(np.abs(dot(point, normal[arc])), 1))
+    beyond = np.flatnonzero((dot(point, forward[arc]) <= 0) | (dot(point, backward[arc]) <= 0))
+    angle[beyond] = np.minimum(*[angle_between(point[beyond], tip[arc[beyond]]) for tip in (start, end)])
+    return angle

@@ -6,6 +6,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstrata import schemas
 from airstrata.operators.nearest import k_nearest, nearest_within
@@ -114,3 +115,12 @@ def test_every_close_pair_is_found_once(spark, separation, crowd):
     found = close_pairs(silver(spark, rows), separation, crowd).drop("distance_km")
     assert len(expected) > 1_000
     assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_a_stuck_transmitter_is_not_compared_with_itself(spark):
+    # Pair by pair, these would be 9e10 comparisons in each cell that they reach.
+    repeats = 300_000
+    stuck = silver(spark, [report()]).withColumn("last_contact", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    passing = silver(spark, [report(5, icao24="000001"), report(-15, icao24="ffffff")])
+    found = close_pairs(stuck.union(passing)).groupBy("icao24_a", "icao24_b").count()
+    assert sorted(rows_of(found)) == [("000001", "abc001", repeats), ("abc001", "ffffff", repeats)]

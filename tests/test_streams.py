@@ -1,6 +1,7 @@
 import itertools
 import logging
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,12 @@ from airstrata.operators.cleaning import valid_reports
 from airstrata.plans.aircraft_state import state_table
 from airstrata.schemas import REPORT_COLUMNS, REPORT_KEY
 from airstrata.sources import dataset
-from airstrata.sources.layers import gold_table
-from airstrata.streaming import alerts, layers, monitors, queries, sessions, sinks, sql
-from airstrata.streaming.progress import Journal, follow, journal_table
+from airstrata.sources.layers import gold_table, silver_table
+from airstrata.sources.tables import WriteRefused
+from airstrata.streaming import alerts, layers, monitors, proximity, queries, sessions, sinks, sql
+from airstrata.streaming.progress import Journal, follow, journal_table, with_origin
+from airstrata.streaming.replay import Replay, equal_periods
+from airstrata.streaming.settings import BACKLOG, Pace, state_sized_for
 from tests.builders import MIDNIGHT, airspace, land, moment, poll, report, vector
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -32,7 +36,7 @@ class Rig:
     def deliver(self, *rows):
         if rows:
             land(self.source, list(rows), self.schema)
-        follow(self.spark, self.start(sinks.BACKLOG), self.journal)
+        follow(self.spark, self.start(BACKLOG), self.journal)
 
     def stored(self, *columns):
         return sorted(rows_of(self.spark.read.parquet(self.table).selectExpr(*columns)))
@@ -74,6 +78,16 @@ def test_the_cleaning_stream_stores_every_key_once(spark, data_dir):
     stored, valid = rows_of(queries.silver_clean_stream(spark, data_dir)), valid_rows(spark, data_dir)
     assert_one_real_row_per_key(stored, valid)
     assert set(map(key_of, stored)) == set(map(key_of, valid))
+    [stamp] = {row[-1] for row in stored}
+    assert stamp is not None
+
+
+def test_the_cleaning_stream_stores_the_same_keys_from_several_deliveries(spark, data_dir):
+    bronze, valid = dataset.bronze_reports(spark, data_dir), valid_rows(spark, data_dir)
+    path = Replay.of(bronze, equal_periods(bronze, "polled_at")).run(layers.start_silver_stream)
+    stored = rows_of(silver_table(path).read(spark))
+    assert_one_real_row_per_key(stored, valid)
+    assert set(map(key_of, stored)) == set(map(key_of, valid))
     stamps = {row[-1] for row in stored}
     assert len(stamps) == 3 and None not in stamps
 
@@ -141,10 +155,50 @@ def test_the_earliest_batch_wins_however_late_the_repeat(rig):
     assert stream.events("event", "input_rows", "written_rows") == expected
 
 
+def test_every_silver_row_can_be_traced_to_its_run_and_batch(spark, rig):
+    stream = rig(layers.start_silver_stream, schemas.BRONZE)
+    stream.deliver(report(0), report(1))
+    stream.deliver(report(1))
+    stream.deliver(report(1), report(2))
+    traced = with_origin(silver_table(stream.table).read(spark), stream.journal).orderBy("time_position")
+    runs = [run_id for event, run_id in stream.events("event", "run_id") if event == "started"]
+    assert rows_of(traced.select("run_id", "batch_id")) == [(runs[0], 0), (runs[0], 0), (runs[2], 2)]
+
+
+@pytest.mark.parametrize("written_by", ["batch job", "stream with a lost checkpoint"])
+def test_a_new_checkpoint_is_refused_on_a_table_that_has_rows(rig, tmp_path, written_by):
+    stream = rig(layers.start_silver_stream, schemas.BRONZE)
+    if written_by == "batch job":
+        land(Path(stream.table), [report(0)], schemas.SILVER)
+    else:
+        stream.deliver(report(0))
+        stream.checkpoint = str(tmp_path / "another")
+    with pytest.raises(WriteRefused, match="knows nothing"):
+        stream.deliver(report(1))
+    assert stream.stored("time_position") == [(MIDNIGHT,)]
+
+
+def test_the_merging_stream_continues_a_table_and_outlives_its_checkpoint(rig, tmp_path):
+    stream = rig(layers.start_silver_merge_stream, schemas.BRONZE)
+    land(Path(stream.table), [report(0, last_contact=None)], schemas.SILVER)
+    stream.deliver(report(0, last_contact=None, velocity=1.0), report(1), report(2, latitude=None))
+    stream.checkpoint = str(tmp_path / "another")
+    stream.deliver(report(1, velocity=1.0), report(2, velocity=2.0))
+    assert stream.stored(f"time_position - {MIDNIGHT}", "velocity") == [(0, 200), (1, 200), (2, 2)]
+
+
+@pytest.mark.parametrize(("input_bytes", "store"), [(1_000, "HDFSBacked"), (1 << 40, "RocksDB")])
+def test_state_is_kept_in_the_heap_only_for_an_input_known_to_be_small(spark, rig, input_bytes, store):
+    stream = rig(layers.start_silver_stream, schemas.BRONZE)
+    with state_sized_for(spark, input_bytes):
+        stream.deliver(report(0))
+    assert f"{store}StateStoreProvider" in Path(stream.checkpoint, "offsets", "0").read_text()
+
+
 def test_a_live_stream_waits_for_its_first_rows_and_reports_progress(spark, rig, caplog):
     caplog.set_level(logging.INFO, "airstrata")
     stream = rig(layers.start_silver_stream, schemas.BRONZE)
-    query = stream.start(sinks.Pace("100 milliseconds"))
+    query = stream.start(Pace("100 milliseconds"))
     journal = Journal(spark, query)
     try:
         for second in 0, 1:
@@ -259,8 +313,35 @@ def test_a_restart_raises_no_restricted_alert_twice(rig, tmp_path):
 
 
 def test_a_close_pair_is_found_across_batches_and_raised_once(rig):
-    stream = rig(alerts.start_proximity_alerts, schemas.SILVER)
+    stream = rig(proximity.start_proximity_alerts, schemas.SILVER)
     stream.deliver(report(0), report(3599, icao24="abc003"))
     stream.deliver(report(15, icao24="ABC002"))
     stream.deliver(report(15, icao24="abc002", last_contact=None), report(1, icao24="ABC001", latitude=51.0))
-    assert stream.stored("*") == [("abc001", MIDNIGHT, "abc002", MIDNIGHT + 15)]
+    assert stream.stored("*") == [("abc001", MIDNIGHT, "abc002", MIDNIGHT + 15, 1)]
+
+
+def test_proximity_alerts_remember_just_what_a_punctual_report_can_meet(spark, rig):
+    stream = rig(proximity.start_proximity_alerts, schemas.SILVER, lateness_seconds=100)
+    stream.deliver(report(-15), report(-14), report(100))
+    stream.deliver(report(50, on_ground=True))
+    assert spark.read.parquet(f"{stream.checkpoint}/recent/1").count() == 2
+    stream.deliver(report(0, icao24="abc002"), report(1, icao24="abc003"))
+    assert stream.stored("icao24_b", f"time_a - {MIDNIGHT}") == [("abc003", -14)]
+
+
+def test_a_proximity_batch_that_is_repeated_raises_its_alerts_once(rig, monkeypatch):
+    stream = rig(proximity.start_proximity_alerts, schemas.SILVER)
+    stream.deliver(report(0))
+
+    def start_dying(rows, store, *settings):
+        def store_and_die(batch, batch_id):
+            store(batch, batch_id)
+            raise RuntimeError("simulated crash")
+
+        return sinks.start_batches(rows, store_and_die, *settings)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(proximity, "start_batches", start_dying)
+        stream.deliver(report(1, icao24="abc002"))
+    stream.deliver()
+    assert stream.stored("icao24_a", "icao24_b") == [("abc001", "abc002")]

@@ -90,6 +90,16 @@ def test_batch_rows_are_not_hidden_behind_a_streams_log(spark, table, rows, tmp_
         sink.write(rows)
 
 
+def test_an_append_in_another_layout_is_refused(spark, table, rows, tmp_path):
+    by_text = Table(str(tmp_path / "by text"), partition_by=("text",))
+    by_text.write(rows)
+    for mismatched in Table(by_text.path), replace(table, partition_by=("id",)):
+        with pytest.raises(WriteRefused, match="partitioned differently"):
+            mismatched.write(rows)
+    by_text.write(rows)
+    assert by_text.read(spark).count() == 6
+
+
 def test_reading_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         Table(str(tmp_path / "typo"), "id INT").read(spark)
