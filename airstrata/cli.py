@@ -93,10 +93,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.name == "pace":
-                _add_pace_options(command)
-            else:
+            if parameter.name != "pace":
                 _add_option(command, parameter)
+            elif parameter.default == LIVE:
+                _add_stream_options(command)
     return parser
 
 
@@ -139,7 +139,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def _add_pace_options(command: argparse.ArgumentParser) -> None:
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
     timing = command.add_mutually_exclusive_group()
     timing.add_argument("--every", dest="interval", default=LIVE.interval, help="default: %(default)s")
     timing.add_argument(

@@ -47,6 +47,12 @@ def utc_text(epoch: ColumnOrName) -> Column:
     return F.concat(utc_date(epoch).cast("string"), F.lit(" "), time_of_day)
 
 
+def minutes_seen(epoch: ColumnOrName) -> Column:
+    """Aggregate over the rows of one hour: a number with bit n set if one of them is in minute n."""
+    minute = floor_div(F.pmod(epoch, HOUR), MINUTE).cast("int")
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), minute))
+
+
 def poll_date() -> Column:
     """The UTC date on which a row was polled."""
     return utc_date(epoch_seconds("polled_at"))

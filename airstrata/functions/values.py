@@ -23,11 +23,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(operator.or_, conditions)
-
-
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null. Spark ranks NaN above infinity."""
     return F.abs(value) < float("inf")

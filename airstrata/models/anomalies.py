@@ -24,6 +24,8 @@ from airstrata.tracks.legs import aggregate_legs
 from airstrata.tracks.track import MAX_GAP_SECONDS, TRACK
 from airstrata.workspace import materialize
 
+_MEASUREMENTS = ("baro_altitude", "velocity", "true_track", "vertical_rate")
+
 # The features of each aspect, with the size below which a value is as good as zero.
 ASPECTS = {
     "path": {"detour": 0.1, "turn_rate": 5.0, "jump_share": 0.05},
@@ -46,7 +48,7 @@ def leg_features(silver: DataFrame) -> DataFrame:
     is in degrees per minute, and ``jump_share`` is the share of impossible steps. The two
     mismatches compare a reported rate with the one that consecutive reports imply.
     """
-    measured = [finite(name).alias(name) for name in ("baro_altitude", "velocity", "true_track", "vertical_rate")]
+    measured = [finite(name).alias(name) for name in _MEASUREMENTS]
     direction = [axis.alias(name) for name, axis in zip("xyz", unit_vector())]
     reports = silver.select(*REPORT_KEY, "on_ground", *direction, *measured)
     km, seconds, is_plausible = F.col("km"), F.col("seconds"), F.col("is_plausible")

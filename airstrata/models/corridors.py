@@ -117,7 +117,8 @@ def _reports_of_trips(silver: DataFrame, trips: DataFrame) -> DataFrame:
     """Each trip's reports. An aircraft's trips do not overlap, so within each of its hours the
     latest take-off is carried forward in time, and no report meets more than one trip."""
     time, trip = F.col("time_position"), F.col("trip")
-    hours = F.sequence(floor_div("takeoff_time", HOUR), floor_div(F.col("takeoff_time") + F.col("seconds"), HOUR))
+    landing_time = F.col("takeoff_time") + F.col("seconds")
+    hours = F.sequence(floor_div("takeoff_time", HOUR), floor_div(landing_time, HOUR))
     takeoffs = trips.select(
         "icao24",
         F.explode(hours).alias("hour"),
@@ -140,6 +141,7 @@ def _flight_shapes(silver: DataFrame, trips: DataFrame) -> DataFrame:
     origin, ahead, left = _frame_axes()
     place = _vector("place")
     from_origin_km = F.acos(clamp(_dot(place, origin), -1, 1)) * EARTH_RADIUS_KM
+    seconds_flown = F.col("time_position") - F.col("takeoff_time")
     progress = F.atan2(_dot(place, ahead), _dot(place, origin)) / F.col("frame.angle")
     station = F.floor(clamp(progress * STATIONS, 0, STATIONS - 1)).cast("double")
     offset_km = F.asin(clamp(_dot(place, left), -1, 1)) * EARTH_RADIUS_KM
@@ -147,7 +149,7 @@ def _flight_shapes(silver: DataFrame, trips: DataFrame) -> DataFrame:
     stations = (
         _reports_of_trips(silver, trips)
         .withColumn("place", F.array(*unit_vector()))
-        .where(is_reachable(from_origin_km - AIRFIELD_RADIUS_KM, F.col("time_position") - F.col("takeoff_time")))
+        .where(is_reachable(from_origin_km - AIRFIELD_RADIUS_KM, seconds_flown))
         .groupBy(*_FLIGHT, "frame", station.alias("station"))
         .agg(
             F.percentile_approx(offset_km, 0.5, 100).alias("offset_km"),
@@ -169,8 +171,9 @@ def _offset_at(seen: Column, station: Column) -> Column:
     def airfield(at: float) -> Column:
         return F.struct(F.lit(at).alias("station"), F.lit(0.0).alias("offset_km"))
 
-    before = F.coalesce(F.array_max(F.filter(seen, lambda s: s["station"] <= station)), airfield(-0.5))
-    after = F.coalesce(F.array_min(F.filter(seen, lambda s: s["station"] > station)), airfield(STATIONS - 0.5))
+    origin, destination = airfield(-0.5), airfield(STATIONS - 0.5)
+    before = F.coalesce(F.array_max(F.filter(seen, lambda s: s["station"] <= station)), origin)
+    after = F.coalesce(F.array_min(F.filter(seen, lambda s: s["station"] > station)), destination)
     share = (station - before["station"]) / (after["station"] - before["station"])
     return before["offset_km"] + share * (after["offset_km"] - before["offset_km"])
 
@@ -180,7 +183,8 @@ def _with_shape_cell(shapes: DataFrame) -> DataFrame:
     cell_km = F.greatest(F.col("frame.angle") * (EARTH_RADIUS_KM * _CELL_SHARE), F.lit(_MIN_CELL_KM))
 
     def cell(half_waves: int) -> Column:
-        weights = [2 / STATIONS * math.sin(half_waves * math.pi * (i + 0.5) / STATIONS) for i in range(STATIONS)]
+        angles = [half_waves * math.pi * (i + 0.5) / STATIONS for i in range(STATIONS)]
+        weights = [2 / STATIONS * math.sin(angle) for angle in angles]
         amplitude = F.expr(" + ".join(f"offsets_km[{i}] * {weight}D" for i, weight in enumerate(weights)))
         return F.rint(amplitude / cell_km).cast("int")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from types import EllipsisType
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,9 @@ _UNKNOWN = 1e7
 _OUTLIER_DEVIATIONS = 6.0
 _OUTLIER_PASSES = 2
 
+# Selects a range of points in an array whose last axis they are.
+_Points = tuple[EllipsisType, slice]
+
 
 class Noise(NamedTuple):
     """Standard deviations. A drift is the change of the rate per square root of a second."""
@@ -92,32 +96,60 @@ def _smooth(
 
     Returns n x 2 x d states of value and rate, and the n x 2 x 2 covariance that the axes share.
     """
-    count = len(times)
-    place = np.arange(count) - np.flatnonzero(starts)[np.cumsum(starts) - 1]
-    rows_by_place = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1])
-
-    dt = np.where(starts, 0, np.diff(times, prepend=0)).astype(float)[:, None, None]
-    motion = np.eye(2) + dt * np.eye(2, k=1)
-    disturbance = drift[:, None, None] ** 2 * np.block([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]])
-    error_variance = np.where(np.isnan(measured[:, :1]), np.inf, noise.measurement**2)[:, None]
-    observed = np.nan_to_num(measured)[:, None]
-
-    expected = np.zeros((count, 2, measured.shape[1]))
-    doubt = np.tile(np.diag([_UNKNOWN**2, noise.initial_rate**2]), (count, 1, 1))
-    state, covariance = np.empty_like(expected), np.empty_like(doubt)
-    for number, rows in enumerate(rows_by_place):
-        if number:
-            move = motion[rows]
-            expected[rows] = move @ state[rows - 1]
-            doubt[rows] = move @ covariance[rows - 1] @ move.mT + disturbance[rows]
-        prior, spread = expected[rows], doubt[rows]
-        gain = spread[:, :, :1] / (spread[:, :1, :1] + error_variance[rows])
-        state[rows] = prior + gain * (observed[rows] - prior[:, :1])
-        covariance[rows] = spread - gain * spread[:, :1]
-
-    pull = np.roll(covariance, 1, axis=0) @ motion.mT @ np.linalg.inv(doubt)
-    for rows in reversed(rows_by_place[1:]):
-        gain = pull[rows]
-        state[rows - 1] += gain @ (state[rows] - expected[rows])
-        covariance[rows - 1] += gain @ (covariance[rows] - doubt[rows]) @ gain.mT
-    return state, covariance
+    order, steps = _side_by_side(starts)
+    # From here on the points are the last axis, so that every operation runs over long vectors.
+    dt = np.where(starts, 0, np.diff(times, prepend=0))[order].astype(float)
+    motion = np.eye(2)[..., None] + np.eye(2, k=1)[..., None] * dt
+    disturbance = drift[order] ** 2 * dt * np.array([[dt * dt / 3, dt / 2], [dt / 2, np.ones_like(dt)]])
+    error_variance = np.where(np.isnan(measured[order, 0]), np.inf, noise.measurement**2)
+    observed = np.nan_to_num(measured[order]).T.copy()
+
+    expected = np.zeros((2, *observed.shape))
+    doubt = np.tile(np.diag([_UNKNOWN**2, noise.initial_rate**2])[..., None], len(order))
+    state, covariance, pull = np.empty_like(expected), np.empty_like(doubt), np.zeros_like(doubt)
+    for before, now in steps:
+        if before:
+            expected[now] = _product(motion[now], state[before])
+            pull[now] = _product(covariance[before], _transposed(motion[now]))
+            doubt[now] = _product(motion[now], pull[now]) + disturbance[now]
+        prior, spread = expected[now], doubt[now]
+        gain = spread[:, :1] / (spread[0, 0] + error_variance[now])
+        state[now] = prior + gain * (observed[now] - prior[0])
+        covariance[now] = spread - gain * spread[0]
+
+    pull = _product(pull, _inverse(doubt))
+    for before, now in reversed(steps[1:]):
+        gain = pull[now]
+        state[before] += _product(gain, state[now] - expected[now])
+        covariance[before] += _product(_product(gain, covariance[now] - doubt[now]), _transposed(gain))
+    restored = np.argsort(order, kind="stable")
+    return np.moveaxis(state, -1, 0)[restored], np.moveaxis(covariance, -1, 0)[restored]
+
+
+def _side_by_side(starts: np.ndarray) -> tuple[np.ndarray, list[tuple[_Points | None, _Points]]]:
+    """An order with the first points of all series, then the second ones, and so on.
+
+    The longest series come first, so the predecessors of one step's points are the beginning of
+    the step before. Also returns these two ranges for each step.
+    """
+    first = np.flatnonzero(starts)
+    lengths = np.diff(first, append=len(starts))
+    place = np.arange(len(starts)) - np.repeat(first, lengths)
+    sizes = np.bincount(place)
+    offsets = np.cumsum(sizes) - sizes
+    ranges = [np.s_[..., offset : offset + size] for offset, size in zip(offsets, sizes)]
+    predecessors = [np.s_[..., offset : offset + size] for offset, size in zip(offsets, sizes[1:])]
+    return np.lexsort((-np.repeat(lengths, lengths), place)), list(zip([None, *predecessors], ranges))
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("ijn,jkn->ikn", a, b)
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    return matrices.swapaxes(0, 1)
+
+
+def _inverse(matrices: np.ndarray) -> np.ndarray:
+    (a, b), (c, d) = matrices
+    return np.array([[d, -b], [-c, a]]) / (a * d - b * c)

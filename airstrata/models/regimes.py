@@ -96,7 +96,8 @@ def _starting_centres(
         return clamp(number, -_OUTERMOST_BIN, _OUTERMOST_BIN)
 
     bins = map(bin_of, FEATURES, mean.tolist(), scale.tolist())
-    cells = sorted(points.groupBy(*bins).agg(F.count("*").alias("weight"), _mean_point().alias("at")).collect())
+    histogram = points.groupBy(*bins).agg(F.count("*").alias("weight"), _mean_point().alias("at"))
+    cells = sorted(histogram.collect())
     if len(cells) < k:
         return np.array(points.distinct().orderBy(*FEATURES).take(k) or [mean])
     places = np.array([cell["at"] for cell in cells]) / scale

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.validity import is_valid_report, rejection_reason, valid_altitude
-from airstrata.operators.selection import first_per_key
+from airstrata.operators.selection import any_per_key, first_per_key
 from airstrata.schemas import DELIVERY_COLUMNS, REPORT_COLUMNS, REPORT_KEY
 
 
@@ -62,20 +62,19 @@ def missing_reports(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return winners.where("_is_new").drop("_is_new")
 
 
-def distinct_reports(reports: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
-    """Any one row per report key; on a stream, one from the earliest micro-batch that has it.
+def distinct_reports(
+    reports: DataFrame, lateness_seconds: int | None = None, thin_first: bool = False
+) -> DataFrame:
+    """Any one row per report key, for a batch or a stream; see :func:`any_per_key`.
 
     By default a stream remembers every key for good. With ``lateness_seconds`` it forgets keys,
     and drops rows, whose position is at least that much older than the newest one seen.
     """
     if lateness_seconds is None:
-        return reports.dropDuplicates(list(REPORT_KEY))
-    return (
-        reports.withColumn("_event_time", F.timestamp_seconds("time_position"))
-        .withWatermark("_event_time", f"{lateness_seconds} seconds")
-        .dropDuplicates([*REPORT_KEY, "_event_time"])
-        .drop("_event_time")
-    )
+        return any_per_key(reports, REPORT_KEY, thin_first)
+    timed = reports.withColumn("_event_time", F.timestamp_seconds("time_position"))
+    bounded = timed.withWatermark("_event_time", f"{lateness_seconds} seconds")
+    return any_per_key(bounded, [*REPORT_KEY, "_event_time"], thin_first).drop("_event_time")
 
 
 def stamp_ingestion(reports: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -84,6 +83,8 @@ def stamp_ingestion(reports: DataFrame, now: datetime | None = None) -> DataFram
     return reports.select(*REPORT_COLUMNS, stamp.alias("ingestion_timestamp"))
 
 
-def clean_reports(bronze: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
+def clean_reports(
+    bronze: DataFrame, lateness_seconds: int | None = None, thin_first: bool = False
+) -> DataFrame:
     """The whole cleaning step, for a batch or a stream."""
-    return stamp_ingestion(distinct_reports(valid_reports(bronze), lateness_seconds))
+    return stamp_ingestion(distinct_reports(valid_reports(bronze), lateness_seconds, thin_first))

@@ -76,7 +76,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that points to a lesser one has no other link."""
-    degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("links"), F.min("other").alias("least"))
+    by_node = _both_ways(links).groupBy("node")
+    degrees = by_node.agg(F.count("*").alias("links"), F.min("other").alias("least"))
     return degrees.where("links > 1 AND least < node").isEmpty()
 
 

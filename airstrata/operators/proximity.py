@@ -141,7 +141,8 @@ def _match(
         F.col("a.icao24") < F.col("b.icao24"),
         distance < separation.km_horizontal,
     ]
-    ends = [F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in ("icao24", "time", *carry)]
+    shown = ("icao24", "time", *carry)
+    ends = [F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in shown]
     # Both sides are several times the reports, which Spark's estimate of their size overlooks.
     pairs = left.alias("a").join(right.alias("b").hint("merge"), all_of(is_close))
     return pairs.select(*ends, distance.alias("distance_km"))

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.values import ColumnOrName
+from airstrata.operators.batches import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -18,3 +23,22 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def any_per_key(rows: DataFrame, keys: Sequence[str], thin_first: bool = False) -> DataFrame:
+    """Any one row of each key; on a stream, one from the earliest micro-batch that has the key.
+
+    A stream sends all copies of a key to one task, with no partial step before the shuffle.
+    ``thin_first`` adds that step: of each Arrow batch, one row per key goes on. Only the keys pass
+    through Python, and the choice may change between restarts.
+    """
+    if thin_first:
+        is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+        rows = rows.where(is_first(F.struct(*keys)))
+    return rows.dropDuplicates(list(keys))
+
+
+def _is_first_in_batch(keys: pa.Array) -> pa.Array:
+    columns, places = pa.Table.from_struct_array(keys).flatten(), np.arange(len(keys))
+    groups = columns.append_column("_place", [places]).group_by(columns.column_names, use_threads=False)
+    return pa.array(np.isin(places, groups.aggregate([("_place", "min")])["_place_min"]))

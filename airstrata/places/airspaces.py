@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import HOUR, MINUTE, date_and_hour
+from airstrata.functions.clock import HOUR, MINUTE, date_and_hour, minutes_seen
 from airstrata.functions.flight import is_airborne
-from airstrata.functions.values import floor_div, is_finite
+from airstrata.functions.values import is_finite
 from airstrata.operators.polygons import PolygonIndex
 from airstrata.schemas import REPORT_KEY
 from airstrata.tracks import track
@@ -37,12 +37,10 @@ def occupancy(silver: DataFrame, airspaces: DataFrame) -> DataFrame:
     Each aircraft's hour shrinks to one row with a bit per minute, so both distinct counts come
     out of the same two aggregations.
     """
-    minute_of_hour = floor_div(F.pmod("time_position", HOUR), MINUTE).cast("int")
     presence = (
         inside_airspaces(silver.select("icao24", "time_position", *_POSITION), airspaces, "kind")
-        .withColumn("minute", minute_of_hour)
         .groupBy("airspace_id", *date_and_hour("time_position"), "kind", "icao24")
-        .agg(F.count("*").alias("reports"), F.expr("bit_or(shiftleft(1L, minute))").alias("minutes"))
+        .agg(F.count("*").alias("reports"), minutes_seen("time_position").alias("minutes"))
     )
     per_minute = ", ".join(f"sum(getbit(minutes, {minute}))" for minute in range(HOUR // MINUTE))
     return presence.groupBy("airspace_id", "date", "hour", "kind").agg(

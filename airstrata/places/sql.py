@@ -119,7 +119,9 @@ FROM (SELECT *, unnest(list_distinct(sensors)) AS receiver_id FROM silver_report
 RECEIVER_NETWORKS = """
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT DISTINCT a, unnest(ids) AS b
-    FROM (SELECT ids, unnest(ids) AS a FROM (SELECT DISTINCT list_distinct(sensors) AS ids FROM silver_reports))),
+    FROM (
+        SELECT ids, unnest(ids) AS a
+        FROM (SELECT DISTINCT list_distinct(sensors) AS ids FROM silver_reports))),
 reach(a, b) AS (
     SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a)
 SELECT a AS receiver_id, min(b) AS network_id, count(*) AS network_size,
@@ -142,7 +144,8 @@ sites AS (
     SELECT arg_min(y, id) AS cell_lat, arg_min(x, id) AS cell_lon, count(DISTINCT id) AS cells,
            count(*) AS reports, count(DISTINCT icao24) AS aircraft,
            avg(latitude) AS latitude, avg(longitude) AS longitude
-    FROM grounded JOIN dense USING (y, x) JOIN (SELECT a AS id, min(b) AS site FROM reach GROUP BY a) USING (id)
+    FROM grounded JOIN dense USING (y, x)
+    JOIN (SELECT a AS id, min(b) AS site FROM reach GROUP BY a) USING (id)
     GROUP BY site)
 SELECT *, {_NEAREST} IS NOT NULL AS listed FROM sites p
 """

@@ -7,11 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. They keep a long-running job from piling up lineage checkpoints,
-# and spare every column expression a round trip that only serves error messages.
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one has statistics by which a scan can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps a long-running stream from piling up lineage checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spares every column expression several calls into the JVM that only serve error messages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

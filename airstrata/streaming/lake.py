@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +11,18 @@ from airstrata.plans.gold import refresh_gold
 from airstrata.sources.layers import Lake, bronze_table, gold_table, silver_table
 from airstrata.streaming.layers import start_bronze_stream, start_silver_stream
 from airstrata.streaming.progress import follow
-from airstrata.streaming.settings import BACKLOG
+from airstrata.streaming.settings import BACKLOG, Pace
 
 
-def advance_lake(spark: SparkSession, polls_path: str, lake: Lake) -> None:
+def advance_lake(spark: SparkSession, polls_path: str, lake: Lake, pace: Pace = BACKLOG) -> None:
     """Take the replies that landed since the last call through both streams, and refresh gold.
 
-    Each stream resumes from its own checkpoint, so a scheduler can call this at any interval.
+    Each stream resumes from its own checkpoint and stops when it has caught up, whatever the
+    interval of ``pace``. So a scheduler can call this as often as it likes.
     """
-    bronze_checkpoint, silver_checkpoint = f"{lake.checkpoints}/bronze", f"{lake.checkpoints}/silver"
-    follow(spark, start_bronze_stream(spark, polls_path, lake.bronze, bronze_checkpoint, BACKLOG))
-    follow(spark, start_silver_stream(spark, lake.bronze, lake.silver, silver_checkpoint, BACKLOG))
+    once = replace(pace, interval=None)
+    follow(spark, start_bronze_stream(spark, polls_path, lake.bronze, f"{lake.checkpoints}/bronze", once))
+    follow(spark, start_silver_stream(spark, lake.bronze, lake.silver, f"{lake.checkpoints}/silver", once))
     refresh_gold(spark, lake.silver, lake.gold)
 
 

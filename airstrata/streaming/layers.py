@@ -48,7 +48,7 @@ def start_silver_stream(
     ``lateness_seconds`` bounds it, at the price of reports that are at least that late.
     """
     bronze = observe_input(bronze_table(bronze_path).read_stream(spark, pace.max_bytes))
-    reports = observe_output(clean_reports(bronze, lateness_seconds))
+    reports = observe_output(clean_reports(bronze, lateness_seconds, thin_first=pace.has_large_batches))
     return sinks.start_append(reports, silver_table(silver_path), checkpoint, pace)
 
 
@@ -57,9 +57,8 @@ def start_silver_merge_stream(
 ) -> StreamingQuery:
     """Keep adding to a silver table that batch jobs built, with the table as the only memory.
 
-    Each micro-batch is merged like a batch, so there is no state to grow or to lose, and copies
-    of a report are thinned out before they are shuffled. In return a batch reads the stored keys
-    of its own time range, which makes it slower than one of :func:`start_silver_stream`.
+    Each micro-batch is merged like a batch, so there is no state to grow or to lose. In return it
+    reads the stored keys of its own time range, which takes longer than looking them up in a state.
     """
     silver = silver_table(silver_path)
     silver.check_appendable(spark)

@@ -10,6 +10,7 @@ from airstrata.functions import clock
 from airstrata.functions.flight import is_airborne
 from airstrata.functions.replies import POLL_OUTCOMES
 from airstrata.operators.decoding import triage_polls
+from airstrata.operators.selection import any_per_key
 from airstrata.plans.aircraft_state import STATE_KEY, latest_states, newest_first, state_table
 from airstrata.sources.layers import bronze_table, polls_table, silver_table
 from airstrata.sources.tables import Table
@@ -45,7 +46,9 @@ def traffic_window_table(path: str) -> Table:
     return Table(path, schema, partition_by=("date",))
 
 
-def sliding_traffic(reports: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
+def sliding_traffic(
+    reports: DataFrame, lateness_seconds: int | None = None, thin_first: bool = False
+) -> DataFrame:
     """Each country's reports and exact number of aircraft over 15 minutes, every five minutes.
 
     A stream cannot count distinct values. So the first sighting of an aircraft in a window is
@@ -59,7 +62,7 @@ def sliding_traffic(reports: DataFrame, lateness_seconds: int | None = None) ->
         lateness_seconds,
     )
     group = ["window", "origin_country"]
-    sightings = windowed.select(*group, "icao24").dropDuplicates()
+    sightings = any_per_key(windowed.select(*group, "icao24"), [*group, "icao24"], thin_first)
     counted = windowed.select(*group, "on_ground", F.lit(True).alias("is_report")).unionByName(
         sightings.select(*group, F.lit(False).alias("is_report")), allowMissingColumns=True
     )
@@ -88,7 +91,7 @@ def start_sliding_traffic(
     Every report counts however late it is, unless ``lateness_seconds`` bounds the state.
     """
     reports = silver_table(silver_path).read_stream(spark, pace.max_bytes)
-    windows = sliding_traffic(reports, lateness_seconds)
+    windows = sliding_traffic(reports, lateness_seconds, thin_first=pace.has_large_batches)
     rows = windows.withColumn("date", clock.utc_date("window_start"))
     keys = ("window_start", "origin_country")
     return start_upsert(rows, traffic_window_table(windows_path), keys, checkpoint, pace)

@@ -80,8 +80,8 @@ def with_origin(silver: DataFrame, journal_path: str) -> DataFrame:
 class Journal:
     """Records the events of one run of a stream.
 
-    It reads the progress that Spark keeps for the last hundred batches, so :meth:`catch_up`
-    must be called more often than that. Unlike a listener it has seen everything by the time
+    It reads the progress that Spark keeps for the last hundred batches, so these must be
+    noted more often than that. Unlike a listener it has seen everything by the time
     :meth:`close` returns.
     """
 
@@ -93,18 +93,19 @@ class Journal:
 
     def catch_up(self) -> None:
         """Record and store the batches that ended since the last call."""
-        self._record_new_batches()
+        self.note_batches()
         self._save()
 
     def close(self) -> None:
         """Stop the stream if it still runs, and record its last batches and its end."""
         self._query.stop()
-        self._record_new_batches()
+        self.note_batches()
         failure = self._query.exception()
         self._record("stopped", error=str(failure) if failure else None)
         self._save()
 
-    def _record_new_batches(self) -> None:
+    def note_batches(self) -> None:
+        """Record the batches that ended since the last call, without storing them yet."""
         recent = {(each.batchId, each.timestamp): each for each in self._query.recentProgress}
         for key, progress in recent.items():
             if key not in self._seen:

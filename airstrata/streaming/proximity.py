@@ -16,7 +16,7 @@ from airstrata.operators.proximity import STANDARD_SEPARATION, airborne_points,
 from airstrata.sources.layers import silver_table
 from airstrata.sources.tables import Table
 from airstrata.streaming.settings import LIVE, Pace
-from airstrata.streaming.sinks import cached, start_batches
+from airstrata.streaming.sinks import cached, check_same_history, start_batches
 
 _ALERT = ("icao24_a", "time_a", "icao24_b", "time_b")
 
@@ -41,14 +41,18 @@ def start_proximity_alerts(
     """
     points = airborne_points(silver_table(silver_path).read_stream(spark, pace.max_bytes))
     table = proximity_alert_table(alerts_path)
+    check_same_history(spark, table, checkpoint)
 
-    def alert_on_batch(batch: DataFrame, batch_id: int) -> None:
+    def recent_after(batch_id: int) -> Table:
         # Two folders take turns, so a repeated batch finds what its first attempt found.
-        before, after = (Table(f"{checkpoint}/recent/{n % 2}", points.schema) for n in (batch_id - 1, batch_id))
-        with cached(_join_recent(before.read_or_empty(spark), batch, lateness_seconds)) as known:
+        return Table(f"{checkpoint}/recent/{batch_id % 2}", points.schema)
+
+    def alert_on_batch(batch: DataFrame, batch_id: int) -> None:
+        recent = recent_after(batch_id - 1).read_or_empty(spark)
+        with cached(_join_recent(recent, batch, lateness_seconds)) as known:
             alerts, remembered = _alerts_and_memory(known, lateness_seconds)
             table.replace_partitions(alerts.withColumn("batch_id", F.lit(batch_id)))
-            remembered.write.save(after.path, mode="overwrite")
+            remembered.write.save(recent_after(batch_id).path, mode="overwrite")
 
     return start_batches(points, alert_on_batch, checkpoint, pace)
 

@@ -1,18 +1,18 @@
 """The streaming jobs, run over the whole history in a data set folder.
 
-Most functions replay a table in several deliveries, stopping and restarting the job between
-them. All return the job's table as read back at the end.
+Most functions replay a table in several deliveries, stopping and restarting the job on the way.
+All return the job's table as read back at the end.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import HOUR, poll_date, utc_date
+from airstrata.functions.clock import HOUR, utc_date
 from airstrata.functions.validity import CHECKED_COLUMNS
 from airstrata.operators.rollup import GOLD_INPUTS
 from airstrata.plans.aircraft_state import STATE_COLUMNS, state_table
@@ -23,8 +23,8 @@ from airstrata.sources.tables import Table
 from airstrata.streaming import alerts, layers, monitors, proximity, sessions
 from airstrata.streaming.lake import advance_lake, lake_sizes
 from airstrata.streaming.progress import follow, journal_table, with_origin
-from airstrata.streaming.replay import Replay, equal_periods
-from airstrata.streaming.settings import BACKLOG, ONE_BATCH, state_sized_for
+from airstrata.streaming.replay import Replay, equal_periods, utc_days
+from airstrata.streaming.settings import BACKLOG
 from airstrata.workspace import run_folder
 
 RESTART_TIME = datetime(2026, 1, 2, tzinfo=UTC)
@@ -42,8 +42,8 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, deduplicate and stamp all of bronze into silver, streaming it from where it lies."""
     bronze_path, lake = dataset.location(data_dir, "bronze_reports"), Lake.under(run_folder(spark, "clean"))
-    with state_sized_for(spark, storage.size_in_bytes(spark, bronze_path)):
-        follow(spark, layers.start_silver_stream(spark, bronze_path, lake.silver, lake.checkpoints, BACKLOG))
+    pace = BACKLOG.ending_after(storage.size_in_bytes(spark, bronze_path))
+    follow(spark, layers.start_silver_stream(spark, bronze_path, lake.silver, lake.checkpoints, pace))
     return silver_table(lake.silver).read_or_empty(spark)
 
 
@@ -63,9 +63,9 @@ def silver_stream_rate_limited(
     spark: SparkSession, data_dir: str, max_bytes: int = CATCH_UP_BYTES
 ) -> DataFrame:
     """Catch up on a backlog in micro-batches of limited size; list each key with its batch."""
-    replay = Replay.of(dataset.bronze_reports(spark, data_dir), poll_date())
+    replay = Replay.of(dataset.bronze_reports(spark, data_dir), utc_days("polled_at"), keep_journal=True)
     replay.deliver_all()
-    replay.resume(layers.start_silver_stream, replace(BACKLOG, max_bytes=max_bytes), keep_journal=True)
+    replay.resume(layers.start_silver_stream, replace(BACKLOG, max_bytes=max_bytes))
     silver = silver_table(replay.table).read_or_empty(spark)
     return with_origin(silver, replay.journal).select(*REPORT_KEY, "batch_id")
 
@@ -75,8 +75,7 @@ def silver_stream_bounded_state(
 ) -> DataFrame:
     """Clean bronze with bounded memory, at the price of reports that come too late."""
     replay = _replay_bronze(spark, data_dir, *REPORT_COLUMNS)
-    # The files of a delivery are in no order, so splitting it would make punctual rows look late.
-    path = replay.run(layers.start_silver_stream, pace=ONE_BATCH, lateness_seconds=lateness_seconds)
+    path = replay.run(layers.start_silver_stream, lateness_seconds=lateness_seconds)
     return silver_table(path).read_or_empty(spark).select(*REPORT_COLUMNS)
 
 
@@ -85,14 +84,14 @@ def silver_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay_bronze(spark, data_dir, *REPORT_COLUMNS)
     silver = silver_table(replay.table)
     silver.write(dataset.silver_reports(spark, data_dir))
-    replay.run(layers.start_silver_merge_stream, pace=ONE_BATCH)
+    replay.run(layers.start_silver_merge_stream)
     return silver.read(spark).select(*REPORT_COLUMNS)
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean one day of bronze per micro-batch; list the rows read and written, and the speed."""
-    replay = Replay.of(dataset.bronze_reports(spark, data_dir), poll_date())
-    replay.run(layers.start_silver_stream, pace=ONE_BATCH, keep_journal=True)
+    replay = Replay.of(dataset.bronze_reports(spark, data_dir), utc_days("polled_at"), keep_journal=True)
+    replay.run(layers.start_silver_stream)
     batches = journal_table(replay.journal).read_or_empty(spark).where(F.col("event") == "batch")
     return batches.select(
         utc_date("first_polled").alias("poll_date"),
@@ -106,14 +105,13 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polls_to_gold_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance all three layers after each day of replies, and measure the tables each time."""
-    replay = Replay.of(dataset.polls_to_decode(spark, data_dir), poll_date())
+    replay = Replay.of(dataset.polls_to_decode(spark, data_dir), utc_days("polled_at"))
     lake = Lake.under(run_folder(spark, "live"))
     counts = "bronze_rows BIGINT, silver_rows BIGINT, gold_flights BIGINT, gold_hours BIGINT"
     sizes = Table(replay.table, f"poll_date DATE, {counts}")
     for day in replay.deliveries():
-        with state_sized_for(spark, replay.input_bytes):
-            advance_lake(spark, replay.landing, lake)
-        sizes.write(lake_sizes(spark, lake).withColumn("poll_date", F.lit(date.fromisoformat(day))))
+        advance_lake(spark, replay.landing, lake, BACKLOG.ending_after(replay.input_bytes))
+        sizes.write(lake_sizes(spark, lake).withColumn("poll_date", F.date_from_unix_date(F.lit(day))))
     return sizes.read_or_empty(spark)
 
 
@@ -163,8 +161,7 @@ def stream_restricted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on airborne aircraft that are too close to each other, with bounded memory."""
-    replay = _replay_silver(spark, data_dir, *_WHERE_IN_THE_AIR)
-    path = replay.run(proximity.start_proximity_alerts, pace=ONE_BATCH)
+    path = _replay_silver(spark, data_dir, *_WHERE_IN_THE_AIR).run(proximity.start_proximity_alerts)
     return proximity.proximity_alert_table(path).read_or_empty(spark).drop("batch_id")
 
 

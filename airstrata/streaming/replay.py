@@ -3,29 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstrata.functions.clock import epoch_seconds
+from airstrata.functions.clock import DAY, epoch_seconds
 from airstrata.functions.values import floor_div
 from airstrata.sources import storage
-from airstrata.streaming.progress import follow
-from airstrata.streaming.settings import BACKLOG, Pace, state_sized_for
+from airstrata.streaming.progress import Journal, follow
+from airstrata.streaming.settings import BACKLOG, Pace
 from airstrata.workspace import run_folder
 
 # Any ``start_*`` function: (spark, source_path, table_path, checkpoint, pace, **options).
 StreamJob = Callable[..., StreamingQuery]
 
+_WITHOUT_PAUSE = Pace(interval="0 seconds", max_bytes=None)
+
 
 def equal_periods(rows: DataFrame, timestamp: str, count: int = 3) -> Column:
-    """Labels that cut the rows into ``count`` consecutive periods of a timestamp that is never null."""
+    """Numbers that cut the rows into ``count`` consecutive periods of a timestamp that is never null."""
     second = epoch_seconds(timestamp)
     first, last = rows.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
-    period = floor_div(second - first, (last - first) // count + 1)
-    return F.lpad(period.cast("string"), len(str(count)), "0")
+    return floor_div(second - first, (last - first) // count + 1)
+
+
+def utc_days(timestamp: str) -> Column:
+    """Numbers that cut rows into the UTC dates of a timestamp: the days since 1970."""
+    return floor_div(epoch_seconds(timestamp), DAY)
 
 
 @dataclass(frozen=True)
@@ -37,43 +44,68 @@ class Replay:
     landing: str
     table: str
     checkpoint: str
-    journal: str
+    journal: str | None
     input_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, delivery: Column) -> Replay:
-        """Sort all rows, unchanged, into deliveries. These arrive in the text order of their labels.
+    def of(cls, rows: DataFrame, delivery: Column, keep_journal: bool = False) -> Replay:
+        """Sort all rows, unchanged, into deliveries by a whole number, the order of their arrival.
 
         This takes one pass however many deliveries there are. Pass only the columns that the job
         reads: writing them is most of the cost of a replay.
         """
         spark = rows.sparkSession
         folder = run_folder(spark, "replay")
-        paths = {part: f"{folder}/{part}" for part in ("waiting", "landing", "table", "checkpoint", "journal")}
-        rows.withColumn("delivery", delivery).write.save(paths["waiting"], partitionBy="delivery")
-        return cls(spark, **paths, input_bytes=storage.size_in_bytes(spark, paths["waiting"]))
-
-    def deliveries(self) -> Iterator[str]:
-        """Let one delivery after the other arrive in ``landing``, and give its label."""
+        waiting = f"{folder}/waiting"
+        rows.withColumn("delivery", delivery).write.save(waiting, partitionBy="delivery")
+        return cls(
+            spark,
+            waiting,
+            landing=f"{folder}/landing",
+            table=f"{folder}/table",
+            checkpoint=f"{folder}/checkpoint",
+            journal=f"{folder}/journal" if keep_journal else None,
+            input_bytes=storage.size_in_bytes(spark, waiting),
+        )
+
+    def deliveries(self) -> Iterator[int]:
+        """Let one delivery after the other arrive in ``landing``, and give its number."""
         storage.make_folder(self.spark, self.landing)
-        for name in sorted(storage.data_names(self.spark, self.waiting)):
+        names = storage.data_names(self.spark, self.waiting)
+        for number, name in sorted((int(name.removeprefix("delivery=")), name) for name in names):
             storage.move(self.spark, f"{self.waiting}/{name}", f"{self.landing}/{name}")
-            yield name.removeprefix("delivery=")
+            yield number
 
     def deliver_all(self) -> None:
         """Let everything arrive at once, as a backlog."""
         storage.move(self.spark, self.waiting, self.landing)
 
-    def resume(
-        self, job: StreamJob, pace: Pace = BACKLOG, keep_journal: bool = False, **options: object
-    ) -> None:
-        """Start the job from its checkpoint, and wait until it has taken all that has arrived."""
-        with state_sized_for(self.spark, self.input_bytes):
-            query = job(self.spark, self.landing, self.table, self.checkpoint, pace, **options)
-        follow(self.spark, query, self.journal if keep_journal else None)
+    def resume(self, job: StreamJob, pace: Pace = BACKLOG, **options: object) -> None:
+        """Start the job from its checkpoint, and wait until it has taken all that has arrived.
+
+        By default that is one micro-batch. The files of a delivery are in no order, so splitting
+        it can make punctual rows look late.
+        """
+        follow(self.spark, self._start(job, pace, options), self.journal)
 
     def run(self, job: StreamJob, **options: object) -> str:
-        """:meth:`resume` the job after each delivery; returns the location of its table."""
-        for _ in self.deliveries():
+        """Let the job take each delivery as a micro-batch; returns the location of its table.
+
+        The job is restarted once, after the first delivery, so that a checkpoint from which it
+        cannot resume shows at once and not near the end of a long replay.
+        """
+        deliveries = self.deliveries()
+        if next(deliveries, None) is not None:
             self.resume(job, **options)
+        if next(deliveries, None) is not None:
+            query = self._start(job, _WITHOUT_PAUSE, options)
+            with closing(Journal(self.spark, query, self.journal)) as journal:
+                query.processAllAvailable()
+                for _ in deliveries:
+                    query.processAllAvailable()
+                    journal.note_batches()
         return self.table
+
+    def _start(self, job: StreamJob, pace: Pace, options: dict[str, object]) -> StreamingQuery:
+        locations = self.landing, self.table, self.checkpoint
+        return job(self.spark, *locations, pace.ending_after(self.input_bytes), **options)

@@ -14,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from airstrata.functions.clock import utc_date
 from airstrata.functions.values import floor_div
 from airstrata.operators.cleaning import valid_reports
+from airstrata.operators.selection import any_per_key
 from airstrata.operators.timelines import number_spans
 from airstrata.sources.layers import bronze_table
 from airstrata.sources.tables import Table
 from airstrata.sources.upserts import REMOVED
 from airstrata.streaming.settings import LIVE, Pace
-from airstrata.streaming.sinks import start_upsert
+from airstrata.streaming.sinks import check_same_history, start_upsert
 from airstrata.tracks.track import MAX_GAP_SECONDS
 from airstrata.workspace import materialize_measured
 
@@ -40,9 +41,10 @@ def start_contact_sessions(
 ) -> StreamingQuery:
     """Follow each aircraft's periods of contact in a table; see :func:`read_sessions`."""
     table = session_table(sessions_path)
+    check_same_history(spark, table, checkpoint)
     bronze = bronze_table(bronze_path).read_stream(spark, pace.max_bytes)
     return start_upsert(
-        _sightings(bronze),
+        _sightings(bronze, thin_first=pace.has_large_batches),
         table,
         ("icao24", "start_time", "end_time"),
         checkpoint,
@@ -68,11 +70,12 @@ def read_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
     return sessions.select("icao24", "start_time", "end_time", "positions", ending.alias("ending"))
 
 
-def _sightings(bronze: DataFrame) -> DataFrame:
+def _sightings(bronze: DataFrame, thin_first: bool) -> DataFrame:
     """Sessions of one second. A position counts once, but any copy may put it on the ground."""
     rows = valid_reports(bronze)
     second = ["icao24", *[F.col("time_position").alias(name) for name in ("start_time", "end_time")]]
-    new_positions = rows.select("icao24", "time_position").dropDuplicates()
+    position = ("icao24", "time_position")
+    new_positions = any_per_key(rows.select(*position), position, thin_first)
     counted = new_positions.select(*second, F.lit(1).cast("bigint"), F.lit(False))
     grounded = rows.where("on_ground").select(*second, F.lit(0).cast("bigint"), F.lit(True))
     return counted.union(grounded).toDF(*_SESSION)

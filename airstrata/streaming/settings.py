@@ -5,8 +5,7 @@ All Spark settings here are defaults. Whatever the session sets itself wins.
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,19 +14,20 @@ from airstrata.session import shuffle_partitions, temporary_defaults
 from airstrata.sources import storage
 
 _CLASSES = "org.apache.spark.sql.execution.streaming"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 # State can grow with every report, so it lives on the executors' disks and not in their heaps.
 _STATE_ON_DISK = {
-    _STATE_STORE: f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_STATE_IN_HEAP = {_STATE_STORE: f"{_CLASSES}.state.HDFSBackedStateStoreProvider"}
 
-# The keys of this many bytes of report files, about half a million, take some 100 MB of heap.
-_HEAP_INPUT_BYTES_PER_TASK = 16 << 20
+# The keys of this many bytes of report files, about half a million, fit in a task's share of the heap.
+_HEAP_BYTES_PER_TASK = 16 << 20
 
-# No extra batch just to expire state at the end of a run: the next run's first batch does that.
+# One task gets through this many bytes of files in about a minute, should all be copies of one row.
+_ONE_TASK_BYTES = 1 << 30
+
+# A run that never waits for input needs no extra batches to expire state: its next batch does that.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 # On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own, while Spark's
@@ -46,40 +46,43 @@ class Pace:
 
     Attributes:
         interval: Time between micro-batches. ``None`` works off the backlog and then stops.
-        max_bytes: The most bytes of files in one micro-batch, or ``None`` for no limit. The limit
-            also bounds what a flood of copies of one report can send to a single task.
+        max_bytes: The most bytes of files in one micro-batch, or ``None`` for no limit.
+        total_bytes: The size of all files that the stream will ever read, if that is known.
     """
 
     interval: str | None = "10 seconds"
-    max_bytes: int | None = 1 << 30
+    max_bytes: int | None = _ONE_TASK_BYTES
+    total_bytes: int | None = None
+
+    @property
+    def has_large_batches(self) -> bool:
+        """Whether a micro-batch may hold more copies of one row than a single task should get."""
+        return all(bound is None or bound > _ONE_TASK_BYTES for bound in (self.max_bytes, self.total_bytes))
+
+    def ending_after(self, total_bytes: int) -> Pace:
+        """The same pace for a stream that will never be given more than ``total_bytes``."""
+        return replace(self, total_bytes=total_bytes)
 
 
 LIVE = Pace()
-BACKLOG = Pace(interval=None, max_bytes=16 << 30)
-ONE_BATCH = Pace(interval=None, max_bytes=None)
+BACKLOG = Pace(interval=None, max_bytes=None)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Start a stream at ``pace``, leaving the session's settings as they were."""
-    defaults = dict(_STATE_ON_DISK)
-    if storage.is_local(spark, checkpoint):
-        defaults |= _MOUNTED_DISK
-    if pace.interval is None:
-        defaults |= _NO_EMPTY_BATCHES
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=pace.interval)
+    trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     # A stream copies the session's settings as it starts, and has no other way of taking these.
-    with temporary_defaults(spark, defaults):
-        return writer.start(checkpointLocation=checkpoint)
+    with temporary_defaults(spark, _defaults(spark, checkpoint, pace)):
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-def state_sized_for(spark: SparkSession, input_bytes: int) -> AbstractContextManager[None]:
-    """A block for streams that will never read more than ``input_bytes`` of files.
-
-    If that is little enough, they keep their state in the heap, which is about twice as fast.
-    """
-    is_small = input_bytes <= _HEAP_INPUT_BYTES_PER_TASK * min(
-        shuffle_partitions(spark), spark.sparkContext.defaultParallelism
-    )
-    return temporary_defaults(spark, _STATE_IN_HEAP if is_small else {})
+def _defaults(spark: SparkSession, checkpoint: str, pace: Pace) -> dict[str, str]:
+    tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    is_small = pace.total_bytes is not None and pace.total_bytes <= tasks * _HEAP_BYTES_PER_TASK
+    # An input that is known to be small is fastest with one of Spark's in-memory stores per core.
+    defaults = {"spark.sql.shuffle.partitions": str(tasks)} if is_small else dict(_STATE_ON_DISK)
+    if pace.interval is None or pace.total_bytes is not None:
+        defaults |= _NO_EMPTY_BATCHES
+    if storage.is_local(spark, checkpoint):
+        defaults |= _MOUNTED_DISK
+    return defaults

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.sources import storage
@@ -14,6 +14,12 @@ from airstrata.sources.upserts import merged_partitions, store_partitions
 from airstrata.streaming.settings import Pace, start
 
 
+def check_same_history(spark: SparkSession, table: Table, checkpoint: str) -> None:
+    """Refuse a new checkpoint for a table that has rows: the stream would repeat or replace them."""
+    if table.exists(spark) and not storage.holds_data(spark, f"{checkpoint}/offsets"):
+        raise WriteRefused(f"{table.path} has rows that the checkpoint {checkpoint} knows nothing of.")
+
+
 def start_append(rows: DataFrame, table: Table, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Append a stream to a table of its own through Spark's file sink.
 
@@ -21,8 +27,7 @@ def start_append(rows: DataFrame, table: Table, checkpoint: str, pace: Pace) ->
     and the log of an earlier stream would make it skip its first batches without a word.
     """
     spark = rows.sparkSession
-    if table.exists(spark) and not storage.holds_data(spark, f"{checkpoint}/offsets"):
-        raise WriteRefused(f"{table.path} has rows that the checkpoint {checkpoint} knows nothing of.")
+    check_same_history(spark, table, checkpoint)
     file_format = table.file_format or spark.conf.get("spark.sql.sources.default")
     return start(spark, rows.writeStream.format(file_format).option("path", table.path), checkpoint, pace)
 

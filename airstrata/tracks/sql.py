@@ -106,7 +106,8 @@ WITH days AS (
     FROM silver_reports GROUP BY ALL),
 shares AS (
     SELECT days.*, s.on_ground,
-           greatest(0, least(time_position, midnight + 86400) - greatest(time_position - gap, midnight)) AS seconds
+           greatest(0, least(time_position, midnight + 86400) - greatest(time_position - gap, midnight))
+               AS seconds
     FROM days LEFT JOIN {with_prior("silver_reports")} s
       ON s.icao24 = days.icao24 AND gap <= 900 AND s.on_ground = prior.on_ground)
 SELECT icao24, {date_of("midnight")} AS date, reports, first_time, last_time,

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import MINUTE, period_start, utc_date
+from airstrata.functions.clock import HOUR, MINUTE, minutes_seen, period_start, utc_date
 from airstrata.functions.flight import canonical_callsign, operator_code
 
 
@@ -20,8 +20,8 @@ def by_operator(silver: DataFrame) -> DataFrame:
         silver.groupBy(utc_date("time_position").alias("date"), *members)
         .agg(F.count("*").alias("reports"))
         .withColumn("callsign", canonical_callsign())
-        .withColumn("operator_code", operator_code("callsign"))
-        .where(F.isnotnull("operator_code"))
+        # Unlike a filter, this is not moved before the aggregation, to parse every report's callsign.
+        .withColumn("operator_code", F.explode(F.array_compact(F.array(operator_code("callsign")))))
     )
     per_member = combinations.groupingSets([[*group, name] for name in members], *group, *members).agg(
         F.sum("reports").alias("reports")
@@ -38,15 +38,23 @@ def by_operator(silver: DataFrame) -> DataFrame:
 def conflicts(silver: DataFrame) -> DataFrame:
     """Per callsign and day, the minutes in which several aircraft used it, and which they were.
 
-    No set of addresses that is built on the way is longer than the list in the result.
+    Each aircraft's hour first shrinks to one row with a bit per minute, and only the hours that a
+    callsign has more than once are unpacked again. No set of addresses that is built on the way
+    is longer than the list in the result.
     """
-    minutes = (
-        silver.select(
-            canonical_callsign().alias("callsign"),
-            period_start("time_position", MINUTE).alias("minute"),
-            F.lower("icao24").alias("address"),
-        )
+    hour_start = period_start("time_position", HOUR).alias("hour_start")
+    contested = (
+        silver.groupBy("callsign", hour_start, "icao24")
+        .agg(minutes_seen("time_position").alias("minutes"))
+        .withColumns({"callsign": canonical_callsign(), "address": F.lower("icao24")})
         .where(F.isnotnull("callsign"))
+        .withColumn("users", F.count("*").over(Window.partitionBy("callsign", "hour_start")))
+        .where(F.col("users") > 1)
+    )
+    minutes = (
+        contested.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(HOUR // MINUTE - 1))))
+        .where(F.getbit("minutes", "bit") == 1)
+        .withColumn("minute", F.col("hour_start") + F.col("bit") * MINUTE)
         .groupBy("callsign", "minute")
         .agg(F.collect_set("address").alias("addresses"))
         .where(F.size("addresses") > 1)

@@ -104,7 +104,8 @@ def _deliveries(rng: random.Random, reports: list[dict]) -> list[dict]:
     for original in reports:
         for _ in range(rng.choice([1, 1, 2, 3])):
             polled = original["time_position"] + rng.choice([2, 2, 30, 4_000, 90_000]) + len(rows) / 10_000
-            row = original | {"polled_at": moment(polled)} | (rng.choice(damages) if rng.random() < 0.3 else {})
+            damage = rng.choice(damages) if rng.random() < 0.3 else {}
+            row = original | {"polled_at": moment(polled)} | damage
             rows += [row] * rng.choice([1, 1, 1, 2])
     return rng.sample(rows, len(rows))
 

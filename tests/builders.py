@@ -80,8 +80,8 @@ def airfield(airfield_id: int, latitude: float | None, longitude: float | None)
 
 def airspace(airspace_id: int, corners: list | None, **changes) -> dict:
     boundary = corners and [corner and {"longitude": corner[0], "latitude": corner[1]} for corner in corners]
-    name = f"Area {airspace_id}"
-    return {"airspace_id": airspace_id, "airspace_name": name, "kind": "restricted", "boundary": boundary} | changes
+    named = {"airspace_id": airspace_id, "airspace_name": f"Area {airspace_id}"}
+    return named | {"kind": "restricted", "boundary": boundary} | changes
 
 
 def arrow_table(rows: list[dict], schema: str) -> pa.Table:

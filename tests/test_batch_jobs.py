@@ -1,14 +1,12 @@
 from datetime import UTC, date, datetime
 from pathlib import Path
 
-import pytest
-
 from airstrata import schemas
 from airstrata.plans import aircraft_state, queries, sql
 from airstrata.plans.bronze import ingest_polls
 from airstrata.plans.gold import apply_increment, refresh_gold
 from airstrata.plans.lake import load_lake
-from airstrata.plans.silver import compact_by_date, expire_reports
+from airstrata.plans.silver import compact_by_date, expire_reports, quarantine_rejects, replay_quarantine
 from airstrata.sources import dataset
 from airstrata.sources.layers import Lake, gold_table, silver_table
 from tests.builders import MIDNIGHT, land, moment, poll, report, vector
@@ -51,6 +49,26 @@ def test_merge_inserts_only_missing_reports_and_keeps_stored_rows(spark, data_di
     assert_same_rows(merged.where("NOT inserted").drop("inserted"), dataset.silver_reports(spark, data_dir))
 
 
+def test_a_replay_of_the_quarantine_adds_only_what_is_repairable_and_missing(spark, tmp_path):
+    # Deliberately damaged addresses and values, made up for the test.
+    rejected = [
+        report(0, icao24="abc001\n", velocity=1.0),
+        report(1, icao24=" abc00１"),
+        report(2, baro_altitude=-30.0),
+        report(3, icao24="abc 01"),
+        report(4, icao24="abc001 ", latitude=91.0),
+    ]
+    silver, quarantine = land(tmp_path / "silver", [report(0)], schemas.SILVER), str(tmp_path / "quarantine")
+    assert quarantine_rejects(spark, land(tmp_path / "bronze", rejected, schemas.BRONZE), quarantine) == 5
+    assert [replay_quarantine(spark, quarantine, silver) for _ in range(2)] == [2, 0]
+    stored = silver_table(silver).read(spark).orderBy("time_position")
+    assert rows_of(stored.select("icao24", "baro_altitude", "velocity")) == [
+        ("abc001", 5000, 200),
+        ("abc001", 5000, 200),
+        ("abc001", None, 200),
+    ]
+
+
 def test_partitions_by_date_hold_every_report(spark, data_dir):
     partitions = queries.silver_partition_by_date(spark, data_dir).toArrow()
     assert_same_rows(partitions.drop_columns("file_count"), run_sql(data_dir, sql.REPORTS_PER_DATE))

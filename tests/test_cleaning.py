@@ -89,5 +89,5 @@ def test_a_gold_row_worked_out_by_hand(spark):
 
 def test_an_impossible_speed_spoils_the_mean_unless_it_is_left_out(spark):
     rows = silver(spark, [report(0, velocity=1.0, vertical_rate=2.0), report(1)])
-    means = [hourly_country_stats(rows, leave_out).select("avg_horizontal_speed") for leave_out in (False, True)]
-    assert [rows_of(mean) for mean in means] == [[("NaN",)], [(200.0,)]]
+    tables = [hourly_country_stats(rows, leave_out) for leave_out in (False, True)]
+    assert [rows_of(gold.select("avg_horizontal_speed")) for gold in tables] == [[("NaN",)], [(200.0,)]]

@@ -39,8 +39,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_streams_run_every_ten_seconds_unless_told_otherwise():
     required = "stream-silver --bronze b --silver s --checkpoint c"
-    intervals = [cli.build_parser().parse_args(f"{required} {extra}".split()).interval for extra in ("", "--once")]
-    assert intervals == ["10 seconds", None]
+    parsed = [cli.build_parser().parse_args(f"{required} {extra}".split()) for extra in ("", "--once")]
+    assert [options.interval for options in parsed] == ["10 seconds", None]
 
 
 def test_a_time_without_a_zone_is_utc():
@@ -52,5 +52,6 @@ def test_help_names_every_location(command, capsys):
     with pytest.raises(SystemExit):
         run(f"{command} --help")
     shown = capsys.readouterr().out
-    locations = [name for name in inspect.signature(cli.COMMANDS[command]).parameters if name.endswith("_path")]
+    parameters = inspect.signature(cli.COMMANDS[command]).parameters
+    locations = [name for name in parameters if name.endswith("_path")]
     assert all(f"--{name.removesuffix('_path')}" in shown for name in locations)

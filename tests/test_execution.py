@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstrata import catalog, workspace
+from airstrata.operators.decoding import spread_polls
 from airstrata.operators.lookups import BROADCAST_LIMIT_SETTING, Lookup
 from airstrata.tracks.track import TRACK
 
@@ -43,6 +44,13 @@ def test_a_reply_is_parsed_once_in_the_jvm_without_a_shuffle(spark, awkward_dir,
     assert plan.count("from_json(") == 1 and shuffles(plan) == 0 and "Python" not in plan
 
 
+def test_polls_are_shuffled_only_if_they_would_leave_most_cores_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    lumped, split = (spark.range(1_000, numPartitions=count).toDF("poll_id") for count in (1, cores))
+    assert spread_polls(lumped).rdd.getNumPartitions() == cores
+    assert spread_polls(split) is split
+
+
 def test_copies_are_filtered_in_the_scan_and_thinned_before_the_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["dedup_reports"](spark, awkward_dir))
     before_shuffle = plan.split("- Exchange ")[1]
@@ -77,7 +85,9 @@ def largest_partition_share(rows):
 
 def test_one_aircraft_with_all_reports_is_spread_over_the_tasks(spark, setting):
     setting("spark.sql.adaptive.enabled", False)
-    reports = spark.range(40_000).selectExpr("'abc001' AS icao24", "id * 20 AS time_position", "id AS last_contact")
+    reports = spark.range(40_000).selectExpr(
+        "'abc001' AS icao24", "id * 20 AS time_position", "id AS last_contact"
+    )
     for linked in TRACK.steps(reports, 900), TRACK.chain(reports):
         assert largest_partition_share(linked.where("previous IS NOT NULL")) < 0.25
 

@@ -94,4 +94,5 @@ def test_grid_cells_round_down_and_do_not_wrap(spark):
 
 
 def test_angles_wrap_into_a_half_open_range(spark):
-    assert evaluate(spark, "a INT", [180, -180, 350, -350], geo.wrap_degrees(F.col("a"))) == [-180, -180, -10, 10]
+    wrapped = evaluate(spark, "a INT", [180, -180, 350, -350], geo.wrap_degrees(F.col("a")))
+    assert wrapped == [-180, -180, -10, 10]

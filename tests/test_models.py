@@ -23,7 +23,8 @@ def test_regimes_are_a_settled_k_means_solution(spark, data_dir):
     assert list(found.cluster_no) == [1, 2, 3, 4, 5, 6]
     assert found.baro_altitude.is_monotonic_increasing
 
-    points, centres = points / points.std(axis=0), found[list(regimes.FEATURES)].to_numpy() / points.std(axis=0)
+    scale = points.std(axis=0)
+    points, centres = points / scale, found[list(regimes.FEATURES)].to_numpy() / scale
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     nearest = distances.argmin(axis=1)
     assert list(found.reports) == list(np.bincount(nearest))
@@ -51,7 +52,8 @@ def test_imputation_is_the_least_squares_fit(spark, data_dir):
 
     training = reports[(reports.geo_altitude - reports.baro_altitude).abs() <= 1000]
     weights = np.linalg.lstsq(design(training), training.geo_altitude)[0]
-    missing = reports[np.isfinite(reports.baro_altitude) & ~np.isfinite(reports.geo_altitude)].sort_values(key)
+    is_missing = np.isfinite(reports.baro_altitude) & ~np.isfinite(reports.geo_altitude)
+    missing = reports[is_missing].sort_values(key)
     found = queries.geo_altitude_imputation(spark, data_dir).toPandas().sort_values(key)
     assert list(found.time_position) == list(missing.time_position)
     assert found.geo_altitude_estimate.to_numpy() == pytest.approx(design(missing) @ weights, abs=1e-3)
@@ -75,12 +77,14 @@ def test_the_forecast_beats_repeating_the_day_before(spark, sample_dir):
     assert found.forecast.min() >= 0
     assert ((found.forecast - found.actual) ** 2).sum() < ((counts.day_before - counts.actual) ** 2).sum()
     two_days = f"origin_country IS NOT NULL AND last_contact BETWEEN {CUT - 172_800} AND {CUT - 1}"
-    assert 2 * found.forecast.sum() == pytest.approx(dataset.silver_reports(spark, sample_dir).where(two_days).count())
+    learned_from = dataset.silver_reports(spark, sample_dir).where(two_days).count()
+    assert 2 * found.forecast.sum() == pytest.approx(learned_from)
 
 
 def test_later_reports_do_not_change_the_forecast(spark, sample_dir):
     reports = dataset.silver_reports(spark, sample_dir)
-    full, blind = (forecast.forecast_day(rows, CUT) for rows in (reports, reports.where(f"last_contact < {CUT}")))
+    full = forecast.forecast_day(reports, CUT)
+    blind = forecast.forecast_day(reports.where(f"last_contact < {CUT}"), CUT)
     assert_same_rows(full.drop("actual"), blind.drop("actual"))
 
 
@@ -94,8 +98,8 @@ def test_landings_are_predicted_well_and_without_looking_ahead(spark, sample_dir
     assert area_under_curve > 0.95
 
     early = f"time_position < {CUT + 40_000}"
-    known_then = dataset.silver_reports(spark, sample_dir).where(f"time_position < {CUT} OR ({early} AND NOT on_ground)")
-    blind = landing.predict_landings(known_then, CUT)
+    known_then = f"time_position < {CUT} OR ({early} AND NOT on_ground)"
+    blind = landing.predict_landings(dataset.silver_reports(spark, sample_dir).where(known_then), CUT)
     assert_same_rows(blind.drop("landed"), found.where(early).drop("landed"))
 
 
@@ -104,7 +108,8 @@ def flight(rng, address, speed=220.0, height=10_000.0, radius_km=None, claimed_s
     for step in range(40):
         km = speed * 30 * step / 1000
         angle = km / radius_km if radius_km else 0.0
-        east, south = (radius_km * math.sin(angle), radius_km * (1 - math.cos(angle))) if radius_km else (km, 0)
+        east = radius_km * math.sin(angle) if radius_km else km
+        south = radius_km * (1 - math.cos(angle)) if radius_km else 0
         yield report(
             30 * step,
             icao24=address,
@@ -162,7 +167,8 @@ def test_two_planted_corridors_are_recovered_despite_jumps_and_gaps(spark):
     known = airfields(spark, [airfield(1, 0, 177), airfield(2, 0, -177)])
 
     flights = corridors.assign_corridors(silver(spark, rows), known)
-    assert sorted((row.icao24[0], row.corridor_no) for row in flights.collect()) == [("a", 1)] * 8 + [("b", 2)] * 4
+    assigned = sorted((row.icao24[0], row.corridor_no) for row in flights.collect())
+    assert assigned == [("a", 1)] * 8 + [("b", 2)] * 4
     waypoints = corridors.typical_paths(flights).collect()
     assert len(waypoints) == 2 * corridors.STATIONS
     for point in waypoints:

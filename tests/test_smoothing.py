@@ -69,7 +69,8 @@ def test_the_seams_between_slices_do_not_show(noisy_flight, smoothed):
 
 
 def test_a_lone_report_has_a_position_but_no_speed(spark):
-    points = smooth_tracks(silver(spark, [report(0, baro_altitude=None), report(901)])).orderBy("time").collect()
+    reports = silver(spark, [report(0, baro_altitude=None), report(901)])
+    points = smooth_tracks(reports).orderBy("time").collect()
     assert [(point.ground_speed, point.speed_error) for point in points] == [(None, None)] * 2
     assert (points[0].latitude, points[0].longitude) == pytest.approx((50, 10))
     assert [point.altitude for point in points] == [None, pytest.approx(5_000)]
@@ -91,7 +92,9 @@ def test_bridged_points_lie_near_held_out_reports(spark, sample_dir):
     hidden = "time_position % 1200 < 150"
     points = smooth_tracks(reports.where(f"NOT {hidden}"))
     assert points.where("source = 'rejected'").count() < 0.01 * reports.count()
-    held_out = reports.where(hidden).selectExpr("icao24", "time_position AS time", "latitude y", "longitude x")
+    held_out = reports.where(hidden).selectExpr(
+        "icao24", "time_position AS time", "latitude AS y", "longitude AS x"
+    )
     pairs = points.join(held_out, ["icao24", "time"]).collect()
     misses = np.array([1000 * distance_km((p.latitude, p.longitude), (p.y, p.x)) for p in pairs])
     assert len(pairs) > 20

@@ -50,7 +50,8 @@ def encloses(corners, x, y):
 
 def test_points_in_tangled_polygons_and_on_their_edges(spark):
     rng = random.Random(5)
-    shapes = [[(rng.randint(-6, 6), rng.randint(-4, 4) / 4) for _ in range(n)] for n in (3, 3, 4, 5, 7, 12, 40)]
+    sizes = (3, 3, 4, 5, 7, 12, 40)
+    shapes = [[(rng.randint(-6, 6), rng.randint(-4, 4) / 4) for _ in range(size)] for size in sizes]
     positions = [(y / 8, x / 2) for x in range(-13, 14) for y in range(-9, 10)]
     polygons = frame(spark, [airspace(i, shape) for i, shape in enumerate(shapes)], schemas.AIRSPACES)
     found = PolygonIndex.of(polygons.select("airspace_id", "boundary")).join(points_frame(spark, positions))
@@ -65,7 +66,8 @@ def test_points_in_tangled_polygons_and_on_their_edges(spark):
 def test_nearest_within_a_radius(spark):
     rng = random.Random(6)
     places, positions = list(around_seams(rng, 40, 0.15)) * 2, list(around_seams(rng, 400, 0.2))
-    known = airfields(spark, [airfield(i, *place) for i, place in enumerate([*places, (NAN, 0), (None, None)])])
+    unusable = [(NAN, 0), (None, None)]
+    known = airfields(spark, [airfield(i, *place) for i, place in enumerate(places + unusable)])
     found = nearest_within(points_frame(spark, positions), known, "airfield_id", km=5)
     nearest = [min((distance_km(p, place), i) for i, place in enumerate(places)) for p in positions]
     expected = [(point, i if km <= 5 else None) for point, (km, i) in enumerate(nearest)]
@@ -81,10 +83,14 @@ def test_k_nearest_at_any_distance(spark, place_count):
     positions = [*anywhere[100:], *around_seams(rng, 200, 4), (90, 180), (-90, -180), (0, 180)]
     known = airfields(spark, [airfield(i, *place) for i, place in enumerate([*places, (95, 0)])])
     found = k_nearest(points_frame(spark, positions), known, "airfield_id", k=3)
+
+    def by_distance(position):
+        return sorted(range(place_count), key=lambda i: distance_km(position, places[i]))
+
     assert sorted(rows_of(found.select("point", "place", "airfield_id"))) == [
         (point, rank, i)
         for point, position in enumerate(positions)
-        for rank, i in enumerate(sorted(range(place_count), key=lambda i: distance_km(position, places[i]))[:3], 1)
+        for rank, i in enumerate(by_distance(position)[:3], 1)
     ]
 
 
@@ -120,7 +126,8 @@ def test_every_close_pair_is_found_once(spark, separation, crowd):
 def test_a_stuck_transmitter_is_not_compared_with_itself(spark):
     # Pair by pair, these would be 9e10 comparisons in each cell that they reach.
     repeats = 300_000
-    stuck = silver(spark, [report()]).withColumn("last_contact", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    contacts = F.explode(F.sequence(F.lit(1), F.lit(repeats)))
+    stuck = silver(spark, [report()]).withColumn("last_contact", contacts)
     passing = silver(spark, [report(5, icao24="000001"), report(-15, icao24="ffffff")])
     found = close_pairs(stuck.union(passing)).groupBy("icao24_a", "icao24_b").count()
     assert sorted(rows_of(found)) == [("000001", "abc001", repeats), ("abc001", "ffffff", repeats)]

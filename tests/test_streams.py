@@ -17,7 +17,7 @@ from airstrata.sources.tables import WriteRefused
 from airstrata.streaming import alerts, layers, monitors, proximity, queries, sessions, sinks, sql
 from airstrata.streaming.progress import Journal, follow, journal_table, with_origin
 from airstrata.streaming.replay import Replay, equal_periods
-from airstrata.streaming.settings import BACKLOG, Pace, state_sized_for
+from airstrata.streaming.settings import BACKLOG, Pace
 from tests.builders import MIDNIGHT, airspace, land, moment, poll, report, vector
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -33,10 +33,10 @@ class Rig:
     def start(self, *settings):
         return self.job(self.spark, str(self.source), self.table, self.checkpoint, *settings, **self.options)
 
-    def deliver(self, *rows):
+    def deliver(self, *rows, pace=BACKLOG):
         if rows:
             land(self.source, list(rows), self.schema)
-        follow(self.spark, self.start(BACKLOG), self.journal)
+        follow(self.spark, self.start(pace), self.journal)
 
     def stored(self, *columns):
         return sorted(rows_of(self.spark.read.parquet(self.table).selectExpr(*columns)))
@@ -188,13 +188,25 @@ def test_the_merging_stream_continues_a_table_and_outlives_its_checkpoint(rig, t
 
 
 @pytest.mark.parametrize(("input_bytes", "store"), [(1_000, "HDFSBacked"), (1 << 40, "RocksDB")])
-def test_state_is_kept_in_the_heap_only_for_an_input_known_to_be_small(spark, rig, input_bytes, store):
+def test_state_is_kept_in_the_heap_only_for_an_input_known_to_be_small(rig, input_bytes, store):
     stream = rig(layers.start_silver_stream, schemas.BRONZE)
-    with state_sized_for(spark, input_bytes):
-        stream.deliver(report(0))
+    stream.deliver(report(0), pace=BACKLOG.ending_after(input_bytes))
     assert f"{store}StateStoreProvider" in Path(stream.checkpoint, "offsets", "0").read_text()
 
 
+@pytest.mark.parametrize("lateness_seconds", [None, 60])
+@pytest.mark.parametrize(("max_bytes", "shuffled_copies"), [(None, 0), (10_000_000, 998)])
+def test_large_batches_thin_out_copies_before_the_shuffle(rig, lateness_seconds, max_bytes, shuffled_copies):
+    stream = rig(layers.start_silver_stream, schemas.BRONZE, lateness_seconds=lateness_seconds)
+    flood = [report(0, latitude=99.0), report(0), report(0, last_contact=None)] * 500
+    land(stream.source, flood, schemas.BRONZE)
+    query = stream.start(Pace(None, max_bytes))
+    query.awaitTermination()
+    [deduplication] = query.lastProgress.stateOperators
+    assert deduplication.customMetrics["numDroppedDuplicateRows"] == shuffled_copies
+    assert stream.stored("latitude") == [(50,), (50,)]
+
+
 def test_a_live_stream_waits_for_its_first_rows_and_reports_progress(spark, rig, caplog):
     caplog.set_level(logging.INFO, "airstrata")
     stream = rig(layers.start_silver_stream, schemas.BRONZE)
@@ -241,7 +253,9 @@ def test_the_latest_state_does_not_depend_on_the_order_of_delivery(spark, rig):
     stream = rig(monitors.start_latest_state, schemas.BRONZE)
     stream.deliver(report(60, velocity=1.0, polled_at=moment(MIDNIGHT + 99)))
     stream.deliver(report(60, velocity=2.0))
-    stream.deliver(report(59, velocity=3.0), report(60, velocity=4.0, last_contact=None), report(61, latitude=None))
+    stream.deliver(
+        report(59, velocity=3.0), report(60, velocity=4.0, last_contact=None), report(61, latitude=None)
+    )
     assert rows_of(state_table(stream.table).read(spark).select("velocity")) == [(2,)]
 
 
@@ -257,7 +271,8 @@ def test_sliding_windows_can_bound_their_state(rig):
 def stored_sessions(spark, stream):
     found = defaultdict(list)
     for row in sessions.read_sessions(spark, stream.table).orderBy("start_time").collect():
-        found[row.icao24].append((row.start_time - MIDNIGHT, row.end_time - MIDNIGHT, row.positions, row.ending))
+        start, end = row.start_time - MIDNIGHT, row.end_time - MIDNIGHT
+        found[row.icao24].append((start, end, row.positions, row.ending))
     return found
 
 
@@ -290,7 +305,10 @@ def test_an_upsert_that_dies_midway_is_finished_exactly_once(spark, rig, monkeyp
 
     stream.deliver()
     stream.deliver(report(30))
-    assert stored_sessions(spark, stream) == {"abc001": [(0, 30, 2, "active")], "abc002": [(0, 0, 1, "active")]}
+    assert stored_sessions(spark, stream) == {
+        "abc001": [(0, 30, 2, "active")],
+        "abc002": [(0, 0, 1, "active")],
+    }
 
 
 def test_an_emergency_alert_waits_for_a_second_position(spark, rig):

@@ -14,17 +14,21 @@ from tests.builders import MIDNIGHT, frame
 from tests.compare import rows_of, run_sql
 
 
+def nearest_rank(values, percent):
+    return values[math.ceil(len(values) * percent / 100) - 1] if values else None
+
+
 @pytest.mark.parametrize("bin_width", [None, 0.5, 1_000])
 def test_exact_quantiles_are_nearest_ranks(spark, bin_width):
     rng, percents = random.Random(11), (1, 50, 95, 100)
     sizes = {None: 200, "even": 20, "two": 2, "one": 1, "none": 0}
     groups = {key: sorted(round(rng.gauss(0, 3), 1) for _ in range(size)) for key, size in sizes.items()}
     rows = [{"key": key, "value": value} for key, values in groups.items() for value in (*values, None)]
-    histogram = cumulative_histogram(frame(spark, rows, "key STRING, value DOUBLE"), ["key"], "value", bin_width)
+    table = frame(spark, rows, "key STRING, value DOUBLE")
+    histogram = cumulative_histogram(table, ["key"], "value", bin_width)
     found = histogram.groupBy("key").agg(F.array(*[exact_quantile("value", percent) for percent in percents]))
     assert dict(rows_of(found)) == {
-        key: tuple(values[math.ceil(len(values) * percent / 100) - 1] if values else None for percent in percents)
-        for key, values in groups.items()
+        key: tuple(nearest_rank(values, percent) for percent in percents) for key, values in groups.items()
     }
 
 
@@ -36,7 +40,9 @@ def test_distinct_aircraft_are_estimated_at_every_grain(spark, data_dir):
 
 def test_sketches_stay_small_and_count_a_returning_aircraft_once(spark):
     reports = spark.range(600_000).selectExpr(
-        "hex(id % 200000) AS icao24", "'Testland' AS origin_country", f"{MIDNIGHT} + id DIV 30 AS last_contact"
+        "hex(id % 200000) AS icao24",
+        "'Testland' AS origin_country",
+        f"{MIDNIGHT} + id DIV 30 AS last_contact",
     )
     sketches = summaries.aircraft_sketches(reports)
     assert sketches.agg(F.max(F.length("aircraft_sketch"))).first()[0] < 17_000
@@ -47,7 +53,8 @@ def test_sketches_stay_small_and_count_a_returning_aircraft_once(spark):
 def test_estimated_quantiles_are_values_of_about_the_right_rank(spark, data_dir):
     measures, groups = ("baro_altitude", "velocity"), defaultdict(list)
     airborne = dataset.silver_reports(spark, data_dir).where("NOT on_ground")
-    for country, day, *values in airborne.select("origin_country", utc_date("last_contact"), *measures).collect():
+    dated = airborne.select("origin_country", utc_date("last_contact"), *measures)
+    for country, day, *values in dated.collect():
         for name, value in zip(measures, values):
             if value is not None and math.isfinite(value):
                 groups[country, day, name].append(value)

@@ -119,7 +119,9 @@ def test_an_overwrite_drops_absent_partitions_whatever_the_session_says(spark, p
 
 
 def test_a_partitioned_table_survives_an_overwrite_whose_query_fails(spark, partitioned):
-    failing = spark.range(2).selectExpr("1 AS part", "int(id)", "if(id > 0, raise_error('broken'), '') AS text")
+    failing = spark.range(2).selectExpr(
+        "1 AS part", "int(id)", "if(id > 0, raise_error('broken'), '') AS text"
+    )
     with pytest.raises(Exception, match="broken"):
         partitioned.write(failing, "overwrite")
     assert partitioned.read(spark).count() == 4
