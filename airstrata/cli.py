@@ -5,8 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -117,11 +119,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"airstrata {command}")
     result = COMMANDS[command](spark, **options)
     if isinstance(result, StreamingQuery):
-        follow(spark, result, journal_path)
+        _follow_until_terminated(spark, result, journal_path)
     elif result is not None:
         log.info("%s: %s", command, result.count() if isinstance(result, DataFrame) else result)
 
 
+def _follow_until_terminated(spark: SparkSession, query: StreamingQuery, journal_path: str | None) -> None:
+    """Follow a stream, and stop it in good order when a supervisor sends SIGTERM."""
+    # The handler interrupts a call into the JVM, so its own call needs another thread.
+    previous = signal.signal(signal.SIGTERM, lambda *_: Thread(target=query.stop).start())
+    try:
+        follow(spark, query, journal_path)
+    finally:
+        signal.signal(signal.SIGTERM, previous)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 

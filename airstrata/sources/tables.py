@@ -69,6 +69,10 @@ class Table:
         """Whether anything has been stored yet."""
         return storage.holds_data(spark, self.path)
 
+    def has_stream_log(self, spark: SparkSession) -> bool:
+        """Whether a stream's file sink writes the table, and lists its files for the readers."""
+        return storage.exists(spark, f"{self.path}/{_STREAM_LOG}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All current rows. A missing location is an error, so that a typo empties nothing."""
         schema = self._declared_schema()
@@ -128,7 +132,7 @@ class Table:
         They see only the files in a stream's log if there is one, and only those in partition
         folders if there are any.
         """
-        if storage.exists(spark, f"{self.path}/{_STREAM_LOG}"):
+        if self.has_stream_log(spark):
             raise WriteRefused(f"A stream writes {self.path}; readers would not see batch rows.")
         entry = next(storage.data_names(spark, self.path), None)
         if entry is not None and entry.split("=")[:-1] != list(self.partition_by[:1]):

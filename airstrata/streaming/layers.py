@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import schemas
@@ -62,8 +62,13 @@ def start_silver_merge_stream(
     """
     silver = silver_table(silver_path)
     silver.check_appendable(spark)
+
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        with sinks.cached(batch):
+            add_missing_reports(batch, silver)
+
     bronze = bronze_table(bronze_path).read_stream(spark, pace.max_bytes)
-    return sinks.start_batches(bronze, lambda batch, _: add_missing_reports(batch, silver), checkpoint, pace)
+    return sinks.start_batches(bronze, merge_batch, checkpoint, pace)
 
 
 def start_gold_stream(

@@ -23,11 +23,14 @@ def check_same_history(spark: SparkSession, table: Table, checkpoint: str) -> No
 def start_append(rows: DataFrame, table: Table, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Append a stream to a table of its own through Spark's file sink.
 
-    A new checkpoint needs an empty table. The sink's log would hide rows that batch jobs wrote,
-    and the log of an earlier stream would make it skip its first batches without a word.
+    Table and checkpoint must have begun together. The sink's log would hide rows that batch jobs
+    wrote, the log of an earlier stream would make it skip batches without a word, and a log that
+    starts midway makes the table unreadable.
     """
     spark = rows.sparkSession
     check_same_history(spark, table, checkpoint)
+    if storage.holds_data(spark, f"{checkpoint}/commits") and not table.has_stream_log(spark):
+        raise WriteRefused(f"{table.path} is not the table that the checkpoint {checkpoint} wrote.")
     file_format = table.file_format or spark.conf.get("spark.sql.sources.default")
     return start(spark, rows.writeStream.format(file_format).option("path", table.path), checkpoint, pace)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airstrata import schemas
 from airstrata.operators.cleaning import valid_reports
 from airstrata.plans.aircraft_state import state_table
+from airstrata.plans.silver import backfill_silver
 from airstrata.schemas import REPORT_COLUMNS, REPORT_KEY
 from airstrata.sources import dataset
 from airstrata.sources.layers import gold_table, silver_table
@@ -178,6 +179,15 @@ def test_a_new_checkpoint_is_refused_on_a_table_that_has_rows(rig, tmp_path, wri
     assert stream.stored("time_position") == [(MIDNIGHT,)]
 
 
+def test_a_stream_does_not_resume_into_a_table_that_was_replaced(spark, rig):
+    stream = rig(layers.start_silver_stream, schemas.BRONZE)
+    stream.deliver(report(0))
+    backfill_silver(spark, str(stream.source), stream.table)
+    with pytest.raises(WriteRefused, match="is not the table"):
+        stream.deliver(report(1))
+    assert stream.stored("time_position") == [(MIDNIGHT,)]
+
+
 def test_the_merging_stream_continues_a_table_and_outlives_its_checkpoint(rig, tmp_path):
     stream = rig(layers.start_silver_merge_stream, schemas.BRONZE)
     land(Path(stream.table), [report(0, last_contact=None)], schemas.SILVER)
@@ -185,6 +195,7 @@ def test_the_merging_stream_continues_a_table_and_outlives_its_checkpoint(rig, t
     stream.checkpoint = str(tmp_path / "another")
     stream.deliver(report(1, velocity=1.0), report(2, velocity=2.0))
     assert stream.stored(f"time_position - {MIDNIGHT}", "velocity") == [(0, 200), (1, 200), (2, 2)]
+    assert [rows for event, rows in stream.events("event", "input_rows") if event == "batch"] == [3, 5]
 
 
 @pytest.mark.parametrize(("input_bytes", "store"), [(1_000, "HDFSBacked"), (1 << 40, "RocksDB")])
