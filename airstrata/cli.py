@@ -46,6 +46,7 @@ COMMANDS: dict[str, Callable] = {
     "expire-silver": silver.expire_reports,
     "compact-silver": silver.compact_by_date,
     "refresh-gold": gold.refresh_gold,
+    "repair-gold": gold.repair_gold,
     "apply-increment": gold.apply_increment,
     "build-state": aircraft_state.build_state,
     "upsert-state": aircraft_state.upsert_state,

@@ -8,18 +8,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airstrata.functions.values import ColumnOrName, column, floor_div
+from airstrata.functions.values import ColumnOrName, clamp, column, floor_div
 
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
+# A little less than the seconds that a timestamp can count in either direction.
+_TIMESTAMP_RANGE = 9_000_000_000_000
+
 
 def epoch_seconds(timestamp: ColumnOrName) -> Column:
     """A timestamp in epoch seconds, rounded down."""
     return F.unix_seconds(timestamp)
 
 
+def event_time(epoch: ColumnOrName) -> Column:
+    """Epoch seconds that are never null as a timestamp. An absurd time must not crash a stream."""
+    return F.timestamp_seconds(clamp(epoch, -_TIMESTAMP_RANGE, _TIMESTAMP_RANGE))
+
+
 def period_start(epoch: ColumnOrName, seconds: int) -> Column:
     """The epoch second rounded down to a multiple of ``seconds``."""
     return column(epoch) - F.pmod(epoch, seconds)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstrata.models import altitude, anomalies, corridors, forecast, landing, regimes, smoothing
 from airstrata.sources.dataset import airfields, silver_reports
 
-# Predictive models learn from what came before this time and are judged on what came after.
+# Predictive models learn from what came before this time and are evaluated on what came after.
 TRAINING_CUT = datetime(2025, 12, 30, tzinfo=UTC)
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airstrata.functions.flight import is_airborne
-from airstrata.functions.values import all_of, clamp, is_finite
-from airstrata.models.moments import Moments
+from airstrata.functions.values import all_of, clamp, finite, is_finite
 from airstrata.workspace import materialize
 
 FEATURES = ("baro_altitude", "velocity", "vertical_rate")
@@ -24,6 +23,10 @@ _BINS_PER_DEVIATION = 4
 
 _RESTARTS = 8
 _SEEDING_STEPS = 40
+_MAX_PASSES = 100
+
+# Divided by this, even the largest double can be squared.
+_HUGE = 1e200
 
 
 def learn_regimes(silver: DataFrame, k: int = 6, tolerance: float = 0.05, seed: int = 0) -> DataFrame:
@@ -33,10 +36,9 @@ def learn_regimes(silver: DataFrame, k: int = 6, tolerance: float = 0.05, seed:
     of the mean of its reports. There are fewer centres only if there are fewer distinct points.
     """
     points = silver.where(is_airborne() & all_of(map(is_finite, FEATURES))).select(*FEATURES)
-    moments = Moments.of(points, FEATURES)
-    scale = np.where(moments.deviation > 0, moments.deviation, 1.0)
-    centres = _starting_centres(points, moments.mean, scale, k, np.random.default_rng(seed))
-    while True:
+    mean, scale = _mean_and_scale(points)
+    centres = _starting_centres(points, mean, scale, k, np.random.default_rng(seed))
+    for _ in range(_MAX_PASSES):
         centres = centres[np.lexsort(centres.T[::-1])]
         clusters = materialize(_assign(points, centres, scale))
         found = clusters.collect()
@@ -45,6 +47,8 @@ def learn_regimes(silver: DataFrame, k: int = 6, tolerance: float = 0.05, seed:
         if not found or (len(found) == len(centres) and shift <= tolerance):
             break
         centres = moved
+    else:
+        raise RuntimeError(f"The centres did not settle in {_MAX_PASSES} passes.")
     index = F.col("cluster")
     return clusters.select(
         (index + 1).alias("cluster_no"),
@@ -57,6 +61,16 @@ def _mean_point() -> Column:
     return F.array(*[F.avg(name) for name in FEATURES])
 
 
+def _mean_and_scale(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's mean and standard deviation, which is 1 for a constant one."""
+    deviations = [
+        F.coalesce(finite(F.stddev_pop(name)), F.stddev_pop(F.col(name) / _HUGE) * _HUGE) for name in FEATURES
+    ]
+    figures = points.agg(_mean_point(), F.array(*deviations)).first()
+    mean, deviation = np.nan_to_num(np.array(figures, dtype=float))
+    return mean, np.where(deviation > 0, deviation, 1.0)
+
+
 def _assign(points: DataFrame, centres: np.ndarray, scale: np.ndarray) -> DataFrame:
     """Per centre that is the nearest of any point: their number, their mean and the farthest."""
 

@@ -1,6 +1,6 @@
 """The fixed parts of the results of ``queries`` in plain DuckDB SQL, for the tests.
 
-What the models learn cannot be stated in SQL; the tests judge that by its accuracy.
+What the models learn cannot be stated in SQL; the tests measure its accuracy.
 """
 
 from airstrata.operators.sql import KEY, date_and_hour_of

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.functions.clock import event_time
 from airstrata.functions.validity import is_valid_report, rejection_reason, valid_altitude
 from airstrata.operators.selection import any_per_key, first_per_key
 from airstrata.schemas import DELIVERY_COLUMNS, REPORT_COLUMNS, REPORT_KEY
@@ -72,7 +73,8 @@ def distinct_reports(
     """
     if lateness_seconds is None:
         return any_per_key(reports, REPORT_KEY, thin_first)
-    timed = reports.withColumn("_event_time", F.timestamp_seconds("time_position"))
+    # A watermark starts at 1970, which would make any earlier time late from the outset.
+    timed = reports.withColumn("_event_time", event_time(F.greatest("time_position", F.lit(1))))
     bounded = timed.withWatermark("_event_time", f"{lateness_seconds} seconds")
     return any_per_key(bounded, [*REPORT_KEY, "_event_time"], thin_first).drop("_event_time")
 

@@ -16,6 +16,7 @@ from airstrata.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
 from airstrata.functions.validity import valid_coordinates
 from airstrata.functions.values import floor_div
 from airstrata.operators.lookups import Lookup
+from airstrata.workspace import materialize
 
 _CUBE = ("_cube_x", "_cube_y", "_cube_z")
 _CELL = ("_cell_row", "_cell_column")
@@ -58,7 +59,8 @@ def k_nearest(points: DataFrame, places: DataFrame, place_id: str, k: int) -> Da
     placed = points.withColumns(
         {"_cell_row": floor_div("latitude", finest), "_cell_column": floor_div("longitude", finest)}
     )
-    candidates = _narrow_down(_usable(places, place_id), placed.select(*_CELL).distinct(), k)
+    occupied = materialize(placed.select(*_CELL).distinct())
+    candidates = _narrow_down(_usable(places, place_id), occupied, k)
     nearest = F.slice(F.sort_array(_measured_candidates()), 1, k)
     return (
         _candidate_lists(candidates, _CELL)

@@ -22,7 +22,7 @@ from airstrata.operators.lookups import Lookup
 _AXES = ("time", "altitude", "x", "y", "z")
 
 # A cell's side in multiples of the separation. Wider cells copy less and compare more.
-_CELL_SIDE = 6
+_CELL_SIDE = 8
 
 # Stands for all aircraft with few reports in a cell. It sorts before every address.
 _ANY_AIRCRAFT = ""
@@ -84,14 +84,26 @@ def pair_points(
 
 def _place(points: DataFrame, separation: Separation) -> DataFrame:
     """Each point in every ``cell`` it reaches; ``copied`` has a bit per axis along which it moved."""
-    placed = points
-    for axis, reach in separation.reaches().items():
-        side = _CELL_SIDE * reach
-        reached = F.sequence(floor_div(axis, side), floor_div(F.col(axis) + reach, side))
-        placed = placed.select("*", F.posexplode(reached).alias(f"moved_{axis}", f"cell_{axis}"))
-    cell = F.xxhash64(*[f"cell_{axis}" for axis in _AXES])
-    copied = sum(F.shiftleft(f"moved_{axis}", bit) for bit, axis in enumerate(_AXES))
-    return placed.select(*points.columns, cell.alias("cell"), copied.alias("copied"))
+    homes, overhangs = {}, []
+    for bit, (axis, reach) in enumerate(separation.reaches().items()):
+        home, farthest = (floor_div(F.col(axis) + offset, _CELL_SIDE * reach) for offset in (0, reach))
+        homes[f"home_{axis}"] = home
+        overhangs.append((farthest > home).cast("int") * (1 << bit))
+    # A point moves along every subset of the axes on which its reach hangs over into the next cell.
+    moves = _subsets_by_mask(len(_AXES))[sum(overhangs)]
+    cell = F.xxhash64(*[F.expr(f"{home} + getbit(copied, {bit})") for bit, home in enumerate(homes)])
+    return (
+        points.withColumns(homes)
+        .withColumn("copied", F.explode(moves))
+        .select(*points.columns, cell.alias("cell"), "copied")
+    )
+
+
+def _subsets_by_mask(bits: int) -> Column:
+    """A constant list that has, at the index of each mask of that many bits, all its subsets."""
+    masks = range(1 << bits)
+    subsets = [", ".join(str(subset) for subset in masks if subset & mask == subset) for mask in masks]
+    return F.array(*[F.expr(f"array({members})") for members in subsets])
 
 
 def _share_out(placed: DataFrame, crowded: Lookup, crowd: int) -> tuple[DataFrame, DataFrame]:

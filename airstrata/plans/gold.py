@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import DAY, HOUR, date_and_hour, period_start
+from airstrata.functions.clock import HOUR, date_and_hour, period_start
 from airstrata.operators import cleaning
 from airstrata.operators.rollup import GOLD_INPUTS, hourly_country_stats
 from airstrata.sources.layers import bronze_table, gold_table, silver_table
@@ -25,6 +22,31 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str) -> int:
     return gold_table(gold_path).write(stats, "overwrite").rows
 
 
+def repair_gold(spark: SparkSession, silver_path: str, gold_path: str) -> set[Partition]:
+    """Rewrite only the gold hours whose number of reports differs from silver's; returns them.
+
+    Finding them takes one column of silver, and readers never meet an empty table. It notices
+    added and expired reports, but not changed ones: after a backfill use :func:`refresh_gold`.
+    """
+    silver, gold = silver_table(silver_path).read(spark), gold_table(gold_path)
+    hourly = silver.groupBy(period_start("last_contact", HOUR).alias("last_contact")).count()
+    stale = materialize(
+        hourly.select("*", *date_and_hour("last_contact"))
+        .unionByName(gold.read_or_empty(spark), allowMissingColumns=True)
+        .groupBy(*gold.partition_by)
+        .agg(
+            F.max("last_contact").alias("last_contact"),
+            F.sum("count").alias("in_silver"),
+            F.sum("total_flights").alias("in_gold"),
+        )
+        .where("in_silver IS DISTINCT FROM in_gold")
+    )
+    reports = silver.where(_in_hours_of(stale.where("in_silver IS NOT NULL")))
+    expired = gold.partitions_of(stale.where("in_silver IS NULL"))
+    gold.replace_partitions(hourly_country_stats(reports), emptied=expired)
+    return gold.partitions_of(stale)
+
+
 def apply_increment(
     spark: SparkSession, bronze_path: str, silver_path: str, gold_path: str
 ) -> set[Partition]:
@@ -47,21 +69,22 @@ def apply_increment(
 def rewrite_hours(stored: DataFrame, new: DataFrame, gold_path: str) -> set[Partition]:
     """Recompute the gold hours of the ``new`` reports, from them and the ``stored`` ones.
 
-    Returns those hours. ``new`` is read twice, and no other partition of gold is opened.
+    Returns those hours. ``new`` is read several times, and no other partition of gold is opened.
     """
     gold = gold_table(gold_path)
     touched = gold.partitions_of(new.select(*date_and_hour("last_contact")))
     if touched:
-        reports = stored.where(_contact_within(touched)).select(*GOLD_INPUTS).union(new.select(*GOLD_INPUTS))
+        reports = stored.where(_in_hours_of(new)).select(*GOLD_INPUTS).union(new.select(*GOLD_INPUTS))
         gold.replace_partitions(hourly_country_stats(reports))
     return touched
 
 
-def _contact_within(hours: Collection[Partition]) -> Column:
-    """Selects the reports of some gold hours. The range lets the scan skip older files."""
+def _in_hours_of(reports: DataFrame) -> Column:
+    """True for the gold hours in which some reports count. The range lets a scan skip older files."""
     contact = F.col("last_contact")
-    condition = contact.isNull() if (None, None) in hours else F.lit(False)
-    starts = [(day - date(1970, 1, 1)).days * DAY + hour * HOUR for day, hour in hours if day]
+    hours = {start for (start,) in reports.select(period_start(contact, HOUR)).distinct().collect()}
+    condition = contact.isNull() if None in hours else F.lit(False)
+    starts = sorted(hours - {None})
     if starts:
         in_range = contact.between(min(starts), max(starts) + HOUR - 1)
         condition = condition | (in_range & period_start(contact, HOUR).isin(starts))

@@ -21,8 +21,9 @@ SAVE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 _STREAM_LOG = "_spark_metadata"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# The values of the partition columns for one partition.
-Partition = tuple
+# The values of the partition columns for one partition. They are text, as in the folder's name,
+# because a bad clock can produce dates that Spark has and Python has not.
+Partition = tuple[str | None, ...]
 
 
 class WriteRefused(ValueError):
@@ -140,7 +141,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong: one short tuple per folder."""
-        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+        as_text = [F.col(name).cast("string") for name in self.partition_by]
+        return {tuple(row) for row in rows.select(*self.partition_by).distinct().select(*as_text).collect()}
 
     def in_partitions(self, partitions: Collection[Partition]) -> Column:
         """True for the rows of some partitions. As a filter it leaves other files unopened."""
@@ -148,7 +150,7 @@ class Table:
             F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION))
             for name in self.partition_by
         ]
-        return F.concat_ws("/", *values).isin(["/".join(_as_text(each)) for each in partitions])
+        return F.concat_ws("/", *values).isin(["/".join(_in_folder_names(each)) for each in partitions])
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[Partition] = ()) -> int:
         """Replace the partitions in which ``rows`` belong, and return the number of rows.
@@ -165,7 +167,7 @@ class Table:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
     def _folder(self, partition: Partition) -> str:
-        levels = zip(self.partition_by, _as_text(partition))
+        levels = zip(self.partition_by, _in_folder_names(partition))
         return "/".join([self.path, *[f"{name}={value}" for name, value in levels]])
 
     def _fit_stored_schema(self, rows: DataFrame, allow_new_columns: bool) -> DataFrame:
@@ -209,5 +211,5 @@ class Table:
         return counter.get["rows"]
 
 
-def _as_text(partition: Partition) -> list[str]:
-    return [_NULL_PARTITION if value is None else str(value) for value in partition]
+def _in_folder_names(partition: Partition) -> list[str]:
+    return [_NULL_PARTITION if value is None else value for value in partition]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import schemas
-from airstrata.functions.clock import HOUR, date_and_hour
+from airstrata.functions.clock import HOUR, date_and_hour, event_time
 from airstrata.functions.flight import is_emergency
 from airstrata.operators.cleaning import valid_reports
 from airstrata.places.airspaces import restricted_entries
@@ -35,7 +35,7 @@ def confirmed_emergencies(bronze: DataFrame, lateness_seconds: int | None = None
     calls = valid_reports(bronze).where(is_emergency()).select("icao24", "squawk", "time_position")
     times = F.col("times")
     return (
-        in_windows(calls, F.timestamp_seconds("time_position"), HOUR, HOUR, lateness_seconds)
+        in_windows(calls, event_time("time_position"), HOUR, HOUR, lateness_seconds)
         .groupBy("icao24", "squawk", "window")
         .agg(F.sort_array(F.collect_set("time_position")).alias("times"))
         .where(F.size(times) >= 2)

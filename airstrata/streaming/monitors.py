@@ -56,7 +56,7 @@ def sliding_traffic(
     """
     windowed = in_windows(
         reports.select(*TRAFFIC_INPUTS),
-        F.timestamp_seconds("time_position"),
+        clock.event_time("time_position"),
         TRAFFIC_WINDOW_SECONDS,
         REFRESH_SECONDS,
         lateness_seconds,

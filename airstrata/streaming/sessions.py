@@ -99,8 +99,9 @@ def _session_changes(sightings: DataFrame, stored: DataFrame) -> DataFrame:
         _combine(sightings.groupBy("icao24", slot)), earliest=F.min("start_time")
     )
     reach = pieces.groupBy("icao24").agg((F.min("start_time") - MAX_GAP_SECONDS).alias("reach"))
+    is_recent = F.col("end_date") >= utc_date(F.lit(measured["earliest"]) - MAX_GAP_SECONDS)
     superseded = (
-        stored.where(F.col("end_date") >= utc_date(F.lit(measured["earliest"]) - MAX_GAP_SECONDS))
+        stored.where(F.coalesce(is_recent, F.lit(True)))
         .join(reach, "icao24")
         .where(F.col("end_time") >= F.col("reach"))
         .select(*_SESSION)

@@ -19,6 +19,9 @@ NAN, INF = float("nan"), float("inf")
 # 2026-01-01 00:00:00 UTC
 MIDNIGHT = 1_767_225_600
 
+# What a broken clock may send for epoch seconds: a wrong sign, milliseconds or microseconds.
+ABSURD_TIMES = (-MIDNIGHT, MIDNIGHT * 10**3, MIDNIGHT * 10**6)
+
 DATASET_SCHEMAS = {
     "polls": schemas.POLLS,
     "bronze_reports": f"{schemas.REPORT}, polled_at TIMESTAMP",

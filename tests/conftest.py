@@ -6,6 +6,17 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.builders import write_dataset
 
+# Thousands of tiny queries spend their time on compiling, allocating and describing themselves.
+TINY_QUERY_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=1g"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -13,9 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
-        # Thousands of tiny queries spend their time compiling, which these two settings cut.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=TINY_QUERY_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -1,15 +1,16 @@
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 from airstrata import schemas
+from airstrata.operators.rollup import hourly_country_stats
 from airstrata.plans import aircraft_state, queries, sql
 from airstrata.plans.bronze import ingest_polls
-from airstrata.plans.gold import apply_increment, refresh_gold
+from airstrata.plans.gold import apply_increment, refresh_gold, repair_gold
 from airstrata.plans.lake import load_lake
 from airstrata.plans.silver import compact_by_date, expire_reports, quarantine_rejects, replay_quarantine
 from airstrata.sources import dataset
 from airstrata.sources.layers import Lake, gold_table, silver_table
-from tests.builders import MIDNIGHT, land, moment, poll, report, vector
+from tests.builders import ABSURD_TIMES, MIDNIGHT, land, moment, poll, report, vector
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -107,7 +108,7 @@ def test_an_increment_rewrites_only_the_hours_that_it_touches(spark, tmp_path):
     first_hour = data_files(f"{gold}/date=2026-01-01/hour=0")
 
     touched = apply_increment(spark, bronze, silver, gold)
-    assert touched == {(date(2026, 1, 1), 1), (date(2026, 1, 2), 1), (None, None)}
+    assert touched == {("2026-01-01", "1"), ("2026-01-02", "1"), (None, None)}
     assert data_files(f"{gold}/date=2026-01-01/hour=0") == first_hour
     totals = gold_table(gold).read(spark).orderBy("date", "hour").select("total_flights")
     assert rows_of(totals) == [(2,), (1,), (2,), (1,)]
@@ -117,6 +118,30 @@ def test_an_increment_rewrites_only_the_hours_that_it_touches(spark, tmp_path):
     assert data_files(tmp_path) == every_file
 
 
+def test_a_repair_rewrites_only_the_hours_that_gained_or_lost_reports(spark, tmp_path):
+    lasting, gold = [report(0), report(3600), report(1, last_contact=None)], str(tmp_path / "gold")
+    refresh_gold(spark, land(tmp_path / "before", [report(-1), *lasting], schemas.SILVER), gold)
+    first_hour = data_files(f"{gold}/date=2026-01-01/hour=0")
+    added = [report(3601, origin_country=None), report(2, last_contact=None)]
+    silver = land(tmp_path / "after", lasting + added, schemas.SILVER)
+
+    assert repair_gold(spark, silver, gold) == {("2025-12-31", "23"), ("2026-01-01", "1"), (None, None)}
+    assert data_files(f"{gold}/date=2026-01-01/hour=0") == first_hour
+    assert_same_rows(gold_table(gold).read(spark), hourly_country_stats(silver_table(silver).read(spark)))
+
+    every_file = data_files(gold)
+    assert repair_gold(spark, silver, gold) == set()
+    assert data_files(gold) == every_file
+
+
+def test_an_increment_copes_with_broken_clocks(spark, tmp_path):
+    stored, arrived = ([report(second, last_contact=time) for time in ABSURD_TIMES] for second in (0, 1))
+    silver, gold = land(tmp_path / "silver", stored, schemas.SILVER), str(tmp_path / "gold")
+    refresh_gold(spark, silver, gold)
+    apply_increment(spark, land(tmp_path / "bronze", arrived, schemas.BRONZE), silver, gold)
+    assert rows_of(gold_table(gold).read(spark).select("total_flights")) == [(2,)] * len(ABSURD_TIMES)
+
+
 def test_expiring_everything_leaves_an_empty_gold_table(spark, tmp_path):
     silver = land(tmp_path / "silver", [report(0), report(10)], schemas.SILVER)
     retained, gold = str(tmp_path / "retained"), str(tmp_path / "gold")

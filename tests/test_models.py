@@ -8,7 +8,7 @@ import pytest
 
 from airstrata.models import altitude, anomalies, corridors, forecast, landing, queries, regimes, sql
 from airstrata.sources import dataset
-from tests.builders import airfield, airfields, report, silver
+from tests.builders import MIDNIGHT, airfield, airfields, report, silver
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.geometry import KM_PER_DEGREE
 
@@ -35,7 +35,12 @@ def test_regimes_are_a_settled_k_means_solution(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("speeds", "counts"),
-    [([7, 7, 7], [3]), ([1, 1, 2, 3], [1, 1, 2]), ([1, 1.001, 1.002, 1.003, 1.004, 900], [1] * 6)],
+    [
+        ([7, 7, 7], [3]),
+        ([1, 1, 2, 3], [1, 1, 2]),
+        ([1, 1.001, 1.002, 1.003, 1.004, 900], [1] * 6),
+        ([1, 1, 1e200], [1, 2]),
+    ],
 )
 def test_there_are_fewer_regimes_only_with_fewer_distinct_points(spark, speeds, counts):
     reports = silver(spark, [report(i, velocity=speed) for i, speed in enumerate(speeds)])
@@ -103,6 +108,12 @@ def test_landings_are_predicted_well_and_without_looking_ahead(spark, sample_dir
     assert_same_rows(blind.drop("landed"), found.where(early).drop("landed"))
 
 
+def test_a_history_without_landings_predicts_none(spark):
+    reports = silver(spark, [report(second) for second in (-2_000, -1_000, 0)])
+    [prediction] = landing.predict_landings(reports, MIDNIGHT).collect()
+    assert not prediction.landed and 0 <= prediction.probability < 0.01
+
+
 def flight(rng, address, speed=220.0, height=10_000.0, radius_km=None, claimed_speed=None, wobble=0.0):
     """Twenty minutes near the equator: straight east, or around a circle."""
     for step in range(40):

@@ -19,7 +19,7 @@ from airstrata.streaming import alerts, layers, monitors, proximity, queries, se
 from airstrata.streaming.progress import Journal, follow, journal_table, with_origin
 from airstrata.streaming.replay import Replay, equal_periods
 from airstrata.streaming.settings import BACKLOG, Pace
-from tests.builders import MIDNIGHT, airspace, land, moment, poll, report, vector
+from tests.builders import ABSURD_TIMES, MIDNIGHT, airspace, land, moment, poll, report, vector
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -218,6 +218,21 @@ def test_large_batches_thin_out_copies_before_the_shuffle(rig, lateness_seconds,
     assert stream.stored("latitude") == [(50,), (50,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "options", "count", "per_report"),
+    [
+        (layers.start_silver_stream, {"lateness_seconds": 60}, "count(*)", 1),
+        (layers.start_gold_stream, {}, "sum(total_flights)", 1),
+        (monitors.start_sliding_traffic, {}, "sum(reports)", 3),
+        (sessions.start_contact_sessions, {}, "sum(positions)", 1),
+    ],
+)
+def test_a_broken_clock_does_not_end_a_stream(rig, job, options, count, per_report):
+    stream, times = rig(job, schemas.REPORT, **options), (MIDNIGHT, *ABSURD_TIMES)
+    stream.deliver(*[report(time_position=time, last_contact=time) for time in times])
+    assert stream.stored(count) == [(per_report * len(times),)]
+
+
 def test_a_live_stream_waits_for_its_first_rows_and_reports_progress(spark, rig, caplog):
     caplog.set_level(logging.INFO, "airstrata")
     stream = rig(layers.start_silver_stream, schemas.BRONZE)
