@@ -24,6 +24,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def moves_atomically(spark: SparkSession, path: str) -> bool:
+    """Whether a folder that is moved there appears all at once. Object stores copy file by file."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() in ("file", "hdfs")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

@@ -54,7 +54,8 @@ def silver_stream_restart(
     run_of_poll = F.when(F.col("polled_at") < restart_time, 1).otherwise(2)
     replay, run_no = Replay.of(dataset.bronze_reports(spark, data_dir), run_of_poll), F.lit(1)
     for run in replay.deliveries():
-        run_no = F.when(F.col("ingestion_timestamp") >= datetime.now(UTC), int(run)).otherwise(run_no)
+        # A row belongs to the last run that began before it was stamped.
+        run_no = F.when(F.col("ingestion_timestamp") >= datetime.now(UTC), run).otherwise(run_no)
         replay.resume(layers.start_silver_stream)
     return silver_table(replay.table).read_or_empty(spark).select(*REPORT_COLUMNS, run_no.alias("run_no"))
 

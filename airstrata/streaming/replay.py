@@ -91,21 +91,26 @@ class Replay:
     def run(self, job: StreamJob, **options: object) -> str:
         """Let the job take each delivery as a micro-batch; returns the location of its table.
 
-        The job is restarted once, after the first delivery, so that a checkpoint from which it
-        cannot resume shows at once and not near the end of a long replay.
+        The job is restarted after the first delivery, so that a checkpoint from which it cannot
+        resume shows at once and not near the end of a long replay. It then stays up, unless the
+        storage would let it see half of a delivery.
         """
-        deliveries = self.deliveries()
-        if next(deliveries, None) is not None:
-            self.resume(job, **options)
-        if next(deliveries, None) is not None:
-            query = self._start(job, _WITHOUT_PAUSE, options)
-            with closing(Journal(self.spark, query, self.journal)) as journal:
-                query.processAllAvailable()
-                for _ in deliveries:
-                    query.processAllAvailable()
-                    journal.note_batches()
+        deliveries, may_stay_up = self.deliveries(), storage.moves_atomically(self.spark, self.landing)
+        for index, _ in enumerate(deliveries):
+            if index > 0 and may_stay_up:
+                self._stay_up(self._start(job, _WITHOUT_PAUSE, options), deliveries)
+            else:
+                self.resume(job, **options)
         return self.table
 
+    def _stay_up(self, query: StreamingQuery, remaining: Iterator[int]) -> None:
+        """Let a running job take what has arrived and then each remaining delivery, and stop it."""
+        with closing(Journal(self.spark, query, self.journal)) as journal:
+            query.processAllAvailable()
+            for _ in remaining:
+                query.processAllAvailable()
+                journal.note_batches()
+
     def _start(self, job: StreamJob, pace: Pace, options: dict[str, object]) -> StreamingQuery:
         locations = self.landing, self.table, self.checkpoint
         return job(self.spark, *locations, pace.ending_after(self.input_bytes), **options)

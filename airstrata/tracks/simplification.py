@@ -52,7 +52,10 @@ def _needed_points(points: np.ndarray, starts: np.ndarray, tolerance: float) ->
         error = _angle_to_arc(points[undecided], arc, points[kept[ends - 1]], points[kept[ends]])
 
         worst = np.maximum.reduceat(error, arc_starts)
-        farthest = np.minimum.reduceat(np.where(error == worst[arc], undecided, len(keep)), arc_starts)
+        # Of equally far points the middle one, or positions that repeat would each take a pass.
+        ties = np.flatnonzero(error == worst[arc])
+        tie_counts = np.bincount(arc[ties])
+        farthest = undecided[ties[np.cumsum(tie_counts) - tie_counts // 2 - 1]]
         keep[farthest[worst > tolerance]] = True
         undecided = undecided[(worst > tolerance)[arc] & ~keep[undecided]]
     return keep

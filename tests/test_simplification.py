@@ -55,6 +55,18 @@ def test_a_flight_out_and_back_over_the_date_line_keeps_its_turning_point(spark)
     assert sorted(row.time_position - MIDNIGHT for row in simplify(reports).collect()) == [0, 4, 8]
 
 
+def test_an_address_that_three_fixed_transmitters_share_keeps_every_corner(spark):
+    # Split at the first of the equally far points, these would take minutes instead of a second.
+    reports = spark.range(200_000).selectExpr(
+        "'abc001' AS icao24",
+        "id AS time_position",
+        "id AS last_contact",
+        "double(id % 3 % 2) AS latitude",
+        "double(id % 3) AS longitude",
+    )
+    assert simplify(reports).count() == 200_000
+
+
 def test_groups_reach_the_kernel_whole_and_sorted_however_arrow_cuts_them(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
 

@@ -12,14 +12,14 @@ from airstrata.operators.cleaning import valid_reports
 from airstrata.plans.aircraft_state import state_table
 from airstrata.plans.silver import backfill_silver
 from airstrata.schemas import REPORT_COLUMNS, REPORT_KEY
-from airstrata.sources import dataset
+from airstrata.sources import dataset, storage
 from airstrata.sources.layers import gold_table, silver_table
 from airstrata.sources.tables import WriteRefused
 from airstrata.streaming import alerts, layers, monitors, proximity, queries, sessions, sinks, sql
 from airstrata.streaming.progress import Journal, follow, journal_table, with_origin
 from airstrata.streaming.replay import Replay, equal_periods
 from airstrata.streaming.settings import BACKLOG, Pace
-from tests.builders import ABSURD_TIMES, MIDNIGHT, airspace, land, moment, poll, report, vector
+from tests.builders import ABSURD_TIMES, MIDNIGHT, airspace, land, moment, poll, polls, report, vector
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -93,6 +93,17 @@ def test_the_cleaning_stream_stores_the_same_keys_from_several_deliveries(spark,
     assert len(stamps) == 3 and None not in stamps
 
 
+@pytest.mark.parametrize(("atomic_moves", "starts"), [(True, 2), (False, 3)])
+def test_a_replay_gives_each_delivery_its_own_batch_in_order(spark, monkeypatch, atomic_moves, starts):
+    monkeypatch.setattr(storage, "moves_atomically", lambda *_: atomic_moves)
+    rows = polls(spark, [poll(i, feed_id=number) for i, number in enumerate([10, 10, 10, -1, 2, 2])])
+    replay = Replay.of(rows, F.col("feed_id"), keep_journal=True)
+    replay.run(layers.start_bronze_stream)
+    events = journal_table(replay.journal).read(spark).orderBy("recorded_at").collect()
+    assert [each.input_rows for each in events if each.event == "batch"] == [1, 2, 3]
+    assert sum(each.event == "started" for each in events) == starts
+
+
 def test_a_second_run_adds_only_what_the_first_had_not_seen(spark, data_dir):
     stored = rows_of(queries.silver_stream_restart(spark, data_dir))
     is_early, seen = F.col("polled_at") < queries.RESTART_TIME, set()
