@@ -47,17 +47,21 @@ def first_deliveries(bronze: DataFrame) -> DataFrame:
     return first_per_key(valid_reports(bronze), REPORT_KEY, delivery_order(bronze))
 
 
-def missing_reports(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def missing_reports(bronze: DataFrame, silver: DataFrame, broadcast_keys: int = 1_000_000) -> DataFrame:
     """The :func:`first_deliveries` of ``bronze`` whose key ``silver`` lacks.
 
     Stored keys take part in the deduplication as the earliest deliveries, which needs one
     shuffle where deduplicating and anti-joining would need three. Only the keys within the
-    time range of ``bronze`` are read.
+    time range of ``bronze`` are read. One late row stretches that range over days, so up to
+    ``broadcast_keys`` rows, of some 40 bytes each, pick out their stored keys before the shuffle.
     """
-    offered = valid_reports(bronze)
-    earliest, latest = offered.agg(F.min("time_position"), F.max("time_position")).first()
-    in_range = F.col("time_position").between(F.lit(earliest), F.lit(latest))
+    offered, time = valid_reports(bronze), F.col("time_position")
+    count, earliest, latest = offered.agg(F.count("*"), F.min(time), F.max(time)).first()
+    in_range = time.between(F.lit(earliest), F.lit(latest))
     stored = silver.where(in_range).select(*REPORT_KEY, F.lit(False).alias("_is_new"))
+    if count <= broadcast_keys:
+        position = ["icao24", "time_position"]
+        stored = stored.join(F.broadcast(offered.select(*position)), position, "semi")
     both = offered.withColumn("_is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     winners = first_per_key(both, REPORT_KEY, ["_is_new", *delivery_order(bronze)])
     return winners.where("_is_new").drop("_is_new")

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import HOUR
 from airstrata.functions.values import floor_div
 
+# Lower this if an hour of one key is too much for one task.
+SLICE_SECONDS_SETTING = "spark.airstrata.sliceSeconds"
+
 # Given a row and the row before it, both as structs, says whether the row starts a new run.
 RunBreak = Callable[[Column, Column], Column]
 
@@ -29,13 +32,14 @@ class Timeline:
         keys: The columns that say whose row it is; never null.
         time: A column of epoch seconds; never null.
         ties: Columns that order a key's rows of the same second, nulls first.
-        slice_seconds: How much of one key's history a task sorts at a time.
+        slice_seconds: How much of one key's history a task sorts at a time. By default that is
+            what :data:`SLICE_SECONDS_SETTING` says, or else an hour.
     """
 
     keys: Sequence[str]
     time: str
     ties: Sequence[str] = ()
-    slice_seconds: int = HOUR
+    slice_seconds: int | None = None
 
     def slices(self) -> WindowSpec:
         """The unordered window over one key's slice, for rows from :meth:`with_margins`."""
@@ -50,10 +54,10 @@ class Timeline:
 
         Adds ``slice``, and ``is_own``, which is false for the copies.
         """
-        time = F.col(self.time)
-        reached = F.sequence(self._slice_of(time - after), self._slice_of(time + before))
+        time, length = F.col(self.time), self._slice_length(rows, margins=before + after)
+        reached = F.sequence(_slice_of(time - after, length), _slice_of(time + before, length))
         sliced = rows.withColumn("slice", F.explode(reached))
-        return sliced.withColumn("is_own", F.col("slice") == self._slice_of(time))
+        return sliced.withColumn("is_own", F.col("slice") == _slice_of(time, length))
 
     def steps(self, rows: DataFrame, max_gap: int, last_per_second: bool = False) -> DataFrame:
         """Add ``previous``: the row before as a struct, if it is at most ``max_gap`` seconds old.
@@ -87,7 +91,7 @@ class Timeline:
         local = (
             rows.select(
                 *self.keys,
-                self._slice_of(F.col(self.time)).alias("slice"),
+                _slice_of(F.col(self.time), self._slice_length(rows)).alias("slice"),
                 F.struct(*self._values(rows)).alias("_row"),
             )
             .repartition(*self.keys, "slice")
@@ -136,14 +140,20 @@ class Timeline:
             (1 + F.sum(seam_break + inner_breaks).over(by_time) - inner_breaks).alias("_opening_run"),
         )
 
-    def _slice_of(self, time: Column) -> Column:
-        # Never null, or the optimizer would add a filter to only one reader of a shared shuffle.
-        return F.coalesce(floor_div(time, self.slice_seconds), F.lit(0))
+    def _slice_length(self, rows: DataFrame, margins: int = 0) -> int:
+        configured = int(rows.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(HOUR)))
+        # A slice shorter than its margins would hold little but copies.
+        return self.slice_seconds or max(configured, margins)
 
     def _values(self, rows: DataFrame) -> list[str]:
         return [name for name in rows.columns if name not in self.keys]
 
 
+def _slice_of(time: Column, length: int) -> Column:
+    # Never null, or the optimizer would add a filter to only one reader of a shared shuffle.
+    return F.coalesce(floor_div(time, length), F.lit(0))
+
+
 def _as_count(breaks: RunBreak | None) -> RunBreak:
     """1 where a row has a predecessor and breaks with it, otherwise 0."""
 

@@ -20,11 +20,12 @@ TINY_QUERY_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in a zone far from UTC, so that any dependence on the zone shows."""
+    """A session that rejects cross joins, in a zone far from UTC so that any dependence on it shows."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
         .config(map=TINY_QUERY_SETTINGS)
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -6,8 +6,10 @@ from pyspark.sql.types import StructType
 from airstrata import schemas
 from airstrata.operators import cleaning
 from airstrata.operators.rollup import hourly_country_stats
+from airstrata.plans.sql import NEW_REPORTS
+from airstrata.sources import dataset
 from tests.builders import MIDNIGHT, NAN, bronze, land, moment, report, silver
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 CASES = [
     ({"icao24": "ABC123", "latitude": 90.0, "longitude": -180.0, "baro_altitude": 0.0}, None),
@@ -51,13 +53,20 @@ def test_the_first_valid_delivery_stays(spark):
     assert sorted(rows_of(kept.select("icao24", "velocity"))) == [("ABC001", 6), ("abc001", 4)]
 
 
-def test_missing_reports_treat_null_keys_as_equal(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 1_000])
+def test_missing_reports_treat_null_keys_as_equal(spark, broadcast_keys):
     stored = silver(spark, [report(0, last_contact=None), report(60)])
     offered = bronze(spark, [report(0, last_contact=None, velocity=1.0), report(0), report(0), report(60)])
-    missing = cleaning.missing_reports(offered, stored)
+    missing = cleaning.missing_reports(offered, stored, broadcast_keys)
     assert rows_of(missing.select(*schemas.REPORT_KEY)) == [("abc001", MIDNIGHT, MIDNIGHT)]
 
 
+def test_a_batch_too_large_to_broadcast_has_the_same_missing_reports(spark, data_dir):
+    offered, stored = dataset.bronze_reports(spark, data_dir), dataset.silver_reports(spark, data_dir)
+    missing = cleaning.missing_reports(offered, stored, broadcast_keys=0)
+    assert_same_rows(missing.drop("polled_at"), run_sql(data_dir, NEW_REPORTS))
+
+
 def test_cleaning_twice_changes_nothing(spark, awkward_dir):
     once = cleaning.first_deliveries(spark.read.parquet(f"{awkward_dir}/bronze_reports.parquet"))
     assert_same_rows(cleaning.clean_reports(once).drop("ingestion_timestamp"), once.drop("polled_at"))

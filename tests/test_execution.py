@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airstrata import catalog, workspace
 from airstrata.operators.decoding import spread_polls
 from airstrata.operators.lookups import BROADCAST_LIMIT_SETTING, Lookup
+from airstrata.operators.timelines import SLICE_SECONDS_SETTING
 from airstrata.tracks.track import TRACK
 
 QUERIES = catalog.queries()
@@ -92,6 +93,15 @@ def test_one_aircraft_with_all_reports_is_spread_over_the_tasks(spark, setting):
         assert largest_partition_share(linked.where("previous IS NOT NULL")) < 0.25
 
 
+def test_shorter_slices_spread_a_burst_within_one_hour(spark, setting):
+    setting("spark.sql.adaptive.enabled", False)
+    setting(SLICE_SECONDS_SETTING, 10)
+    burst = spark.range(36_000).selectExpr(
+        "'abc001' AS icao24", "id DIV 10 AS time_position", "id AS last_contact"
+    )
+    assert largest_partition_share(TRACK.chain(burst).where("previous IS NOT NULL")) < 0.25
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, setting, plan_of):
     lookup = Lookup.of(spark.range(10).selectExpr("id AS key", "array(repeat('x', 1000)) AS payload"))
     identical_facts = spark.range(6_400, numPartitions=64).selectExpr("id DIV 10000 AS key")

@@ -4,6 +4,7 @@ import pytest
 
 from airstrata import catalog
 from airstrata.operators.lookups import BROADCAST_LIMIT_SETTING
+from airstrata.operators.timelines import SLICE_SECONDS_SETTING
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = catalog.queries()
@@ -26,6 +27,12 @@ def test_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, awk
     assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, catalog.sql_for(QUERIES[name])))
 
 
+@pytest.mark.parametrize("name", ["flight_legs", "holding_patterns", "airspace_visits", "feed_outages"])
+def test_result_is_the_same_with_short_slices_of_time(spark, awkward_dir, setting, name):
+    setting(SLICE_SECONDS_SETTING, 47)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, catalog.sql_for(QUERIES[name])))
+
+
 @pytest.mark.parametrize(
     "name",
     [
