@@ -28,12 +28,15 @@ _MAX_PASSES = 100
 # Divided by this, even the largest double can be squared.
 _HUGE = 1e200
 
+# A squared distance below this may be no more than the rounding error of a mean.
+_ROUNDING = 1e-20
+
 
 def learn_regimes(silver: DataFrame, k: int = 6, tolerance: float = 0.05, seed: int = 0) -> DataFrame:
     """The ``k`` centres, numbered by ascending altitude, each with the reports nearest to it.
 
     Distances are measured in standard deviations, and each centre ends up within ``tolerance``
-    of the mean of its reports. There are fewer centres only if there are fewer distinct points.
+    of the mean of its reports. There are fewer centres only if fewer points can be told apart.
     """
     points = silver.where(is_airborne() & all_of(map(is_finite, FEATURES))).select(*FEATURES)
     mean, scale = _mean_and_scale(points)
@@ -42,6 +45,10 @@ def learn_regimes(silver: DataFrame, k: int = 6, tolerance: float = 0.05, seed:
         centres = centres[np.lexsort(centres.T[::-1])]
         clusters = materialize(_assign(points, centres, scale))
         found = clusters.collect()
+        if 0 < len(found) < len(centres) and all(cluster["radius"] < _ROUNDING for cluster in found):
+            # Beside a huge value, the other points can be too close together to tell apart.
+            centres = centres[[cluster["cluster"] for cluster in found]]
+            continue
         moved = _next_centres(found, centres)
         shift = np.linalg.norm((moved - centres) / scale, axis=1).max()
         if not found or (len(found) == len(centres) and shift <= tolerance):

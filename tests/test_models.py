@@ -40,6 +40,7 @@ def test_regimes_are_a_settled_k_means_solution(spark, data_dir):
         ([1, 1, 2, 3], [1, 1, 2]),
         ([1, 1.001, 1.002, 1.003, 1.004, 900], [1] * 6),
         ([1, 1, 1e200], [1, 2]),
+        ([1, 2, 3, 1e200], [1, 3]),
     ],
 )
 def test_there_are_fewer_regimes_only_with_fewer_distinct_points(spark, speeds, counts):
