@@ -24,13 +24,14 @@ from airstrata.workspace import materialize_measured
 ship_with_tasks(__name__)
 
 _SEQUENCE_BITS = 32
+_REPACKINGS = 3
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 20_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
 
     A sequence holds at most ``capacity`` tokens, without gaps from offset 0. A task packs about
-    ``pieces_per_group`` pieces at a time, longest first; larger groups waste slightly less.
+    ``pieces_per_group`` pieces at a time; larger groups waste slightly less.
 
     Every row is placed once, also if it is repeated or its id is null, and ties go by id. A length
     that is null or not from 1 to ``capacity`` cannot be placed and gets nulls. An empty table stays
@@ -43,7 +44,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 20_000
     def pack(group: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "serial")]
         group = group.sort_by([("length", "descending"), *ties])
-        sequences, offsets = sum_of_squares(group["length"].to_numpy(), capacity)
+        sequences, offsets = _pack_tightly(group["length"].to_numpy(), capacity)
         first = group["group"][0].as_py() << _SEQUENCE_BITS
         return pa.table({"serial": group["serial"], "sequence_id": first + sequences, "offset": offsets})
 
@@ -70,6 +71,34 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pack_tightly(descending: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pack all items, then empty the bins with more than the mean gap and pack their items again."""
+    bins, offsets = _in_best_order(descending, capacity)
+    for _ in range(_REPACKINGS):
+        loads = np.bincount(bins, descending)
+        is_loose = loads < loads.mean()
+        if len(items := np.flatnonzero(is_loose[bins])):
+            new_bins, new_offsets = _in_best_order(descending[items], capacity)
+            if new_bins.max() < is_loose.sum():
+                bins[items], offsets[items] = len(loads) + new_bins, new_offsets
+                bins = np.unique_inverse(bins).inverse_indices
+    return bins, offsets
+
+
+def _in_best_order(descending: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pack the items in a few orders of arrival, and keep the result with the fewest bins.
+
+    The rule is made for a random order, while long items first and short ones last leave fewer bins
+    half empty at the end. Which matters more depends on how many items have the same length.
+    """
+    lots, places = np.random.default_rng(0).random(len(descending)), np.linspace(0, 1, len(descending))
+    attempts = []
+    for arrival in places, lots, np.where(2 * descending > capacity, 0, lots), places + lots:
+        order = np.argsort(arrival, kind="stable")
+        attempts.append(np.stack(sum_of_squares(descending[order], capacity))[:, np.argsort(order)])
+    return tuple(min(attempts, key=lambda attempt: attempt[0].max()))
+
+
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin and offset of each item, placed in the given order. Of equal choices the tightest wins."""
     bins, offsets = np.empty((2, len(lengths)), np.int64)
