@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, FractionalType, StringType
 
 from airstrata.functions.values import ColumnOrName, column
 
@@ -17,28 +17,74 @@ HTTP_TOO_MANY_REQUESTS = 429
 
 POLL_OUTCOMES = ("ok", "empty", "rate_limited", "error")
 
-# Spark's JSON parser stops at the end of the first value and ignores whatever follows it.
-# Parsing the body inside an envelope turns such trailing text into a syntax error.
-_ENVELOPE_OPEN, _ENVELOPE_CLOSE = '{"replies":[', '],"closed":true}'
-_ENVELOPE_SCHEMA = "replies ARRAY<STRUCT<states: ARRAY<VARIANT>>>, closed BOOLEAN, damage STRING"
+_LONG_NUMBERS = {"maxNumLen": "1000000"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
+    **_LONG_NUMBERS,
 }
+# What follows the opening quote of a JSON string.
+_REST_OF_STRING = r"""((?:[^"\\]++|\\.)*+"?)"""
+_BEYOND_DECIMAL = r"\d{39}"
+# Java also reads "12d", "1f" and "0x1p3" as numbers.
+_JAVA_ONLY_NUMBER = r"[xX]|[\d.][dDfF]"
 
 
 def parse_reply(status: ColumnOrName = "status", body: ColumnOrName = "body") -> Column:
-    """The parsed body of a successful poll, for :func:`poll_outcome` and :func:`reply_states`."""
-    envelope = F.concat(F.lit(_ENVELOPE_OPEN), body, F.lit(_ENVELOPE_CLOSE))
-    return F.from_json(F.when(column(status) == HTTP_OK, envelope), _ENVELOPE_SCHEMA, _STRICT_JSON)
+    """The parsed body of a successful poll, for :func:`poll_outcome` and :func:`reply_states`.
+
+    A variant rounds a number of over 38 digits, and an object with a repeated key fails the whole parse.
+    The rare bodies that could hold either are read as text, and made into variants value by value.
+    """
+    body = F.when(column(status) == HTTP_OK, column(body))
+    is_plain = (F.locate("{", body, 2) == 0) & ~body.rlike(_BEYOND_DECIMAL)
+    # As text, "1" and 1 would look the same, so every string first gets a mark.
+    as_text = _parse(F.regexp_replace(body, f'"{_REST_OF_STRING}', "\"'$1"), "`'states`: ARRAY<STRING>")
+    carefully = F.transform(F.array(as_text), _with_variants)[0]
+    return F.when(is_plain, _parse(body, "states: ARRAY<VARIANT>")).otherwise(carefully)
+
+
+def _parse(body: Column, states: str) -> Column:
+    """Parse a body in an envelope. On its own, Spark would ignore whatever follows the first value.
+
+    A body cannot close the envelope itself: it has either no second object or only marked keys.
+    """
+    envelope = F.concat(F.lit('{"replies":['), body, F.lit(',{"closed":true}]}'))
+    return F.from_json(envelope, f"replies ARRAY<STRUCT<{states}, closed: BOOLEAN>>, damage STRING", _STRICT_JSON)
+
+
+def _with_variants(as_text: Column) -> Column:
+    def convert(reply: Column) -> Column:
+        states = F.transform(reply["'states"], _vector_from_text)
+        return F.when(reply.isNotNull(), F.struct(states.alias("states"), reply["closed"].alias("closed")))
+
+    return F.struct(F.transform(as_text["replies"], convert).alias("replies"), as_text["damage"].alias("damage"))
+
+
+def _vector_from_text(marked: Column) -> Column:
+    """An element of ``states`` with marked strings as a variant; null unless it is a list."""
+
+    def as_json(value: Column) -> Column:
+        string = F.btrim(F.to_json(F.array(F.substr(value, F.lit(2)))), F.lit("[]"))
+        unmarked = F.regexp_replace(value, f"\"'{_REST_OF_STRING}", '"$1')
+        return (
+            F.when(value.isNull(), "null")
+            .when(value.startswith("'"), string)
+            .when(value.rlike(rf"^-?{_BEYOND_DECIMAL}\d*$"), F.concat(F.lit('"'), value, F.lit('"')))
+            .when(F.try_parse_json(unmarked).isNull(), "{}")
+            .otherwise(unmarked)
+        )
+
+    values = F.transform(F.from_json(marked, "ARRAY<STRING>", _LONG_NUMBERS), as_json)
+    return F.try_parse_json(F.concat(F.lit("["), F.array_join(values, ","), F.lit("]")))
 
 
 def _is_readable(parsed: Column) -> Column:
     """The body is one complete JSON object whose ``states`` is a list, null or missing."""
     replies = parsed["replies"]
-    is_one_object = (F.size(replies) == 1) & F.get(replies, 0).isNotNull()
-    return parsed["damage"].isNull() & parsed["closed"] & is_one_object
+    is_one_object = (F.size(replies) == 2) & F.get(replies, 0).isNotNull()
+    return parsed["damage"].isNull() & is_one_object & F.get(replies, 1)["closed"]
 
 
 def reply_states(parsed: ColumnOrName) -> Column:
@@ -78,6 +124,8 @@ def typed_value(vector: ColumnOrName, position: int, data_type: DataType) -> Col
         return F.try_variant_get(vector, f"$[{position}]", type_name)
 
     converted = value_as(data_type.simpleString())
+    if isinstance(data_type, FractionalType):
+        return F.when(~value_as("string").rlike(_JAVA_ONLY_NUMBER), converted)
     if not isinstance(data_type, StringType):
         return converted
     return F.when(value_as("array<variant>").isNull() & value_as("map<string,variant>").isNull(), converted)

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from airstrata.operators.decoding import decode_polls, triage_polls
 from airstrata.quality.feeds import conversion_counts
 from airstrata.schemas import REPORT_COLUMNS
@@ -25,6 +27,11 @@ TRIAGE_CASES = [
     (200, GOOD[:-1], "error", 0),
     (200, GOOD + " trailing", "error", 0),
     (200, GOOD + "]}", "error", 0),
+    (200, GOOD + '],"x":[1', "error", 0),
+    (200, GOOD + '],"closed":true} <html>', "error", 0),
+    (200, GOOD + ',{"closed":true}]} <html>', "error", 0),
+    (200, GOOD + '],"replies":[' + GOOD, "error", 0),
+    (200, '{"states": [[1]], "closed": true}]} <html>', "error", 0),
     (200, f"{GOOD},{GOOD}", "error", 0),
     (200, f"[{GOOD}]", "error", 0),
     (200, "null", "error", 0),
@@ -45,6 +52,10 @@ CONVERSION_CASES = [
     ("velocity", True, 1.0),
     ("velocity", "x", None),
     ("velocity", "", None),
+    ("velocity", "12d", None),
+    ("velocity", "0x1p3", None),
+    ("velocity", "-1e2", -100.0),
+    ("velocity", 10**39, 1e39),
     ("velocity", {"m": 1}, None),
     ("position_source", 3.7, 3),
     ("position_source", -3.7, -3),
@@ -56,6 +67,8 @@ CONVERSION_CASES = [
     ("last_contact", 1e30, None),
     ("on_ground", "n/a", None),
     ("squawk", 2143, "2143"),
+    ("squawk", 10**39 + 7, str(10**39 + 7)),
+    ("squawk", "'\"]", "'\"]"),
     ("squawk", "0021", "0021"),
     ("squawk", [1], None),
     ("squawk", {"a": 1}, None),
@@ -74,9 +87,11 @@ def test_every_poll_gets_an_outcome_and_only_good_ones_give_rows(spark):
     assert sorted(row.poll_id for row in decode_polls(replies).collect()) == [0, 1, 2]
 
 
-def test_values_are_converted_or_become_null(spark):
+@pytest.mark.parametrize("in_one_reply", [True, False])
+def test_values_are_converted_or_become_null(spark, in_one_reply):
     states = [vector(**{name: raw}) for name, raw, _ in CONVERSION_CASES]
-    decoded = decode_polls(polls(spark, [poll(1, states)])).orderBy("state_index").select(*REPORT_COLUMNS)
+    replies = [poll(1, states)] if in_one_reply else [poll(i, [state]) for i, state in enumerate(states)]
+    decoded = decode_polls(polls(spark, replies)).orderBy("poll_id", "state_index").select(*REPORT_COLUMNS)
     assert rows_of(decoded) == [tuple(vector(**{name: value})) for name, _, value in CONVERSION_CASES]
 
 
@@ -86,6 +101,16 @@ def test_odd_vectors_do_not_affect_their_neighbours(spark):
     assert rows_of(decoded) == [(1, *vector()[:16], None), (3, *vector()), (5, *[None] * 17)]
 
 
+@pytest.mark.parametrize("value", ['{"a":1,"a":2}', '[{"a":1,"a":2}]', "9" * 1200], ids=["key", "nested", "digits"])
+def test_a_value_that_no_variant_can_hold_costs_only_itself(spark, value):
+    good = json.dumps(vector())
+    reply = polls(spark, [poll(1, body=f'{{"states":[{good},["abc002",{value},"X"],{value},{good}]}}')])
+    assert rows_of(triage_polls(reply).select("outcome", "state_count")) == [("ok", 4)]
+    decoded = rows_of(decode_polls(reply).where("icao24 IS NOT NULL").select(*REPORT_COLUMNS))
+    odd = ("abc002", value if value.isdigit() else None, "X", *[None] * 14)
+    assert decoded == [tuple(vector()), odd, tuple(vector())]
+
+
 def test_conversion_counts_cover_every_vector(spark):
     states = [vector(), vector(velocity="x"), vector(velocity=None), vector()[:3], None]
     counts = conversion_counts(polls(spark, [poll(1, states)]), load_schema())
