@@ -1,83 +1,55 @@
-"""Weighted PageRank by block Jacobi iteration.
-
-The nodes are hashed into blocks of bounded size. In each pass Spark brings the current masses to
-the edges and sums what flows into a block from outside; a task then settles the block's inner
-flows. That never takes more passes than one step at a time would, and the fewer blocks a graph
-needs, the more of them it saves.
+"""Weighted PageRank by repeated joins and sums.
 
 The equation solved is ``mass = 1 + damping * inflow``, in which the mass of nodes without
 outgoing edges drains away. Spreading it evenly instead would only scale the solution, so the
-final division by the sum accounts for it.
+final division by the sum accounts for it. Several steps run as one Spark plan, which is then
+checkpointed and tested for convergence in the same pass.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.batches import ship_with_tasks
-from airstrata.workspace import materialize_measured
+from airstrata.workspace import materialize, materialize_measured
 
-ship_with_tasks(__name__)
+_STEPS_PER_PLAN = 6
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, edges_per_block: int = 500_000
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """The ``score`` of every ``node``, within the relative ``tolerance``; scores sum to 1.
 
     Edges lead from ``src`` to ``dst``, both whole numbers, and have a positive ``weight``.
 
-    Masses rise toward the solution. Once a pass adds at most ``tolerance`` to any of them, each
+    Masses rise toward the solution. Once a step adds at most ``tolerance`` to any of them, each
     lacks less than that share of its limit, which is the test for stopping.
     """
-    links, size = materialize_measured(_shares(edges), edges=F.count("*"))
-    blocks = size["edges"] // edges_per_block + 1
-    block_of_src, block = (F.pmod(F.hash(end), blocks) for end in ("src", "dst"))
-
-    def settle(flows: pa.Table) -> pa.Table:
-        return _settle_block(flows, damping, tolerance / 10)
-
+    links = materialize(_shares(edges))
     masses = links.where("share = 0").selectExpr("src", "1.0D AS mass")
     while True:
-        flows = (
-            links.join(masses, "src")
-            .groupBy(block.alias("block"), "dst", F.when(block_of_src == block, F.col("src")).alias("src"))
-            .agg(
-                F.sum("share").alias("share"),
-                F.max("mass").alias("mass"),
-                F.sum(F.col("share") * F.col("mass")).alias("inflow"),
-            )
-        )
-        settled = flows.groupBy("block").applyInArrow(settle, "src BIGINT, mass DOUBLE, gain DOUBLE")
-        masses, last_pass = materialize_measured(settled, unsettled=F.count_if(F.col("gain") > tolerance))
-        if last_pass["unsettled"] == 0:
-            break
-    total = masses.agg(F.sum("mass")).scalar()
-    return masses.select(F.col("src").alias("node"), (F.col("mass") / total).alias("score"))
+        for _ in range(_STEPS_PER_PLAN):
+            masses = _flow(masses, links, damping)
+        gain = F.col("mass") - F.col("mass_before")
+        masses, last_step = materialize_measured(masses, unsettled=F.count_if(gain > tolerance))
+        if last_step["unsettled"] == 0:
+            total = masses.agg(F.sum("mass")).scalar()
+            return masses.select(F.col("src").alias("node"), (F.col("mass") / total).alias("score"))
 
 
 def _shares(edges: DataFrame) -> DataFrame:
-    """Each edge's share of its source's mass, and an empty loop by which every node reaches its block."""
+    """Each edge's share of its source's mass, and an empty loop that carries every node through a step."""
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     shares = edges.join(outflow, "src").selectExpr("bigint(src)", "bigint(dst)", "weight / outflow")
     nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
     return shares.union(nodes.selectExpr("node", "node", "0.0D")).toDF("src", "dst", "share")
 
 
-def _settle_block(flows: pa.Table, damping: float, tolerance: float) -> pa.Table:
-    """Solve one block for fixed inflows from outside, which are the rows without a ``src``."""
-    inner, outer = flows.filter(flows["src"].is_valid()), flows.filter(flows["src"].is_null())
-    nodes, src = np.unique(inner["src"].to_numpy(), return_inverse=True)
-    dst, share = np.searchsorted(nodes, inner["dst"].to_numpy()), inner["share"].to_numpy()
-    from_outside, start = np.zeros(len(nodes)), np.zeros(len(nodes))
-    from_outside[np.searchsorted(nodes, outer["dst"].to_numpy())] = outer["inflow"].to_numpy()
-    start[src] = inner["mass"].to_numpy()
-
-    mass, change = start, np.inf
-    while change > tolerance:
-        updated = 1 + damping * (from_outside + np.bincount(dst, share * mass[src], len(nodes)))
-        mass, change = updated, np.abs(updated - mass).max()
-    return pa.table({"src": nodes, "mass": mass, "gain": mass - start})
+def _flow(masses: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    return (
+        links.join(masses.hint("shuffle_hash"), "src")
+        .groupBy(F.expr("dst AS src"))
+        .agg(
+            F.expr(f"1 + {damping}D * sum(share * mass) AS mass"),
+            F.expr("max(mass) FILTER (WHERE share = 0) AS mass_before"),
+        )
+    )

@@ -46,12 +46,12 @@ def solve_paths(edges, source):
     return sorted((node, hops[node], costs[node]) for node in hops)
 
 
-@pytest.mark.parametrize(("edges_per_block", "damping"), [(1_000, 0.85), (60, 0.5)])
-def test_page_rank_with_sinks_loops_and_closed_cycles(spark, edges_per_block, damping):
+@pytest.mark.parametrize("damping", [0.85, 0.5])
+def test_page_rank_with_sinks_loops_and_closed_cycles(spark, damping):
     rng = random.Random(9)
     edges = [(rng.randrange(25), rng.choice([0, rng.randrange(35)]), rng.randint(1, 9)) for _ in range(70)]
     edges += [(0, 50, 1), (50, 51, 1), (51, 50, 3), (60, 60, 2)]
-    ranked = page_rank(edge_frame(spark, edges), damping, edges_per_block=edges_per_block)
+    ranked = page_rank(edge_frame(spark, edges), damping)
     assert dict(rows_of(ranked)) == pytest.approx(solve_page_rank(edges, damping), rel=1e-3)
 
 
