@@ -28,6 +28,13 @@ def _half_chord_to_km(half_chord: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(half_chord), F.pi() / 2)
 
 
+def bearing_degrees(lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, lon_b: ColumnOrName) -> Column:
+    """The direction in which the great circle leaves the first position for the second, clockwise from north."""
+    start, end, eastward = F.radians(lat_a), F.radians(lat_b), F.radians(column(lon_b) - column(lon_a))
+    northward = F.cos(start) * F.sin(end) - F.sin(start) * F.cos(end) * F.cos(eastward)
+    return F.degrees(F.atan2(F.sin(eastward) * F.cos(end), northward))
+
+
 def wrap_degrees(angle: ColumnOrName) -> Column:
     """The same direction in [-180, 180)."""
     return F.pmod(column(angle) + 180, 360) - 180

@@ -19,7 +19,7 @@ from airstrata.functions.values import clamp, finite, floor_div
 from airstrata.operators.components import connected_components
 from airstrata.operators.lookups import Lookup
 from airstrata.places.airfields import AIRFIELD_RADIUS_KM
-from airstrata.places.routes import ROUTE, find_trips
+from airstrata.places.routes import ROUTE, find_trips, reports_of_trips
 from airstrata.tracks.track import is_reachable
 from airstrata.workspace import materialize
 
@@ -113,30 +113,6 @@ def _with_route_frame(trips: DataFrame, airfields: DataFrame) -> DataFrame:
     )
 
 
-def _reports_of_trips(silver: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each trip's reports. An aircraft's trips do not overlap, so within each of its hours the
-    latest take-off is carried forward in time, and no report meets more than one trip."""
-    time, trip = F.col("time_position"), F.col("trip")
-    landing_time = F.col("takeoff_time") + F.col("seconds")
-    hours = F.sequence(floor_div("takeoff_time", HOUR), floor_div(landing_time, HOUR))
-    takeoffs = trips.select(
-        "icao24",
-        F.explode(hours).alias("hour"),
-        F.col("takeoff_time").alias("time_position"),
-        F.struct(*trips.drop("icao24").columns).alias("trip"),
-    )
-    reports = silver.select(
-        "icao24", floor_div(time, HOUR).alias("hour"), time, "latitude", "longitude", "baro_altitude"
-    )
-    so_far = Window.partitionBy("icao24", "hour").orderBy(time)
-    return (
-        reports.unionByName(takeoffs, allowMissingColumns=True)
-        .withColumn("trip", F.last(trip, ignorenulls=True).over(so_far))
-        .where(F.isnotnull("latitude") & (time <= trip["takeoff_time"] + trip["seconds"]))
-        .select(*reports.columns, "trip.*")
-    )
-
-
 def _flight_shapes(silver: DataFrame, trips: DataFrame) -> DataFrame:
     origin, ahead, left = _frame_axes()
     place = _vector("place")
@@ -147,7 +123,7 @@ def _flight_shapes(silver: DataFrame, trips: DataFrame) -> DataFrame:
     offset_km = F.asin(clamp(_dot(place, left), -1, 1)) * EARTH_RADIUS_KM
     # Medians, so that the jumps which are not obviously out of reach do not bend the shape.
     stations = (
-        _reports_of_trips(silver, trips)
+        reports_of_trips(silver.select("icao24", "time_position", "latitude", "longitude", "baro_altitude"), trips)
         .withColumn("place", F.array(*unit_vector()))
         .where(is_reachable(from_origin_km - AIRFIELD_RADIUS_KM, seconds_flown))
         .groupBy(*_FLIGHT, "frame", station.alias("station"))

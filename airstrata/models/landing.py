@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.flight import LEVEL_BAND_METRES_PER_SECOND, is_airborne
-from airstrata.functions.values import all_of, clamp, is_finite
+from airstrata.functions.values import all_of, clamp, floor_div, is_finite
+from airstrata.operators.lookups import Lookup
 from airstrata.schemas import REPORT_KEY
-from airstrata.tracks.track import TRACK
 from airstrata.workspace import materialize_measured
 
 _INPUTS = ("baro_altitude", "velocity", "vertical_rate")
@@ -32,14 +32,15 @@ def predict_landings(silver: DataFrame, cut: int, horizon: int = 600) -> DataFra
 def labelled_examples(silver: DataFrame, horizon: int) -> DataFrame:
     """Airborne reports with finite inputs; ``landed`` if a grounded one follows within the horizon."""
     time = F.col("time_position")
-    later = TRACK.slices().orderBy(time.desc()).rangeBetween(Window.unboundedPreceding, -1)
-    next_on_ground = F.min(F.when(F.col("on_ground"), time)).over(later)
-    return (
-        TRACK.with_margins(silver.select(*REPORT_KEY, "on_ground", *_INPUTS), after=horizon)
-        .withColumn("landed", F.coalesce(next_on_ground - time <= horizon, F.lit(False)))
-        .where(F.col("is_own") & is_airborne() & all_of(map(is_finite, _INPUTS)))
-        .select(*REPORT_KEY, *_INPUTS, "landed")
-    )
+    slot = floor_div(time, horizon).alias("slot")
+    # What follows within the horizon lies in a report's own slot or the next, and two times decide it.
+    grounded = silver.where("on_ground").groupBy("icao24", slot).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    ahead = grounded.selectExpr("icao24", "stack(2, slot, last, slot - 1, first) AS (slot, time)")
+    ahead = Lookup.of(ahead.groupBy("icao24", "slot").agg(F.collect_list("time").alias("grounded_at")))
+    landed = F.exists("grounded_at", lambda then: (then - time).between(1, horizon))
+    airborne = silver.where(is_airborne() & all_of(map(is_finite, _INPUTS))).select(*REPORT_KEY, *_INPUTS, slot)
+    labelled = ahead.join(airborne, ["icao24", "slot"], "left")
+    return labelled.select(*REPORT_KEY, *_INPUTS, F.coalesce(landed, F.lit(False)).alias("landed"))
 
 
 def _rounded_inputs() -> dict[str, Column]:

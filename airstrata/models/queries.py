@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstrata.models import altitude, anomalies, corridors, forecast, landing, regimes, smoothing
+from airstrata.models import altitude, anomalies, arrivals, corridors, forecast, landing, regimes, smoothing
 from airstrata.sources.dataset import airfields, silver_reports
 
 # Predictive models learn from what came before this time and are evaluated on what came after.
@@ -35,6 +35,12 @@ def landing_soon_prediction(
     return landing.predict_landings(silver_reports(spark, data_dir), int(cut.timestamp()))
 
 
+def arrival_prediction(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+    """Predict, from ``cut`` on, where and when each aircraft in flight will land."""
+    silver = silver_reports(spark, data_dir)
+    return arrivals.predict_arrivals(silver, airfields(spark, data_dir), int(cut.timestamp()))
+
+
 def track_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each flight leg by how unusual its path, speed and altitude are."""
     return anomalies.score_legs(silver_reports(spark, data_dir))

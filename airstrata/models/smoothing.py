@@ -19,6 +19,7 @@ from airstrata.functions.geo import EARTH_RADIUS_KM, arc_km, position_of, unit_v
 from airstrata.functions.values import finite, floor_div
 from airstrata.models.kalman import Noise, smooth_robustly
 from airstrata.operators.batches import map_sorted_groups, ship_with_tasks
+from airstrata.operators.selection import first_per_key
 from airstrata.operators.timelines import Timeline
 from airstrata.schemas import REPORT_KEY
 from airstrata.tracks.track import MAX_GAP_SECONDS, TRACK, is_reachable
@@ -38,13 +39,14 @@ _STATE_COLUMNS = (
 )
 
 
-def smooth_tracks(silver: DataFrame, slice_seconds: int = 4 * HOUR) -> DataFrame:
+def smooth_tracks(silver: DataFrame, slice_seconds: int | None = None) -> DataFrame:
     """One estimate per aircraft and reported second, and per full minute within a longer gap.
 
     ``source`` is ``observed``, ``rejected`` (the reported position was a jump and was not used)
     or ``bridged``. Errors are standard deviations per axis, in metres and metres per second.
     What the reports cannot determine, such as the speed of a lone point, is null.
     """
+    slice_seconds = slice_seconds or TRACK.slice_length(silver, margins=2 * _MARGIN_SECONDS)
     timeline = replace(TRACK, slice_seconds=slice_seconds)
     points = _bridge_gaps(_split_into_segments(_vote_out_jumps(silver, timeline), timeline))
     states = ", ".join(f"{name} DOUBLE" for name in _STATE_COLUMNS)
@@ -66,10 +68,10 @@ def _vote_out_jumps(silver: DataFrame, timeline: Timeline) -> DataFrame:
     direction = [axis.alias(name) for name, axis in zip("xyz", unit_vector())]
     reports = silver.select(*REPORT_KEY, "latitude", "longitude", finite("baro_altitude").alias("altitude"))
     # Later reports of the same second repeat the position beside an altitude that has moved on.
+    reports = first_per_key(reports, ["icao24", "time_position"], ["last_contact"])
     points = (
         timeline.with_margins(reports, _MARGIN_SECONDS, _MARGIN_SECONDS)
         .withColumn("previous_time", F.lag(time).over(window))
-        .where(~F.col("previous_time").eqNullSafe(time))
         .withColumn("fix", F.struct(time, *direction))
     )
     voters = {f"voter_{i}": F.lag("fix", offset).over(window) for i, offset in enumerate(_VOTERS)}

@@ -4,7 +4,7 @@ What the models learn cannot be stated in SQL; the tests measure its accuracy.
 """
 
 from airstrata.operators.sql import KEY, date_and_hour_of
-from airstrata.places.sql import ROUTE_MATRIX
+from airstrata.places.sql import AIRFIELD_MOVEMENTS, ROUTE_MATRIX
 
 _CUT = "epoch(DATE '2025-12-30')::BIGINT"
 
@@ -17,6 +17,19 @@ FROM silver_reports r
 WHERE NOT on_ground AND isfinite(baro_altitude + velocity + vertical_rate) AND time_position >= {_CUT}
 """
 
+ARRIVAL_LABELS = f"""
+WITH movements AS ({AIRFIELD_MOVEMENTS})
+SELECT r.icao24, time_position, last_contact, landing.airfield_id AS destination_id,
+       landing.movement_time - time_position AS remaining_seconds
+FROM movements takeoff
+JOIN movements landing ON landing.icao24 = takeoff.icao24 AND landing.movement_no = takeoff.movement_no + 1
+JOIN silver_reports r ON r.icao24 = takeoff.icao24
+WHERE takeoff.movement = 'takeoff' AND landing.movement = 'landing'
+  AND takeoff.airfield_id + landing.airfield_id IS NOT NULL
+  AND takeoff.movement_time >= {_CUT} AND landing.movement_time - takeoff.movement_time <= 86400
+  AND NOT on_ground AND time_position > takeoff.movement_time AND time_position < landing.movement_time
+"""
+
 # The counts of the forecast day, beside the forecast to beat: the same hour a day earlier.
 FORECAST_DAY_COUNTS = f"""
 WITH hours AS (

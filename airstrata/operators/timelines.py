@@ -4,6 +4,11 @@ A window over ``icao24`` alone would hand the entire history of a busy transmitt
 task. A :class:`Timeline` instead cuts each key's rows into slices of time, works within the
 slices, and repairs the seams between them. Results are exact and do not depend on the slice
 length.
+
+A position's time can stand still while contact goes on, and no length of slice would split such
+rows. Those whose contact is slices away from their time therefore go to *piles*, one per second and
+slice of contact. A pile is an unbroken stretch of the order, so its ends stand in for it in its slice.
+A pile that turns out to be small moves there whole.
 """
 
 from __future__ import annotations
@@ -15,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import HOUR
-from airstrata.functions.values import floor_div
+from airstrata.functions.values import all_of, floor_div
+from airstrata.session import shuffle_partitions
 
 # Lower this if an hour of one key is too much for one task.
 SLICE_SECONDS_SETTING = "spark.airstrata.sliceSeconds"
@@ -23,6 +29,11 @@ SLICE_SECONDS_SETTING = "spark.airstrata.sliceSeconds"
 # Given a row and the row before it, both as structs, says whether the row starts a new run.
 RunBreak = Callable[[Column, Column], Column]
 
+# The slice of time, and for a pile its second and how many slices away its contact is; otherwise zeros.
+SLICE_COLUMNS = ("slice", "pile_second", "pile_lag")
+
+_SMALL_PILE_ROWS = 4
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -33,13 +44,15 @@ class Timeline:
         time: A column of epoch seconds; never null.
         ties: Columns that order a key's rows of the same second, nulls first.
         slice_seconds: How much of one key's history a task sorts at a time. By default that is
-            what :data:`SLICE_SECONDS_SETTING` says, or else an hour.
+            what :data:`SLICE_SECONDS_SETTING` says, or else an hour or four margins.
+        contact: The first of ``ties``, if it is a second clock that can run while ``time`` stands still.
     """
 
     keys: Sequence[str]
     time: str
     ties: Sequence[str] = ()
     slice_seconds: int | None = None
+    contact: str | None = None
 
     def slices(self) -> WindowSpec:
         """The unordered window over one key's slice, for rows from :meth:`with_margins`."""
@@ -52,9 +65,10 @@ class Timeline:
     def with_margins(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
         """Put rows in slices that also hold copies of the rows just before and after them.
 
-        Adds ``slice``, and ``is_own``, which is false for the copies.
+        Adds ``slice``, and ``is_own``, which is false for the copies. This makes no piles, so pass few
+        rows per second.
         """
-        time, length = F.col(self.time), self._slice_length(rows, margins=before + after)
+        time, length = F.col(self.time), self.slice_length(rows, margins=before + after)
         reached = F.sequence(_slice_of(time - after, length), _slice_of(time + before, length))
         sliced = rows.withColumn("slice", F.explode(reached))
         return sliced.withColumn("is_own", F.col("slice") == _slice_of(time, length))
@@ -63,20 +77,25 @@ class Timeline:
         """Add ``previous``: the row before as a struct, if it is at most ``max_gap`` seconds old.
 
         This is the cheap way to look back, with one shuffle and one sort; grouping the result by
-        the keys and its ``slice`` column needs no other. ``last_per_second`` first removes all
+        the keys and its :data:`SLICE_COLUMNS` needs no other. ``last_per_second`` first removes all
         but the last of a key's rows that share a second.
         """
-        time, window = F.col(self.time), self.in_order()
-        sliced = self.with_margins(rows, before=max_gap)
+        length, time = self.slice_length(rows, margins=max_gap), F.col("_row")[self.time]
+        sliced, window = self._sliced(rows, length, margin=max_gap), self._sliced_in_order()
+        is_piled = F.col("pile_lag") != 0
         if last_per_second:
-            is_last = ~F.lead(time).over(window).eqNullSafe(time)
-            sliced = sliced.withColumn("_is_last", is_last).where("_is_last")
-        earlier = F.struct(*[F.lag(name).over(window).alias(name) for name in self._values(rows)])
+            is_last = ~F.lead(time).over(window).eqNullSafe(time) & ~is_piled
+            sliced, is_shown = sliced.withColumn("_is_last", is_last).where("_is_last"), F.lit(True)
+        else:
+            # A pile's first row has its predecessor in the slice, so there it is shown.
+            sliced = sliced.withColumn("_has_moved", self._is_small_pile())
+            in_pile = F.col("previous").isNotNull() & ~F.col("_has_moved")
+            is_shown = F.when(is_piled, in_pile).otherwise(F.col("_stands_for") != "last")
         previous = F.when(time - F.col("previous")[self.time] <= max_gap, F.col("previous"))
         return (
-            sliced.withColumn("previous", earlier)
-            .where("is_own")
-            .select(*rows.columns, "slice", previous.alias("previous"))
+            sliced.withColumn("previous", F.lag("_row").over(window))
+            .where(is_shown & (F.col("slice") == _slice_of(time, length)))
+            .select(*self.keys, "_row.*", *SLICE_COLUMNS, previous.alias("previous"))
         )
 
     def chain(self, rows: DataFrame, breaks: RunBreak | None = None) -> DataFrame:
@@ -86,64 +105,110 @@ class Timeline:
         With ``breaks`` it also adds ``run_no``. Both numbers count from 1 within the key.
         """
         break_count = _as_count(breaks)
-        current, window = F.col("_row"), self.in_order()
-        # Both readers of ``local`` use the whole packed row, so they share one scan and shuffle.
+        window, is_real = self._sliced_in_order(), F.col("_stands_for") == "itself"
+        so_far, current = window.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.when(is_real, F.col("_row"))
+        # The stand-ins cut a slice into parts, which have seams like those between slices.
         local = (
-            rows.select(
-                *self.keys,
-                _slice_of(F.col(self.time), self._slice_length(rows)).alias("slice"),
-                F.struct(*self._values(rows)).alias("_row"),
-            )
-            .repartition(*self.keys, "slice")
-            .select("*", *[current[name].alias(name) for name in (self.time, *self.ties)])
+            self._sliced(rows, self.slice_length(rows))
             .withColumns(
                 {
                     "previous": F.lag(current).over(window),
                     "following": F.lead(current).over(window),
                     "_place": F.row_number().over(window),
+                    "_part": F.count_if(~is_real).over(so_far),
+                    "_has_moved": self._is_small_pile(),
                 }
             )
-            .withColumn("_breaks", break_count(current, F.col("previous")))
+            .withColumn("_breaks", F.sum(break_count(F.col("_row"), F.col("previous"))).over(so_far))
+            .where(is_real & ~F.col("_has_moved"))
         )
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        chained = (
-            local.withColumn("_breaks", F.sum("_breaks").over(so_far))
-            .join(self._seams(local, break_count), [*self.keys, "slice"])
-            .select(
-                *self.keys,
-                "_row.*",
-                F.coalesce("previous", "_row_before").alias("previous"),
-                F.coalesce("following", "_row_after").alias("following"),
-                (F.col("_rows_before") + F.col("_place")).alias("row_no"),
-                (F.col("_opening_run") + F.col("_breaks")).alias("run_no"),
-            )
+        part = [*self.keys, *SLICE_COLUMNS, "_part"]
+        seams = self._seams(local, part, break_count).hint("shuffle_hash")
+        chained = local.join(seams, [*self.keys, *SLICE_COLUMNS]).withColumn("_seam", F.col("_seams")[F.col("_part")])
+        chained = chained.select(
+            *self.keys,
+            "_row.*",
+            F.coalesce("previous", "_seam.row_before").alias("previous"),
+            F.coalesce("following", "_seam.row_after").alias("following"),
+            (F.col("_seam.row_offset") + F.col("_place")).alias("row_no"),
+            (F.col("_seam.run_offset") + F.col("_breaks")).alias("run_no"),
         )
         return chained if breaks else chained.drop("run_no")
 
-    def _seams(self, local: DataFrame, break_count: RunBreak) -> DataFrame:
-        """What each slice must know of the others. A key has one row here per slice of time."""
-        summaries = local.groupBy(*self.keys, "slice").agg(
+    def slice_length(self, rows: DataFrame, margins: int = 0) -> int:
+        """The seconds in a slice. One that was shorter than its margins would hold little but copies."""
+        configured = rows.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(max(HOUR, 4 * margins)))
+        return self.slice_seconds or max(int(configured), margins)
+
+    def _sliced(self, rows: DataFrame, length: int, margin: int = 0) -> DataFrame:
+        """Each ``_row``, shuffled to its pile or to its slice and those within ``margin`` after it.
+
+        A slice also gets the ``first`` and ``last`` rows of its piles; ``_stands_for`` says which.
+        """
+        time = F.col("_row")[self.time]
+        own = _slice_of(time, length)
+        lag = _slice_of(F.coalesce(F.col("_row")[self.contact or self.time], time), length) - own
+        is_piled = F.abs(lag) > 1
+
+        def placed(packed: DataFrame, in_pile: Column) -> DataFrame:
+            reached = F.sequence(own, F.when(in_pile, own).otherwise(_slice_of(time + margin, length)))
+            pile = {name: F.zeroifnull(F.when(in_pile, value)) for name, value in zip(SLICE_COLUMNS[1:], (time, lag))}
+            return self._dealt(packed.withColumn("slice", F.explode(reached) if margin else own).withColumns(pile))
+
+        # All readers share the shuffle and the scan, as none can prune the packed row or add a filter.
+        keyed = rows.where(all_of(map(F.isnotnull, self.keys)))
+        sliced = placed(keyed.select(*self.keys, F.struct(*self._values(rows)).alias("_row")), is_piled)
+        order = [F.col("_row")[name].alias(name) for name in (self.time, *self.ties)]
+        everything = sliced.withColumn("_stands_for", F.lit("itself"))
+        if self.contact:
+            # The partition id keeps the filter behind the shuffle, where it needs no scan of its own.
+            piled = sliced.where(F.when(F.spark_partition_id() >= 0, F.col("pile_lag")) != 0).select("*", *order)
+            place, window = F.row_number().over(self._sliced_in_order()), self._sliced_in_order()
+            stands_for = (
+                F.when(self._is_small_pile(), "itself")
+                .when(place == 1, "first")
+                .when(F.lead(time).over(window).isNull(), "last")
+            )
+            sent = piled.select(*self.keys, "_row", stands_for.alias("_stands_for")).dropna(subset="_stands_for")
+            # Dealt alike, the two sides unite without another shuffle. A constant would be folded and hide that.
+            everything = everything.unionByName(placed(sent, ~is_piled))
+        return everything.select("*", *order)
+
+    def _is_small_pile(self) -> Column:
+        whole = self._sliced_in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (F.col("pile_lag") != 0) & (F.count("*").over(whole) <= _SMALL_PILE_ROWS)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys, *SLICE_COLUMNS)
+
+    def _sliced_in_order(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *SLICE_COLUMNS).orderBy(self.time, *self.ties)
+
+    def _seams(self, local: DataFrame, part: Sequence[str], break_count: RunBreak) -> DataFrame:
+        """What the parts of each slice must know of all others. A key has about one part per slice of time."""
+        summaries = local.groupBy(*part).agg(
             F.min_by("_row", "_place").alias("first"),
             F.max_by("_row", "_place").alias("last"),
             F.count("*").alias("rows"),
-            F.sum("_breaks").alias("breaks"),
+            F.min("_place").alias("first_place"),
+            F.min("_breaks").alias("earlier_breaks"),
+            (F.max("_breaks") - F.min("_breaks")).alias("breaks"),
         )
-        by_time = Window.partitionBy(*self.keys).orderBy("slice")
+        in_order = Window.partitionBy(*self.keys).orderBy(*[f"first.{name}" for name in (self.time, *self.ties)])
         rows, inner_breaks = F.col("rows"), F.col("breaks")
-        seam_break = break_count(F.col("first"), F.col("_row_before"))
-        return summaries.withColumn("_row_before", F.lag("last").over(by_time)).select(
-            *self.keys,
-            "slice",
-            "_row_before",
-            F.lead("first").over(by_time).alias("_row_after"),
-            (F.sum(rows).over(by_time) - rows).alias("_rows_before"),
-            (1 + F.sum(seam_break + inner_breaks).over(by_time) - inner_breaks).alias("_opening_run"),
+        breaks = break_count(F.col("first"), F.col("row_before")) + inner_breaks
+        seam = F.struct(
+            "row_before",
+            F.lead("first").over(in_order).alias("row_after"),
+            (F.sum(rows).over(in_order) - rows - F.col("first_place") + 1).alias("row_offset"),
+            (F.sum(breaks).over(in_order) - inner_breaks - F.col("earlier_breaks") + 1).alias("run_offset"),
+        )
+        return (
+            summaries.withColumn("row_before", F.lag("last").over(in_order))
+            .withColumn("seam", seam)
+            .groupBy(*self.keys, *SLICE_COLUMNS)
+            .agg(F.map_from_entries(F.collect_list(F.struct("_part", "seam"))).alias("_seams"))
         )
-
-    def _slice_length(self, rows: DataFrame, margins: int = 0) -> int:
-        configured = int(rows.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(HOUR)))
-        # A slice shorter than its margins would hold little but copies.
-        return self.slice_seconds or max(configured, margins)
 
     def _values(self, rows: DataFrame) -> list[str]:
         return [name for name in rows.columns if name not in self.keys]

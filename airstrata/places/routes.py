@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import DAY
+from airstrata.functions.clock import DAY, HOUR
+from airstrata.functions.values import floor_div
 from airstrata.operators.lookups import Lookup
 from airstrata.operators.page_rank import page_rank
 from airstrata.operators.shortest_paths import shortest_paths
@@ -32,6 +33,24 @@ def find_trips(silver: DataFrame, airfields: DataFrame, max_seconds: int = DAY)
     )
 
 
+def reports_of_trips(reports: DataFrame, trips: DataFrame) -> DataFrame:
+    """The reports from each trip's take-off to its landing, with the trip's columns.
+
+    A report looks up the trips of its aircraft and hour, and belongs to the last that has taken off.
+    """
+    time, trip = F.col("time_position"), F.col("trip")
+    hours = F.sequence(floor_div("takeoff_time", HOUR), floor_div(F.col("takeoff_time") + F.col("seconds"), HOUR))
+    packed = F.struct("takeoff_time", "seconds", *trips.drop("icao24", "takeoff_time", "seconds").columns)
+    hourly = trips.withColumn("hour", F.explode(hours)).groupBy("icao24", "hour")
+    return (
+        Lookup.of(hourly.agg(F.collect_list(packed).alias("trips")))
+        .join(reports.withColumn("hour", floor_div(time, HOUR)), ["icao24", "hour"])
+        .withColumn("trip", F.array_max(F.filter("trips", lambda each: each["takeoff_time"] <= time)))
+        .where(time <= trip["takeoff_time"] + trip["seconds"])
+        .select(*reports.columns, "trip.*")
+    )
+
+
 def summarize_routes(trips: DataFrame, airfields: DataFrame) -> DataFrame:
     """Trips, aircraft and flying times per directed pair of airfields, with their names.
 

@@ -9,7 +9,7 @@ from airstrata.functions import flight
 from airstrata.functions.geo import wrap_degrees
 from airstrata.functions.values import finite, floor_div
 from airstrata.operators.lookups import Lookup
-from airstrata.operators.timelines import RunBreak, Timeline
+from airstrata.operators.timelines import SLICE_COLUMNS, RunBreak, Timeline
 from airstrata.schemas import REPORT_KEY
 from airstrata.tracks import track
 from airstrata.tracks.track import MAX_GAP_SECONDS, TRACK
@@ -52,7 +52,7 @@ def emergencies(silver: DataFrame) -> DataFrame:
         TRACK.steps(nearby, MAX_GAP_SECONDS)
         .where(flight.is_emergency())
         .withColumn("continues", F.col("previous.squawk").eqNullSafe(F.col("squawk")))
-        .drop("previous", "slice")
+        .drop("previous", *SLICE_COLUMNS)
     )
     return (
         TRACK.chain(calls, breaks=lambda call, _: ~call["continues"])

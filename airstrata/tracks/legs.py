@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.flight import is_airborne, stripped_callsign
 from airstrata.functions.values import finite, floor_div
-from airstrata.operators.timelines import number_spans
+from airstrata.operators.timelines import SLICE_COLUMNS, number_spans
 from airstrata.schemas import REPORT_KEY
 from airstrata.tracks import track
 from airstrata.tracks.track import MAX_GAP_SECONDS, TRACK
@@ -53,7 +53,7 @@ def aggregate_legs(rows: DataFrame, /, **measures: Measure) -> DataFrame:
     """
     time = F.col("time_position")
     measures = {"start_time": (F.min, time), "end_time": (F.max, time), **measures}
-    partitioning = [name for name in ("icao24", "slice") if name in rows.columns]
+    partitioning = [name for name in ("icao24", *SLICE_COLUMNS) if name in rows.columns]
     slots = rows.groupBy(*partitioning, floor_div(time, MAX_GAP_SECONDS)).agg(
         *[combine(value).alias(name) for name, (combine, value) in measures.items()]
     )

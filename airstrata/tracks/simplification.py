@@ -2,41 +2,82 @@
 
 from __future__ import annotations
 
+import itertools
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.geo import EARTH_RADIUS_KM
-from airstrata.functions.values import floor_div
 from airstrata.operators.batches import map_sorted_groups, ship_with_tasks
+from airstrata.operators.lookups import Lookup
 from airstrata.schemas import REPORT_KEY
 from airstrata.tracks.track import TRACK, follows_gap, run_number
 from airstrata.tracks.vectors import angle_between, dot, unit_vectors
+from airstrata.workspace import materialize
 
 ship_with_tasks(__name__)
 
+_PIECE = ["icao24", "leg_no", "piece"]
+
+# A spiral sheds only one turn per split. What is still too long after this many is halved instead.
+_FARTHEST_SPLITS = 40
+
 
 def simplify(silver: DataFrame, tolerance_km: float = 0.5, piece_rows: int = 16_384) -> DataFrame:
     """The reports that suffice to draw each leg within ``tolerance_km`` of all its positions.
 
-    A track is worked on in pieces of ``piece_rows`` reports, whose ends are always kept. That
-    bounds a task's memory at the price of two extra points per piece.
+    A task holds at most ``piece_rows`` reports of a leg. The first steps of the algorithm on a longer
+    one run as Spark aggregations, and keep the same kind of points as the later ones.
     """
-    columns = [*REPORT_KEY, "leg_no", "latitude", "longitude"]
-    points = (
+    columns, tolerance = [*REPORT_KEY, "leg_no", "latitude", "longitude"], tolerance_km / EARTH_RADIUS_KM
+    legs = (
         TRACK.chain(silver.select(*REPORT_KEY, "latitude", "longitude"), follows_gap)
         .select("*", run_number("leg_no"))
-        .select(*columns, "row_no", floor_div(F.col("row_no") - 1, piece_rows).alias("piece"))
+        .selectExpr(*columns, "row_no", "0L AS piece")
     )
-    tolerance = tolerance_km / EARTH_RADIUS_KM
 
     def keep_needed(pieces: pa.Table, starts: np.ndarray) -> pa.Table:
         directions = unit_vectors(pieces["latitude"].to_numpy(), pieces["longitude"].to_numpy())
-        return pieces.select(columns).filter(_needed_points(directions, starts, tolerance))
+        # A piece is numbered after the report at which it was split off, which the one before it keeps.
+        is_own = pieces["row_no"].to_numpy() != pieces["piece"].to_numpy()
+        return pieces.select(columns).filter(_needed_points(directions, starts, tolerance) & is_own)
+
+    pieces = _split_long_pieces(legs, tolerance, max(piece_rows, 2))
+    return map_sorted_groups(pieces, _PIECE, ["row_no"], keep_needed, legs.select(*columns).schema)
+
+
+def _split_long_pieces(points: DataFrame, tolerance: float, piece_rows: int) -> DataFrame:
+    """Split each long piece at its farthest point, or reduce it to its ends, until none is left."""
+
+    @F.arrow_udf("double")
+    def angle_off_arc(*degrees: pa.Array) -> pa.Array:
+        point, start, end = (unit_vectors(*map(np.asarray, pair)) for pair in itertools.batched(degrees, 2))
+        return pa.array(_angle_to_arc(point, np.arange(len(point)), start, end))
+
+    row_no, fix, short = F.col("row_no"), F.struct("row_no", "latitude", "longitude"), []
+    for splits in itertools.count():
+        points = materialize(points)
+        arcs = points.groupBy(*_PIECE).agg(F.min(fix).alias("start"), F.max(fix).alias("end"), F.count("*").alias("rows"))
+        long = Lookup.of(arcs.where(F.col("rows") > piece_rows))
+        if not long.size:
+            return reduce(DataFrame.unionByName, short, points)
+        short.append(long.join(points, _PIECE, "anti"))
+
+        on_arcs = long.join(points, _PIECE)
+        error = angle_off_arc(*[f"{of}{axis}" for of in ("", "start.", "end.") for axis in ("latitude", "longitude")])
+        middle = F.expr("(start.row_no + end.row_no) DIV 2")
+        candidate = row_no if splits < _FARTHEST_SPLITS else middle
+        rank = F.struct(error.alias("error"), -F.abs(row_no - middle), candidate.alias("cut"))
+        worst = on_arcs.withColumn("rank", rank).groupBy(*_PIECE).agg(F.max("rank").alias("worst"))
 
-    groups, schema = ["icao24", "leg_no", "piece"], points.select(*columns).schema
-    return map_sorted_groups(points, groups, ["row_no"], keep_needed, schema)
+        piece, cut = F.col("piece"), F.col("worst.cut")
+        is_end = row_no.isin(F.col("start.row_no"), F.col("end.row_no"))
+        halves = F.array_compact(F.array(F.when(row_no <= cut, piece), F.when(row_no >= cut, cut)))
+        pieces = F.when(F.col("worst.error") > tolerance, halves).when(is_end, F.array(piece))
+        points = Lookup.of(worst).join(on_arcs, _PIECE).withColumn("piece", F.explode(pieces)).select(points.columns)
 
 
 def _needed_points(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarray:

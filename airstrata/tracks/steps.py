@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +29,7 @@ def gaps_by_cell(silver: DataFrame, longer_than: int = 120, at_most: int = HOUR)
 
     Silences above ``at_most`` seconds are taken for unseen stops and not for holes in coverage.
     """
-    # Longer slices than usual, to keep the copied margin a small part of each.
-    timeline = replace(TRACK, slice_seconds=4 * at_most)
-    steps = timeline.steps(silver.select(*REPORT_KEY, "latitude", "longitude", "on_ground"), at_most)
+    steps = TRACK.steps(silver.select(*REPORT_KEY, "latitude", "longitude", "on_ground"), at_most)
     length = track.step_seconds()
     return (
         steps.where(is_airborne() & is_airborne("previous.on_ground") & (length > longer_than))

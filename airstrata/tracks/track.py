@@ -9,7 +9,7 @@ from airstrata.functions.geo import distance_km
 from airstrata.functions.values import ColumnOrName, column
 from airstrata.operators.timelines import Timeline
 
-TRACK = Timeline(keys=("icao24",), time="time_position", ties=("last_contact",))
+TRACK = Timeline(keys=("icao24",), time="time_position", ties=("last_contact",), contact="last_contact")
 
 # A longer silence ends a leg, a session or any other stretch of continuous tracking.
 MAX_GAP_SECONDS = 900

@@ -10,6 +10,7 @@ from airstrata import catalog, workspace
 from airstrata.operators.decoding import spread_polls
 from airstrata.operators.lookups import BROADCAST_LIMIT_SETTING, Lookup
 from airstrata.operators.timelines import SLICE_SECONDS_SETTING
+from airstrata.sources import dataset
 from airstrata.tracks.track import TRACK
 
 QUERIES = catalog.queries()
@@ -42,7 +43,9 @@ def test_gold_reads_five_columns_and_shuffles_only_partial_sums(spark, awkward_d
 @pytest.mark.parametrize("name", ["state_normalize", "poll_triage"])
 def test_a_reply_is_parsed_once_in_the_jvm_without_a_shuffle(spark, awkward_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, awkward_dir))
-    assert plan.count("from_json(") == 1 and shuffles(plan) == 0 and "Python" not in plan
+    # One parse for plain bodies and one for the rare others, of which a reply meets only one.
+    assert plan.count("StructField(states,") == plan.count("StructField('states,") == 1
+    assert shuffles(plan) == 0 and "Python" not in plan
 
 
 def test_polls_are_shuffled_only_if_they_would_leave_most_cores_idle(spark):
@@ -73,7 +76,9 @@ def test_copies_are_filtered_in_the_scan_and_thinned_before_the_shuffle(spark, a
         ("snapshot_churn", "polls"),
     ],
 )
-def test_timelines_scan_their_table_once(spark, awkward_dir, plan_of, name, table):
+def test_timelines_scan_their_table_once(spark, awkward_dir, plan_of, setting, name, table):
+    # An adaptive plan no longer shows the branches that turned out to be empty.
+    setting("spark.sql.adaptive.enabled", False)
     plan = plan_of(QUERIES[name](spark, awkward_dir))
     assert plan.count(f"{table}.parquet") == 1
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
@@ -93,6 +98,21 @@ def test_one_aircraft_with_all_reports_is_spread_over_the_tasks(spark, setting):
         assert largest_partition_share(linked.where("previous IS NOT NULL")) < 0.25
 
 
+@pytest.mark.parametrize("stuck_at", [0, 50_000, 10**12])
+def test_a_position_time_that_stands_still_is_spread_over_the_tasks(spark, setting, stuck_at):
+    setting("spark.sql.adaptive.enabled", False)
+    reports = spark.range(100_000).selectExpr("'abc001' AS icao24", f"{stuck_at}L AS time_position", "id AS last_contact")
+    for linked in TRACK.steps(reports, 900), TRACK.chain(reports):
+        assert linked.where("previous.last_contact = last_contact - 1").count() == 99_999
+        assert largest_partition_share(linked.where("previous IS NOT NULL")) < 0.34
+
+
+def test_steps_shuffle_the_reports_once(spark, awkward_dir, plan_of, setting):
+    setting("spark.sql.adaptive.enabled", False)
+    plan = plan_of(TRACK.steps(dataset.silver_reports(spark, awkward_dir), 900))
+    assert "ENSURE_REQUIREMENTS" not in plan and "ReusedExchange" in plan
+
+
 def test_shorter_slices_spread_a_burst_within_one_hour(spark, setting):
     setting("spark.sql.adaptive.enabled", False)
     setting(SLICE_SECONDS_SETTING, 10)

@@ -197,3 +197,13 @@ def test_every_trip_between_two_airfields_is_in_one_corridor(spark, data_dir):
     assert np.isfinite(waypoints.select("latitude", "longitude", "spread_km").toPandas()).all(axis=None)
     flights = waypoints.where("waypoint_no = 1").groupBy("origin_id", "destination_id").sum("flights")
     assert sorted(rows_of(flights)) == sorted(rows_of(run_sql(data_dir, sql.TRIPS_BETWEEN_AIRFIELDS)))
+
+
+def test_arrivals_are_predicted_for_exactly_the_later_trips_and_mostly_right(spark, data_dir):
+    found, expected = queries.arrival_prediction(spark, data_dir).toArrow(), run_sql(data_dir, sql.ARRIVAL_LABELS)
+    assert_same_rows(found.select(expected.column_names), expected)
+    rows = found.to_pandas()
+    assert rows.predicted_id.notna().all() and rows.predicted_seconds.between(0, 1e9).all()
+    if len(rows) >= 2_000:
+        assert (rows.predicted_id == rows.destination_id).mean() >= 0.8
+        assert (rows.predicted_seconds - rows.remaining_seconds).abs().median() <= rows.remaining_seconds.median() / 8

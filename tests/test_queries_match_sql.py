@@ -45,6 +45,7 @@ def test_result_is_the_same_with_short_slices_of_time(spark, awkward_dir, settin
         "geo_altitude_imputation",
         "traffic_forecast",
         "landing_soon_prediction",
+        "arrival_prediction",
         "track_anomaly_scores",
     ],
 )

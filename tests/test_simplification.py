@@ -34,8 +34,8 @@ def douglas_peucker_size(points):
     return douglas_peucker_size(points[: split + 1]) + douglas_peucker_size(points[split:]) - 1
 
 
-@pytest.mark.parametrize(("piece_rows", "allowance"), [(16_384, 1.02), (100, 1.5)])
-def test_every_dropped_report_is_near_the_line_and_few_are_kept(spark, data_dir, piece_rows, allowance):
+@pytest.mark.parametrize("piece_rows", [16_384, 100])
+def test_every_dropped_report_is_near_the_line_and_few_are_kept(spark, data_dir, piece_rows):
     reports = dataset.silver_reports(spark, data_dir)
     kept = {row[:3]: row[3:] for row in rows_of(simplify(reports, piece_rows=piece_rows))}
     needed = 0
@@ -46,7 +46,7 @@ def test_every_dropped_report_is_near_the_line_and_few_are_kept(spark, data_dir,
         for start, end in zip(places, places[1:]):
             assert all(km_to_arc(row[3:], leg[start][3:], leg[end][3:]) <= 0.5001 for row in leg[start:end])
         needed += douglas_peucker_size([row[3:] for row in leg])
-    assert len(kept) <= allowance * needed
+    assert len(kept) <= 1.02 * needed
 
 
 def test_a_flight_out_and_back_over_the_date_line_keeps_its_turning_point(spark):
@@ -67,6 +67,14 @@ def test_an_address_that_three_fixed_transmitters_share_keeps_every_corner(spark
     assert simplify(reports).count() == 200_000
 
 
+@pytest.mark.parametrize(("latitude", "kept"), [("50.0D", [0, 49_999]), ("if(id = 777, 51.0D, 50)", [0, 777, 49_999])])
+def test_a_long_leg_keeps_no_more_than_it_needs(spark, latitude, kept):
+    reports = spark.range(50_000).selectExpr(
+        "'abc001' AS icao24", "id AS time_position", "id AS last_contact", f"{latitude} AS latitude", "9.0D AS longitude"
+    )
+    assert sorted(row.time_position for row in simplify(reports).collect()) == kept
+
+
 def test_groups_reach_the_kernel_whole_and_sorted_however_arrow_cuts_them(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
 

@@ -15,6 +15,8 @@ from tests.compare import assert_same_rows, rows_of
 def events(spark):
     rng = random.Random(3)
     places = {(rng.choice("aaaabc"), rng.randint(-400, 400), rng.choice([None, 1, 2])) for _ in range(600)}
+    # Times that stand still while the contact goes on.
+    places |= {("a", time, rng.randint(-60, 60)) for time in (-1, 0, 3, 90) for _ in range(40)}
     rows = [
         {"key": key, "time": time, "tie": tie, "id": i, "kind": rng.choice("xxxy")}
         for i, (key, time, tie) in enumerate(sorted(places, key=str))
@@ -27,8 +29,9 @@ def whole_key():
 
 
 @pytest.mark.parametrize("slice_seconds", [1, 7, 10_000])
-def test_chain(events, slice_seconds):
-    timeline = Timeline(["key"], "time", ["tie"], slice_seconds)
+@pytest.mark.parametrize("contact", [None, "tie"])
+def test_chain(events, slice_seconds, contact):
+    timeline = Timeline(["key"], "time", ["tie"], slice_seconds, contact)
     chained = timeline.chain(events, lambda row, previous: row["kind"] != previous["kind"])
     starts = F.when(F.col("kind") == F.lag("kind").over(whole_key()), 0).otherwise(1)
     expected = events.withColumn("starts", starts).select(
@@ -44,8 +47,9 @@ def test_chain(events, slice_seconds):
 
 @pytest.mark.parametrize("slice_seconds", [2, 7, 10_000])
 @pytest.mark.parametrize("last_per_second", [False, True])
-def test_steps(events, slice_seconds, last_per_second):
-    steps = Timeline(["key"], "time", ["tie"], slice_seconds).steps(events, 5, last_per_second)
+@pytest.mark.parametrize("contact", [None, "tie"])
+def test_steps(events, slice_seconds, last_per_second, contact):
+    steps = Timeline(["key"], "time", ["tie"], slice_seconds, contact).steps(events, 5, last_per_second)
     if last_per_second:
         events = events.withColumn("next", F.lead("time").over(whole_key())).where("NOT next <=> time")
     is_near = F.col("time") - F.lag("time").over(whole_key()) <= 5
