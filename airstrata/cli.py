@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import catalog
-from airstrata.plans import aircraft_state, bronze, gold, silver
+from airstrata.plans import aircraft_state, bronze, erasure, gold, silver
 from airstrata.plans.lake import load_lake, rebuild_lake
 from airstrata.session import build_session
 from airstrata.sources.layers import Lake
@@ -50,13 +50,16 @@ COMMANDS: dict[str, Callable] = {
     "apply-increment": gold.apply_increment,
     "build-state": aircraft_state.build_state,
     "upsert-state": aircraft_state.upsert_state,
+    "erase-aircraft": erasure.erase_aircraft,
     "load-lake": load_lake,
     "rebuild-lake": rebuild_lake,
     "advance-lake": advance_lake,
     "stream-bronze": layers.start_bronze_stream,
     "stream-silver": layers.start_silver_stream,
     "stream-silver-merge": layers.start_silver_merge_stream,
+    "stream-bad-clocks": layers.start_clock_quarantine,
     "stream-gold": layers.start_gold_stream,
+    "stream-gold-afresh": layers.restart_gold_stream,
     "stream-state": monitors.start_latest_state,
     "stream-traffic": monitors.start_sliding_traffic,
     "stream-feed-health": monitors.start_feed_health,
@@ -82,9 +85,11 @@ _OPTIONS = {
     "lake": {"type": Lake.under, "help": "folder that holds bronze, silver, gold and checkpoints"},
     "lateness_seconds": {"type": int, "help": "forget state, and drop rows, that are this old"},
     "max_bytes": {"type": int, "help": "most bytes of files in one micro-batch"},
+    "max_lead_seconds": {"type": int, "help": "how far a report's clock may be ahead of its poll"},
     "name": {"choices": list(catalog.queries()), "help": "see the command 'list'"},
     "now": {"type": utc_time, "help": "stamp new rows with this time instead of the present"},
     "schema_path": {"help": "DDL file with the columns of a state vector"},
+    "shards": {"type": int, "help": "number of partitions of a new state table"},
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import event_time
 from airstrata.functions.validity import is_valid_report, rejection_reason, valid_altitude
 from airstrata.operators.selection import any_per_key, first_per_key
+from airstrata.operators.watermarks import with_event_time
 from airstrata.schemas import DELIVERY_COLUMNS, REPORT_COLUMNS, REPORT_KEY
 
 
@@ -67,20 +68,18 @@ def missing_reports(bronze: DataFrame, silver: DataFrame, broadcast_keys: int =
     return winners.where("_is_new").drop("_is_new")
 
 
-def distinct_reports(
-    reports: DataFrame, lateness_seconds: int | None = None, thin_first: bool = False
-) -> DataFrame:
+def distinct_reports(reports: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
     """Any one row per report key, for a batch or a stream; see :func:`any_per_key`.
 
     By default a stream remembers every key for good. With ``lateness_seconds`` it forgets keys,
-    and drops rows, whose position is at least that much older than the newest one seen.
+    and drops rows, whose position is at least that much older than the newest credible one.
     """
     if lateness_seconds is None:
-        return any_per_key(reports, REPORT_KEY, thin_first)
+        return any_per_key(reports, REPORT_KEY)
     # A watermark starts at 1970, which would make any earlier time late from the outset.
-    timed = reports.withColumn("_event_time", event_time(F.greatest("time_position", F.lit(1))))
-    bounded = timed.withWatermark("_event_time", f"{lateness_seconds} seconds")
-    return any_per_key(bounded, [*REPORT_KEY, "_event_time"], thin_first).drop("_event_time")
+    time = event_time(F.greatest("time_position", F.lit(1)))
+    bounded = with_event_time(reports, time, "polled_at", lateness_seconds)
+    return any_per_key(bounded, [*REPORT_KEY, "_event_time"]).drop("_event_time")
 
 
 def stamp_ingestion(reports: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -89,8 +88,6 @@ def stamp_ingestion(reports: DataFrame, now: datetime | None = None) -> DataFram
     return reports.select(*REPORT_COLUMNS, stamp.alias("ingestion_timestamp"))
 
 
-def clean_reports(
-    bronze: DataFrame, lateness_seconds: int | None = None, thin_first: bool = False
-) -> DataFrame:
+def clean_reports(bronze: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
     """The whole cleaning step, for a batch or a stream."""
-    return stamp_ingestion(distinct_reports(valid_reports(bronze), lateness_seconds, thin_first))
+    return stamp_ingestion(distinct_reports(valid_reports(bronze), lateness_seconds))

@@ -59,7 +59,7 @@ def close_pairs(
     return pair_points(airborne_points(reports), separation, crowd)
 
 
-def airborne_points(reports: DataFrame) -> DataFrame:
+def airborne_points(reports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The reports that can be close to another, of a batch or a stream, as points of the grid."""
     return reports.where(is_airborne() & is_finite("baro_altitude")).select(
         F.lower("icao24").alias("icao24"),
@@ -67,19 +67,18 @@ def airborne_points(reports: DataFrame) -> DataFrame:
         "last_contact",
         F.col("baro_altitude").alias("altitude"),
         *[axis.alias(name) for name, axis in zip("xyz", unit_vector())],
+        *carry,
     )
 
 
-def pair_points(
-    points: DataFrame, separation: Separation, crowd: int = CROWD, carry: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`close_pairs` of :func:`airborne_points`, with the ``carry`` columns of both points."""
+def pair_points(points: DataFrame, separation: Separation, crowd: int = CROWD) -> DataFrame:
+    """:func:`close_pairs` of :func:`airborne_points`."""
     placed = _place(points, separation)
     crowded = Lookup.of(placed.groupBy("cell").count().where(F.col("count") > crowd).select("cell"))
     if crowded.size == 0:
-        return _match(placed, placed, ["cell"], separation, carry)
+        return _match(placed, placed, ["cell"], separation)
     left, right = _share_out(placed, crowded, crowd)
-    return _match(left, right, ["cell", "owner", "share"], separation, carry)
+    return _match(left, right, ["cell", "owner", "share"], separation)
 
 
 def _place(points: DataFrame, separation: Separation) -> DataFrame:
@@ -138,9 +137,7 @@ def _share_out(placed: DataFrame, crowded: Lookup, crowd: int) -> tuple[DataFram
     return left, right
 
 
-def _match(
-    left: DataFrame, right: DataFrame, on: Sequence[str], separation: Separation, carry: Sequence[str]
-) -> DataFrame:
+def _match(left: DataFrame, right: DataFrame, on: Sequence[str], separation: Separation) -> DataFrame:
     def difference(name: str) -> Column:
         return F.col(f"a.{name}") - F.col(f"b.{name}")
 
@@ -153,8 +150,7 @@ def _match(
         F.col("a.icao24") < F.col("b.icao24"),
         distance < separation.km_horizontal,
     ]
-    shown = ("icao24", "time", *carry)
-    ends = [F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in shown]
+    ends = [F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in ("icao24", "time")]
     # Both sides are several times the reports, which Spark's estimate of their size overlooks.
     pairs = left.alias("a").join(right.alias("b").hint("merge"), all_of(is_close))
     return pairs.select(*ends, distance.alias("distance_km"))

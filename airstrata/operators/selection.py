@@ -25,14 +25,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def any_per_key(rows: DataFrame, keys: Sequence[str], thin_first: bool = False) -> DataFrame:
+def any_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any one row of each key; on a stream, one from the earliest micro-batch that has the key.
 
-    A stream sends all copies of a key to one task, with no partial step before the shuffle.
-    ``thin_first`` adds that step: of each Arrow batch, one row per key goes on. Only the keys pass
+    Spark thins out a batch's copies before it shuffles them, but sends all of a stream's to one task.
+    So a stream gets that step here: of each Arrow batch, one row per key goes on. Only the keys pass
     through Python, and the choice may change between restarts.
     """
-    if thin_first:
+    if rows.isStreaming:
         is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
         rows = rows.where(is_first(F.struct(*keys)))
     return rows.dropDuplicates(list(keys))

@@ -28,15 +28,21 @@ STATE_COLUMNS = (
     "velocity",
 )
 
-_SHARDS = 8
+DEFAULT_SHARDS = 8
 
 
 def state_table(path: str) -> Table:
     """One report per aircraft, split into shards by address."""
-    schema = f"{schemas.BRONZE}, flight_phase STRING, shard INT"
+    schema = f"{schemas.BRONZE}, flight_phase STRING, shards INT, shard INT"
     return Table(path, schema, partition_by=("shard",))
 
 
+def shard_count(spark: SparkSession, state_path: str, if_new: int = DEFAULT_SHARDS) -> int:
+    """The number of shards that a state table was built with. Only building it anew can change that."""
+    stored = state_table(state_path).read_or_empty(spark).select("shards").first()
+    return if_new if stored is None else stored.shards or DEFAULT_SHARDS
+
+
 def newest_first() -> list[Column]:
     """Orders an aircraft's reports from the latest back, and copies of one by their delivery.
 
@@ -49,16 +55,16 @@ def newest_first() -> list[Column]:
     ]
 
 
-def latest_states(reports: DataFrame) -> DataFrame:
+def latest_states(reports: DataFrame, shards: int) -> DataFrame:
     """Rows for :func:`state_table`: each aircraft's latest valid report."""
     return first_per_key(valid_reports(reports), STATE_KEY, newest_first()).withColumns(
-        {"flight_phase": flight_phase(), "shard": F.pmod(F.hash("icao24"), _SHARDS)}
+        {"flight_phase": flight_phase(), "shards": F.lit(shards), "shard": F.pmod(F.hash("icao24"), shards)}
     )
 
 
-def build_state(spark: SparkSession, reports_path: str, state_path: str) -> int:
+def build_state(spark: SparkSession, reports_path: str, state_path: str, shards: int = DEFAULT_SHARDS) -> int:
     """Replace the state table from a silver or bronze table; returns the number of aircraft."""
-    states = latest_states(bronze_table(reports_path).read(spark))
+    states = latest_states(bronze_table(reports_path).read(spark), shards)
     return state_table(state_path).write(states, "overwrite").rows
 
 
@@ -73,7 +79,7 @@ def upsert_state(spark: SparkSession, bronze_path: str, state_path: str) -> Data
     known = table.read_or_empty(spark).select("icao24", recency.alias("known"))
     outcome = F.when(F.isnull("known"), "inserted").when(recency > F.col("known"), "updated")
     changes = materialize(
-        latest_states(bronze_table(bronze_path).read(spark))
+        latest_states(bronze_table(bronze_path).read(spark), shard_count(spark, state_path))
         .join(known, "icao24", "left")
         .withColumn("outcome", outcome)
         .where(F.isnotnull("outcome"))

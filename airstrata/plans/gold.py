@@ -5,46 +5,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import HOUR, date_and_hour, period_start
+from airstrata.functions.clock import date_and_hour
+from airstrata.functions.values import all_of
 from airstrata.operators import cleaning
+from airstrata.operators.lookups import Lookup
 from airstrata.operators.rollup import GOLD_INPUTS, hourly_country_stats
-from airstrata.sources.layers import bronze_table, gold_table, silver_table
-from airstrata.sources.tables import Partition
+from airstrata.schemas import GOLD_KEY
+from airstrata.sources.layers import SharedSilver, bronze_table, gold_table, silver_table
+from airstrata.sources.tables import Partition, WriteRefused
 from airstrata.workspace import materialize
 
+# Means depend on the order of summing by no more than this, absolutely or relatively.
+_ROUNDING = 1e-10
+
 
 def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str) -> int:
     """Replace gold by the hourly country statistics of all of silver; returns the number of rows.
 
-    Hours that silver no longer has disappear from gold.
+    Readers keep the old hours until the new ones are written. Those that silver no longer has disappear.
     """
     stats = hourly_country_stats(silver_table(silver_path).read(spark))
     return gold_table(gold_path).write(stats, "overwrite").rows
 
 
 def repair_gold(spark: SparkSession, silver_path: str, gold_path: str) -> set[Partition]:
-    """Rewrite only the gold hours whose number of reports differs from silver's; returns them.
+    """Rewrite only the gold hours in which any measure of any country disagrees with silver; returns them.
 
-    Finding them takes one column of silver, and readers never meet an empty table. It notices
-    added and expired reports, but not changed ones: after a backfill use :func:`refresh_gold`.
+    It reads as much as :func:`refresh_gold` and leaves the same rows, but touches no sound hour's files.
     """
-    silver, gold = silver_table(silver_path).read(spark), gold_table(gold_path)
-    hourly = silver.groupBy(period_start("last_contact", HOUR).alias("last_contact")).count()
+    gold = gold_table(gold_path)
+    due = materialize(hourly_country_stats(silver_table(silver_path).read(spark)))
+    sides = [
+        rows.select(F.struct(*GOLD_KEY).alias("key"), F.struct(*due.columns).alias(side))
+        for side, rows in {"due": due, "stored": gold.read_or_empty(spark)}.items()
+    ]
+    agrees = all_of(_agrees(F.col("due")[name], F.col("stored")[name], kind) for name, kind in due.dtypes)
     stale = materialize(
-        hourly.select("*", *date_and_hour("last_contact"))
-        .unionByName(gold.read_or_empty(spark), allowMissingColumns=True)
-        .groupBy(*gold.partition_by)
-        .agg(
-            F.max("last_contact").alias("last_contact"),
-            F.sum("count").alias("in_silver"),
-            F.sum("total_flights").alias("in_gold"),
-        )
-        .where("in_silver IS DISTINCT FROM in_gold")
+        sides[0]
+        .join(sides[1], "key", "full")
+        .groupBy("key.date", "key.hour")
+        .agg(F.bool_and(agrees).alias("agrees"), F.count("due").alias("rows_due"))
+        .where("NOT agrees")
     )
-    reports = silver.where(_in_hours_of(stale.where("in_silver IS NOT NULL")))
-    expired = gold.partitions_of(stale.where("in_silver IS NULL"))
-    gold.replace_partitions(hourly_country_stats(reports), emptied=expired)
-    return gold.partitions_of(stale)
+    if hours := gold.partitions_of(stale):
+        gold.replace_partitions(_in_hours(due, stale), emptied=gold.partitions_of(stale.where("rows_due = 0")))
+    return hours
 
 
 def apply_increment(
@@ -55,14 +60,15 @@ def apply_increment(
     Returns those hours as (date, hour). Gold is written first: if the job dies in between, the
     reports are still new to the next run, which then does the same work again.
     """
-    silver = silver_table(silver_path)
-    silver.check_appendable(spark)
-    stored = silver.read(spark)
-    missing = cleaning.missing_reports(bronze_table(bronze_path).read(spark), stored)
-    new = materialize(cleaning.stamp_ingestion(missing))
+    silver, bronze = SharedSilver.at(spark, silver_path), bronze_table(bronze_path).read(spark)
+    silver.table.check_appendable(spark)
+    if not silver.table.exists(spark) and gold_table(gold_path).exists(spark):
+        raise WriteRefused(f"There is no silver table at {silver_path} from which gold could have been made.")
+    stored = silver.on_days_of(cleaning.valid_reports(bronze))
+    new = materialize(cleaning.stamp_ingestion(cleaning.missing_reports(bronze, stored)))
     touched = rewrite_hours(stored, new, gold_path)
     if touched:
-        silver.write(new, "append")
+        silver.append(new)
     return touched
 
 
@@ -74,18 +80,24 @@ def rewrite_hours(stored: DataFrame, new: DataFrame, gold_path: str) -> set[Part
     gold = gold_table(gold_path)
     touched = gold.partitions_of(new.select(*date_and_hour("last_contact")))
     if touched:
-        reports = stored.where(_in_hours_of(new)).select(*GOLD_INPUTS).union(new.select(*GOLD_INPUTS))
+        reports = in_hours_of(stored, new).select(*GOLD_INPUTS).union(new.select(*GOLD_INPUTS))
         gold.replace_partitions(hourly_country_stats(reports))
     return touched
 
 
-def _in_hours_of(reports: DataFrame) -> Column:
-    """True for the gold hours in which some reports count. The range lets a scan skip older files."""
-    contact = F.col("last_contact")
-    hours = {start for (start,) in reports.select(period_start(contact, HOUR)).distinct().collect()}
-    condition = contact.isNull() if None in hours else F.lit(False)
-    starts = sorted(hours - {None})
-    if starts:
-        in_range = contact.between(min(starts), max(starts) + HOUR - 1)
-        condition = condition | (in_range & period_start(contact, HOUR).isin(starts))
-    return condition
+def in_hours_of(reports: DataFrame, others: DataFrame) -> DataFrame:
+    """The reports that count in the same gold hours as some others, with their ``date`` and ``hour``."""
+    hour = date_and_hour("last_contact")
+    return _in_hours(reports.select("*", *hour), others.select(*hour))
+
+
+def _in_hours(rows: DataFrame, hours: DataFrame) -> DataFrame:
+    key = F.struct("date", "hour").alias("_hour")
+    return Lookup.of(hours.select(key).distinct()).join(rows.select("*", key), ["_hour"], "semi").drop("_hour")
+
+
+def _agrees(due: Column, stored: Column, kind: str) -> Column:
+    if kind != "double":
+        return due.eqNullSafe(stored)
+    is_close = F.abs(due - stored) / F.greatest(F.abs(due), F.lit(1)) <= _ROUNDING
+    return due.eqNullSafe(stored) | F.coalesce(is_close, F.lit(False))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from airstrata.plans.bronze import ingest_polls
 from airstrata.plans.gold import refresh_gold
 from airstrata.plans.silver import add_missing_reports, backfill_silver
-from airstrata.sources.layers import Lake, bronze_table, silver_table
+from airstrata.sources.layers import Lake, bronze_table, polls_table
 
 
 def load_lake(
@@ -18,7 +19,10 @@ def load_lake(
     Loading the same replies again lands them in bronze again, but changes neither silver nor gold.
     """
     landed = ingest_polls(spark, polls_path, lake.bronze, schema_path)
-    cleaned = add_missing_reports(bronze_table(lake.bronze).read_or_empty(spark), silver_table(lake.silver))
+    # Poll ids rise, so the files of earlier loads are skipped by their statistics.
+    first, last = polls_table(polls_path).read(spark).agg(F.min("poll_id"), F.max("poll_id")).first()
+    arrived = bronze_table(lake.bronze).read_or_empty(spark).where(F.col("poll_id").between(first, last))
+    cleaned = add_missing_reports(arrived, lake.silver)
     return {"bronze": landed, "silver": cleaned, "gold": refresh_gold(spark, lake.silver, lake.gold)}
 
 

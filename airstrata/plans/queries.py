@@ -18,7 +18,7 @@ from airstrata.plans import aircraft_state, bronze, gold, silver
 from airstrata.plans.lake import load_lake, rebuild_lake
 from airstrata.schemas import REPORT_COLUMNS
 from airstrata.sources import dataset
-from airstrata.sources.layers import Lake, bronze_table, gold_table, silver_table
+from airstrata.sources.layers import Lake, bronze_table, dated_silver_table, gold_table, silver_table
 from airstrata.workspace import materialize, run_folder
 
 RETENTION_CUTOFF = datetime(2025, 12, 29, 12, 30, tzinfo=UTC)
@@ -69,7 +69,7 @@ def silver_partition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact silver into a few files per day, and describe each day's partition."""
     path = run_folder(spark, "silver-by-date")
     silver.compact_by_date(spark, dataset.location(data_dir, "silver_reports"), path)
-    stored = silver.dated_silver_table(path).read(spark)
+    stored = dated_silver_table(path).read(spark)
     return (
         stored.groupBy("date", "icao24", F.col("_metadata.file_name").alias("file"))
         .agg(

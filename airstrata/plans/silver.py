@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata import schemas
-from airstrata.functions.clock import utc_date
 from airstrata.operators import cleaning
-from airstrata.sources.layers import bronze_table, silver_table
+from airstrata.sources.layers import SharedSilver, bronze_table, dated_silver_table, silver_table, with_date
 from airstrata.sources.tables import Table
 
 
@@ -20,15 +19,10 @@ def quarantine_table(path: str) -> Table:
     return Table(path, f"{schemas.BRONZE}, reason STRING")
 
 
-def dated_silver_table(path: str) -> Table:
-    """Silver, partitioned by the UTC date of the last contact."""
-    return Table(path, f"{schemas.SILVER}, date DATE", partition_by=("date",))
-
-
 def backfill_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> int:
     """Replace silver by the first delivery of every valid bronze report; returns their number."""
-    reports = cleaning.first_deliveries(bronze_table(bronze_path).read(spark))
-    return silver_table(silver_path).write(cleaning.stamp_ingestion(reports), "overwrite").rows
+    reports = cleaning.stamp_ingestion(cleaning.first_deliveries(bronze_table(bronze_path).read(spark)))
+    return dated_silver_table(silver_path).write(with_date(reports), "overwrite").rows
 
 
 def merge_into_silver(
@@ -39,13 +33,14 @@ def merge_into_silver(
     Stored rows are never touched, so the merge can be repeated after a replay or a lost
     checkpoint. New rows are stamped with ``now``, by default the processing time.
     """
-    return add_missing_reports(bronze_table(bronze_path).read(spark), silver_table(silver_path), now)
+    return add_missing_reports(bronze_table(bronze_path).read(spark), silver_path, now)
 
 
-def add_missing_reports(bronze: DataFrame, silver: Table, now: datetime | None = None) -> int:
+def add_missing_reports(bronze: DataFrame, silver_path: str, now: datetime | None = None) -> int:
     """:func:`merge_into_silver` for any bronze rows, such as those of a micro-batch."""
-    new = cleaning.missing_reports(bronze, silver.read_or_empty(bronze.sparkSession))
-    return silver.write(cleaning.stamp_ingestion(new, now), "append").rows
+    silver = SharedSilver.at(bronze.sparkSession, silver_path)
+    new = cleaning.missing_reports(bronze, silver.on_days_of(cleaning.valid_reports(bronze)))
+    return silver.append(cleaning.stamp_ingestion(new, now))
 
 
 def quarantine_rejects(spark: SparkSession, bronze_path: str, quarantine_path: str) -> int:
@@ -59,7 +54,7 @@ def replay_quarantine(
 ) -> int:
     """Append the quarantined reports that can be repaired and that silver lacks; returns their number."""
     repaired = cleaning.repair_reports(quarantine_table(quarantine_path).read(spark))
-    return add_missing_reports(repaired, silver_table(silver_path), now)
+    return add_missing_reports(repaired, silver_path, now)
 
 
 def expire_reports(spark: SparkSession, silver_path: str, retained_path: str, cutoff: datetime) -> int:
@@ -71,10 +66,16 @@ def expire_reports(spark: SparkSession, silver_path: str, retained_path: str, cu
         raise ValueError("The cutoff needs a time zone.")
     reports = silver_table(silver_path).read(spark)
     retained = reports.where(F.col("time_position") >= math.ceil(cutoff.timestamp()))
-    return silver_table(retained_path).write(retained, "overwrite").rows
+    return dated_silver_table(retained_path).write(with_date(retained), "overwrite").rows
 
 
-def compact_by_date(spark: SparkSession, silver_path: str, compacted_path: str) -> int:
-    """Rewrite silver's many small files as a few per day; returns the number of rows."""
-    dated = silver_table(silver_path).read(spark).withColumn("date", utc_date("last_contact"))
+def compact_by_date(spark: SparkSession, silver_path: str, compacted_path: str | None = None) -> int:
+    """Rewrite silver's many small files as a few per day; returns the number of rows.
+
+    By default the table is compacted where it lies. Merges and the merging stream can go on with
+    it, also if the stateful cleaning stream wrote it, and then read only the days that they touch.
+    """
+    dated = with_date(silver_table(silver_path).read(spark))
+    if compacted_path is None:
+        return dated_silver_table(silver_path).rewrite(dated)
     return dated_silver_table(compacted_path).write(dated, "overwrite").rows

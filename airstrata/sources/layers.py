@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
 from airstrata import schemas
+from airstrata.functions.clock import utc_date
 from airstrata.sources.tables import Table
 
 
@@ -19,10 +22,44 @@ def bronze_table(path: str) -> Table:
 
 
 def silver_table(path: str) -> Table:
-    """Valid reports, each stored once."""
+    """Valid reports, each stored once. This reads either layout, and writes one without partitions."""
     return Table(path, schemas.SILVER)
 
 
+def dated_silver_table(path: str) -> Table:
+    """Silver, partitioned by the UTC date of the last contact; see :func:`with_date`."""
+    return Table(path, f"{schemas.SILVER}, date DATE", partition_by=("date",))
+
+
+def with_date(reports: DataFrame) -> DataFrame:
+    """Add the ``date`` by which silver is partitioned. It follows from a report's key."""
+    return reports.withColumn("date", utc_date("last_contact"))
+
+
+@dataclass(frozen=True)
+class SharedSilver:
+    """A silver table that batch jobs and the merging stream extend in turn, in whichever layout it has."""
+
+    table: Table
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> SharedSilver:
+        """The table as it is stored now. One that is still empty will be partitioned by date."""
+        is_flat = silver_table(path).stored_layout(spark) == []
+        return cls(silver_table(path) if is_flat else dated_silver_table(path))
+
+    def on_days_of(self, reports: DataFrame) -> DataFrame:
+        """At least the stored reports of the same dates. With partitions, no other day is opened."""
+        stored = self.table.read_or_empty(reports.sparkSession)
+        if not self.table.partition_by:
+            return stored
+        return stored.where(self.table.in_partitions(self.table.partitions_of(with_date(reports)))).drop("date")
+
+    def append(self, reports: DataFrame) -> int:
+        """Add silver rows; returns their number."""
+        return self.table.write(with_date(reports) if self.table.partition_by else reports, "append").rows
+
+
 def gold_table(path: str) -> Table:
     """Traffic statistics per country and hour."""
     return Table(path, schemas.GOLD, partition_by=("date", "hour"), small_partitions=True)

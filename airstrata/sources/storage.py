@@ -1,11 +1,14 @@
 """The few file-system calls that the DataFrame API lacks, on any storage that Spark can reach.
 
-This is the only module that reaches through to Hadoop's ``FileSystem``. It deletes nothing.
+This is the only module that reaches through to Hadoop's ``FileSystem``. It deletes nothing but the
+scratch folders that it has just made.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -48,16 +51,27 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def data_names(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names in a folder, or that of a file, without markers and metadata. Lists lazily."""
+def names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, or that of a file. Lists lazily."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
-        name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            yield name
+        yield entries.next().getPath().getName()
+
+
+def data_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """:func:`names` without markers and metadata."""
+    return (name for name in names(spark, path) if not name.startswith(("_", ".")))
+
+
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """One file of data at or below ``path``, found without listing the others."""
+    if is_file(spark, path):
+        return path
+    below = (any_data_file(spark, f"{path}/{name}") for name in data_names(spark, path))
+    return next(filter(None, below), None)
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
@@ -87,3 +101,29 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
     (file_system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"Could not move {path} to {new_path}.")
+
+
+def read_label(spark: SparkSession, path: str) -> str | None:
+    """The word that :func:`write_label` left at ``path``, if any."""
+    return next(names(spark, path), None)
+
+
+def write_label(spark: SparkSession, path: str, label: str) -> None:
+    """Keep one word at ``path``, as the name of a folder, which a rename changes in one step."""
+    current = read_label(spark, path)
+    if current is None:
+        make_folder(spark, f"{path}/{label}")
+    elif current != label:
+        move(spark, f"{path}/{current}", f"{path}/{label}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder below ``parent`` that readers of tables overlook. It is gone after the block."""
+    path = f"{parent}/_scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

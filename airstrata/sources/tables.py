@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,11 @@ SAVE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 _STREAM_LOG = "_spark_metadata"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Where a table names its version, and keeps the files of versions that it could not replace in place.
+_VERSION = "_version"
+_PREVIOUS = "_previous"
+_FIRST_VERSION = "original"
+
 # The values of the partition columns for one partition. They are text, as in the folder's name,
 # because a bad clock can produce dates that Spark has and Python has not.
 Partition = tuple[str | None, ...]
@@ -74,6 +82,20 @@ class Table:
         """Whether a stream's file sink writes the table, and lists its files for the readers."""
         return storage.exists(spark, f"{self.path}/{_STREAM_LOG}")
 
+    def version(self, spark: SparkSession) -> str:
+        """A name that changes whenever stored rows are rewritten, and never when rows are appended."""
+        return storage.read_label(spark, f"{self.path}/{_VERSION}") or _FIRST_VERSION
+
+    def stored_layout(self, spark: SparkSession) -> list[str] | None:
+        """The columns by which the stored files are partitioned, or ``None`` if there are no files."""
+        file = storage.any_data_file(spark, self.path)
+        folders = (file or "").removeprefix(self.path).split("/")[1:-1]
+        return file and [folder.partition("=")[0] for folder in folders]
+
+    def keeps_previous_files(self, spark: SparkSession) -> bool:
+        """Whether an overwrite has set files aside, which readers do not see."""
+        return storage.exists(spark, f"{self.path}/{_PREVIOUS}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All current rows. A missing location is an error, so that a typo empties nothing."""
         schema = self._declared_schema()
@@ -89,13 +111,16 @@ class Table:
         """The existing rows and then every append; the table may still be waiting for its first.
 
         A micro-batch takes at most ``max_bytes`` of files, or one file if that alone is larger.
+        Every file is taken, however old its modification time.
         """
         storage.make_folder(spark, self.path)
         schema = self._declared_schema() or self.read(spark).schema
-        limit = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
+        options = {"maxFileAge": "3650000d", "recursiveFileLookup": not self.partition_by and bool(self.schema)}
+        if max_bytes is not None:
+            options["maxBytesPerTrigger"] = max_bytes
         # A stream reads folders and patterns, so a single file is named by a pattern that it alone fits.
         source = f"{self.path[:-1]}[{self.path[-1]}]" if storage.is_file(spark, self.path) else self.path
-        rows = spark.readStream.load(source, format=self.file_format, schema=schema, **limit)
+        rows = spark.readStream.load(source, format=self.file_format, schema=schema, **options)
         return rows.select(*schema.names)
 
     def write(
@@ -103,9 +128,9 @@ class Table:
     ) -> WriteResult:
         """Store rows under one of :data:`SAVE_MODES`, or raise :class:`WriteRefused`.
 
-        An overwrite replaces the whole table: partitions that ``rows`` lacks disappear. Stored
-        columns that ``rows`` lacks become null. New columns need schema merging, which applies
-        to overwrites only, and no write may change a column's type.
+        An overwrite replaces the whole table as :meth:`rewrite` does. Stored columns that ``rows``
+        lacks become null. New columns need schema merging, which applies to overwrites only, and
+        no write may change a column's type.
         """
         spark = rows.sparkSession
         mode = (mode or self.default_mode).lower()
@@ -123,10 +148,37 @@ class Table:
             merge = self.merge_schema if merge_schema is None else merge_schema
             rows = self._fit_stored_schema(rows, allow_new_columns=merge and mode == "overwrite")
 
-        written = self._save(rows, "overwrite" if mode == "overwrite" else "append", "static")
+        written = self.rewrite(rows) if mode == "overwrite" else self._save(rows, "append")[0]
         log.info("Wrote %d rows to %s (%s)", written, self.path, mode)
         return WriteResult(mode, written)
 
+    def rewrite(self, rows: DataFrame) -> int:
+        """Replace the whole table by ``rows``, which may be read from it; returns their number.
+
+        Readers keep the old rows until all new ones are written, and a failed write changes nothing.
+        Partitions are then exchanged one by one, and those that ``rows`` lacks are emptied. Without
+        partitions, or if the layout changes, the old files are set aside in the folder ``_previous``.
+        """
+        spark = rows.sparkSession
+        if storage.is_file(spark, self.path):
+            raise WriteRefused(f"{self.path} is a single file, which cannot be replaced safely.")
+        if not self.partition_by or self.stored_layout(spark) != list(self.partition_by):
+            return self._exchange_files(rows)
+        stored = set(self._stored_partitions(spark))
+        with self._next_version(spark):
+            written, filled = self._save(rows, "overwrite", "dynamic")
+        self._empty_partitions(rows, stored - filled)
+        return written
+
+    def purge_and_rewrite(self, rows: DataFrame) -> int:
+        """Overwrite the table in Spark's plain way, which leaves no earlier file but is not safe.
+
+        The table is incomplete until the write ends, so ``rows`` must be stored somewhere else.
+        """
+        written, _ = self._save(rows, "overwrite", "static")
+        self._name_version(rows.sparkSession, uuid.uuid4().hex)
+        return written
+
     def check_appendable(self, spark: SparkSession) -> None:
         """Refuse a table in which readers would overlook appended files.
 
@@ -135,9 +187,9 @@ class Table:
         """
         if self.has_stream_log(spark):
             raise WriteRefused(f"A stream writes {self.path}; readers would not see batch rows.")
-        entry = next(storage.data_names(spark, self.path), None)
-        if entry is not None and entry.split("=")[:-1] != list(self.partition_by[:1]):
-            raise WriteRefused(f"{self.path} is partitioned differently: it holds {entry}.")
+        layout = self.stored_layout(spark)
+        if layout not in (None, list(self.partition_by)):
+            raise WriteRefused(f"{self.path} is partitioned differently: by {layout}.")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which ``rows`` belong: one short tuple per folder."""
@@ -157,12 +209,51 @@ class Table:
 
         The partitions in ``emptied`` are left without rows. All others stay as they are stored.
         """
-        written = self._save(rows, "overwrite", "dynamic")
-        for partition in emptied:
-            nothing = rows.drop(*self.partition_by).limit(0)
-            nothing.write.save(self._folder(partition), format=self.file_format, mode="overwrite")
+        with self._next_version(rows.sparkSession):
+            written, _ = self._save(rows, "overwrite", "dynamic")
+        self._empty_partitions(rows, emptied)
         return written
 
+    def _empty_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        for partition in partitions:
+            # Partitioned, a write of no rows makes no file.
+            writer = rows.limit(0).write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
+            writer.save(self._folder(partition), format=self.file_format, mode="overwrite")
+
+    def _exchange_files(self, rows: DataFrame) -> int:
+        spark = rows.sparkSession
+        with storage.scratch_folder(spark, self.path) as staging:
+            written, _ = replace(self, path=staging)._save(rows, "append")
+            aside = f"{self.path}/{_PREVIOUS}/{self.version(spark)}"
+            old = [*storage.data_names(spark, self.path), *[_STREAM_LOG] * self.has_stream_log(spark)]
+            if old:
+                self._name_version(spark, uuid.uuid4().hex)
+                storage.make_folder(spark, aside)
+            for name in old:
+                storage.move(spark, f"{self.path}/{name}", f"{aside}/{name}")
+            for name in list(storage.data_names(spark, staging)):
+                storage.move(spark, f"{staging}/{name}", f"{self.path}/{name}")
+        return written
+
+    @contextmanager
+    def _next_version(self, spark: SparkSession) -> Iterator[None]:
+        """Change the version before any new file can be seen, and change it back if the write fails."""
+        before = self.version(spark)
+        self._name_version(spark, uuid.uuid4().hex)
+        try:
+            yield
+        except Exception:
+            self._name_version(spark, before)
+            raise
+
+    def _name_version(self, spark: SparkSession, name: str) -> None:
+        storage.write_label(spark, f"{self.path}/{_VERSION}", name)
+
+    def _stored_partitions(self, spark: SparkSession) -> Iterator[Partition]:
+        for file in self.read(spark).inputFiles():
+            values = [unquote(unquote(level)).partition("=")[2] for level in file.split("/")[:-1]]
+            yield tuple(None if value == _NULL_PARTITION else value for value in values[-len(self.partition_by) :])
+
     def _declared_schema(self) -> StructType | None:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
@@ -171,13 +262,16 @@ class Table:
         return "/".join([self.path, *[f"{name}={value}" for name, value in levels]])
 
     def _fit_stored_schema(self, rows: DataFrame, allow_new_columns: bool) -> DataFrame:
-        stored = rows.sparkSession.read.load(self.path, format=self.file_format)
-        stored_types, offered_types = dict(stored.dtypes), dict(rows.dtypes)
-        # Folder names carry no types, so those of partition columns cannot be compared.
+        spark, offered_types = rows.sparkSession, dict(rows.dtypes)
+        if not (file := storage.any_data_file(spark, self.path)):
+            return rows
+        # Files do not hold the partition columns, and folder names carry no types to compare.
+        stored_types = dict(spark.read.load(file, format=self.file_format).dtypes)
+        stored_types |= {name: offered_types[name] for name in self.partition_by}
         problems = [
             f"{name} is {offered} but stored as {stored_types[name]}"
             for name, offered in offered_types.items()
-            if stored_types.get(name, offered) != offered and name not in self.partition_by
+            if stored_types.get(name, offered) != offered
         ]
         added = [name for name in offered_types if name not in stored_types]
         if not allow_new_columns:
@@ -199,16 +293,21 @@ class Table:
         # A fixed task count: adaptive execution would have one task create all the small files.
         return rows.repartition(shuffle_partitions(rows.sparkSession), *self.partition_by)
 
-    def _save(self, rows: DataFrame, mode: str, overwrite_scope: str) -> int:
-        counter = Observation()
-        self._arrange(rows).observe(counter, F.count("*").alias("rows")).write.save(
+    def _save(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> tuple[int, set[Partition]]:
+        """Write, and return the number of rows and, as Spark's commit also gathers them, their partitions."""
+        seen = Observation()
+        partition = F.array(*[F.col(name).cast("string") for name in self.partition_by])
+        measures = [F.count("*").alias("rows")]
+        if overwrite_scope == "dynamic":
+            measures.append(F.collect_set(partition).alias("partitions"))
+        self._arrange(rows).observe(seen, *measures).write.save(
             self.path,
             format=self.file_format,
             mode=mode,
             partitionBy=list(self.partition_by),
             partitionOverwriteMode=overwrite_scope,
         )
-        return counter.get["rows"]
+        return seen.get["rows"], set(map(tuple, seen.get.get("partitions", ())))
 
 
 def _in_folder_names(partition: Partition) -> list[str]:

@@ -15,6 +15,7 @@ from airstrata.sources.layers import bronze_table, silver_table
 from airstrata.sources.tables import Table
 from airstrata.streaming.settings import LIVE, Pace
 from airstrata.streaming.sinks import start_append, start_upsert
+from airstrata.streaming.source import Source
 from airstrata.streaming.windows import in_windows, window_start
 
 
@@ -32,10 +33,10 @@ def confirmed_emergencies(bronze: DataFrame, lateness_seconds: int | None = None
 
     The set of times that is kept per alert cannot exceed the 3,600 seconds of its hour.
     """
-    calls = valid_reports(bronze).where(is_emergency()).select("icao24", "squawk", "time_position")
+    calls = valid_reports(bronze).where(is_emergency()).select("icao24", "squawk", "time_position", "polled_at")
     times = F.col("times")
     return (
-        in_windows(calls, event_time("time_position"), HOUR, HOUR, lateness_seconds)
+        in_windows(calls, event_time("time_position"), "polled_at", HOUR, HOUR, lateness_seconds)
         .groupBy("icao24", "squawk", "window")
         .agg(F.sort_array(F.collect_set("time_position")).alias("times"))
         .where(F.size(times) >= 2)
@@ -60,10 +61,10 @@ def start_emergency_alerts(
     lateness_seconds: int | None = None,
 ) -> StreamingQuery:
     """Store an alert as soon as a second position confirms an emergency code, and update it later."""
-    bronze = bronze_table(bronze_path).read_stream(spark, pace.max_bytes)
-    alerts = confirmed_emergencies(bronze, lateness_seconds)
+    bronze = Source(spark, bronze_table(bronze_path), checkpoint, pace)
+    alerts = confirmed_emergencies(bronze.rows(), lateness_seconds)
     keys = ("icao24", "squawk", "date", "hour")
-    return start_upsert(alerts, emergency_alert_table(alerts_path), keys, checkpoint, pace)
+    return start_upsert(bronze, alerts, emergency_alert_table(alerts_path), keys)
 
 
 def restricted_alert_table(path: str) -> Table:
@@ -89,6 +90,6 @@ def start_restricted_alerts(
 
     The airspaces are read and indexed once; restart the stream to take in changes to them.
     """
-    reports = silver_table(silver_path).read_stream(spark, pace.max_bytes)
-    alerts = restricted_entries(reports, Table(airspaces_path, schemas.AIRSPACES).read(spark))
-    return start_append(alerts, restricted_alert_table(alerts_path), checkpoint, pace)
+    silver = Source(spark, silver_table(silver_path), checkpoint, pace)
+    alerts = restricted_entries(silver.rows(), Table(airspaces_path, schemas.AIRSPACES).read(spark))
+    return start_append(silver, alerts, restricted_alert_table(alerts_path))

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import schemas
-from airstrata.operators.cleaning import clean_reports
+from airstrata.operators.cleaning import clean_reports, valid_reports
 from airstrata.operators.decoding import decode_polls
 from airstrata.operators.rollup import hourly_country_stats
+from airstrata.operators.watermarks import MAX_LEAD_SECONDS, is_ahead
+from airstrata.plans.gold import refresh_gold
 from airstrata.plans.silver import add_missing_reports
 from airstrata.sources.files import load_schema
-from airstrata.sources.layers import bronze_table, gold_table, polls_table, silver_table
+from airstrata.sources.layers import SharedSilver, bronze_table, gold_table, polls_table, silver_table
 from airstrata.streaming import sinks
 from airstrata.streaming.progress import observe_input, observe_output
 from airstrata.streaming.settings import LIVE, Pace
+from airstrata.streaming.source import Source
 
 
 def start_bronze_stream(
@@ -29,9 +32,9 @@ def start_bronze_stream(
 
     Each report names the poll it came from. A failed or malformed poll never ends the stream.
     """
-    polls = polls_table(polls_path).read_stream(spark, pace.max_bytes)
-    reports = decode_polls(polls, load_schema(schema_path))
-    return sinks.start_append(reports, bronze_table(bronze_path), checkpoint, pace)
+    polls = Source(spark, polls_table(polls_path), checkpoint, pace)
+    reports = decode_polls(polls.rows(), load_schema(schema_path))
+    return sinks.start_append(polls, reports, bronze_table(bronze_path))
 
 
 def start_silver_stream(
@@ -41,34 +44,52 @@ def start_silver_stream(
     checkpoint: str,
     pace: Pace = LIVE,
     lateness_seconds: int | None = None,
+    max_lead_seconds: int | None = None,
 ) -> StreamingQuery:
     """Validate, deduplicate and stamp bronze reports, and append them to silver.
 
     By default no report is dropped for being late, and the checkpoint holds every key ever seen.
-    ``lateness_seconds`` bounds it, at the price of reports that are at least that late.
+    ``lateness_seconds`` bounds it, at the price of reports that are at least that late. With
+    ``max_lead_seconds``, the rows that :func:`start_clock_quarantine` takes are left out.
     """
-    bronze = observe_input(bronze_table(bronze_path).read_stream(spark, pace.max_bytes))
-    reports = observe_output(clean_reports(bronze, lateness_seconds, thin_first=pace.has_large_batches))
-    return sinks.start_append(reports, silver_table(silver_path), checkpoint, pace)
+    bronze = Source(spark, bronze_table(bronze_path), checkpoint, pace)
+    rows = observe_input(bronze.rows())
+    if max_lead_seconds is not None:
+        rows = rows.where(~is_ahead(lead_seconds=max_lead_seconds))
+    reports = observe_output(clean_reports(rows, lateness_seconds))
+    return sinks.start_append(bronze, reports, silver_table(silver_path))
+
+
+def start_clock_quarantine(
+    spark: SparkSession,
+    bronze_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    pace: Pace = LIVE,
+    max_lead_seconds: int = MAX_LEAD_SECONDS,
+) -> StreamingQuery:
+    """Append the valid bronze rows whose clock is in milliseconds or in the future to a table, unchanged."""
+    bronze = Source(spark, bronze_table(bronze_path), checkpoint, pace)
+    ahead = valid_reports(bronze.rows()).where(is_ahead(lead_seconds=max_lead_seconds))
+    return sinks.start_append(bronze, ahead, bronze_table(quarantine_path))
 
 
 def start_silver_merge_stream(
     spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str, pace: Pace = LIVE
 ) -> StreamingQuery:
-    """Keep adding to a silver table that batch jobs built, with the table as the only memory.
+    """Clean bronze into a silver table that merges and compaction share, with the table as the only memory.
 
     Each micro-batch is merged like a batch, so there is no state to grow or to lose. In return it
-    reads the stored keys of its own time range, which takes longer than looking them up in a state.
+    reads the stored keys of the days that it touches, which takes longer than looking them up in a state.
     """
-    silver = silver_table(silver_path)
-    silver.check_appendable(spark)
+    SharedSilver.at(spark, silver_path).table.check_appendable(spark)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
         with sinks.cached(batch):
-            add_missing_reports(batch, silver)
+            add_missing_reports(batch, silver_path)
 
-    bronze = bronze_table(bronze_path).read_stream(spark, pace.max_bytes)
-    return sinks.start_batches(bronze, merge_batch, checkpoint, pace)
+    bronze = Source(spark, bronze_table(bronze_path), checkpoint, pace)
+    return sinks.start_batches(bronze, bronze.rows(), merge_batch)
 
 
 def start_gold_stream(
@@ -76,7 +97,17 @@ def start_gold_stream(
 ) -> StreamingQuery:
     """Keep gold current from new silver reports, instead of recomputing all history.
 
-    The state is one row per country and hour, so every report can count however late it is.
+    The state is one row per country and hour, so every report can count however late it is. After
+    silver was rewritten, the stream refuses to go on; see :func:`restart_gold_stream`.
     """
-    stats = hourly_country_stats(silver_table(silver_path).read_stream(spark, pace.max_bytes))
-    return sinks.start_upsert(stats, gold_table(gold_path), schemas.GOLD_KEY, checkpoint, pace)
+    silver = Source(spark, silver_table(silver_path), checkpoint, pace)
+    return sinks.start_upsert(silver, hourly_country_stats(silver.rows()), gold_table(gold_path), schemas.GOLD_KEY)
+
+
+def restart_gold_stream(
+    spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str, pace: Pace = LIVE
+) -> StreamingQuery:
+    """Start the gold stream afresh: replace gold, discard the old progress and count all of silver again."""
+    refresh_gold(spark, silver_path, gold_path)
+    Source(spark, silver_table(silver_path), checkpoint, pace).start_over()
+    return start_gold_stream(spark, silver_path, gold_path, checkpoint, pace)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +13,12 @@ from airstrata.functions.flight import is_airborne
 from airstrata.functions.replies import POLL_OUTCOMES
 from airstrata.operators.decoding import triage_polls
 from airstrata.operators.selection import any_per_key
-from airstrata.plans.aircraft_state import STATE_KEY, latest_states, newest_first, state_table
+from airstrata.plans import aircraft_state
 from airstrata.sources.layers import bronze_table, polls_table, silver_table
 from airstrata.sources.tables import Table
 from airstrata.streaming.settings import LIVE, Pace
 from airstrata.streaming.sinks import start_upsert
+from airstrata.streaming.source import Source
 from airstrata.streaming.windows import in_windows, window_start
 
 TRAFFIC_WINDOW_SECONDS = 900
@@ -26,43 +29,49 @@ TRAFFIC_INPUTS = ("time_position", "origin_country", "icao24", "on_ground")
 
 
 def start_latest_state(
-    spark: SparkSession, bronze_path: str, state_path: str, checkpoint: str, pace: Pace = LIVE
+    spark: SparkSession,
+    bronze_path: str,
+    state_path: str,
+    checkpoint: str,
+    pace: Pace = LIVE,
+    shards: int = aircraft_state.DEFAULT_SHARDS,
 ) -> StreamingQuery:
     """Maintain every aircraft's latest position and flight phase from the bronze stream.
 
-    The table itself is the state: a late or repeated row never replaces a newer one.
+    The table itself is the state: a late or repeated row never replaces a newer one. ``shards``
+    applies if the table is new.
     """
-    bronze = bronze_table(bronze_path).read_stream(spark, pace.max_bytes)
-    table = state_table(state_path)
-    return start_upsert(bronze, table, STATE_KEY, checkpoint, pace, latest_states, newest_first())
+    bronze = Source(spark, bronze_table(bronze_path), checkpoint, pace)
+    table, key = aircraft_state.state_table(state_path), aircraft_state.STATE_KEY
+    latest = partial(aircraft_state.latest_states, shards=aircraft_state.shard_count(spark, state_path, shards))
+    return start_upsert(bronze, bronze.rows(), table, key, latest, aircraft_state.newest_first())
 
 
 def traffic_window_table(path: str) -> Table:
     """Traffic per country and sliding window."""
     schema = (
         "window_start BIGINT, origin_country STRING, reports BIGINT, airborne_reports BIGINT, "
-        "aircraft BIGINT, date DATE"
+        "aircraft BIGINT, date DATE, hour INT"
     )
-    return Table(path, schema, partition_by=("date",))
+    return Table(path, schema, partition_by=("date", "hour"), small_partitions=True)
 
 
-def sliding_traffic(
-    reports: DataFrame, lateness_seconds: int | None = None, thin_first: bool = False
-) -> DataFrame:
+def sliding_traffic(reports: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
     """Each country's reports and exact number of aircraft over 15 minutes, every five minutes.
 
     A stream cannot count distinct values. So the first sighting of an aircraft in a window is
     found by deduplication, and is then counted along with the reports.
     """
     windowed = in_windows(
-        reports.select(*TRAFFIC_INPUTS),
+        reports.select(*TRAFFIC_INPUTS, "ingestion_timestamp"),
         clock.event_time("time_position"),
+        "ingestion_timestamp",
         TRAFFIC_WINDOW_SECONDS,
         REFRESH_SECONDS,
         lateness_seconds,
     )
     group = ["window", "origin_country"]
-    sightings = any_per_key(windowed.select(*group, "icao24"), [*group, "icao24"], thin_first)
+    sightings = any_per_key(windowed.select(*group, "icao24"), [*group, "icao24"])
     counted = windowed.select(*group, "on_ground", F.lit(True).alias("is_report")).unionByName(
         sightings.select(*group, F.lit(False).alias("is_report")), allowMissingColumns=True
     )
@@ -90,11 +99,9 @@ def start_sliding_traffic(
 
     Every report counts however late it is, unless ``lateness_seconds`` bounds the state.
     """
-    reports = silver_table(silver_path).read_stream(spark, pace.max_bytes)
-    windows = sliding_traffic(reports, lateness_seconds, thin_first=pace.has_large_batches)
-    rows = windows.withColumn("date", clock.utc_date("window_start"))
-    keys = ("window_start", "origin_country")
-    return start_upsert(rows, traffic_window_table(windows_path), keys, checkpoint, pace)
+    silver = Source(spark, silver_table(silver_path), checkpoint, pace)
+    rows = sliding_traffic(silver.rows(), lateness_seconds).select("*", *clock.date_and_hour("window_start"))
+    return start_upsert(silver, rows, traffic_window_table(windows_path), ("window_start", "origin_country"))
 
 
 def feed_health_table(path: str) -> Table:
@@ -107,7 +114,7 @@ def feed_health_table(path: str) -> Table:
 def feed_health(polls: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
     """Each feed's polls by outcome, and the states they delivered, per five minutes."""
     windowed = in_windows(
-        triage_polls(polls), F.col("polled_at"), REFRESH_SECONDS, REFRESH_SECONDS, lateness_seconds
+        triage_polls(polls), F.col("polled_at"), "polled_at", REFRESH_SECONDS, REFRESH_SECONDS, lateness_seconds
     )
     measures = {f"{name}_polls": F.count_if(F.col("outcome") == name) for name in POLL_OUTCOMES}
     measures["state_count"] = F.sum("state_count")
@@ -130,7 +137,6 @@ def start_feed_health(
 
     Every poll counts however late it is, unless ``lateness_seconds`` bounds the state.
     """
-    polls = polls_table(polls_path).read_stream(spark, pace.max_bytes)
-    rows = feed_health(polls, lateness_seconds).select("*", *clock.date_and_hour("window_start"))
-    keys = ("feed_id", "window_start")
-    return start_upsert(rows, feed_health_table(health_path), keys, checkpoint, pace)
+    polls = Source(spark, polls_table(polls_path), checkpoint, pace)
+    rows = feed_health(polls.rows(), lateness_seconds).select("*", *clock.date_and_hour("window_start"))
+    return start_upsert(polls, rows, feed_health_table(health_path), ("feed_id", "window_start"))

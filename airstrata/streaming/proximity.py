@@ -2,29 +2,35 @@
 
 A stream-to-stream join would keep every report in its state several times over, once per side and
 grid cell, and could not split a crowded cell. Here each micro-batch goes through the batch join,
-together with the recent reports, which wait in a small table beside the checkpoint.
+together with the recent reports of the same minutes. These wait beside the checkpoint, in a ring
+of partitions that time runs around, so a batch neither reads nor rewrites the rest of the hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstrata.functions.clock import HOUR
+from airstrata.functions.clock import HOUR, date_and_hour
+from airstrata.functions.values import floor_div
 from airstrata.operators.proximity import STANDARD_SEPARATION, airborne_points, pair_points
+from airstrata.operators.watermarks import latest_credible
 from airstrata.sources.layers import silver_table
 from airstrata.sources.tables import Table
 from airstrata.streaming.settings import LIVE, Pace
 from airstrata.streaming.sinks import cached, check_same_history, start_batches
+from airstrata.streaming.source import Source
+from airstrata.workspace import materialize
 
-_ALERT = ("icao24_a", "time_a", "icao24_b", "time_b")
+_ALERT = ["icao24_a", "time_a", "icao24_b", "time_b"]
+_SLOT_SECONDS = 300
 
 
 def proximity_alert_table(path: str) -> Table:
     """One alert per two aircraft and the position times at which they were close."""
-    schema = "icao24_a STRING, time_a BIGINT, icao24_b STRING, time_b BIGINT, batch_id BIGINT"
-    return Table(path, schema, partition_by=("batch_id",))
+    schema = "icao24_a STRING, time_a BIGINT, icao24_b STRING, time_b BIGINT, date DATE, hour INT"
+    return Table(path, schema, partition_by=("date", "hour"))
 
 
 def start_proximity_alerts(
@@ -37,43 +43,40 @@ def start_proximity_alerts(
 ) -> StreamingQuery:
     """Append an alert whenever two airborne aircraft are too close, with bounded memory.
 
-    Reports are forgotten after ``lateness_seconds``; pairs with a later report may be missed.
+    Reports are forgotten after ``lateness_seconds``; pairs with a later report may be missed. A report
+    that is dated ahead of its arrival makes no other look late.
     """
-    points = airborne_points(silver_table(silver_path).read_stream(spark, pace.max_bytes))
-    table = proximity_alert_table(alerts_path)
-    check_same_history(spark, table, checkpoint)
+    silver, table = Source(spark, silver_table(silver_path), checkpoint, pace), proximity_alert_table(alerts_path)
+    check_same_history(silver, table)
+    time, reach = F.col("time"), STANDARD_SEPARATION.seconds
 
-    def recent_after(batch_id: int) -> Table:
-        # Two folders take turns, so a repeated batch finds what its first attempt found.
-        return Table(f"{checkpoint}/recent/{batch_id % 2}", points.schema)
+    def slot_of(second: Column) -> Column:
+        return F.pmod(floor_div(second, _SLOT_SECONDS), (lateness_seconds + reach) // _SLOT_SECONDS + 2)
 
-    def alert_on_batch(batch: DataFrame, batch_id: int) -> None:
-        recent = recent_after(batch_id - 1).read_or_empty(spark)
-        with cached(_join_recent(recent, batch, lateness_seconds)) as known:
-            alerts, remembered = _alerts_and_memory(known, lateness_seconds)
-            table.replace_partitions(alerts.withColumn("batch_id", F.lit(batch_id)))
-            remembered.write.save(recent_after(batch_id).path, mode="overwrite")
+    reports = silver.rows().withColumn("credible_until", latest_credible("ingestion_timestamp"))
+    points = airborne_points(reports, carry=["credible_until"]).withColumn("slot", slot_of(time))
+    ring = Table(f"{checkpoint}/recent", points.schema, partition_by=("slot",))
 
-    return start_batches(points, alert_on_batch, checkpoint, pace)
+    def newest(rows: DataFrame) -> Column:
+        [found] = rows.where(time <= F.col("credible_until")).agg(F.max(time)).first()
+        return F.lit(-(2**62) if found is None else found)
 
+    def alert_on_batch(batch: DataFrame, _: int) -> None:
+        recent = ring.read_or_empty(batch.sparkSession)
+        newest_before = newest(recent)
+        with cached(batch.where(time > newest_before - lateness_seconds)) as arrived:
+            near = F.explode(F.array(slot_of(time - reach), slot_of(time + reach))).alias("slot")
+            known = recent.where(ring.in_partitions(ring.partitions_of(arrived.select(near)))).union(arrived)
+            _append_new(table, pair_points(known, STANDARD_SEPARATION))
+            horizon = F.greatest(newest_before, newest(arrived)) - lateness_seconds - reach
+            ring.replace_partitions(known.where(F.least(time, "credible_until") > horizon).distinct())
 
-def _join_recent(recent: DataFrame, batch: DataFrame, lateness_seconds: int) -> DataFrame:
-    """The recent points, and with ``is_new`` those of the batch that are not too late."""
-    [newest] = recent.agg(F.max("time")).first()
-    in_time = batch if newest is None else batch.where(F.col("time") > newest - lateness_seconds)
-    return recent.withColumn("is_new", F.lit(False)).union(in_time.withColumn("is_new", F.lit(True)))
+    return start_batches(silver, points, alert_on_batch)
 
 
-def _alerts_and_memory(known: DataFrame, lateness_seconds: int) -> tuple[DataFrame, DataFrame]:
-    """The alerts that no earlier batch raised, and the points that a later one may still need."""
-    time, reach = F.col("time"), STANDARD_SEPARATION.seconds
-    first_new, newest = map(F.lit, known.agg(F.min(F.when(F.col("is_new"), time)), F.max(time)).first())
-    # Reports that differ only in their last contact make the same alert, possibly batches apart.
-    alerts = (
-        pair_points(known.where(time >= first_new - reach), STANDARD_SEPARATION, carry=["is_new"])
-        .groupBy(*_ALERT)
-        .agg(F.bool_and(F.col("is_new_a") | F.col("is_new_b")).alias("is_new"))
-        .where("is_new")
-        .select(*_ALERT)
-    )
-    return alerts, known.where(time > newest - lateness_seconds - reach).drop("is_new").hint("rebalance")
+def _append_new(table: Table, pairs: DataFrame) -> None:
+    """Store the alerts that no earlier batch, and no earlier attempt at this one, has raised."""
+    alerts = materialize(pairs.select(*_ALERT, *date_and_hour("time_a")).distinct())
+    if hours := table.partitions_of(alerts):
+        raised = table.read_or_empty(pairs.sparkSession).where(table.in_partitions(hours))
+        table.write(alerts.join(raised, _ALERT, "anti"), "append")

@@ -7,7 +7,7 @@ All return the job's table as read back at the end.
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ from airstrata.functions.clock import HOUR, utc_date
 from airstrata.functions.validity import CHECKED_COLUMNS
 from airstrata.operators.rollup import GOLD_INPUTS
 from airstrata.plans.aircraft_state import STATE_COLUMNS, state_table
+from airstrata.plans.silver import add_missing_reports, compact_by_date, merge_into_silver
 from airstrata.schemas import REPORT_COLUMNS, REPORT_KEY
-from airstrata.sources import dataset, storage
+from airstrata.sources import dataset
 from airstrata.sources.layers import Lake, bronze_table, gold_table, silver_table
 from airstrata.sources.tables import Table
 from airstrata.streaming import alerts, layers, monitors, proximity, sessions
@@ -42,8 +43,7 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, deduplicate and stamp all of bronze into silver, streaming it from where it lies."""
     bronze_path, lake = dataset.location(data_dir, "bronze_reports"), Lake.under(run_folder(spark, "clean"))
-    pace = BACKLOG.ending_after(storage.size_in_bytes(spark, bronze_path))
-    follow(spark, layers.start_silver_stream(spark, bronze_path, lake.silver, lake.checkpoints, pace))
+    follow(spark, layers.start_silver_stream(spark, bronze_path, lake.silver, lake.checkpoints, BACKLOG))
     return silver_table(lake.silver).read_or_empty(spark)
 
 
@@ -89,6 +89,35 @@ def silver_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read(spark).select(*REPORT_COLUMNS)
 
 
+def silver_shared_table(
+    spark: SparkSession, data_dir: str, restart_time: datetime = RESTART_TIME
+) -> DataFrame:
+    """Let the stream, two merges and a compaction write one silver table in turn; ``step`` says which did.
+
+    The stream stops at ``restart_time`` (1). A merge catches up on a day (2), the table is compacted
+    (3) and the older history is merged in (4). The stream then resumes where it stopped (5).
+    """
+    lake, bronze = Lake.under(run_folder(spark, "shared")), dataset.bronze_reports(spark, data_dir)
+    polled = F.col("polled_at")
+
+    def stream(arrived: DataFrame) -> None:
+        bronze_table(lake.bronze).write(arrived)
+        follow(spark, layers.start_silver_merge_stream(spark, lake.bronze, lake.silver, lake.checkpoints, BACKLOG))
+
+    steps = [
+        lambda: stream(bronze.where(polled < restart_time)),
+        lambda: add_missing_reports(bronze.where(polled < restart_time + timedelta(days=1)), lake.silver),
+        lambda: compact_by_date(spark, lake.silver),
+        lambda: merge_into_silver(spark, dataset.location(data_dir, "silver_reports"), lake.silver),
+        lambda: stream(bronze.where(polled >= restart_time)),
+    ]
+    step = F.lit(1)
+    for number, take_step in enumerate(steps, 1):
+        step = F.when(F.col("ingestion_timestamp") >= datetime.now(UTC), number).otherwise(step)
+        take_step()
+    return silver_table(lake.silver).read(spark).select(*REPORT_COLUMNS, step.alias("step"))
+
+
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean one day of bronze per micro-batch; list the rows read and written, and the speed."""
     replay = Replay.of(dataset.bronze_reports(spark, data_dir), utc_days("polled_at"), keep_journal=True)
@@ -111,7 +140,7 @@ def polls_to_gold_live(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = "bronze_rows BIGINT, silver_rows BIGINT, gold_flights BIGINT, gold_hours BIGINT"
     sizes = Table(replay.table, f"poll_date DATE, {counts}")
     for day in replay.deliveries():
-        advance_lake(spark, replay.landing, lake, BACKLOG.ending_after(replay.input_bytes))
+        advance_lake(spark, replay.landing, lake)
         sizes.write(lake_sizes(spark, lake).withColumn("poll_date", F.date_from_unix_date(F.lit(day))))
     return sizes.read_or_empty(spark)
 
@@ -132,7 +161,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each country's traffic over the last 15 minutes, refreshed every five."""
     path = _replay_silver(spark, data_dir, *monitors.TRAFFIC_INPUTS).run(monitors.start_sliding_traffic)
-    return monitors.traffic_window_table(path).read_or_empty(spark).drop("date")
+    return monitors.traffic_window_table(path).read_or_empty(spark).drop("date", "hour")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +192,7 @@ def stream_restricted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on airborne aircraft that are too close to each other, with bounded memory."""
     path = _replay_silver(spark, data_dir, *_WHERE_IN_THE_AIR).run(proximity.start_proximity_alerts)
-    return proximity.proximity_alert_table(path).read_or_empty(spark).drop("batch_id")
+    return proximity.proximity_alert_table(path).read_or_empty(spark).drop("date", "hour")
 
 
 def _replay_polls(spark: SparkSession, data_dir: str) -> Replay:

@@ -14,13 +14,13 @@ from airstrata.functions.clock import DAY, epoch_seconds
 from airstrata.functions.values import floor_div
 from airstrata.sources import storage
 from airstrata.streaming.progress import Journal, follow
-from airstrata.streaming.settings import BACKLOG, Pace
+from airstrata.streaming.settings import WITHOUT_PAUSE, Pace
 from airstrata.workspace import run_folder
 
 # Any ``start_*`` function: (spark, source_path, table_path, checkpoint, pace, **options).
 StreamJob = Callable[..., StreamingQuery]
 
-_WITHOUT_PAUSE = Pace(interval="0 seconds", max_bytes=None)
+_ALL_AT_ONCE = Pace(interval=None, max_bytes=None)
 
 
 def equal_periods(rows: DataFrame, timestamp: str, count: int = 3) -> Column:
@@ -45,7 +45,6 @@ class Replay:
     table: str
     checkpoint: str
     journal: str | None
-    input_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame, delivery: Column, keep_journal: bool = False) -> Replay:
@@ -65,7 +64,6 @@ class Replay:
             table=f"{folder}/table",
             checkpoint=f"{folder}/checkpoint",
             journal=f"{folder}/journal" if keep_journal else None,
-            input_bytes=storage.size_in_bytes(spark, waiting),
         )
 
     def deliveries(self) -> Iterator[int]:
@@ -80,7 +78,7 @@ class Replay:
         """Let everything arrive at once, as a backlog."""
         storage.move(self.spark, self.waiting, self.landing)
 
-    def resume(self, job: StreamJob, pace: Pace = BACKLOG, **options: object) -> None:
+    def resume(self, job: StreamJob, pace: Pace = _ALL_AT_ONCE, **options: object) -> None:
         """Start the job from its checkpoint, and wait until it has taken all that has arrived.
 
         By default that is one micro-batch. The files of a delivery are in no order, so splitting
@@ -98,7 +96,7 @@ class Replay:
         deliveries, may_stay_up = self.deliveries(), storage.moves_atomically(self.spark, self.landing)
         for index, _ in enumerate(deliveries):
             if index > 0 and may_stay_up:
-                self._stay_up(self._start(job, _WITHOUT_PAUSE, options), deliveries)
+                self._stay_up(self._start(job, WITHOUT_PAUSE, options), deliveries)
             else:
                 self.resume(job, **options)
         return self.table
@@ -112,5 +110,4 @@ class Replay:
                 journal.note_batches()
 
     def _start(self, job: StreamJob, pace: Pace, options: dict[str, object]) -> StreamingQuery:
-        locations = self.landing, self.table, self.checkpoint
-        return job(self.spark, *locations, pace.ending_after(self.input_bytes), **options)
+        return job(self.spark, self.landing, self.table, self.checkpoint, pace, **options)

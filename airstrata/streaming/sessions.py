@@ -2,56 +2,60 @@
 
 Spark's session windows publish a session only once it has closed and drop late rows. Here the
 stored table holds open sessions too, and a row of any age may extend a session or join two.
+
+The stream keeps no state. To count a position once, the seconds at which each aircraft was seen wait
+in a table beside the checkpoint, as a bitmap per quarter of an hour. A micro-batch opens only the
+hours that it touches, in both tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 from pyspark.sql.streaming import StreamingQuery
 
-from airstrata.functions.clock import utc_date
-from airstrata.functions.values import floor_div
+from airstrata.functions.clock import date_and_hour, period_start
 from airstrata.operators.cleaning import valid_reports
-from airstrata.operators.selection import any_per_key
 from airstrata.operators.timelines import number_spans
 from airstrata.sources.layers import bronze_table
 from airstrata.sources.tables import Table
-from airstrata.sources.upserts import REMOVED
+from airstrata.sources.upserts import REMOVED, merged_partitions
+from airstrata.streaming import sinks
 from airstrata.streaming.settings import LIVE, Pace
-from airstrata.streaming.sinks import check_same_history, start_upsert
+from airstrata.streaming.source import Source
 from airstrata.tracks.track import MAX_GAP_SECONDS
-from airstrata.workspace import materialize_measured
+from airstrata.workspace import materialize
 
-_SESSION = ("icao24", "start_time", "end_time", "positions", "ends_on_ground")
+_KEY = ("icao24", "start_time", "end_time")
+_SESSION = (*_KEY, "positions", "ends_on_ground")
+_EXTENT = "icao24 STRING, start_time BIGINT, end_time BIGINT, ends_on_ground BOOLEAN"
 
 
 def session_table(path: str) -> Table:
-    """Sessions, partitioned by the UTC date on which they end."""
-    schema = (
-        "icao24 STRING, start_time BIGINT, end_time BIGINT, positions BIGINT, "
-        "ends_on_ground BOOLEAN, end_date DATE"
-    )
-    return Table(path, schema, partition_by=("end_date",))
+    """Sessions, partitioned by the UTC hour in which they end."""
+    return Table(path, f"{_EXTENT}, positions BIGINT, date DATE, hour INT", partition_by=("date", "hour"))
 
 
 def start_contact_sessions(
     spark: SparkSession, bronze_path: str, sessions_path: str, checkpoint: str, pace: Pace = LIVE
 ) -> StreamingQuery:
     """Follow each aircraft's periods of contact in a table; see :func:`read_sessions`."""
-    table = session_table(sessions_path)
-    check_same_history(spark, table, checkpoint)
-    bronze = bronze_table(bronze_path).read_stream(spark, pace.max_bytes)
-    return start_upsert(
-        _sightings(bronze, thin_first=pace.has_large_batches),
-        table,
-        ("icao24", "start_time", "end_time"),
-        checkpoint,
-        pace,
-        to_changes=lambda batch: _session_changes(batch, table.read_or_empty(batch.sparkSession)),
-        prefer=[F.asc_nulls_last(REMOVED)],
-    )
+    bronze, table = Source(spark, bronze_table(bronze_path), checkpoint, pace), session_table(sessions_path)
+    seen = Table(f"{checkpoint}/seen", f"{_EXTENT}, seconds BINARY, date DATE, hour INT", ("date", "hour"))
+    sinks.check_same_history(bronze, table)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        slots = materialize(_slots_after(batch, seen))
+
+        def sessions() -> DataFrame:
+            changes = materialize(_session_changes(slots.where("is_touched"), table.read_or_empty(spark)))
+            return merged_partitions(table, changes, _KEY, [F.asc_nulls_last(REMOVED)])
+
+        # Sessions come first: until they are saved, a repeated batch must find its seconds unseen.
+        sinks.replace_once(bronze, batch_id, table, sessions)
+        sinks.replace_once(bronze, batch_id, seen, lambda: slots.drop("positions", "is_touched"), "pending-seen")
+
+    return sinks.start_batches(bronze, valid_reports(bronze.rows()), store)
 
 
 def read_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
@@ -70,45 +74,62 @@ def read_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
     return sessions.select("icao24", "start_time", "end_time", "positions", ending.alias("ending"))
 
 
-def _sightings(bronze: DataFrame, thin_first: bool) -> DataFrame:
-    """Sessions of one second. A position counts once, but any copy may put it on the ground."""
-    rows = valid_reports(bronze)
-    second = ["icao24", *[F.col("time_position").alias(name) for name in ("start_time", "end_time")]]
-    position = ("icao24", "time_position")
-    new_positions = any_per_key(rows.select(*position), position, thin_first)
-    counted = new_positions.select(*second, F.lit(1).cast("bigint"), F.lit(False))
-    grounded = rows.where("on_ground").select(*second, F.lit(0).cast("bigint"), F.lit(True))
-    return counted.union(grounded).toDF(*_SESSION)
-
-
-def _combine(parts: GroupedData) -> DataFrame:
+def _extent() -> list[Column]:
+    """Aggregates over parts of a session. Any part that ends it may put it on the ground."""
     last_on_ground = F.max(F.when(F.col("ends_on_ground"), F.col("end_time")))
-    return parts.agg(
+    return [
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
-        F.sum("positions").alias("positions"),
         last_on_ground.eqNullSafe(F.max("end_time")).alias("ends_on_ground"),
-    ).select(*_SESSION)
+    ]
+
+
+def _slots_after(reports: DataFrame, seen: Table) -> DataFrame:
+    """The slots of the hours that some reports touch, with the ``positions`` that these add to each.
+
+    A slot is as long as the longest allowed gap, so it is never part of two sessions.
+    """
+    time, slot = F.col("time_position"), period_start("start_time", MAX_GAP_SECONDS).alias("slot")
+    arrived = materialize(
+        reports.withColumns({"start_time": time, "end_time": time, "ends_on_ground": F.col("on_ground")})
+        .groupBy("icao24", slot, *date_and_hour(time))
+        .agg(*_extent(), F.bitmap_construct_agg(F.pmod(time, MAX_GAP_SECONDS)).alias("seconds"))
+        .drop("slot")
+    )
+    stored = seen.read_or_empty(reports.sparkSession).where(seen.in_partitions(seen.partitions_of(arrived)))
+    known_before = F.bitmap_count(F.bitmap_or_agg(F.when(F.isnull("is_touched"), F.col("seconds"))))
+    return (
+        arrived.withColumn("is_touched", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("icao24", slot, "date", "hour")
+        .agg(
+            *_extent(),
+            F.bitmap_or_agg("seconds").alias("seconds"),
+            (F.bitmap_count(F.bitmap_or_agg("seconds")) - known_before).alias("positions"),
+            F.max("is_touched").alias("is_touched"),
+        )
+        .drop("slot")
+    )
 
 
-def _session_changes(sightings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored sessions that a micro-batch supersedes, and those that take their place."""
-    # No gap within a slot of this length ends a session, so each slot shrinks to one row.
-    slot = floor_div("start_time", MAX_GAP_SECONDS)
-    pieces, measured = materialize_measured(
-        _combine(sightings.groupBy("icao24", slot)), earliest=F.min("start_time")
+def _session_changes(slots: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored sessions that some changed slots supersede, and those that take their place."""
+    pieces = slots.select(*_SESSION)
+    reach = pieces.groupBy("icao24").agg(
+        (F.min("start_time") - MAX_GAP_SECONDS).alias("since"), (F.max("end_time") + MAX_GAP_SECONDS).alias("until")
     )
-    reach = pieces.groupBy("icao24").agg((F.min("start_time") - MAX_GAP_SECONDS).alias("reach"))
-    is_recent = F.col("end_date") >= utc_date(F.lit(measured["earliest"]) - MAX_GAP_SECONDS)
+    [earliest] = pieces.agg(F.min("start_time")).first()
+    date, hour = date_and_hour(F.lit(earliest).cast("bigint") - MAX_GAP_SECONDS)
+    is_recent = (F.col("date") > date) | ((F.col("date") == date) & (F.col("hour") >= hour))
     superseded = (
         stored.where(F.coalesce(is_recent, F.lit(True)))
         .join(reach, "icao24")
-        .where(F.col("end_time") >= F.col("reach"))
+        .where("end_time >= since AND start_time <= until")
         .select(*_SESSION)
     )
     parts = number_spans(superseded.union(pieces), ["icao24"], MAX_GAP_SECONDS)
-    current = _combine(parts.groupBy("icao24", "span_no"))
-    changes = current.withColumn(REMOVED, F.lit(False)).union(
+    current = parts.groupBy("icao24", "span_no").agg(*_extent(), F.sum("positions").alias("positions"))
+    changes = current.select(*_SESSION, F.lit(False).alias(REMOVED)).union(
         superseded.withColumn(REMOVED, F.lit(True))
     )
-    return changes.withColumn("end_date", utc_date("end_time"))
+    return changes.select("*", *date_and_hour("end_time"))

@@ -5,12 +5,12 @@ All Spark settings here are defaults. Whatever the session sets itself wins.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airstrata.session import shuffle_partitions, temporary_defaults
+from airstrata.session import temporary_defaults
 from airstrata.sources import storage
 
 _CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -21,22 +21,18 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# The keys of this many bytes of report files, about half a million, fit in a task's share of the heap.
-_HEAP_BYTES_PER_TASK = 16 << 20
-
-# One task gets through this many bytes of files in about a minute, should all be copies of one row.
-_ONE_TASK_BYTES = 1 << 30
+# A failure repeats one micro-batch, so this is the most work that it can cost.
+_BATCH_BYTES = 1 << 30
 
 # A run that never waits for input needs no extra batches to expire state: its next batch does that.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own, while Spark's
-# default way of committing a checkpoint file starts several shell processes for each.
+# On a mounted disk a plain rename is atomic, while Spark's default way of committing a checkpoint
+# file starts several shell processes for each.
 _MOUNTED_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -47,25 +43,16 @@ class Pace:
     Attributes:
         interval: Time between micro-batches. ``None`` works off the backlog and then stops.
         max_bytes: The most bytes of files in one micro-batch, or ``None`` for no limit.
-        total_bytes: The size of all files that the stream will ever read, if that is known.
     """
 
     interval: str | None = "10 seconds"
-    max_bytes: int | None = _ONE_TASK_BYTES
-    total_bytes: int | None = None
-
-    @property
-    def has_large_batches(self) -> bool:
-        """Whether a micro-batch may hold more copies of one row than a single task should get."""
-        return all(bound is None or bound > _ONE_TASK_BYTES for bound in (self.max_bytes, self.total_bytes))
-
-    def ending_after(self, total_bytes: int) -> Pace:
-        """The same pace for a stream that will never be given more than ``total_bytes``."""
-        return replace(self, total_bytes=total_bytes)
+    max_bytes: int | None = _BATCH_BYTES
 
 
 LIVE = Pace()
-BACKLOG = Pace(interval=None, max_bytes=None)
+BACKLOG = Pace(interval=None)
+# For a stream that is handed its input and must take each delivery whole, the moment it arrives.
+WITHOUT_PAUSE = Pace(interval="0 seconds", max_bytes=None)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
@@ -77,11 +64,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace:
 
 
 def _defaults(spark: SparkSession, checkpoint: str, pace: Pace) -> dict[str, str]:
-    tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    is_small = pace.total_bytes is not None and pace.total_bytes <= tasks * _HEAP_BYTES_PER_TASK
-    # An input that is known to be small is fastest with one of Spark's in-memory stores per core.
-    defaults = {"spark.sql.shuffle.partitions": str(tasks)} if is_small else dict(_STATE_ON_DISK)
-    if pace.interval is None or pace.total_bytes is not None:
+    defaults = dict(_STATE_ON_DISK)
+    if pace.interval in (None, WITHOUT_PAUSE.interval):
         defaults |= _NO_EMPTY_BATCHES
     if storage.is_local(spark, checkpoint):
         defaults |= _MOUNTED_DISK

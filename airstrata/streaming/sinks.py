@@ -5,78 +5,89 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.sources import storage
 from airstrata.sources.tables import Table, WriteRefused
 from airstrata.sources.upserts import merged_partitions, store_partitions
-from airstrata.streaming.settings import Pace, start
+from airstrata.streaming.settings import start
+from airstrata.streaming.source import Source
 
 
-def check_same_history(spark: SparkSession, table: Table, checkpoint: str) -> None:
+def check_same_history(source: Source, table: Table) -> None:
     """Refuse a new checkpoint for a table that has rows: the stream would repeat or replace them."""
-    if table.exists(spark) and not storage.holds_data(spark, f"{checkpoint}/offsets"):
-        raise WriteRefused(f"{table.path} has rows that the checkpoint {checkpoint} knows nothing of.")
+    if table.exists(source.spark) and not source.has_progress():
+        raise WriteRefused(f"{table.path} has rows that the checkpoint {source.checkpoint} knows nothing of.")
 
 
-def start_append(rows: DataFrame, table: Table, checkpoint: str, pace: Pace) -> StreamingQuery:
+def start_append(source: Source, rows: DataFrame, table: Table) -> StreamingQuery:
     """Append a stream to a table of its own through Spark's file sink.
 
     Table and checkpoint must have begun together. The sink's log would hide rows that batch jobs
     wrote, the log of an earlier stream would make it skip batches without a word, and a log that
-    starts midway makes the table unreadable.
+    starts midway makes the table unreadable. A replaced source is noticed at the next start.
     """
-    spark = rows.sparkSession
-    check_same_history(spark, table, checkpoint)
+    spark, checkpoint = source.spark, source.checkpoint
+    check_same_history(source, table)
     if storage.holds_data(spark, f"{checkpoint}/commits") and not table.has_stream_log(spark):
         raise WriteRefused(f"{table.path} is not the table that the checkpoint {checkpoint} wrote.")
-    file_format = table.file_format or spark.conf.get("spark.sql.sources.default")
-    return start(spark, rows.writeStream.format(file_format).option("path", table.path), checkpoint, pace)
+    writer = rows.writeStream.format(table.file_format or spark.conf.get("spark.sql.sources.default"))
+    return start(spark, writer.option("path", table.path), checkpoint, source.pace)
 
 
-def start_batches(
-    rows: DataFrame, store: Callable[[DataFrame, int], object], checkpoint: str, pace: Pace
-) -> StreamingQuery:
+def start_batches(source: Source, rows: DataFrame, store: Callable[[DataFrame, int], object]) -> StreamingQuery:
     """Hand the new and changed rows of each micro-batch, and its id, to ``store``.
 
-    After a crash the last batch comes again, and ``store`` must then add nothing twice.
+    After a crash the last batch comes again, and ``store`` must then add nothing twice. If the source
+    is replaced while the stream runs, it fails before it stores anything more.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(store)
-    return start(rows.sparkSession, writer, checkpoint, pace)
+
+    def store_checked(batch: DataFrame, batch_id: int) -> None:
+        source.check()
+        store(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_checked)
+    return start(source.spark, writer, source.checkpoint, source.pace)
 
 
 def start_upsert(
+    source: Source,
     rows: DataFrame,
     table: Table,
     keys: Sequence[str],
-    checkpoint: str,
-    pace: Pace,
     to_changes: Callable[[DataFrame], DataFrame] | None = None,
     prefer: Sequence[Column] = (),
 ) -> StreamingQuery:
-    """Upsert each micro-batch, or what ``to_changes`` makes of it, into a partitioned table.
-
-    The new content of the touched partitions is first saved beside the checkpoint. If the
-    stream dies while it swaps partitions, the repeated batch finishes the swap from that copy
-    instead of merging into a half-changed table.
-    """
-    spark, pending = rows.sparkSession, f"{checkpoint}/pending"
+    """Upsert each micro-batch, or what ``to_changes`` makes of it, into a partitioned table."""
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        saved_marker, reader = f"{pending}/_saved_{batch_id}", spark.read
-        if storage.exists(spark, saved_marker):
-            # The batch must still run once, so that the stream's own state is committed.
-            batch.write.save(format="noop", mode="overwrite")
-        else:
-            with cached(to_changes(batch) if to_changes else batch) as changes:
-                content = merged_partitions(table, changes, keys, prefer)
-                content.write.parquet(pending, "overwrite")
-            storage.make_folder(spark, saved_marker)
-            reader = reader.schema(content.schema)
-        store_partitions(table, reader.parquet(pending))
-
-    return start_batches(rows, upsert_batch, checkpoint, pace)
+        with cached(to_changes(batch) if to_changes else batch) as changes:
+            if not replace_once(source, batch_id, table, lambda: merged_partitions(table, changes, keys, prefer)):
+                # The batch must still run once, so that the stream's own state is committed.
+                batch.write.save(format="noop", mode="overwrite")
+
+    return start_batches(source, rows, upsert_batch)
+
+
+def replace_once(
+    source: Source, batch_id: int, table: Table, content: Callable[[], DataFrame], name: str = "pending"
+) -> bool:
+    """Give some partitions the ``content`` that a micro-batch makes of them; returns whether it was computed.
+
+    The content is first saved beside the checkpoint, under ``name``. If the stream dies while it swaps
+    partitions, the repeated batch finishes the swap from that copy instead of merging into a
+    half-changed table.
+    """
+    pending, reader = f"{source.checkpoint}/{name}", source.spark.read
+    is_new = not storage.exists(source.spark, f"{pending}/_saved_{batch_id}")
+    if is_new:
+        rows = content()
+        rows.write.parquet(pending, "overwrite")
+        storage.make_folder(source.spark, f"{pending}/_saved_{batch_id}")
+        reader = reader.schema(rows.schema)
+    store_partitions(table, reader.parquet(pending))
+    return is_new
 
 
 @contextmanager

@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import epoch_seconds
+from airstrata.operators.watermarks import with_event_time
 
 
 def in_windows(
-    rows: DataFrame, event_time: Column, seconds: int, slide: int, lateness_seconds: int | None
+    rows: DataFrame, event_time: Column, arrival: str, seconds: int, slide: int, lateness_seconds: int | None
 ) -> DataFrame:
     """One row per row and ``window`` of event time that holds it.
 
     With ``lateness_seconds`` a stream closes a window, and forgets its state, once event time
-    has moved that far past its end.
+    has moved that far past its end. A time ahead of the row's ``arrival`` closes nothing.
     """
-    timed = rows.withColumn("_event_time", event_time)
-    if lateness_seconds is not None:
-        timed = timed.withWatermark("_event_time", f"{lateness_seconds} seconds")
+    if lateness_seconds is None:
+        timed = rows.withColumn("_event_time", event_time)
+    else:
+        timed = with_event_time(rows, event_time, arrival, lateness_seconds)
     window = F.window("_event_time", f"{seconds} seconds", f"{slide} seconds")
     return timed.select(*rows.columns, window)
 

@@ -2,11 +2,13 @@
 
 Everything lives under the shared folder that the cluster names in ``spark.checkpoint.dir``.
 Results are read lazily from there, so nothing is removed; expire old ``airstrata-*`` folders
-with the storage's own lifecycle rules.
+with the storage's own lifecycle rules. A local session without that setting gets a temporary
+folder, which lasts until the process ends.
 """
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from typing import Any
@@ -23,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage.")
-        folder = tempfile.mkdtemp(prefix="airstrata-")
+        temporary = tempfile.TemporaryDirectory(prefix="airstrata-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,16 +1,25 @@
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
+
 from airstrata import schemas
 from airstrata.operators.rollup import hourly_country_stats
 from airstrata.plans import aircraft_state, queries, sql
 from airstrata.plans.bronze import ingest_polls
+from airstrata.plans.erasure import erase_aircraft
 from airstrata.plans.gold import apply_increment, refresh_gold, repair_gold
 from airstrata.plans.lake import load_lake
-from airstrata.plans.silver import compact_by_date, expire_reports, quarantine_rejects, replay_quarantine
+from airstrata.plans.silver import (
+    compact_by_date,
+    expire_reports,
+    merge_into_silver,
+    quarantine_rejects,
+    replay_quarantine,
+)
 from airstrata.sources import dataset
 from airstrata.sources.layers import Lake, gold_table, silver_table
-from tests.builders import ABSURD_TIMES, MIDNIGHT, land, moment, poll, report, vector
+from tests.builders import ABSURD_TIMES, MIDNIGHT, NAN, land, moment, poll, report, vector
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -166,3 +175,54 @@ def test_a_late_report_never_replaces_a_newer_state(spark, tmp_path):
         assert sorted(rows_of(aircraft_state.upsert_state(spark, bronze, state))) == changes
         stored = aircraft_state.state_table(state).read(spark).orderBy("icao24")
         assert [row.velocity for row in stored.collect()] == [200, 200, 1, 1]
+
+
+@pytest.mark.parametrize("change", [{"origin_country": "Other"}, {"velocity": 200.001}, {"velocity": NAN}])
+def test_a_repair_notices_changes_that_leave_the_count_as_it_was(spark, tmp_path, change):
+    lasting, gold = [report(0, velocity=NAN), report(3600)], str(tmp_path / "gold")
+    refresh_gold(spark, land(tmp_path / "before", [*lasting, report(3601)], schemas.SILVER), gold)
+    first_hour = data_files(f"{gold}/date=2026-01-01/hour=0")
+    silver = land(tmp_path / "after", [*lasting, report(3602, **change)], schemas.SILVER)
+    assert repair_gold(spark, silver, gold) == {("2026-01-01", "1")}
+    assert data_files(f"{gold}/date=2026-01-01/hour=0") == first_hour
+    assert_same_rows(gold_table(gold).read(spark), hourly_country_stats(silver_table(silver).read(spark)))
+
+
+def test_a_late_row_opens_only_its_own_day(spark, tmp_path):
+    silver = land(tmp_path / "silver", [report(day * 86_400) for day in range(3)], schemas.SILVER)
+    compact_by_date(spark, silver)
+    [between] = data_files(f"{silver}/date=2026-01-02")
+    between.write_bytes(b"deliberately corrupted, so that opening this day would fail")
+    offered = [report(0), report(1), report(2 * 86_400), report(2 * 86_400, last_contact=None)]
+    assert merge_into_silver(spark, land(tmp_path / "bronze", offered, schemas.BRONZE), silver) == 2
+
+
+def test_a_corrupt_input_file_does_not_cost_the_retained_table(spark, tmp_path):
+    silver, retained = land(tmp_path / "silver", [report(0), report(1)], schemas.SILVER), str(tmp_path / "kept")
+    expire_reports(spark, silver, retained, moment(MIDNIGHT))
+    Path(silver, "damaged.parquet").write_bytes(b"deliberately corrupted for the test")
+    with pytest.raises(Exception, match="damaged.parquet"):
+        expire_reports(spark, silver, retained, moment(MIDNIGHT))
+    assert silver_table(retained).read(spark).count() == 2
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_erasure_leaves_no_trace_in_any_file_and_spares_other_hours(spark, tmp_path, compacted):
+    stored = [report(0), report(3600), report(3601, icao24="ABC002"), report(7200, icao24="abc002")]
+    silver, gold = land(tmp_path / "silver", stored, schemas.SILVER), str(tmp_path / "gold")
+    bronze = land(tmp_path / "bronze", [*stored, report(icao24=" abc002\n"), report(icao24=None)], schemas.BRONZE)
+    if compacted:
+        compact_by_date(spark, silver)
+    refresh_gold(spark, silver, gold)
+    first_hour = data_files(f"{gold}/date=2026-01-01/hour=0")
+    blocked = land(tmp_path / "blocked", [{"icao24": "Abc002"}, {"icao24": None}], "icao24 STRING")
+
+    assert erase_aircraft(spark, blocked, bronze, silver, gold) == {"silver": 2, "bronze": 3}
+    on_disk = spark.read.parquet(*map(str, data_files(bronze) + data_files(silver)))
+    assert sorted(rows_of(on_disk.select("icao24")), key=str) == [("abc001",)] * 4 + [(None,)]
+    assert sorted(rows_of(gold_table(gold).read(spark).select("hour", "total_flights"))) == [(0, 1), (1, 1)]
+    assert data_files(f"{gold}/date=2026-01-01/hour=0") == first_hour
+
+    every_file = data_files(tmp_path)
+    assert erase_aircraft(spark, blocked, bronze, silver, gold) == {"silver": 0, "bronze": 0}
+    assert data_files(tmp_path) == every_file

@@ -1,5 +1,7 @@
 import itertools
 import logging
+import os
+import time
 from collections import defaultdict
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from airstrata import schemas
 from airstrata.operators.cleaning import valid_reports
 from airstrata.plans.aircraft_state import state_table
-from airstrata.plans.silver import backfill_silver
+from airstrata.plans.silver import backfill_silver, compact_by_date, merge_into_silver
 from airstrata.schemas import REPORT_COLUMNS, REPORT_KEY
 from airstrata.sources import dataset, storage
 from airstrata.sources.layers import gold_table, silver_table
@@ -19,6 +21,7 @@ from airstrata.streaming import alerts, layers, monitors, proximity, queries, se
 from airstrata.streaming.progress import Journal, follow, journal_table, with_origin
 from airstrata.streaming.replay import Replay, equal_periods
 from airstrata.streaming.settings import BACKLOG, Pace
+from airstrata.streaming.source import SourceReplaced
 from tests.builders import ABSURD_TIMES, MIDNIGHT, airspace, land, moment, poll, polls, report, vector
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -209,23 +212,23 @@ def test_the_merging_stream_continues_a_table_and_outlives_its_checkpoint(rig, t
     assert [rows for event, rows in stream.events("event", "input_rows") if event == "batch"] == [3, 5]
 
 
-@pytest.mark.parametrize(("input_bytes", "store"), [(1_000, "HDFSBacked"), (1 << 40, "RocksDB")])
-def test_state_is_kept_in_the_heap_only_for_an_input_known_to_be_small(rig, input_bytes, store):
+@pytest.mark.parametrize("max_bytes", [1_000, None])
+def test_state_is_kept_on_disk_whatever_the_size_of_a_batch(rig, max_bytes):
     stream = rig(layers.start_silver_stream, schemas.BRONZE)
-    stream.deliver(report(0), pace=BACKLOG.ending_after(input_bytes))
-    assert f"{store}StateStoreProvider" in Path(stream.checkpoint, "offsets", "0").read_text()
+    stream.deliver(report(0), pace=Pace(None, max_bytes))
+    assert "RocksDBStateStoreProvider" in Path(stream.checkpoint, "offsets", "0").read_text()
 
 
 @pytest.mark.parametrize("lateness_seconds", [None, 60])
-@pytest.mark.parametrize(("max_bytes", "shuffled_copies"), [(None, 0), (10_000_000, 998)])
-def test_large_batches_thin_out_copies_before_the_shuffle(rig, lateness_seconds, max_bytes, shuffled_copies):
+@pytest.mark.parametrize("max_bytes", [None, 10_000_000])
+def test_every_batch_thins_out_copies_before_the_shuffle(rig, lateness_seconds, max_bytes):
     stream = rig(layers.start_silver_stream, schemas.BRONZE, lateness_seconds=lateness_seconds)
     flood = [report(0, latitude=99.0), report(0), report(0, last_contact=None)] * 500
     land(stream.source, flood, schemas.BRONZE)
     query = stream.start(Pace(None, max_bytes))
     query.awaitTermination()
     [deduplication] = query.lastProgress.stateOperators
-    assert deduplication.customMetrics["numDroppedDuplicateRows"] == shuffled_copies
+    assert deduplication.customMetrics["numDroppedDuplicateRows"] == 0
     assert stream.stored("latitude") == [(50,), (50,)]
 
 
@@ -240,7 +243,7 @@ def test_large_batches_thin_out_copies_before_the_shuffle(rig, lateness_seconds,
 )
 def test_a_broken_clock_does_not_end_a_stream(rig, job, options, count, per_report):
     stream, times = rig(job, schemas.REPORT, **options), (MIDNIGHT, *ABSURD_TIMES)
-    stream.deliver(*[report(time_position=time, last_contact=time) for time in times])
+    stream.deliver(*[report(time_position=each, last_contact=each) for each in times])
     assert stream.stored(count) == [(per_report * len(times),)]
 
 
@@ -372,14 +375,14 @@ def test_a_close_pair_is_found_across_batches_and_raised_once(rig):
     stream.deliver(report(0), report(3599, icao24="abc003"))
     stream.deliver(report(15, icao24="ABC002"))
     stream.deliver(report(15, icao24="abc002", last_contact=None), report(1, icao24="ABC001", latitude=51.0))
-    assert stream.stored("*") == [("abc001", MIDNIGHT, "abc002", MIDNIGHT + 15, 1)]
+    assert stream.stored("* EXCEPT (date, hour)") == [("abc001", MIDNIGHT, "abc002", MIDNIGHT + 15)]
 
 
 def test_proximity_alerts_remember_just_what_a_punctual_report_can_meet(spark, rig):
     stream = rig(proximity.start_proximity_alerts, schemas.SILVER, lateness_seconds=100)
     stream.deliver(report(-15), report(-14), report(100))
     stream.deliver(report(50, on_ground=True))
-    assert spark.read.parquet(f"{stream.checkpoint}/recent/1").count() == 2
+    assert spark.read.parquet(f"{stream.checkpoint}/recent").count() == 2
     stream.deliver(report(0, icao24="abc002"), report(1, icao24="abc003"))
     assert stream.stored("icao24_b", f"time_a - {MIDNIGHT}") == [("abc003", -14)]
 
@@ -388,15 +391,137 @@ def test_a_proximity_batch_that_is_repeated_raises_its_alerts_once(rig, monkeypa
     stream = rig(proximity.start_proximity_alerts, schemas.SILVER)
     stream.deliver(report(0))
 
-    def start_dying(rows, store, *settings):
+    def start_dying(source, rows, store):
         def store_and_die(batch, batch_id):
             store(batch, batch_id)
             raise RuntimeError("simulated crash")
 
-        return sinks.start_batches(rows, store_and_die, *settings)
+        return sinks.start_batches(source, rows, store_and_die)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(proximity, "start_batches", start_dying)
         stream.deliver(report(1, icao24="abc002"))
     stream.deliver()
     assert stream.stored("icao24_a", "icao24_b") == [("abc001", "abc002")]
+
+
+def test_a_file_with_an_old_date_is_ingested(rig):
+    stream, last_month = rig(layers.start_bronze_stream, schemas.POLLS), time.time() - 30 * 86_400
+    stream.deliver(poll(1, [vector()]))
+    land(stream.source, [poll(2, [vector()])], schemas.POLLS)
+    os.utime(max(stream.source.iterdir()), (last_month, last_month))
+    stream.deliver(poll(3, [vector()]))
+    assert stream.stored("poll_id") == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        layers.start_silver_stream,
+        layers.start_gold_stream,
+        monitors.start_sliding_traffic,
+        sessions.start_contact_sessions,
+    ],
+)
+def test_a_stream_does_not_resume_from_a_source_that_was_replaced(spark, rig, tmp_path, job):
+    stream = rig(job, schemas.SILVER)
+    stream.deliver(report(0), report(1))
+    before = stream.stored("*")
+    backfill_silver(spark, land(tmp_path / "bronze", [report(0)], schemas.BRONZE), str(stream.source))
+    with pytest.raises(SourceReplaced):
+        stream.deliver()
+    assert stream.stored("*") == before
+
+
+def test_a_running_gold_stream_stops_at_a_backfill_and_can_start_afresh(spark, rig, tmp_path):
+    stream = rig(layers.start_gold_stream, schemas.SILVER)
+    land(stream.source, [report(0), report(1), report(3600)], schemas.SILVER)
+    query = stream.start(Pace("100 milliseconds"))
+    query.processAllAvailable()
+    backfill_silver(spark, land(tmp_path / "bronze", [report(0)], schemas.BRONZE), str(stream.source))
+    with pytest.raises(StreamingQueryException, match="was rewritten"):
+        query.awaitTermination(60)
+    assert stream.stored("total_flights") == [(1,), (2,)]
+    stream.job = layers.restart_gold_stream
+    stream.deliver()
+    assert stream.stored("total_flights") == [(1,)]
+
+
+def test_a_streamed_table_takes_merges_once_it_is_compacted(spark, rig, tmp_path):
+    stream = rig(layers.start_silver_stream, schemas.BRONZE)
+    stream.deliver(report(0), report(90_000))
+    stamps = stream.stored("ingestion_timestamp")
+    assert compact_by_date(spark, stream.table) == 2
+    assert stream.stored("ingestion_timestamp") == stamps
+    assert merge_into_silver(spark, land(tmp_path / "late", [report(0), report(1)], schemas.BRONZE), stream.table) == 1
+
+
+def test_each_report_of_a_shared_table_comes_from_the_first_step_that_offered_it(spark, data_dir):
+    stored, seen = rows_of(queries.silver_shared_table(spark, data_dir)), set()
+    offers = {
+        1: valid_rows(spark, data_dir, F.col("polled_at") < queries.RESTART_TIME),
+        2: valid_rows(spark, data_dir, "polled_at < TIMESTAMP '2026-01-03 00:00:00Z'"),
+        3: [],
+        4: rows_of(dataset.silver_reports(spark, data_dir)),
+        5: valid_rows(spark, data_dir, F.col("polled_at") >= queries.RESTART_TIME),
+    }
+    for step, offered in offers.items():
+        written = [row for row in stored if row[-1] == step]
+        assert_one_real_row_per_key(written, offered)
+        assert set(map(key_of, written)) == set(map(key_of, offered)) - seen
+        seen |= set(map(key_of, offered))
+
+
+def in_milliseconds(second, **changes):
+    return report(second, time_position=(MIDNIGHT + second) * 1000, **changes)
+
+
+@pytest.mark.parametrize(
+    ("job", "count", "expected"),
+    [(layers.start_silver_stream, "count(*)", 4), (monitors.start_sliding_traffic, "sum(reports)", 3 * 5)],
+)
+def test_a_time_in_milliseconds_makes_no_later_report_look_late(rig, job, count, expected):
+    stream = rig(job, f"{schemas.BRONZE}, ingestion_timestamp TIMESTAMP", lateness_seconds=60)
+    stream.deliver(report(0), in_milliseconds(1))
+    stream.deliver(report(10))
+    stream.deliver(report(20), in_milliseconds(1, polled_at=moment(MIDNIGHT + 20)))
+    assert stream.stored(count) == [(expected,)]
+
+
+def test_proximity_alerts_go_on_after_times_in_the_future(rig):
+    stream = rig(proximity.start_proximity_alerts, schemas.SILVER)
+    stream.deliver(report(0), in_milliseconds(1), report(2, time_position=MIDNIGHT + 86_400))
+    stream.deliver(report(10, icao24="abc002"))
+    assert stream.stored("icao24_a", "icao24_b") == [("abc001", "abc002")]
+
+
+@pytest.mark.parametrize(
+    ("job", "speeds"), [(layers.start_silver_stream, [(1,), (2,)]), (layers.start_clock_quarantine, [(3,), (4,), (4,)])]
+)
+def test_a_clock_may_lead_by_exactly_what_is_allowed(rig, job, speeds):
+    stream, limit = rig(job, schemas.BRONZE, max_lead_seconds=30), MIDNIGHT + 2 + 30
+    stream.deliver(
+        report(velocity=1.0, time_position=limit, last_contact=None),
+        report(velocity=2.0, last_contact=limit),
+        report(velocity=3.0, time_position=limit + 1),
+        *[report(velocity=4.0, last_contact=limit + 1)] * 2,
+        report(velocity=5.0, time_position=limit + 1, latitude=None),
+    )
+    assert stream.stored("velocity") == speeds
+
+
+@pytest.mark.parametrize(
+    "job", [sessions.start_contact_sessions, monitors.start_sliding_traffic, proximity.start_proximity_alerts]
+)
+def test_a_batch_leaves_the_files_of_earlier_hours_alone(rig, job):
+    stream = rig(job, schemas.SILVER)
+    stream.deliver(*[report(second, icao24=name) for second in (1_000, 37_000) for name in ("abc001", "abc002")])
+    first_hour = sorted(Path(stream.table).glob("*/hour=0/*.parquet"))
+    stream.deliver(report(37_010), report(37_010, icao24="abc002"))
+    assert first_hour and sorted(Path(stream.table).glob("*/hour=0/*.parquet")) == first_hour
+
+
+def test_sessions_need_no_stream_state(rig):
+    stream = rig(sessions.start_contact_sessions, schemas.BRONZE)
+    stream.deliver(*[report(second) for second in range(50)])
+    assert [rows for event, rows in stream.events("event", "state_rows") if event == "batch"] == [0]

@@ -127,6 +127,33 @@ def test_a_partitioned_table_survives_an_overwrite_whose_query_fails(spark, part
     assert partitioned.read(spark).count() == 4
 
 
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_a_failure_while_writing_leaves_the_old_rows_and_version(spark, tmp_path, monkeypatch, partition_by):
+    stored = Table(str(tmp_path), "part INT, id INT, text STRING", partition_by)
+    stored.write(values(spark, "(1, 1, 'old'), (2, 2, 'old')"))
+    version = stored.version(spark)
+    failing = spark.range(4, numPartitions=2).selectExpr(
+        "1 AS part", "int(id)", "if(id = 3, raise_error('broken'), 'new') AS text"
+    )
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="broken"):
+        # Without a shuffle the error strikes in the tasks that write the files.
+        patch.setattr(Table, "_arrange", lambda _, rows: rows)
+        stored.write(failing, "overwrite")
+    assert sorted(rows_of(stored.read(spark))) == [(1, 1, "old"), (2, 2, "old")]
+    assert stored.version(spark) == version and not list(tmp_path.glob("_scratch*"))
+
+    stored.write(values(spark, "(1, 3, 'new')"), "overwrite")
+    assert rows_of(stored.read(spark)) == [(1, 3, "new")]
+    assert stored.version(spark) != version and not list(tmp_path.glob("part=2/*.parquet"))
+
+
+def test_appending_keeps_the_version(spark, table, rows):
+    table.write(rows, "overwrite")
+    version = table.version(spark)
+    table.write(rows)
+    assert table.version(spark) == version
+
+
 def test_upsert_updates_inserts_deletes_and_leaves_the_rest(spark, partitioned, tmp_path):
     untouched = sorted((tmp_path / "part=__HIVE_DEFAULT_PARTITION__").iterdir())
     changes = values(spark, "(1, NULL, 'new', false), (4, 4, 'new', false), (2, 2, '', true)", REMOVED)
