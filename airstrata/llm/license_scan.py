@@ -1,18 +1,19 @@
 """Recognising licence notices by conditional compression.
 
 A block of text that holds a notice compresses far better once the compressor has seen the notice's
-template. Spark cuts out the blocks around licence vocabulary. Each distinct block is compressed with
-every template as a raw zstandard dictionary, and the templates are ranked by the bytes that they save.
+template. Only documents with licence vocabulary leave the JVM. Around each such word, a block of a
+template's own size is compressed with that template as a raw zstandard dictionary, and the templates
+are ranked by the bytes that they save.
 Compression cannot tell version 2 from version 3, so the winners are confirmed word by word.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from difflib import SequenceMatcher
-from functools import lru_cache
+from operator import itemgetter
 
 import pyarrow as pa
 import zstandard
@@ -50,7 +51,7 @@ _NOTICE = (
 def scan_licenses(
     documents: DataFrame,
     templates: Sequence[Template] | None = None,
-    min_saving: float = 0.25,
+    min_saving: float = 0.4,
     min_similarity: float = 0.85,
 ) -> DataFrame:
     """One row per notice: ``doc_id``, ``license``, its place in ``text`` and how it departs from the template.
@@ -71,13 +72,12 @@ def scan_licenses(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = _Matcher(wordings, min_saving, min_similarity)
-        notices_in = lru_cache(maxsize=1024)(matcher.notices_in)
         for batch in batches:
             found = [
                 notice | {"doc_id": doc_id.as_py(), "start": at + notice["start"], "end": at + notice["end"]}
                 for doc_id, text in zip(*batch.columns)
-                for at, block in _blocks(text.as_py(), matcher.margin)
-                for notice in notices_in(block)
+                for at, stretch in _stretches(text.as_py(), matcher.margin)
+                for notice in matcher.notices_in(stretch)
             ]
             yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
@@ -85,12 +85,12 @@ def scan_licenses(
     return texts.where(F.col("text").rlike(CUES)).mapInArrow(scan, schema)
 
 
-def _blocks(text: str, margin: int) -> Iterator[tuple[int, str]]:
-    """The stretches within ``margin`` characters of a cue, each with its place."""
+def _stretches(text: str, margin: int) -> Iterator[tuple[int, str]]:
+    """The parts of the text within ``margin`` characters of a cue, each with its place."""
     start = end = 0
     for cue in re.finditer(CUES, text):
         if cue.start() - margin > end:
-            yield from [(start, text[start:end])] * (end > start)
+            yield start, text[start:end]
             start = cue.start() - margin
         end = cue.end() + margin
     yield start, text[start:end]
@@ -107,78 +107,37 @@ def _spelled(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
 
-@dataclass
 class _Wording:
-    license: str
-    words: list[str]
-    compressor: zstandard.ZstdCompressor
-    #: What the template saves on itself.
-    best_saving: int
-
-
-class _Matcher:
-    def __init__(self, wordings: Sequence[tuple[str, str]], min_saving: float, min_similarity: float) -> None:
-        self.min_saving, self.min_similarity = min_saving, min_similarity
-        self.plain = zstandard.ZstdCompressor(level=_LEVEL)
-        self.wordings = [self._prepare(code, _words(wording)[0]) for code, wording in wordings]
-        # A block reaches from a cue to the end of any notice, with room for comment marks and indents.
-        uncued = [len(stretch) for _, wording in wordings for stretch in re.split(CUES, wording)]
-        self.margin = _MARGIN_CHARS + max(uncued, default=0)
-
-    def _prepare(self, code: str, words: list[str]) -> _Wording:
-        data = _spelled(words)
-        dictionary = zstandard.ZstdCompressionDict(data + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
-        compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
-        return _Wording(code, words, compressor, len(self.plain.compress(data)) - len(compressor.compress(data)))
-
-    def notices_in(self, block: str) -> list[dict]:
-        """The best notices that do not overlap: confirmed ones first, then by rank."""
-        words, places = _words(block)
-        data = _spelled(words)
-        plain_size, found = len(self.plain.compress(data)), []
-        for wording in self.wordings:
-            saved = plain_size - len(wording.compressor.compress(data))
-            if saved >= self.min_saving * wording.best_saving:
-                found += [notice | {"saved_bytes": saved} for notice in self._align(wording, words)]
-        found.sort(key=lambda notice: (not notice["confirmed"], -notice["agreement"], -notice["saved_bytes"]))
-
-        notices, taken = [], set()
-        for notice in found:
-            if taken.isdisjoint(span := range(notice["start"], notice["end"])):
-                taken.update(span)
-                notices.append(notice | {"start": places[span[0]][0], "end": places[span[-1]][1]})
-        return notices
-
-    def _align(self, wording: _Wording, words: list[str]) -> Iterator[dict]:
-        """Compare the wording with each stretch of the block that shares enough of its words."""
-        expected, vocabulary = wording.words, set(wording.words)
-        known = [place for place, word in enumerate(words) if word in vocabulary]
-        needed = int(len(expected) * self.min_similarity / (2 - self.min_similarity))
-        reach, done = int(len(expected) * (2 - self.min_similarity) / self.min_similarity) + 1, 0
-        for first, last in zip(known, known[max(needed - 1, 0) :]):
-            if first < done or last - first >= reach:
-                continue
-            window = words[first : first + 2 * reach]
-            _, seed, _ = longest = SequenceMatcher(None, expected, window, False).find_longest_match()
-            low = first + max(seed - longest.a - (reach - len(expected)), 0)
-            notice = self._compare(wording, words, low, first + seed - longest.a + reach)
-            done = max(notice["end"], first + 1)
-            if notice["similarity"] >= self.min_similarity:
-                yield notice
-
-    @staticmethod
-    def _compare(wording: _Wording, words: list[str], low: int, high: int) -> dict:
-        expected = wording.words
-        *runs, _ = SequenceMatcher(None, expected, words[low:high], False).get_matching_blocks()
+    """A template as words and as a compression dictionary."""
+
+    def __init__(self, code: str, text: str, plain: zstandard.ZstdCompressor) -> None:
+        self.license, self.plain = code, plain
+        self.words, places = _words(text)
+        cues = [cue.span() for cue in re.finditer(CUES, text)]
+        self.cues = [at for at, (start, end) in enumerate(places) if any(a < end and start < b for a, b in cues)]
+        # A dictionary must have at least eight bytes.
+        dictionary = zstandard.ZstdCompressionDict(_spelled(self.words) + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
+        self.primed = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
+        self.best_saving = self.saving(self.words)
+
+    def saving(self, block: Sequence[str]) -> int:
+        """By how many bytes the block compresses better after the template."""
+        data = _spelled(block)
+        return len(self.plain.compress(data)) - len(self.primed.compress(data))
+
+    def compare(self, words: list[str], block: slice) -> dict:
+        """The notice within a block of ``words``, with its extent in words and its exact differences."""
+        expected = self.words
+        *runs, _ = SequenceMatcher(None, expected, words[block], False).get_matching_blocks()
         # The notice extends as far beyond the words that match as the template does.
-        start, end = max(low + runs[0].b - runs[0].a, 0), low + runs[-1].b + len(expected) - runs[-1].a
-        actual = words[start:end]
+        start = max(block.start + runs[0].b - runs[0].a, 0)
+        actual = words[start : block.start + runs[-1].b + len(expected) - runs[-1].a]
         comparison = SequenceMatcher(None, expected, actual, False)
         changes = [(expected[a:b], actual[c:d]) for kind, a, b, c, d in comparison.get_opcodes() if kind != "equal"]
         changed = [word for sides in changes for side in sides for word in side]
         is_denied = not _NEGATIONS.isdisjoint(words[max(start - 1, 0) : start])
         return {
-            "license": wording.license,
+            "license": self.license,
             "start": start,
             "end": start + len(actual),
             "similarity": comparison.ratio(),
@@ -186,3 +145,36 @@ class _Matcher:
             "confirmed": not is_denied and not any(map(_DECISIVE.fullmatch, changed)),
             "differences": [{"expected": " ".join(old), "found": " ".join(new)} for old, new in changes],
         }
+
+
+class _Matcher:
+    def __init__(self, wordings: Sequence[tuple[str, str]], min_saving: float, min_similarity: float) -> None:
+        self.min_saving, self.min_similarity = min_saving, min_similarity
+        self.by_cue: dict[str, list[tuple[_Wording, int]]] = defaultdict(list)
+        plain = zstandard.ZstdCompressor(level=_LEVEL)
+        for wording in (_Wording(code, text, plain) for code, text in wordings):
+            for at in wording.cues:
+                self.by_cue[wording.words[at]].append((wording, at))
+        # From a cue to the far end of any notice, with room for comment marks and indents.
+        uncued = [len(stretch) for _, text in wordings for stretch in re.split(CUES, text)]
+        self.margin = _MARGIN_CHARS + max(uncued, default=0)
+
+    def _blocks(self, words: list[str]) -> Iterator[tuple[_Wording, slice]]:
+        """Each template with the words on which it falls if a cue of both is the same, and some to spare."""
+        starts = ((wording, at - own) for at, word in enumerate(words) for wording, own in self.by_cue.get(word, ()))
+        for wording, start in dict.fromkeys(starts):
+            spare = int(2 * (1 - self.min_similarity) * len(wording.words))
+            yield wording, slice(max(start - spare, 0), start + len(wording.words) + spare)
+
+    def notices_in(self, text: str) -> Iterator[dict]:
+        """The winners that do not overlap. Of two that do, the closer wording stays, then the greater saving."""
+        (words, places), winners, taken = _words(text), [], set()
+        for wording, block in self._blocks(words):
+            if (saved := wording.saving(words[block])) >= self.min_saving * wording.best_saving:
+                notice = wording.compare(words, block)
+                if notice["similarity"] >= self.min_similarity:
+                    winners.append(notice | {"saved_bytes": saved})
+        for notice in sorted(winners, key=itemgetter("confirmed", "agreement", "saved_bytes"), reverse=True):
+            if taken.isdisjoint(span := range(notice["start"], notice["end"])):
+                taken.update(span)
+                yield notice | {"start": places[span[0]][0], "end": places[span[-1]][1]}

@@ -12,7 +12,9 @@ MIT_GRANT = standard_templates()[0].wording
 
 
 def notices(spark, *texts, **options):
-    return sorted(scan_licenses(documents(spark, enumerate(texts)), **options).collect(), key=lambda row: (row.doc_id, row.start))
+    return sorted(
+        scan_licenses(documents(spark, enumerate(texts)), **options).collect(), key=lambda row: (row.doc_id, row.start)
+    )
 
 
 def test_every_template_is_told_from_all_others_inside_a_comment(spark):
@@ -33,6 +35,12 @@ def test_several_notices_in_one_block_are_each_located(spark):
     ]
 
 
+def test_a_long_list_of_notices_loses_and_repeats_none(spark):
+    templates = 2 * standard_templates()
+    found = notices(spark, "\n\n".join(f"{prose(i, 3)}: {wording}" for i, (_, wording) in enumerate(templates)))
+    assert [row.license for row in found] == [code for code, _ in templates]
+
+
 def test_only_harmless_differences_are_confirmed(spark):
     found = notices(
         spark,
