@@ -51,8 +51,10 @@ def shared_pieces(fragments: DataFrame, length: int, anchor_bytes: int, crowd: i
 
     # Addresses travel as one row of arrays per chunk and bucket, at a fraction of the cost of a row each.
     packed = ", ".join("{} ARRAY<{}>".format(*field.split()) for field in f"{_PIECE}, weight INT".split(","))
+    # Sorted, the fragments fall into the same chunks when a lost task is repeated.
     wanted = (
-        fragments.mapInArrow(list_pieces, f"bucket BIGINT, {packed}")
+        fragments.sortWithinPartitions("doc", "origin")
+        .mapInArrow(list_pieces, f"bucket BIGINT, {packed}")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _keep_shared(bucket, crowd), f"{_PIECE}, crowded BOOLEAN")
         .repartition("doc", "origin")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.llm.arrays import chunks_by_bytes, offsets_of, places_in_runs, scramble
-from airstrata.llm.frames import document_key, stash, unwrap, utf8_of, wrap
+from airstrata.llm.frames import broadcast_with_code, document_key, stash, unwrap, utf8_of, wrap
 from airstrata.operators.batches import ship_with_tasks
 from airstrata.operators.lookups import Lookup
 from airstrata.workspace import materialize
@@ -99,7 +99,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, width: int, threshold:
     items = materialize(items.withColumn("serial", F.monotonically_increasing_id())).where("signed.width > 0")
     index = Lookup.of(items.select(F.explode("signed.minima").alias("minimum"), "serial"))
     size_classes = dict(items.groupBy("signed.width").agg(F.sort_array(F.collect_set("signed.block"))).collect())
-    sieve = documents.sparkSession.sparkContext.broadcast(_BloomFilter.of(index.rows))
+    sieve = broadcast_with_code(documents.sparkSession, _BloomFilter.of(index.rows))
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks_by_bytes(batches, "text", _CHUNK_BYTES):

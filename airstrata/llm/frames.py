@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.session import temporary_defaults
@@ -52,6 +54,16 @@ def stash(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_with_code[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object of bounded size together with its class, which executors need not have installed."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def total_bytes(rows: DataFrame, column: str) -> int:
     """The summed size of a text or binary column."""
     return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0

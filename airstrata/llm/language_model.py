@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from airstrata.llm import ppm
 from airstrata.llm.arrays import chunks_by_bytes, joined_bytes
-from airstrata.llm.frames import join_by_hot_key, stash, text_of
+from airstrata.llm.frames import broadcast_with_code, join_by_hot_key, stash, text_of
 from airstrata.operators.batches import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -81,12 +81,13 @@ def score(documents: DataFrame, model: LanguageModel, frequent_entries: int = 1_
     """
     longest = model.trie.where(f"gram >= {256 ** (model.order + 1)}")
     short_words = model.words.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
-    frequent = documents.sparkSession.sparkContext.broadcast(
+    frequent = broadcast_with_code(
+        documents.sparkSession,
         _Frequent(
             model.order,
             _most_frequent(longest, frequent_entries).select("gram", "log_prob").toArrow(),
             _most_frequent(short_words, frequent_entries).toArrow(),
-        )
+        ),
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,9 @@ PLAIN, ARTICLE, FURNITURE = range(3)
 
 # Kinds of HTML elements.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _TEXT_BLOCKS = set("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary td th tr".split())
 _CONTAINERS = set(
     """article aside blockquote center details dialog div dl fieldset figure footer form header hgroup main menu

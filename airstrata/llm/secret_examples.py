@@ -72,7 +72,11 @@ def starter_findings(spark: SparkSession, count: int = 6_000, seed: int = 0) ->
         return F.split(F.lit("\n".join(choices)), "\n")[number]
 
     cases = [
-        F.struct(pick(shapes, "shape").alias("shape"), pick(around, "around").alias("around"), F.lit(label).alias("is_secret"))
+        F.struct(
+            pick(shapes, "shape").alias("shape"),
+            pick(around, "around").alias("around"),
+            F.lit(label).alias("is_secret"),
+        )
         for shapes, around, label in _CASES
     ]
     base64 = F.regexp_replace(F.base64(F.unhex("hex")), r"\s|=", "")

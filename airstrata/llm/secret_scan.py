@@ -111,8 +111,8 @@ def scan_secrets(
 
     Places count characters of ``text`` from 0. The candidates themselves are not returned.
 
-    A null text has no candidates, and a null path says nothing. Every row is scanned on its own, also if
-    its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
+    A null text has no candidates, and a null or missing path says nothing. Every row is scanned on its own,
+    also if its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     judged = _judged(documents, forest, path_column).withColumn("serial", F.monotonically_increasing_id())
     sizes = {name: F.transform(name, lambda part: F.length(part).cast("bigint")) for name in ("candidates", "gaps")}
@@ -155,7 +155,8 @@ def redact_secrets(
 
 def _judged(documents: DataFrame, forest: Forest, path_column: str) -> DataFrame:
     """Each ``row`` with its ``candidates``, their ``probabilities``, and if it has any, the ``gaps`` around."""
-    found = wrap(documents, candidates=F.regexp_extract_all(text_of(), F.lit(CANDIDATE), 0), path=text_of(path_column))
+    path = text_of(path_column) if path_column in documents.columns else F.lit("")
+    found = wrap(documents, candidates=F.regexp_extract_all(text_of(), F.lit(CANDIDATE), 0), path=path)
     gaps = F.col("gaps")
     features = F.transform("candidates", lambda each, at: describe(each, gaps[at], gaps[at + 1], F.col("path")))
     return (

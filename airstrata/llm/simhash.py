@@ -135,6 +135,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, cell_size:
             left, right = nodes[left], nodes[right]
             is_link = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
             _unite(roots, left[is_link], right[is_link])
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
         linked = np.flatnonzero(roots != np.arange(len(values)))
         return pa.table({"src": values[linked], "dst": values[roots[linked]]})
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airstrata.llm.arrays import chunks_by_bytes, offsets_of, places_in_runs
-from airstrata.llm.frames import text_of
+from airstrata.llm.frames import broadcast_with_code, text_of
 from airstrata.operators.batches import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -46,7 +46,7 @@ def tokenize_in_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker keeps a broadcast value between tasks, and with it the words that it has learned.
-    encoder = documents.sparkSession.sparkContext.broadcast((_WordEncoder if by_word else _TextEncoder)(tokenizer))
+    encoder = broadcast_with_code(documents.sparkSession, (_WordEncoder if by_word else _TextEncoder)(tokenizer))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -33,7 +33,9 @@ def test_neither_case_punctuation_nor_distance_hides_an_item(spark):
     words = prose(0, 60).replace("ß", "s").split()
     disguised = "“" + ",\n".join(words).upper() + "”"
     scattered = " ".join([*words[:30], prose(1, 20_000), *words[30:]])
-    found = find_contamination(documents(spark, [(1, disguised), (2, scattered)]), benchmark(spark, [(9, " ".join(words))]))
+    found = find_contamination(
+        documents(spark, [(1, disguised), (2, scattered)]), benchmark(spark, [(9, " ".join(words))])
+    )
     assert sorted(found.collect()) == [(1, 9, 1.0), (2, 9, 52 / 56)]
 
 

@@ -32,7 +32,9 @@ def test_odd_rows_score_as_by_brute_force_however_little_is_broadcast(spark, ord
 def test_the_probabilities_after_any_context_sum_to_one(spark):
     model = train(documents(spark, enumerate(TRAINING)), 2)
     contexts = ", ".join(f"{int.from_bytes(b'\x01' + context)}L" for context in (b"ab", b"zb", b"zz"))
-    grams = spark.range(256).selectExpr("id", f"explode(array({contexts})) AS context").selectExpr("context * 256 + id AS gram")
+    grams = spark.range(256).selectExpr(
+        "id", f"explode(array({contexts})) AS context"
+    ).selectExpr("context * 256 + id AS gram")
     chances = ppm.predict(grams, model.trie, 2).selectExpr("gram DIV 256 AS context", "pow(10, log_prob) AS chance")
     assert [total for _, total in chances.groupBy("context").sum("chance").collect()] == pytest.approx([1, 1, 1])
 
@@ -45,5 +47,7 @@ def test_unseen_text_of_the_same_language_is_cheaper_than_its_reverse(spark):
 
 def test_empty_tables(spark):
     model = train(documents(spark, []))
-    assert score(documents(spark, [(1, "a b")]), model).collect() == [pytest.approx((1, 3, 0, 0, -4 * math.log10(256), 3))]
+    assert score(documents(spark, [(1, "a b")]), model).collect() == [
+        pytest.approx((1, 3, 0, 0, -4 * math.log10(256), 3))
+    ]
     assert score(documents(spark, []), model).collect() == []

@@ -71,7 +71,9 @@ def best_fit_decreasing(lengths, capacity):
 
 
 def test_groups_with_a_third_of_equal_lengths_are_close_to_one_global_best_fit(spark):
-    pieces = spark.range(9_000).selectExpr("id AS doc_id", "0 AS piece", "if(id % 3 = 0, 70, 1 + pmod(hash(id), 200)) AS length")
+    pieces = spark.range(9_000).selectExpr(
+        "id AS doc_id", "0 AS piece", "if(id % 3 = 0, 70, 1 + pmod(hash(id), 200)) AS length"
+    )
     rows = pack_pieces(pieces, 256, pieces_per_group=3_000).collect()
     assert len(rows) == 9_000
     assert count_gapless_sequences(rows, 256) <= 1.02 * best_fit_decreasing([row.length for row in rows], 256)

@@ -17,7 +17,9 @@ LEAKY = f'{prose(5)} token = "{TOKEN}" and on'
 @pytest.fixture(scope="module")
 def planted_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("planted")
-    texts = [prose(0, 3_000), prose(0, 3_000) + " more", "too short", f"{prose(3)} {prose(7, 30)}", prose(4), LEAKY, None]
+    texts = [
+        prose(0, 3_000), prose(0, 3_000) + " more", "too short", f"{prose(3)} {prose(7, 30)}", prose(4), LEAKY, None
+    ]
     rows = [{"doc_id": i, "text": text} for i, text in enumerate(texts)]
     pq.write_table(arrow_table(rows, corpus.DOCUMENTS), folder / "documents.parquet")
     pq.write_table(arrow_table([{"item_id": 0, "text": prose(7, 30)}], corpus.BENCHMARK), folder / "benchmark.parquet")

@@ -49,15 +49,23 @@ def test_secrets_are_located_and_look_alikes_are_cleared(spark, forest):
 
 def test_held_out_findings_are_judged_well(spark, forest):
     held_out = starter_findings(spark, 1_200, seed=1).select(
-        F.col("is_secret").cast("bigint").alias("doc_id"), F.concat("before", "candidate", "after").alias("text"), "path"
+        F.col("is_secret").cast("bigint").alias("doc_id"), F.concat(
+            "before", "candidate", "after"
+        ).alias("text"), "path"
+    )
+    flagged = dict(
+        scan_secrets(held_out, forest, path_column="path").where("is_secret").groupBy("doc_id").count().collect()
     )
-    flagged = dict(scan_secrets(held_out, forest, path_column="path").where("is_secret").groupBy("doc_id").count().collect())
     assert flagged[1] >= 0.95 * 600 and flagged.get(0, 0) <= 0.02 * 600
 
 
 def test_the_labels_decide_what_is_a_secret(spark):
     findings = spark.range(40).selectExpr(
-        f"'{HEX}' AS candidate", "NULL AS before", "'' AS after", "if(id % 2 = 0, '.env', 'tests/a') AS path", "id % 2 = 0 AS is_secret"
+        f"'{HEX}' AS candidate",
+        "NULL AS before",
+        "'' AS after",
+        "if(id % 2 = 0, '.env', 'tests/a') AS path",
+        "id % 2 = 0 AS is_secret",
     )
     forest = train_filter(findings, trees=1)
     scanned = findings.selectExpr("bigint(is_secret) AS doc_id", "candidate AS text", "path AS source")
@@ -75,7 +83,9 @@ def test_redaction_changes_nothing_else_even_in_odd_rows(spark, forest):
     assert unordered(redacted.select("doc_id", "text").collect()) == unordered(expected)
     assert redacted.dtypes == given.dtypes and redacted.where("n_chars <> length(text)").isEmpty()
     assert_own_columns_survive(redacted)
-    assert unordered(scan_secrets(given, forest).where("is_secret").select("doc_id").collect()) == [(20,), (20,), (None,)]
+    assert unordered(
+        scan_secrets(given, forest).where("is_secret").select("doc_id").collect()
+    ) == [(20,), (20,), (None,)]
 
 
 def test_an_empty_table_gives_no_rows(spark, forest):

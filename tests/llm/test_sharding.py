@@ -23,7 +23,9 @@ def test_draws_follow_the_hypergeometric_law(spark, good, total, draws):
     urn, trials = [F.lit(number).cast("bigint") for number in (good, total, draws)], 4_000
     seen = dict(spark.range(trials).groupBy(hypergeometric(*urn, F.col("id"))).count().collect())
     for outcome in range(draws + 1):
-        expected = trials * math.comb(good, outcome) * math.comb(total - good, draws - outcome) / math.comb(total, draws)
+        expected = trials * math.comb(good, outcome) * math.comb(
+            total - good, draws - outcome
+        ) / math.comb(total, draws)
         assert abs(seen.get(outcome, 0) - expected) <= 5 * math.sqrt(expected) + (expected > 0)
 
 

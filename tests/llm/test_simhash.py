@@ -46,7 +46,9 @@ def test_chains_and_a_dense_cluster_equal_brute_force(spark, distance, cell_size
     values |= {0x5555555555555555, signed(0xAAAAAAAAAAAAAAAA)}
     rows = fingerprints(spark, values)
     found = connected_components(rows.toDF("node"), link_fingerprints(rows, distance, cell_size))
-    assert dict(found.collect()) == {value: min(group) for value, group in brute_force.classes(values, distance).items()}
+    assert dict(found.collect()) == {
+        value: min(group) for value, group in brute_force.classes(values, distance).items()
+    }
 
 
 def test_odd_rows(spark):
@@ -54,7 +56,9 @@ def test_odd_rows(spark):
 
 
 def test_one_row_of_each_class_stays(spark):
-    near_copy = odd_documents(spark).where("doc_id = 6").withColumns({"doc_id": F.lit(60), "text": F.concat("text", F.lit(" more"))})
+    near_copy = odd_documents(spark).where("doc_id = 6").withColumns(
+        {"doc_id": F.lit(60), "text": F.concat("text", F.lit(" more"))}
+    )
     kept = drop_near_duplicates(odd_documents(spark).union(near_copy))
     assert unordered(kept.select("doc_id").collect()) == unordered((i,) for i in (1, 3, 6, 7, 8, 8, None, -(2**63)))
     assert kept.where("doc_id IS NULL").first().text == prose(10)

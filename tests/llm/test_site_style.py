@@ -41,8 +41,10 @@ def test_a_site_of_copies_keeps_its_article(spark):
 
 def test_markup_on_pages_that_are_alone_on_their_sites(spark):
     cases = {
-        """<title>T</title><script>x="</p><p>no"</script><style>p{}</style><header>Site</header><nav><a href=/>Home</a></nav>
-        <div class="cookie-notice">Cookies</div><main><article class="tag-social"><header><h1>Fish &amp; chips</h1></header>
+        """<title>T</title><script>x="</p><p>no"</script><style>p{}</style>
+        <header>Site</header><nav><a href=/>Home</a></nav>
+        <div class="cookie-notice">Cookies</div>
+        <main><article class="tag-social"><header><h1>Fish &amp; chips</h1></header>
         <p>One\n\t <b>bo</b>ld<br>line&#33;<p><b>Open<div class=ad>Buy</div><ul><li>a<li>b &lt;c&gt;</ul><!-- hidden -->
         <form>Search</form><p hidden>no</p>Tail<footer>By us</footer></article>
         <section id=comments><article><p>First!</p></article></section></main><aside>More</aside>""": (

@@ -39,12 +39,16 @@ def test_the_transform_and_prefixes_equal_those_of_the_sorted_suffixes(strings):
 
 def test_a_repeat_needs_a_hundred_bytes_within_one_document(spark):
     passage = prose(0).encode("ascii", "ignore").decode()
-    rows = [(5, f"<{passage[:100]}>"), (4, passage), (6, f"[{passage[1:100]}]"), (7, passage[:60]), (8, passage[60:120])]
+    rows = [
+        (5, f"<{passage[:100]}>"), (4, passage), (6, f"[{passage[1:100]}]"), (7, passage[:60]), (8, passage[60:120])
+    ]
     found = {row.doc_id: list(map(tuple, row.removed)) for row in remove_repeats(documents(spark, rows)).collect()}
     assert found == {4: [], 5: [(1, 101)], 6: [], 7: [], 8: []}
 
 
-@pytest.mark.parametrize(("length", "options"), [(100, {}), (100, {"collection_size": 20}), (9, {"columns_per_pass": 25})])
+@pytest.mark.parametrize(
+    ("length", "options"), [(100, {}), (100, {"collection_size": 20}), (9, {"columns_per_pass": 25})]
+)
 def test_copies_periods_and_a_common_phrase_equal_brute_force(spark, length, options):
     rng, phrase, source = random.Random(4), prose(1, 12), prose(2, 600)
     texts = [prose(i, 15) + phrase + prose(i % 9, 15) for i in range(100, 250)] + [source[:700]] * 80
@@ -56,7 +60,10 @@ def test_copies_periods_and_a_common_phrase_equal_brute_force(spark, length, opt
 
 
 def test_a_text_that_repeats_only_itself_once_is_found(spark):
-    rows = [(period, (prose(period).encode("ascii", "ignore")[:period] * 99)[: 100 + period].decode()) for period in range(8, 110)]
+    rows = [
+        (period, (prose(period).encode("ascii", "ignore")[:period] * 99)[: 100 + period].decode())
+        for period in range(8, 110)
+    ]
     assert_exact(remove_repeats(documents(spark, rows)), rows, 100)
 
 

@@ -71,21 +71,27 @@ def test_packing_is_close_to_the_lower_bound(spark, sample_dir, texts):
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
-    judged = queries.quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    judged = queries.quality_verdicts(spark, sample_dir).join(
+        spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id"
+    )
     assert judged.where("kept AND (base_failed OR quality = 0)").isEmpty()
     assert judged.where("NOT kept AND NOT base_failed AND quality = 1 AND toxic = 0").isEmpty()
 
 
 def test_exactly_the_assigned_tokens_are_secrets(spark, sample_dir, texts):
     found = queries.secret_findings(spark, sample_dir).where("is_secret").select("doc_id", "start")
-    assert sorted(found.collect()) == [(i, each.end()) for i, text in texts for each in re.finditer('(?i)token = "', text)]
+    assert sorted(found.collect()) == [
+        (i, each.end()) for i, text in texts for each in re.finditer('(?i)token = "', text)
+    ]
 
 
 def test_every_licence_line_is_confirmed(spark, sample_dir, texts):
     codes = {"GNU": "GPL-3.0", "MIT L": "MIT", "Apache": "Apache-2.0", "BY-NC": "CC-BY-NC-4.0"}
     codes["rights reserved"] = "LicenseRef-All-Rights-Reserved"
     found = queries.license_findings(spark, sample_dir).select("doc_id", "license", "confirmed")
-    assert set(found.collect()) == {(i, code, True) for i, text in texts for word, code in codes.items() if word in text}
+    assert set(found.collect()) == {
+        (i, code, True) for i, text in texts for word, code in codes.items() if word in text
+    }
 
 
 def test_page_texts_are_the_articles(spark, sample_dir):
