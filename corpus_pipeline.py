@@ -12,7 +12,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airstrata.llm import corpus
 from airstrata.llm.decontamination import drop_contaminated
