@@ -46,13 +46,14 @@ def predict_arrivals(silver: DataFrame, airfields: DataFrame, cut: int, candidat
 
     stretch = F.concat_ws(" ", F.lit("stretch"), flight_phase(), _octave(F.col("distance_km"), 1))
     direct_seconds = 1000 * F.col("distance_km") / clamp(F.coalesce(finite("velocity"), F.lit(_TYPICAL_SPEED)), 30, 400)
+    delay = F.when(is_right, F.try_divide("remaining_seconds", direct_seconds))
     learned = (
         options.where(is_past)
         .withColumn("clue", F.explode(F.array_append("clues", stretch)))
         .groupBy("clue")
         .agg(
             F.log((F.count_if(is_right) + 1) / (F.count("*") / candidates + 1)).alias("log_odds"),
-            F.percentile_approx(F.when(is_right, F.try_divide("remaining_seconds", direct_seconds)), 0.5, 100).alias("delay"),
+            F.percentile_approx(delay, 0.5, 100).alias("delay"),
         )
     )
     # There are a few hundred clues at most, since every measure is binned on a bounded scale.
@@ -72,7 +73,8 @@ def predict_arrivals(silver: DataFrame, airfields: DataFrame, cut: int, candidat
 
 def _options(examples: DataFrame, airfields: DataFrame, past_trips: DataFrame, count: int) -> DataFrame:
     """Each example with each of its nearest airfields: the ``target``, its ``visits``, and the ``origin``."""
-    visits = past_trips.selectExpr("explode(array(origin_id, destination_id)) AS airfield_id").groupBy("airfield_id").count()
+    ends = past_trips.selectExpr("explode(array(origin_id, destination_id)) AS airfield_id")
+    visits = ends.groupBy("airfield_id").count()
     position = F.struct("latitude", "longitude")
     origins = Lookup.of(airfields.select(F.col("airfield_id").alias("origin_id"), position.alias("origin")))
     targets = airfields.join(visits, "airfield_id", "left").select(

@@ -34,7 +34,9 @@ def labelled_examples(silver: DataFrame, horizon: int) -> DataFrame:
     time = F.col("time_position")
     slot = floor_div(time, horizon).alias("slot")
     # What follows within the horizon lies in a report's own slot or the next, and two times decide it.
-    grounded = silver.where("on_ground").groupBy("icao24", slot).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    grounded = silver.where("on_ground").groupBy("icao24", slot).agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
+    )
     ahead = grounded.selectExpr("icao24", "stack(2, slot, last, slot - 1, first) AS (slot, time)")
     ahead = Lookup.of(ahead.groupBy("icao24", "slot").agg(F.collect_list("time").alias("grounded_at")))
     landed = F.exists("grounded_at", lambda then: (then - time).between(1, horizon))

@@ -106,7 +106,8 @@ class Timeline:
         """
         break_count = _as_count(breaks)
         window, is_real = self._sliced_in_order(), F.col("_stands_for") == "itself"
-        so_far, current = window.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.when(is_real, F.col("_row"))
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        current = F.when(is_real, F.col("_row"))
         # The stand-ins cut a slice into parts, which have seams like those between slices.
         local = (
             self._sliced(rows, self.slice_length(rows))

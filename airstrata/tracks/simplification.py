@@ -60,7 +60,9 @@ def _split_long_pieces(points: DataFrame, tolerance: float, piece_rows: int) ->
     row_no, fix, short = F.col("row_no"), F.struct("row_no", "latitude", "longitude"), []
     for splits in itertools.count():
         points = materialize(points)
-        arcs = points.groupBy(*_PIECE).agg(F.min(fix).alias("start"), F.max(fix).alias("end"), F.count("*").alias("rows"))
+        arcs = points.groupBy(*_PIECE).agg(
+            F.min(fix).alias("start"), F.max(fix).alias("end"), F.count("*").alias("rows")
+        )
         long = Lookup.of(arcs.where(F.col("rows") > piece_rows))
         if not long.size:
             return reduce(DataFrame.unionByName, short, points)

@@ -42,14 +42,21 @@ def hop(second, seconds, origin, destination, **changes):
 def test_rollup_weights_its_means_and_ignores_nan(expect):
     rows = [*series("velocity", [250.0, 251.0, NAN]), report(99, velocity=99.0, origin_country=None)]
     expected = [("all", None, 4, 1, 200), ("day", None, 4, 1, 200)]
-    expected += [(grain, *row) for grain in ("country", "country_day") for row in [("Testland", 3, 1, 250.5), (None, 1, 0, 99)]]
+    expected += [
+        (grain, *row) for grain in ("country", "country_day") for row in [("Testland", 3, 1, 250.5), (None, 1, 0, 99)]
+    ]
     expect("traffic_rollup", "grain origin_country total_flights fast_flights avg_velocity", expected, rows)
 
 
 def test_airborne_statistics_leave_out_the_ground_and_impossible_speeds(expect):
     rows = series("vertical_rate", [3.0, 6.0, None], velocity=5.0, baro_altitude=10_001.0)
     rows += [report(icao24=B, on_ground=None), report(icao24=C, velocity=0.0, baro_altitude=10_000.0)]
-    expect("airborne_hourly_stats", "reports aircraft high_aircraft avg_horizontal_speed unusable_speeds", [(4, 2, 1, 2, 2)], rows)
+    expect(
+        "airborne_hourly_stats",
+        "reports aircraft high_aircraft avg_horizontal_speed unusable_speeds",
+        [(4, 2, 1, 2, 2)],
+        rows,
+    )
 
 
 def test_top_countries_break_ties_by_reports_and_then_by_code_point(expect):
@@ -65,7 +72,10 @@ def test_the_trend_counts_an_empty_hour_as_zero(expect):
 
 
 def test_the_top_band_takes_everything_higher_and_the_median_is_the_lower(expect):
-    rows = [*series("velocity", [1.0, 4.0, NAN], baro_altitude=99_000.0), report(99, baro_altitude=15_000.0, vertical_rate=NAN)]
+    rows = [
+        *series("velocity", [1.0, 4.0, NAN], baro_altitude=99_000.0),
+        report(99, baro_altitude=15_000.0, vertical_rate=NAN),
+    ]
     expected = [(15_000, "level", 0.75, 1), (15_000, "climbing", 0.25, 200)]
     expect("altitude_band_profile", "band flight_phase band_share median_velocity", expected, rows)
 
@@ -86,13 +96,21 @@ def test_legs_that_share_only_one_second_are_concurrent(expect):
 
 
 def test_a_callsign_conflict_needs_two_addresses_in_one_clock_minute(expect):
-    rows = [report(0), report(59, icao24=A.upper()), report(60, icao24=B), report(120), report(179, icao24=C, callsign="tst1")]
+    rows = [
+        report(0),
+        report(59, icao24=A.upper()),
+        report(60, icao24=B),
+        report(120),
+        report(179, icao24=C, callsign="tst1"),
+    ]
     expect("callsign_conflicts", "conflict_minutes first_minute addresses", [(1, T + 120, f"{A},{C}")], rows)
 
 
 def test_a_leg_survives_900_seconds_and_skips_a_jump(expect):
     rows = [report(0, callsign="  "), report(900, latitude=51.0), report(901, latitude=0.0), report(1802)]
-    expect("flight_legs", "leg_no reports callsign distance_km", [(1, 3, "TST1", KM_PER_DEGREE), (2, 1, "TST1", 0)], rows)
+    expect(
+        "flight_legs", "leg_no reports callsign distance_km", [(1, 3, "TST1", KM_PER_DEGREE), (2, 1, "TST1", 0)], rows
+    )
 
 
 def test_phase_segments_at_the_edges_of_level_flight(expect):
@@ -128,12 +146,16 @@ def test_a_replay_shows_a_report_only_once_it_was_stored(expect):
 
 
 def test_a_hold_is_a_full_circle_in_one_direction(expect):
-    rows = series("true_track", [0.0, 240.0, 120.0, 0.4], step=120) + series("true_track", [0.0, 120.0, 240.0, 359.0], icao24=B)
+    rows = series("true_track", [0.0, 240.0, 120.0, 0.4], step=120) + series(
+        "true_track", [0.0, 120.0, 240.0, 359.0], icao24=B
+    )
     expect("holding_patterns", "icao24 direction turned_degrees", [(A, "left", 360)], rows)
 
 
 def test_usage_is_split_at_midnight(expect):
-    rows = [report(-100), report(50), report(60, on_ground=True), report(960, on_ground=True), report(1861, on_ground=True)]
+    rows = [
+        report(-100), report(50), report(60, on_ground=True), report(960, on_ground=True), report(1861, on_ground=True)
+    ]
     expect("aircraft_daily_usage", "date airborne_seconds ground_seconds", [(EVE, 100, 0), (DAY, 50, 900)], rows)
 
 
@@ -148,7 +170,9 @@ def test_encounters_at_the_limits_of_time_and_height(expect):
 
 
 def test_movements_skip_unknown_states_and_take_the_least_id(expect):
-    rows = [*series("on_ground", [True, None, False], step=150), report(600, on_ground=True, latitude=50.05), report(901)]
+    rows = [
+        *series("on_ground", [True, None, False], step=150), report(600, on_ground=True, latitude=50.05), report(901)
+    ]
     expect("airfield_movements", "movement airfield_id", [("takeoff", 1), ("landing", None)], rows, airfields=FIELDS)
 
 
@@ -187,13 +211,26 @@ def test_a_receiver_that_is_listed_twice_heard_a_report_alone(expect):
 
 def test_receivers_are_linked_through_chains(expect):
     expected = [(1, 1, 3, 1), (2, 1, 3, 1), (3, 1, 3, 2), (9, 9, 1, 0)]
-    expect("receiver_networks", "receiver_id network_id network_size neighbours", expected, series("sensors", [[3, 1], [2, 3], [9, 9]]))
+    expect(
+        "receiver_networks",
+        "receiver_id network_id network_size neighbours",
+        expected,
+        series("sensors", [[3, 1], [2, 3], [9, 9]]),
+    )
 
 
 def test_dense_cells_that_touch_at_a_corner_are_one_site(expect):
     cells = [0, 0, 0, 1, 1, 1, 2, 2]
-    rows = [report(i, on_ground=True, latitude=50 + cell / 128, longitude=10 + cell / 128) for i, cell in enumerate(cells)]
-    expect("ground_site_clusters", "cell_lat cell_lon cells reports listed", [(6400, 1280, 2, 6, True)], rows, airfields=FIELDS)
+    rows = [
+        report(i, on_ground=True, latitude=50 + cell / 128, longitude=10 + cell / 128) for i, cell in enumerate(cells)
+    ]
+    expect(
+        "ground_site_clusters",
+        "cell_lat cell_lon cells reports listed",
+        [(6400, 1280, 2, 6, True)],
+        rows,
+        airfields=FIELDS,
+    )
 
 
 def test_the_funnel_counts_a_row_under_its_first_fault(expect):
@@ -211,7 +248,13 @@ def test_copies_conflict_in_the_order_of_a_list_but_not_in_nan(expect):
 def test_reconciliation_matches_null_keys(expect):
     same = report(0, last_contact=None, velocity=NAN)
     bronze, silver = [same, report(1), report(2), report(4, latitude=None)], [same, report(1, squawk=None), report(3)]
-    expect("layer_reconciliation", "only_bronze only_silver agreeing differing", [(1, 1, 1, 1)], silver, bronze_reports=bronze)
+    expect(
+        "layer_reconciliation",
+        "only_bronze only_silver agreeing differing",
+        [(1, 1, 1, 1)],
+        silver,
+        bronze_reports=bronze,
+    )
 
 
 def test_the_profile_counts_both_zeros_as_one_value(spark, tmp_path):
@@ -233,7 +276,11 @@ def test_an_outage_ends_with_the_next_reply_that_has_states(expect):
 
 def test_churn_compares_with_the_last_good_reply(expect):
     still = vector(last_contact=None)
-    replies = [poll(1, [still, vector(icao24=B)]), poll(2, status=500), poll(3, [still, vector(icao24=B.upper()), vector(icao24=None)])]
+    replies = [
+        poll(1, [still, vector(icao24=B)]),
+        poll(2, status=500),
+        poll(3, [still, vector(icao24=B.upper()), vector(icao24=None)]),
+    ]
     expected = [(None, 2, 2, 0, 0), (1, 2, 1, 1, 1)]
     expect("snapshot_churn", "previous_poll_id aircraft appeared vanished repeated", expected, polls=replies)
 

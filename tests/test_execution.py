@@ -101,7 +101,9 @@ def test_one_aircraft_with_all_reports_is_spread_over_the_tasks(spark, setting):
 @pytest.mark.parametrize("stuck_at", [0, 50_000, 10**12])
 def test_a_position_time_that_stands_still_is_spread_over_the_tasks(spark, setting, stuck_at):
     setting("spark.sql.adaptive.enabled", False)
-    reports = spark.range(100_000).selectExpr("'abc001' AS icao24", f"{stuck_at}L AS time_position", "id AS last_contact")
+    reports = spark.range(100_000).selectExpr(
+        "'abc001' AS icao24", f"{stuck_at}L AS time_position", "id AS last_contact"
+    )
     for linked in TRACK.steps(reports, 900), TRACK.chain(reports):
         assert linked.where("previous.last_contact = last_contact - 1").count() == 99_999
         assert largest_partition_share(linked.where("previous IS NOT NULL")) < 0.34

@@ -70,7 +70,11 @@ def test_an_address_that_three_fixed_transmitters_share_keeps_every_corner(spark
 @pytest.mark.parametrize(("latitude", "kept"), [("50.0D", [0, 49_999]), ("if(id = 777, 51.0D, 50)", [0, 777, 49_999])])
 def test_a_long_leg_keeps_no_more_than_it_needs(spark, latitude, kept):
     reports = spark.range(50_000).selectExpr(
-        "'abc001' AS icao24", "id AS time_position", "id AS last_contact", f"{latitude} AS latitude", "9.0D AS longitude"
+        "'abc001' AS icao24",
+        "id AS time_position",
+        "id AS last_contact",
+        f"{latitude} AS latitude",
+        "9.0D AS longitude",
     )
     assert sorted(row.time_position for row in simplify(reports).collect()) == kept
 
