@@ -116,12 +116,15 @@ def scan_secrets(
     """
     judged = _judged(documents, forest, path_column).withColumn("serial", F.monotonically_increasing_id())
     sizes = {name: F.transform(name, lambda part: F.length(part).cast("bigint")) for name in ("candidates", "gaps")}
-    each = judged.withColumns(sizes).select(
-        "row.doc_id", "serial", F.posexplode(F.arrays_zip("candidates", "gaps", "probabilities"))
+    measured = judged.withColumns(sizes).withColumn("route", F.xxhash64("row.doc_id", "gaps"))
+    each = measured.select(
+        "row.doc_id", "route", "serial", F.posexplode(F.arrays_zip("candidates", "gaps", "probabilities"))
     )
     length, probability = F.col("col.candidates"), F.col("col.probabilities")
-    end = F.sum(F.col("col.gaps") + length).over(Window.partitionBy("serial").orderBy("pos"))
-    return each.where(length.isNotNull()).select(
+    # A repeated task may number its rows differently, so the numbers must not decide where they go.
+    candidates = each.where(length.isNotNull()).repartition("route")
+    end = F.sum(F.col("col.gaps") + length).over(Window.partitionBy("route", "serial").orderBy("pos"))
+    return candidates.select(
         "doc_id",
         (end - length).alias("start"),
         length.alias("length"),
