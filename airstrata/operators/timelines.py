@@ -54,24 +54,18 @@ class Timeline:
     slice_seconds: int | None = None
     contact: str | None = None
 
-    def slices(self) -> WindowSpec:
-        """The unordered window over one key's slice, for rows from :meth:`with_margins`."""
-        return Window.partitionBy(*self.keys, "slice")
-
     def in_order(self) -> WindowSpec:
-        """:meth:`slices`, in the order of the timeline."""
-        return self.slices().orderBy(self.time, *self.ties)
+        """One key's slice in the order of the timeline, for rows from :meth:`with_margins`."""
+        return Window.partitionBy(*self.keys, "slice").orderBy(self.time, *self.ties)
 
-    def with_margins(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-        """Put rows in slices that also hold copies of the rows just before and after them.
+    def with_margins(self, rows: DataFrame, before: int, after: int) -> DataFrame:
+        """Give rows a ``slice`` that also holds copies of the rows just before and after it.
 
-        Adds ``slice``, and ``is_own``, which is false for the copies. This makes no piles, so pass few
-        rows per second.
+        This makes no piles, so pass few rows per second.
         """
         time, length = F.col(self.time), self.slice_length(rows, margins=before + after)
         reached = F.sequence(_slice_of(time - after, length), _slice_of(time + before, length))
-        sliced = rows.withColumn("slice", F.explode(reached))
-        return sliced.withColumn("is_own", F.col("slice") == _slice_of(time, length))
+        return rows.withColumn("slice", F.explode(reached))
 
     def steps(self, rows: DataFrame, max_gap: int, last_per_second: bool = False) -> DataFrame:
         """Add ``previous``: the row before as a struct, if it is at most ``max_gap`` seconds old.

@@ -57,13 +57,16 @@ def _erase(spark: SparkSession, table: Table, blocked: Lookup) -> int:
     stored = table.read(spark)
     erased, remaining = _listed(stored, blocked), _listed(stored, blocked, "anti")
     count = erased.count()
-    if table.keeps_previous_files(spark) or (count and not table.partition_by):
+    if count and table.partition_by and not table.keeps_previous_files(spark):
+        touched = table.partitions_of(erased)
+        kept = materialize(remaining.where(table.in_partitions(touched)))
+        # A partition that lost all its rows would only be set aside.
+        if table.partitions_of(kept) == touched:
+            table.replace_partitions(kept)
+            return count
+    if count or table.keeps_previous_files(spark):
         copy = Table(run_folder(spark, "erasure"), remaining.schema)
         copy.write(remaining)
         log.info("Until %s is whole again, its remaining rows are safe in %s", table.path, copy.path)
         table.purge_and_rewrite(copy.read(spark))
-    elif count:
-        touched = table.partitions_of(erased)
-        kept = materialize(remaining.where(table.in_partitions(touched)))
-        table.replace_partitions(kept, emptied=touched - table.partitions_of(kept))
     return count

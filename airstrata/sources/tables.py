@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
@@ -156,8 +156,8 @@ class Table:
         """Replace the whole table by ``rows``, which may be read from it; returns their number.
 
         Readers keep the old rows until all new ones are written, and a failed write changes nothing.
-        Partitions are then exchanged one by one, and those that ``rows`` lacks are emptied. Without
-        partitions, or if the layout changes, the old files are set aside in the folder ``_previous``.
+        Spark then exchanges the partitions one by one. Those that ``rows`` lacks are set aside in the
+        folder ``_previous``, as are all old files if there are no partitions or the layout changes.
         """
         spark = rows.sparkSession
         if storage.is_file(spark, self.path):
@@ -167,7 +167,7 @@ class Table:
         stored = set(self._stored_partitions(spark))
         with self._next_version(spark):
             written, filled = self._save(rows, "overwrite", "dynamic")
-        self._empty_partitions(rows, stored - filled)
+        self._set_aside(spark, map(self._folder, stored - filled))
         return written
 
     def purge_and_rewrite(self, rows: DataFrame) -> int:
@@ -207,30 +207,28 @@ class Table:
     def replace_partitions(self, rows: DataFrame, emptied: Collection[Partition] = ()) -> int:
         """Replace the partitions in which ``rows`` belong, and return the number of rows.
 
-        The partitions in ``emptied`` are left without rows. All others stay as they are stored.
+        The partitions in ``emptied`` are set aside. All others stay as they are stored.
         """
         with self._next_version(rows.sparkSession):
             written, _ = self._save(rows, "overwrite", "dynamic")
-        self._empty_partitions(rows, emptied)
+        self._set_aside(rows.sparkSession, map(self._folder, emptied))
         return written
 
-    def _empty_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        for partition in partitions:
-            # Partitioned, a write of no rows makes no file.
-            writer = rows.limit(0).write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
-            writer.save(self._folder(partition), format=self.file_format, mode="overwrite")
+    def _set_aside(self, spark: SparkSession, entries: Iterable[str]) -> None:
+        """Take files or folders out of the readers' sight, keeping them for whoever needs a way back."""
+        aside = f"{self.path}/{_PREVIOUS}/before-{self.version(spark)}"
+        for entry in entries:
+            if storage.exists(spark, f"{self.path}/{entry}"):
+                storage.make_folder(spark, f"{aside}/{entry}".rpartition("/")[0])
+                storage.move(spark, f"{self.path}/{entry}", f"{aside}/{entry}")
 
     def _exchange_files(self, rows: DataFrame) -> int:
         spark = rows.sparkSession
         with storage.scratch_folder(spark, self.path) as staging:
             written, _ = replace(self, path=staging)._save(rows, "append")
-            aside = f"{self.path}/{_PREVIOUS}/{self.version(spark)}"
-            old = [*storage.data_names(spark, self.path), *[_STREAM_LOG] * self.has_stream_log(spark)]
-            if old:
+            if self.exists(spark) or self.has_stream_log(spark):
                 self._name_version(spark, uuid.uuid4().hex)
-                storage.make_folder(spark, aside)
-            for name in old:
-                storage.move(spark, f"{self.path}/{name}", f"{aside}/{name}")
+                self._set_aside(spark, [*storage.data_names(spark, self.path), _STREAM_LOG])
             for name in list(storage.data_names(spark, staging)):
                 storage.move(spark, f"{staging}/{name}", f"{self.path}/{name}")
         return written
@@ -259,7 +257,7 @@ class Table:
 
     def _folder(self, partition: Partition) -> str:
         levels = zip(self.partition_by, _in_folder_names(partition))
-        return "/".join([self.path, *[f"{name}={value}" for name, value in levels]])
+        return "/".join(f"{name}={value}" for name, value in levels)
 
     def _fit_stored_schema(self, rows: DataFrame, allow_new_columns: bool) -> DataFrame:
         spark, offered_types = rows.sparkSession, dict(rows.dtypes)
@@ -267,7 +265,8 @@ class Table:
             return rows
         # Files do not hold the partition columns, and folder names carry no types to compare.
         stored_types = dict(spark.read.load(file, format=self.file_format).dtypes)
-        stored_types |= {name: offered_types[name] for name in self.partition_by}
+        in_folders = [*self.stored_layout(spark), *self.partition_by]
+        stored_types |= {name: offered_types[name] for name in in_folders if name in offered_types}
         problems = [
             f"{name} is {offered} but stored as {stored_types[name]}"
             for name, offered in offered_types.items()

@@ -206,13 +206,15 @@ def test_a_corrupt_input_file_does_not_cost_the_retained_table(spark, tmp_path):
     assert silver_table(retained).read(spark).count() == 2
 
 
-@pytest.mark.parametrize("compacted", [False, True])
+@pytest.mark.parametrize("compacted", ["never", "in place", "elsewhere"])
 def test_erasure_leaves_no_trace_in_any_file_and_spares_other_hours(spark, tmp_path, compacted):
     stored = [report(0), report(3600), report(3601, icao24="ABC002"), report(7200, icao24="abc002")]
     silver, gold = land(tmp_path / "silver", stored, schemas.SILVER), str(tmp_path / "gold")
     bronze = land(tmp_path / "bronze", [*stored, report(icao24=" abc002\n"), report(icao24=None)], schemas.BRONZE)
-    if compacted:
+    if compacted == "in place":
         compact_by_date(spark, silver)
+    elif compacted == "elsewhere":
+        compact_by_date(spark, silver, silver := str(tmp_path / "dated"))
     refresh_gold(spark, silver, gold)
     first_hour = data_files(f"{gold}/date=2026-01-01/hour=0")
     blocked = land(tmp_path / "blocked", [{"icao24": "Abc002"}, {"icao24": None}], "icao24 STRING")

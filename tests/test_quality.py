@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from airstrata.quality.feeds import overlap
 from airstrata.quality.lateness import losses_by_lateness, restatements
 from airstrata.sources.files import load_schema
@@ -19,13 +21,15 @@ def test_an_hour_is_restated_once_per_later_refresh_that_adds_to_it(spark):
     assert sorted(rows_of(found)) == [(date(2026, 1, 1), 0, 5, 2, 2, 5700), (date(2026, 1, 1), 1, 1, 1, 0, 0)]
 
 
-def test_the_predicted_losses_are_those_of_the_bounded_stream(spark):
+@pytest.mark.parametrize(("batches_between", "lost"), [(1, 2), (0, 0)])
+def test_the_predicted_losses_are_the_most_that_the_bounded_stream_has(spark, batches_between, lost):
     def polled(day, second, **changes):
         return report(second, polled_at=moment(MIDNIGHT + 86_400 * day), **changes)
 
     first_day = [polled(0, 0), polled(0, 1000), polled(0, 9000, latitude=None)]
     third_day = [polled(2, second) for second in (0, 500, 900, 901, 5000)]
-    rows = bronze(spark, [*first_day, polled(1, 1000), *third_day])
+    # Spark drops rows by the watermark of the batch before, so it takes another batch to lose any.
+    rows = bronze(spark, [*first_day, *[polled(1, 1000)] * batches_between, *third_day])
     assert rows_of(losses_by_lateness(rows, [100, 501])) == [(100, 2, 6, 2 / 6), (501, 0, 6, 0)]
 
     table = Replay.of(rows, utc_days("polled_at")).run(start_silver_stream, lateness_seconds=100)

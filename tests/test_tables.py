@@ -144,7 +144,7 @@ def test_a_failure_while_writing_leaves_the_old_rows_and_version(spark, tmp_path
 
     stored.write(values(spark, "(1, 3, 'new')"), "overwrite")
     assert rows_of(stored.read(spark)) == [(1, 3, "new")]
-    assert stored.version(spark) != version and not list(tmp_path.glob("part=2/*.parquet"))
+    assert stored.version(spark) != version and not (tmp_path / "part=2").exists()
 
 
 def test_appending_keeps_the_version(spark, table, rows):
