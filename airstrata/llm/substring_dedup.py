@@ -95,11 +95,11 @@ def _sort_suffixes(pieces: DataFrame, length: int, collection_size: int, columns
         for stored, index in _advanced(batches, columns_per_pass):
             yield _repeats_in(stored, index, length)
 
-    dealt = pieces.select(F.pmod(F.xxhash64("anchor"), count).alias("collection"), "doc", "origin", "bytes")
+    dealt = pieces.withColumn("collection", F.pmod(F.xxhash64("anchor"), count)).drop("size", "crowded")
     begun = (
         dealt.repartition(tasks, "collection")
         .groupBy("collection")
-        .applyInArrow(lambda group: _begin_collection(group, columns_per_pass), _COLLECTION)
+        .applyInArrow(lambda group: _begin_collection(group, length, columns_per_pass), _COLLECTION)
     )
     generation = stash(begun, "suffixes")
     for _ in range(math.ceil((length + WINDOWS_PER_PIECE - 1) / columns_per_pass) - 2):
@@ -107,11 +107,11 @@ def _sort_suffixes(pieces: DataFrame, length: int, collection_size: int, columns
     return generation.mapInArrow(finish, "doc BIGINT, origin BIGINT, size INT")
 
 
-def _begin_collection(pieces: pa.Table, columns: int) -> pa.Table:
+def _begin_collection(pieces: pa.Table, length: int, columns: int) -> pa.Table:
     """One row: the addresses of the distinct strings and then of their copies, and the strings' index."""
     sizes = np.diff(joined_bytes(pieces["bytes"].combine_chunks())[1])
     firsts, copies = split_copies(pieces.append_column("size", [sizes]))
-    firsts = firsts.sort_by("size")
+    firsts = firsts.filter(_may_match(firsts, length)).sort_by("size")
     data, offsets = joined_bytes(firsts["bytes"].combine_chunks())
     index = CollectionIndex.begin(data, np.diff(offsets))
     index.insert_columns(columns)
@@ -120,6 +120,18 @@ def _begin_collection(pieces: pa.Table, columns: int) -> pa.Table:
     return pa.Table.from_pylist([addresses | index.store()])
 
 
+def _may_match(distinct: pa.Table, length: int) -> np.ndarray:
+    """False for a piece that had only copies under its anchor, unless it may repeat itself.
+
+    It does that only if the bytes that all its windows hold occur in it twice.
+    """
+    _, anchor, counts = np.unique(distinct["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+    cores = ((piece, piece[len(piece) - length : length]) for piece in distinct["bytes"].to_numpy())
+    may_match = (counts[anchor] > 1) | [piece.find(core) != piece.rfind(core) for piece, core in cores]
+    may_match[0] = True  # An index needs a string.
+    return may_match
+
+
 def _advanced(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple[dict, CollectionIndex]]:
     for batch in batches:
         for row in range(batch.num_rows):
