@@ -62,6 +62,15 @@ def outline(site: str, html: str) -> tuple[list[Container], list[tuple[int, str,
     return reader.containers, reader.blocks
 
 
+def gist(containers: list[Container], blocks: list[tuple[int, str, int]]) -> int:
+    """A hash of the text outside declared furniture. Copies of a page share it, whatever their adverts."""
+    in_furniture = [False]
+    for container in containers[1:]:
+        in_furniture.append(container.kind == FURNITURE or in_furniture[container.parent])
+    own = [block for block in blocks if not in_furniture[block[0]]]
+    return _hash("\n".join(f"{container} {linked} {text}" for container, text, linked in own or blocks))
+
+
 def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh64_intdigest(text.encode(), seed) >> 1
 

@@ -29,13 +29,13 @@ _SHAPES = {
     "camel_name": "first || initcap(second) || initcap(third) || left(digits, size % 3)",
     "file_name": "concat_ws('/', first, second, third || '_' || left(digits, 1 + size % 8))",
     "placeholder": "if(size % 2 = 0, upper(concat_ws('_', first, second, third)), first || '-' || second)",
-    "reference": "if(size % 2 = 0, first || '.' || second || '()', '$' || '{' || upper(third) || '}')",
+    "variable": "if(size % 2 = 0, first || '.' || second || '()', '$' || '{' || upper(third) || '}')",
     "mask": "if(size % 2 = 0, vendor, '') || repeat(substring('xX0*', 1 + size % 4, 1), size)",
     "plain_word": "translate(left(digits, 6 + size % 8), '0123456789', 'aeinorstlu')",
 }
 _KEYS = ("vendor_key", "cloud_key", "web_token", "key_block")
 _NOISE = ("random", "base64", "hex", "upper_hex")
-_NAMES = ("camel_name", "file_name", "placeholder", "reference", "mask", "plain_word")
+_NAMES = ("camel_name", "file_name", "placeholder", "variable", "mask", "plain_word")
 
 # Surroundings, with § in the place of the candidate.
 _ASSIGNED = (

@@ -22,9 +22,10 @@ from pyspark.sql.types import StructType
 
 from airstrata.llm.arrays import chunks_by_bytes
 from airstrata.llm.frames import text_of, utf8_of
-from airstrata.llm.page_outline import ARTICLE, FURNITURE, outline
+from airstrata.llm.page_outline import ARTICLE, FURNITURE, gist, outline
 from airstrata.operators.batches import ship_with_tasks
 from airstrata.operators.lookups import Lookup
+from airstrata.operators.selection import first_per_key
 from airstrata.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -36,7 +37,7 @@ _UNSEEN_PAGES = 4
 _CHUNK_BYTES = 2 * 1024 * 1024
 _OUTLINE = (
     "containers ARRAY<STRUCT<node: BIGINT, parent: INT, kind: INT, style: BIGINT>>, "
-    "blocks ARRAY<STRUCT<container: INT, text: STRING, linked: INT>>"
+    "blocks ARRAY<STRUCT<container: INT, text: STRING, linked: INT>>, gist BIGINT"
 )
 
 
@@ -45,11 +46,10 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and the blocks are
     joined by line feeds. A branch is removed if none of its nodes has an importance, from 0 to 1, of
-    at least ``threshold``. If that would leave nothing, as when all pages of a host are copies, only what
-    the markup declares to be noise is removed.
+    at least ``threshold``. If that would leave nothing, only what the markup declares to be noise goes.
 
     Null or empty HTML gives the empty text. A page whose URL is null or has no host is a site of its
-    own. Every row is returned, and repeated rows count as pages. Other columns are ignored, and an empty
+    own. Every row is returned, and repeated rows count as one page. Other columns are ignored, and an empty
     table gives no rows.
     """
     outlines = _outlines(pages)
@@ -63,12 +63,14 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
         ),
     )
     # Parsing twice is cheaper than storing or shuffling the texts.
-    skeletons = materialize(outlines.select("layout", "containers", content.alias("blocks")))
+    skeletons = materialize(outlines.select("layout", "gist", "containers", content.alias("blocks")))
+    # Copies count once, or a list that only a much-copied article has would pass for a template.
+    tree = style_tree(first_per_key(skeletons, ["layout", "gist"], [F.xxhash64("containers", "blocks")]))
 
     places = skeletons.select("layout", F.posexplode("containers"))
     places = places.select("layout", "pos", "col.node", "col.parent", "col.kind").distinct()
     node = F.struct("pos", "parent", "kind", "styles", "presentation", "content", "chars", "link_share")
-    layouts = places.join(style_tree(skeletons), "node").groupBy("layout")
+    layouts = places.join(tree, "node").groupBy("layout")
     nodes = layouts.agg(F.sort_array(F.collect_list(node)).alias("nodes"))
 
     def prune(trees: pa.Array) -> pa.Array:
@@ -126,7 +128,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
             rows = []
             for site, html in zip(chunk["site"].to_pylist(), chunk["html"].to_pylist()):
                 containers, blocks = outline(site, html.decode("utf-8-sig", errors="replace"))
-                rows.append(([(each.node, each.parent, each.kind, each.style) for each in containers], blocks))
+                listed = [(each.node, each.parent, each.kind, each.style) for each in containers]
+                rows.append((listed, blocks, gist(containers, blocks)))
             columns = [chunk["page_id"], chunk["url"], *pa.array(rows, arrow_type).flatten()]
             yield pa.record_batch(columns, ["page_id", "url", *arrow_type.names])
 

@@ -39,6 +39,12 @@ def test_a_site_of_copies_keeps_its_article(spark):
     assert texts(spark, [("http://a.example/", "<nav>Menu</nav><main><p>Same</p></main>")] * 9) == ["Same"] * 9
 
 
+def test_a_much_copied_article_keeps_the_parts_that_only_it_has(spark):
+    copied = "<div class=ad>Offer {}</div><article><p>Popular</p><ul><li>Its list</ul></article>"
+    site = [copied.format(i) for i in range(10)] + [f"<article>{prose(i, 9)}</article>" for i in range(20)]
+    assert texts(spark, [("http://a.example/", html) for html in site])[:10] == ["Popular\nIts list"] * 10
+
+
 def test_markup_on_pages_that_are_alone_on_their_sites(spark):
     cases = {
         """<title>T</title><script>x="</p><p>no"</script><style>p{}</style>
