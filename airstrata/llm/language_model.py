@@ -32,8 +32,8 @@ ship_with_tasks(__name__)
 END_WORD = " "
 BOUNDARY = 0xFF
 
-_CHUNK_BYTES = 2 * 1024 * 1024
-_PENDING_COUNTS = 1_000_000
+_CHUNK_BYTES = 1024 * 1024
+_PENDING_COUNTS = 500_000
 _LONGEST_FREQUENT_WORD = 48
 
 
@@ -91,10 +91,14 @@ def score(documents: DataFrame, model: LanguageModel, frequent_entries: int = 1_
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_by_bytes(batches, "text", _CHUNK_BYTES):
-            texts, known = pc.ascii_lower(chunk["text"]), frequent.value
-            found = known.look_up_grams(texts) | known.look_up_words(texts)
-            yield pa.record_batch({"serial": chunk["serial"], "doc_id": chunk["doc_id"], **found})
+        for chunk in chunks_by_bytes(batches, "text", 4 * _CHUNK_BYTES):
+            known = frequent.value
+            # A look-up of words has a fixed cost, while one of grams needs much memory per byte.
+            parts = chunks_by_bytes([chunk], "text", _CHUNK_BYTES // 8)
+            grams = pa.concat_batches([known.look_up_grams(pc.ascii_lower(part["text"])) for part in parts])
+            words = known.look_up_words(pc.ascii_lower(chunk["text"]))
+            names = ["serial", "doc_id", *grams.column_names, *words.column_names]
+            yield pa.record_batch([chunk["serial"], chunk["doc_id"], *grams.columns, *words.columns], names)
 
     serial = F.monotonically_increasing_id().alias("serial")
     begun = documents.select(serial, F.col("doc_id").cast("bigint"), _valid_text()).mapInArrow(
@@ -200,18 +204,19 @@ class _Frequent:
     def _gram_index(self) -> tuple[pd.Index, np.ndarray]:
         return pd.Index(self.grams["gram"].to_numpy()), np.append(self.grams["log_prob"].to_numpy(), 0)
 
-    def look_up_grams(self, texts: pa.Array) -> dict:
+    def look_up_grams(self, texts: pa.Array) -> pa.RecordBatch:
         grams, bounds = _grams(texts, self.order)
         index, log_probs = self._gram_index
         entries = index.get_indexer(grams)
         rare = np.flatnonzero(entries < 0)
-        return {
+        found = {
             "n_bytes": np.diff(bounds) - 1,
             "score": np.add.reduceat(log_probs[entries], bounds[:-1]),
             "rare_grams": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), grams[rare]),
         }
+        return pa.record_batch(found)
 
-    def look_up_words(self, texts: pa.Array) -> dict:
+    def look_up_words(self, texts: pa.Array) -> pa.RecordBatch:
         tokens, bounds = _tokens(texts)
         met = pc.index_in(self.words["word"], tokens.dictionary)
         counts = np.zeros(len(tokens.dictionary))
@@ -219,9 +224,10 @@ class _Frequent:
         log_counts = np.log10(counts + 1)[tokens.indices.to_numpy()]
         rare = np.flatnonzero(log_counts == 0)
         rare_bounds = np.searchsorted(rare, bounds)
-        return {
+        found = {
             "n_tokens": np.diff(bounds),
             "n_known": np.diff(bounds - rare_bounds),
             "log_counts": np.add.reduceat(log_counts, bounds[:-1]),
             "rare_words": pa.ListArray.from_arrays(rare_bounds, tokens.take(rare).dictionary_decode()),
         }
+        return pa.record_batch(found)
