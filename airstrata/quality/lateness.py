@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import DAY, HOUR, MINUTE, date_and_hour, epoch_seconds, period_start
-from airstrata.operators.cleaning import first_deliveries
+from airstrata.operators.cleaning import first_deliveries, valid_reports
 from airstrata.operators.quantiles import cumulative_histogram, exact_quantile
+from airstrata.operators.watermarks import latest_credible
 from airstrata.workspace import materialize
 
 GOLD_REFRESH_SECONDS = 300
@@ -70,12 +71,12 @@ def losses_by_lateness(
     """For each choice of allowed lateness, the most reports that the cleaning stream would lose.
 
     A report is at risk if, when it is first delivered, its position is at least that far behind
-    the newest one of any earlier micro-batch.
+    the newest credible one of any earlier micro-batch.
     """
     trigger = period_start(epoch_seconds("polled_at"), trigger_seconds).alias("trigger")
-    arrivals = materialize(
-        first_deliveries(bronze).groupBy(trigger, "time_position").agg(F.count("*").alias("reports"))
-    )
+    arrivals = first_deliveries(bronze).groupBy(trigger, "time_position").agg(F.count("*").alias("reports"))
+    credible = F.when(F.col("time_position") <= latest_credible("polled_at"), F.col("time_position"))
+    newest = materialize(valid_reports(bronze).groupBy(trigger).agg(F.max(credible).alias("newest")))
     behind = F.col("newest_before") - F.col("time_position")
     losses = [
         F.struct(
@@ -84,21 +85,19 @@ def losses_by_lateness(
         for seconds in choices
     ]
     return (
-        arrivals.join(_newest_before(arrivals), "trigger")
+        arrivals.join(_newest_before(newest), "trigger")
         .agg(F.array(*losses).alias("losses"), F.zeroifnull(F.sum("reports")).alias("reports"))
         .select(F.inline("losses"), "reports")
         .withColumn("lost_share", F.try_divide("lost_reports", "reports"))
     )
 
 
-def _newest_before(arrivals: DataFrame) -> DataFrame:
+def _newest_before(newest_of_triggers: DataFrame) -> DataFrame:
     """Per ``trigger``, the newest position of all earlier ones.
 
     The running maximum is taken within each day, and then over a table with one row per day.
     """
-    triggers = arrivals.groupBy(period_start("trigger", DAY).alias("day"), "trigger").agg(
-        F.max("time_position").alias("newest")
-    )
+    triggers = newest_of_triggers.withColumn("day", period_start("trigger", DAY))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     days = (
         triggers.groupBy("day")

@@ -157,7 +157,9 @@ GROUP BY ALL
 
 LATENESS_TRADEOFF = f"""
 WITH deliveries AS (
-    SELECT {KEY}, max(time_position) OVER earlier - time_position AS behind FROM ({VALID_BRONZE})
+    SELECT {KEY},
+           max(time_position) FILTER (time_position <= epoch(polled_at) + 300) OVER earlier - time_position AS behind
+    FROM ({VALID_BRONZE})
     WINDOW earlier AS (
         ORDER BY epoch_us(polled_at) // 10000000 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT lateness_seconds, count(*) FILTER (behind >= lateness_seconds) AS lost_reports,

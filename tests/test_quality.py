@@ -24,16 +24,16 @@ def test_an_hour_is_restated_once_per_later_refresh_that_adds_to_it(spark):
 @pytest.mark.parametrize(("batches_between", "lost"), [(1, 2), (0, 0)])
 def test_the_predicted_losses_are_the_most_that_the_bounded_stream_has(spark, batches_between, lost):
     def polled(day, second, **changes):
-        return report(second, polled_at=moment(MIDNIGHT + 86_400 * day), **changes)
+        return report(second, polled_at=moment(MIDNIGHT + 86_400 * day + 9_000), **changes)
 
-    first_day = [polled(0, 0), polled(0, 1000), polled(0, 9000, latitude=None)]
+    first_day = [polled(0, 0), polled(0, 1000), polled(0, 9000, latitude=None), polled(0, 10**9)]
     third_day = [polled(2, second) for second in (0, 500, 900, 901, 5000)]
     # Spark drops rows by the watermark of the batch before, so it takes another batch to lose any.
     rows = bronze(spark, [*first_day, *[polled(1, 1000)] * batches_between, *third_day])
-    assert rows_of(losses_by_lateness(rows, [100, 501])) == [(100, 2, 6, 2 / 6), (501, 0, 6, 0)]
+    assert rows_of(losses_by_lateness(rows, [100, 501])) == [(100, 2, 7, 2 / 7), (501, 0, 7, 0)]
 
     table = Replay.of(rows, utc_days("polled_at")).run(start_silver_stream, lateness_seconds=100)
-    assert silver_table(table).read(spark).count() == 6 - 2
+    assert silver_table(table).read(spark).count() == 7 - lost
 
 
 def test_a_feed_that_only_echoes_another_adds_nothing(spark):
