@@ -32,7 +32,7 @@ def test_every_stage_takes_effect(spark, planted_dir):
     assert unordered(row[:5] for row in packed) == unordered(expected_pieces(survivors, 2048))
 
 
-@pytest.mark.parametrize(("number", "rows_kept"), enumerate([8, 8, 11, 13]))
+@pytest.mark.parametrize(("number", "rows_kept"), [(0, 8), (1, 8), (2, 11), (3, 13)])
 def test_stages_pass_on_the_columns_of_odd_rows(spark, planted_dir, number, rows_kept):
     given, (_, stage) = odd_documents(spark), corpus_pipeline.STAGES[number]
     kept = stage(spark, given, planted_dir)
