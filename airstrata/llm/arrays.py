@@ -23,6 +23,8 @@ def chunks_by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int)
         firsts = run_starts((np.cumsum(sizes) - sizes) // limit)
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
+        # A worker outlives its task, and would otherwise hold on to what the chunks needed.
+        pa.default_memory_pool().release_unused()
 
 
 def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -90,7 +90,8 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     members = materialize(documents.select(document_key().alias("key"), hashed.alias("fingerprint")))
     rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     nodes = members.groupBy(F.col("fingerprint").alias("node")).agg(F.min(rank).alias("rank"))
-    links = link_fingerprints(members.select("fingerprint"), max_distance)
+    # Stored, or the join and the merging of components would each need a Python worker in the same task.
+    links = materialize(link_fingerprints(members.select("fingerprint"), max_distance).distinct())
     nodes = materialize(connected_components(nodes, links))
 
     leaders = nodes.groupBy("component").agg(F.min("rank")["key"].alias("leader"))
