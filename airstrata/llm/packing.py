@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from airstrata.llm.frames import unwrap, wrap
 from airstrata.operators.batches import ship_with_tasks
-from airstrata.workspace import materialize_measured
+from airstrata.operators.lookups import Lookup
+from airstrata.workspace import materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
@@ -48,10 +49,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 20_000
         first = group["group"][0].as_py() << _SEQUENCE_BITS
         return pa.table({"serial": group["serial"], "sequence_id": first + sequences, "offset": offsets})
 
+    lengths = pinned.select("serial", "row.doc_id", "row.piece", "row.length")
     places = (
-        pinned.select("serial", "row.doc_id", "row.piece", "row.length")
-        .where(F.col("length").between(1, capacity))
-        .withColumn("group", F.pmod(F.xxhash64(F.coalesce("doc_id", "serial"), "piece"), groups))
+        _deal(lengths.where(F.col("length").between(1, capacity)), groups, pieces_per_group)
         .repartition(groups, "group")
         .groupBy("group")
         .applyInArrow(pack, "serial BIGINT, sequence_id BIGINT, offset BIGINT")
@@ -71,6 +71,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _deal(lengths: DataFrame, groups: int, pieces_per_group: int) -> DataFrame:
+    """Add ``group``. It follows from the id, so that the packing does not depend on the order of the rows.
+
+    Only a much-repeated id can overfill a group. The rows of such a group are dealt again one by one.
+    """
+    by_id = F.pmod(F.xxhash64(F.coalesce("doc_id", "serial"), "piece"), groups)
+    dealt = materialize(lengths.withColumn("group", by_id))
+    overfull = Lookup.of(dealt.groupBy("group").count().where(F.col("count") > 2 * pieces_per_group))
+    group = F.when(F.isnull("count"), F.col("group")).otherwise(F.pmod(F.xxhash64("serial"), groups))
+    return overfull.join(dealt, ["group"], "left").withColumn("group", group).drop("count")
+
+
 def _pack_tightly(descending: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Pack all items, then empty the bins with more than the mean gap and pack their items again."""
     bins, offsets = _in_best_order(descending, capacity)

@@ -79,6 +79,15 @@ def test_groups_with_a_third_of_equal_lengths_are_close_to_one_global_best_fit(s
     assert count_gapless_sequences(rows, 256) <= 1.02 * best_fit_decreasing([row.length for row in rows], 256)
 
 
+def test_an_id_that_a_third_of_the_rows_repeat_is_spread_over_the_groups(spark):
+    pieces = spark.range(6_000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "0 AS piece", "1 + id % 50 AS length")
+    rows = pack_pieces(pieces, 64, pieces_per_group=500).collect()
+    count_gapless_sequences(rows, 64)
+    group_sizes = Counter(row.sequence_id >> 32 for row in rows)
+    assert group_sizes.total() == 6_000
+    assert max(group_sizes.values()) < 700
+
+
 def test_odd_rows_come_back_from_their_sequences(spark):
     pieces = tokenize_in_pieces(documents(spark, odd_rows()), tokenizer_file(), 512, by_word=True)
     packed = pack_pieces(with_clashing_columns(pieces), 512)
