@@ -2,7 +2,7 @@
 
 Both models are tables that grow with the corpus and are never pruned. To score, only their most
 frequent entries, a fixed number, go to the tasks. They cover nearly all of a text. The rest is joined
-to the tables, where it has no frequent keys, so the texts themselves are never shuffled.
+to the tables under salted keys, so the texts themselves are never shuffled.
 
 Texts are read with A-Z in lower case. Words lie between ASCII white space, and both models predict
 the end of the text as well.
@@ -110,7 +110,9 @@ def score(documents: DataFrame, model: LanguageModel, frequent_entries: int = 1_
 
     grams = begun.select("serial", F.explode("rare_grams").alias("gram"))
     grams = join_by_hot_key(grams, "gram", lambda wanted: ppm.predict(wanted, model.trie, model.order))
-    words = begun.select("serial", F.explode("rare_words").alias("word")).join(model.words, "word")
+    # A word that is long, or was rare in training, can still be in every document.
+    words = begun.select("serial", F.explode("rare_words").alias("word"))
+    words = join_by_hot_key(words, "word", lambda _: model.words)
     sums = begun.drop("rare_grams", "rare_words")
     for rest in (
         grams.selectExpr("serial", "log_prob AS score"),

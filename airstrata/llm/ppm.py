@@ -19,6 +19,8 @@ MAX_ORDER = 6
 SYMBOLS = 256
 
 _EMPTY = 1
+# The 65,793 grams of up to two bytes are below this number. A trie has at most two rows for each.
+_SHORT_GRAMS_END = 2 * SYMBOLS**2
 
 
 def build_trie(counts: DataFrame, order: int) -> DataFrame:
@@ -52,15 +54,19 @@ def build_trie(counts: DataFrame, order: int) -> DataFrame:
 
 
 def predict(grams: DataFrame, trie: DataFrame, order: int) -> DataFrame:
-    """The ``log_prob`` of the last byte of each distinct ``gram`` of ``order + 1`` bytes."""
-    edges = trie.where("log_prob IS NOT NULL").selectExpr("gram AS edge", "log_prob")
-    contexts = trie.where("log_escape IS NOT NULL").selectExpr("gram AS context", "log_escape")
-    steps = (
-        grams.select("gram", F.inline(_suffixes(order)))
-        .withColumn("context", F.shiftright("edge", 8))
-        .join(edges, "edge", "left")
-        .join(contexts, "context", "left")
-    )
+    """The ``log_prob`` of the last byte of each distinct ``gram`` of ``order + 1`` bytes.
+
+    All grams fall back on the same few short contexts, so that end of the trie is broadcast.
+    """
+
+    def look_up(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+        edges = nodes.where("log_prob IS NOT NULL").selectExpr("gram AS edge", "log_prob")
+        contexts = nodes.where("log_escape IS NOT NULL").selectExpr("gram AS context", "log_escape")
+        return steps.join(edges, "edge", "left").join(contexts, "context", "left")
+
+    ends = grams.select("gram", F.inline(_suffixes(order))).withColumn("context", F.shiftright("edge", 8))
+    is_short, top = F.col("edge") < _SHORT_GRAMS_END, F.broadcast(trie.where(F.col("gram") < _SHORT_GRAMS_END))
+    steps = look_up(ends.where(is_short), top).union(look_up(ends.where(~is_short), trie))
     is_missed = F.col("log_prob").isNull()
     escapes = F.zeroifnull(F.sum(F.when(is_missed, F.col("log_escape"))))
     longest_match = F.max_by("log_prob", F.when(~is_missed, F.col("edge")))
