@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from airstrata.llm.arrays import chunks_by_bytes
-from airstrata.llm.frames import text_of, utf8_of
+from airstrata.llm.frames import join_by_hot_key, text_of, utf8_of
 from airstrata.llm.page_outline import ARTICLE, FURNITURE, gist, outline
 from airstrata.operators.batches import ship_with_tasks
 from airstrata.operators.lookups import Lookup
@@ -70,7 +70,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     places = skeletons.select("layout", F.posexplode("containers"))
     places = places.select("layout", "pos", "col.node", "col.parent", "col.kind").distinct()
     node = F.struct("pos", "parent", "kind", "styles", "presentation", "content", "chars", "link_share")
-    layouts = places.join(tree, "node").groupBy("layout")
+    # The nodes near the root are in every layout of their host.
+    layouts = join_by_hot_key(places, "node", lambda _: tree).groupBy("layout")
     nodes = layouts.agg(F.sort_array(F.collect_list(node)).alias("nodes"))
 
     def prune(trees: pa.Array) -> pa.Array:
