@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.session import temporary_defaults
 from airstrata.workspace import materialize, materialize_measured
 
 _STEPS_PER_PLAN = 6
+# A checkpoint of an adaptive plan forgets its partitioning, and the links would be shuffled again and again.
+_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -21,19 +24,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
     Edges lead from ``src`` to ``dst``, both whole numbers, and have a positive ``weight``.
 
-    Masses rise toward the solution. Once a step adds at most ``tolerance`` to any of them, each
-    lacks less than that share of its limit, which is the test for stopping.
+    If a step adds between ``least`` and ``most`` to every mass, each mass before it was between
+    ``1 - most`` and ``1 - least`` times its limit. So was their sum, and the ratio of these two
+    factors bounds the error of every score, which is the test for stopping.
     """
-    links = materialize(_shares(edges))
-    masses = links.where("share = 0").selectExpr("src", "1.0D AS mass")
-    while True:
-        for _ in range(_STEPS_PER_PLAN):
-            masses = _flow(masses, links, damping)
-        gain = F.col("mass") - F.col("mass_before")
-        masses, last_step = materialize_measured(masses, unsettled=F.count_if(gain > tolerance))
-        if last_step["unsettled"] == 0:
-            total = masses.agg(F.sum("mass")).scalar()
-            return masses.select(F.col("src").alias("node"), (F.col("mass") / total).alias("score"))
+    gain = F.col("mass") - F.col("mass_before")
+    with temporary_defaults(edges.sparkSession, _FIXED_PLANS):
+        links = materialize(_shares(edges).repartition("src"))
+        # This is the mean of the solution if nothing drains away.
+        masses = links.where("share = 0").select("src", F.lit(1 / (1 - damping)).alias("mass"))
+        while True:
+            for _ in range(_STEPS_PER_PLAN):
+                masses = _flow(masses, links, damping)
+            masses, gains = materialize_measured(masses, least=F.min(gain), most=F.max(gain))
+            if gains["most"] is None or 1 - gains["least"] <= (1 + tolerance) * (1 - gains["most"]):
+                break
+    total = masses.agg(F.sum("mass_before")).scalar()
+    return masses.select(F.col("src").alias("node"), (F.col("mass_before") / total).alias("score"))
 
 
 def _shares(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from airstrata.operators.nearest import k_nearest, nearest_within
 from airstrata.operators.quantiles import cumulative_histogram, exact_quantile
 from airstrata.schemas import REPORT_KEY
 from airstrata.tracks.track import TRACK
+from airstrata.workspace import materialize
 
 # How far from an airfield's listed position an aircraft is still at that airfield.
 AIRFIELD_RADIUS_KM = 5.0
@@ -42,7 +43,8 @@ def chained_movements(silver: DataFrame, airfields: DataFrame) -> DataFrame:
             ],
         )
     )
-    return TRACK.chain(nearest_within(changes, airfields, "airfield_id", AIRFIELD_RADIUS_KM))
+    # Movements are few, and chaining would otherwise plan the search for them several times over.
+    return TRACK.chain(materialize(nearest_within(changes, airfields, "airfield_id", AIRFIELD_RADIUS_KM)))
 
 
 def movements(silver: DataFrame, airfields: DataFrame) -> DataFrame:

@@ -55,6 +55,11 @@ def test_page_rank_with_sinks_loops_and_closed_cycles(spark, damping):
     assert dict(rows_of(ranked)) == pytest.approx(solve_page_rank(edges, damping), rel=1e-3)
 
 
+def test_page_rank_of_no_edges_is_empty_and_leaves_the_session_adaptive(spark):
+    assert page_rank(edge_frame(spark, [])).collect() == []
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_the_cheapest_path_may_be_much_longer_than_the_shortest(spark):
     edges = [*[(i, i + 1, i % 2) for i in range(12)], (0, 12, 100), (12, 0, 1), (5, 5, 0), (99, 0, 1)]
     found = shortest_paths(edge_frame(spark, edges, "cost"), spark.range(1).toDF("node"))
