@@ -1,8 +1,10 @@
 """Where and when an aircraft in flight will land.
 
-The airfields nearest to a report are its candidates. Naive Bayes weighs a few clues about each, with
-odds that are counted on past trips. The time is the distance over the present speed, corrected by how
+Every airfield is a candidate for every report, however far away. Naive Bayes weighs a few clues about each,
+with odds that are counted on past trips. The time is the distance over the present speed, corrected by how
 long such stretches really took. The whole model is a few small tables of counts and medians.
+
+The pairs of reports and airfields are aggregated in the task that makes them, and never stored or shuffled.
 """
 
 from __future__ import annotations
@@ -10,21 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.flight import flight_phase, is_airborne
-from airstrata.functions.geo import bearing_degrees, wrap_degrees
+from airstrata.functions.flight import FLIGHT_PHASES, flight_phase, is_airborne
+from airstrata.functions.geo import arc_km, unit_vector, wrap_degrees
+from airstrata.functions.validity import valid_coordinates
 from airstrata.functions.values import clamp, finite
 from airstrata.operators.lookups import Lookup
-from airstrata.operators.nearest import k_nearest
-from airstrata.operators.selection import first_per_key
 from airstrata.places.routes import find_trips, reports_of_trips
 from airstrata.schemas import REPORT_KEY
+from airstrata.session import shuffle_partitions
 from airstrata.workspace import materialize
 
 _INPUTS = ("latitude", "longitude", "baro_altitude", "velocity", "true_track", "vertical_rate")
 _TYPICAL_SPEED = 200.0
 
+# A clue is the number of a bin on one of the scales. The last bin of each stands for an unknown value.
+_SCALES = 4 + len(FLIGHT_PHASES)
+_BINS = 64
+
+# Just enough to prefer the nearest of the airfields whose clues are the same.
+_LOG_ODDS_PER_KM = 1e-10
 
-def predict_arrivals(silver: DataFrame, airfields: DataFrame, cut: int, candidates: int = 24) -> DataFrame:
+
+def predict_arrivals(silver: DataFrame, airfields: DataFrame, cut: int) -> DataFrame:
     """For each airborne report of a trip that took off from the epoch second ``cut`` on, truth and estimate.
 
     The model learns from the trips that landed before the cut. Of the trip at hand it knows only the
@@ -33,72 +42,124 @@ def predict_arrivals(silver: DataFrame, airfields: DataFrame, cut: int, candidat
     landing_time = F.col("takeoff_time") + F.col("seconds")
     is_past, is_future = landing_time < cut, F.col("takeoff_time") >= cut
     trips = materialize(find_trips(silver, airfields).where(is_past | is_future))
-    examples = (
+    reports = (
         reports_of_trips(silver.where(is_airborne()).select(*REPORT_KEY, *_INPUTS), trips)
         .withColumn("remaining_seconds", landing_time - F.col("time_position"))
         .where("time_position > takeoff_time AND remaining_seconds > 0")
+        # A report is much work for its size, so Spark must not merge small partitions.
+        .repartition(shuffle_partitions(silver.sparkSession), *REPORT_KEY)
     )
-    options = _options(materialize(examples), airfields, trips.where(is_past), candidates)
-    is_right = F.col("airfield_id") == F.col("destination_id")
-    # A past trip must not count as its own evidence that an airfield is in use.
-    own_visits = is_right.cast("int") + (F.col("airfield_id") == F.col("origin_id")).cast("int")
-    options = options.withColumn("clues", _clues(F.col("visits") - F.when(is_past, own_visits).otherwise(0)))
-
-    stretch = F.concat_ws(" ", F.lit("stretch"), flight_phase(), _octave(F.col("distance_km"), 1))
-    direct_seconds = 1000 * F.col("distance_km") / clamp(F.coalesce(finite("velocity"), F.lit(_TYPICAL_SPEED)), 30, 400)
-    delay = F.when(is_right, F.try_divide("remaining_seconds", direct_seconds))
-    learned = (
-        options.where(is_past)
-        .withColumn("clue", F.explode(F.array_append("clues", stretch)))
-        .groupBy("clue")
-        .agg(
-            F.log((F.count_if(is_right) + 1) / (F.count("*") / candidates + 1)).alias("log_odds"),
-            F.percentile_approx(delay, 0.5, 100).alias("delay"),
-        )
+    examples, targets = materialize(_examples(reports, airfields)), _targets(airfields, trips.where(is_past))
+    past = examples.where(is_past)
+
+    stretch = _BINS * F.col("phase") + _octave(F.col("distance_km"), 1)
+    direct_seconds = 1000 * F.col("distance_km") / F.col("speed")
+    delays = (
+        past.join(F.broadcast(targets), F.col("airfield_id") == F.col("destination_id"))
+        .withColumn("distance_km", _distance_km())
+        .groupBy(stretch.alias("stretch"))
+        .agg(F.percentile_approx(F.try_divide("remaining_seconds", direct_seconds), 0.5, 100).alias("delay"))
+    )
+    score = sum(F.col("log_odds")[clue] for clue in _clues(F.col("visits"))) - _LOG_ODDS_PER_KM * F.col("distance_km")
+    labels = (*REPORT_KEY, "destination_id", "remaining_seconds")
+    best = (
+        _options(examples.where(is_future), targets)
+        .withColumn("log_odds", _learn_log_odds(past, targets))
+        .withColumn("score", score)
+        .groupBy(*labels, "phase", "speed")
+        .agg(*[F.max_by(name, "score").alias(name) for name in ("airfield_id", "distance_km")])
     )
-    # There are a few hundred clues at most, since every measure is binned on a bounded scale.
-    model = learned.agg(F.map_from_entries(F.collect_list(F.struct("clue", F.struct("log_odds", "delay"))))).scalar()
-    score = F.aggregate("clues", F.lit(0.0), lambda total, clue: total + F.zeroifnull(F.col("model")[clue]["log_odds"]))
-    scored = options.where(is_future).withColumn("model", model).select(
-        *REPORT_KEY,
-        "destination_id",
-        "remaining_seconds",
+    return Lookup.of(delays).join(best.withColumn("stretch", stretch), ["stretch"], "left").select(
+        *labels,
         F.col("airfield_id").alias("predicted_id"),
-        (direct_seconds * F.coalesce(F.col("model")[stretch]["delay"], F.lit(1))).alias("predicted_seconds"),
-        score.alias("score"),
-        "place",
+        (direct_seconds * F.coalesce("delay", F.lit(1))).alias("predicted_seconds"),
     )
-    return first_per_key(scored, REPORT_KEY, [F.desc("score"), "place"]).drop("score", "place")
 
 
-def _options(examples: DataFrame, airfields: DataFrame, past_trips: DataFrame, count: int) -> DataFrame:
-    """Each example with each of its nearest airfields: the ``target``, its ``visits``, and the ``origin``."""
+def _examples(reports: DataFrame, airfields: DataFrame) -> DataFrame:
+    """The reports with all that the clues need and that is the same for every candidate."""
+    origins = Lookup.of(airfields.select(F.col("airfield_id").alias("origin_id"), _compass().alias("origin_compass")))
+    measures = {
+        "position": _vector(*unit_vector()),
+        "compass": _compass(),
+        "height_km": clamp(F.zeroifnull(finite("baro_altitude")), 0, 15_000) / 1000,
+        "speed": clamp(F.coalesce(finite("velocity"), F.lit(_TYPICAL_SPEED)), 30, 400),
+        "heading": finite("true_track"),
+        "phase": F.array_position(F.lit(list(FLIGHT_PHASES)), flight_phase()) - 1,
+    }
+    measured = origins.join(reports, ["origin_id"]).withColumns(measures).drop(*_INPUTS)
+    return measured.withColumn("course", _bearing("origin_compass", "position"))
+
+
+def _targets(airfields: DataFrame, past_trips: DataFrame) -> DataFrame:
+    """Every place where a trip can end: its position as ``target``, and its ``visits``.
+
+    A place that is listed twice goes by its least id, as it does in trips.
+    """
     ends = past_trips.selectExpr("explode(array(origin_id, destination_id)) AS airfield_id")
-    visits = ends.groupBy("airfield_id").count()
-    position = F.struct("latitude", "longitude")
-    origins = Lookup.of(airfields.select(F.col("airfield_id").alias("origin_id"), position.alias("origin")))
-    targets = airfields.join(visits, "airfield_id", "left").select(
-        "airfield_id", position.alias("target"), F.zeroifnull("count").alias("visits")
+    places = airfields.where(valid_coordinates()).groupBy("latitude", "longitude")
+    return materialize(
+        places.agg(F.min("airfield_id").alias("airfield_id"))
+        .join(ends.groupBy("airfield_id").count(), "airfield_id", "left")
+        .select("airfield_id", _vector(*unit_vector()).alias("target"), F.zeroifnull("count").alias("visits"))
     )
-    nearest = k_nearest(origins.join(examples, ["origin_id"]), airfields, "airfield_id", count)
-    return Lookup.of(targets).join(nearest, ["airfield_id"])
 
 
-def _clues(visits: Column) -> Column:
-    """Is the aircraft heading there, has it been since take-off, is it at the right height, and is it in use?"""
+def _options(examples: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each example with each target, and the ``distance_km`` between them."""
+    return examples.crossJoin(F.broadcast(targets)).withColumn("distance_km", _distance_km())
 
-    def bearing(start: str, end: str) -> Column:
-        return bearing_degrees(f"{start}latitude", f"{start}longitude", f"{end}latitude", f"{end}longitude")
 
-    height_km = clamp(F.zeroifnull(finite("baro_altitude")), 0, 15_000) / 1000
-    clues = {
-        "heading": [_octave(2 * wrap_degrees(bearing("", "target.") - finite("true_track")), 1.5)],
-        "course": [_octave(2 * wrap_degrees(bearing("origin.", "target.") - bearing("origin.", "")), 1.5)],
-        "glide": [flight_phase(), _octave(F.col("distance_km") / (height_km + 0.5), 3)],
-        "visits": [_octave(visits, 1)],
-    }
-    return F.array(*[F.concat_ws(" ", F.lit(name), *bins) for name, bins in clues.items()])
+def _learn_log_odds(past: DataFrame, targets: DataFrame) -> Column:
+    """An array that says for each clue how much likelier it is of the destination than of any airfield."""
+    is_right = F.col("airfield_id") == F.col("destination_id")
+    # A past trip must not count as its own evidence that an airfield is in use.
+    own_visits = is_right.cast("int") + (F.col("airfield_id") == F.col("origin_id")).cast("int")
+    clues = _clues(F.col("visits") - own_visits)
+    learned = (
+        _options(past, targets)
+        .select(is_right.alias("is_right"), *[clue.alias(f"clue_{at}") for at, clue in enumerate(clues)])
+        .unpivot("is_right", None, "kind", "clue")
+        .groupBy("clue")
+        .agg(F.log((F.count_if("is_right") + 1) / (F.count("*") / targets.count() + 1)).alias("log_odds"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("clue", "log_odds"))).alias("seen"))
+    )
+    every_clue = F.sequence(F.lit(0), F.lit(_SCALES * _BINS - 1))
+    return materialize(learned.select(F.transform(every_clue, lambda clue: F.zeroifnull(F.col("seen")[clue])))).scalar()
+
+
+def _clues(visits: Column) -> list[Column]:
+    """Is the aircraft heading there, has it been since take-off, is it in use, how far is it, does the height fit?"""
+    bins = [
+        _octave(2 * wrap_degrees(_bearing("compass", "target") - F.col("heading")), 1.5),
+        _octave(2 * wrap_degrees(_bearing("origin_compass", "target") - F.col("course")), 1.5),
+        _octave(visits, 1),
+        _octave(F.col("distance_km"), 1),
+        _BINS * F.col("phase") + _octave(F.col("distance_km") / (F.col("height_km") + 0.5), 3),
+    ]
+    return [(_BINS * scale + number).cast("int") for scale, number in enumerate(bins)]
 
 
 def _octave(value: Column, bins_per_doubling: float) -> Column:
-    return F.floor(bins_per_doubling * F.log2(1 + F.abs(value)))
+    return F.least(F.floor(bins_per_doubling * F.log2(1 + F.abs(value))), F.lit(_BINS - 1))
+
+
+def _vector(x: Column, y: Column, z: Column) -> Column:
+    return F.struct(x.alias("x"), y.alias("y"), z.alias("z"))
+
+
+def _compass() -> Column:
+    """The directions ``east`` and ``north`` at the row's position, which spare each bearing its sines."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    east = _vector(-F.sin(lon), F.cos(lon), F.lit(0.0))
+    north = _vector(-F.sin(lat) * F.cos(lon), -F.sin(lat) * F.sin(lon), F.cos(lat))
+    return F.struct(east.alias("east"), north.alias("north"))
+
+
+def _bearing(compass: str, to: str) -> Column:
+    parts = [sum(F.col(compass)[way][axis] * F.col(to)[axis] for axis in "xyz") for way in ("east", "north")]
+    return F.degrees(F.atan2(*parts))
+
+
+def _distance_km() -> Column:
+    return arc_km(*[F.col("target")[axis] - F.col("position")[axis] for axis in "xyz"])

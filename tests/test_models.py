@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from airstrata.models import altitude, anomalies, corridors, forecast, landing, queries, regimes, sql
+from airstrata.models import altitude, anomalies, arrivals, corridors, forecast, landing, queries, regimes, sql
 from airstrata.sources import dataset
 from tests.builders import MIDNIGHT, airfield, airfields, report, silver
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -207,3 +207,17 @@ def test_arrivals_are_predicted_for_exactly_the_later_trips_and_mostly_right(spa
     if len(rows) >= 2_000:
         assert (rows.predicted_id == rows.destination_id).mean() >= 0.8
         assert (rows.predicted_seconds - rows.remaining_seconds).abs().median() <= rows.remaining_seconds.median() / 8
+
+
+def test_a_far_destination_is_predicted_beyond_many_nearer_airfields_even_if_nobody_flew_there(spark):
+    fields, reports = [], []
+    for trip in range(6):
+        longitude, start = 50.0 * trip - 120, CUT - MIDNIGHT + (0 if trip == 5 else -20_000)
+        fields += [airfield(trip, 0.0, longitude), airfield(10 + trip, 20.0, longitude)]
+        fields += [airfield(100 * (trip + 1) + i, i / 5, longitude + 2) for i in range(60)]
+        flight = {"icao24": f"abc00{trip}", "longitude": longitude, "true_track": 0.0}
+        reports += [report(start + 240 * i, latitude=i / 2, on_ground=i in (0, 40), **flight) for i in range(41)]
+    fields += [airfield(16, 20.0, longitude), airfield(17, None, None)]
+    found = arrivals.predict_arrivals(silver(spark, reports), airfields(spark, fields), CUT).collect()
+    assert [row.predicted_id for row in found] == 39 * [15]
+    assert all(row.predicted_seconds == pytest.approx(row.remaining_seconds) for row in found)
