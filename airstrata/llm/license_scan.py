@@ -9,9 +9,10 @@ Compression cannot tell version 2 from version 3, so the winners are confirmed w
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from operator import itemgetter
 
@@ -40,6 +41,8 @@ _EQUIVALENTS = {"licence": "license", "v": "version"} | dict.fromkeys(
 _DECISIVE = re.compile(r"[\d.]+|not?|non|never|nor|lesser|affero|nc|nd|sa|(non)?commercial|noderivatives|sharealike")
 _NEGATIONS = {"not", "never"}
 
+# Around a cue that no close wording explains, blocks are tried with so many more words on each side.
+_EXTRA_WORDS = (0, 2, 4, 8, 16)
 _MARGIN_CHARS = 120
 _LEVEL = 12
 _NOTICE = (
@@ -57,9 +60,11 @@ def scan_licenses(
     """One row per notice: ``doc_id``, ``license``, its place in ``text`` and how it departs from the template.
 
     ``start`` and the exclusive ``end`` count characters from 0. A template is compared with a block if
-    it saves at least the share ``min_saving`` of its own compressed size. The ``similarity`` of the words
-    must then reach ``min_similarity``; case, punctuation and line breaks do not count. ``differences`` lists
-    all other changes. A notice is not ``confirmed`` if one of these is a number, negation or restriction.
+    it saves at least the share ``min_saving`` of its own compressed size. Case, punctuation and line breaks
+    do not count for the ``similarity`` of the words, and ``differences`` lists all other changes. A notice is
+    not ``confirmed`` if one of these is a number, negation or restriction. Below ``min_similarity`` it is not
+    confirmed either, but still returned if it shares a word of :data:`CUES` with its template. The ``license``
+    of an unconfirmed notice only names the nearest template.
 
     A null text has no notices. Every row is scanned on its own, also if its id is null or repeated.
     Other columns are ignored, and an empty table gives no rows. Each template must match :data:`CUES`.
@@ -103,6 +108,12 @@ def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     return [_EQUIVALENTS.get(word, word) for word in words], [word.span() for word in found]
 
 
+def _cued(text: str, places: Sequence[tuple[int, int]]) -> list[int]:
+    """The numbers of the words that a cue touches."""
+    marked = {at for cue in re.finditer(CUES, text) for at in range(*cue.span())}
+    return [at for at, place in enumerate(places) if not marked.isdisjoint(range(*place))]
+
+
 def _spelled(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
@@ -113,8 +124,7 @@ class _Wording:
     def __init__(self, code: str, text: str, plain: zstandard.ZstdCompressor) -> None:
         self.license, self.plain = code, plain
         self.words, places = _words(text)
-        cues = [cue.span() for cue in re.finditer(CUES, text)]
-        self.cues = [at for at, (start, end) in enumerate(places) if any(a < end and start < b for a, b in cues)]
+        self.cues = _cued(text, places)
         # A dictionary must have at least eight bytes.
         dictionary = zstandard.ZstdCompressionDict(_spelled(self.words) + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
         self.primed = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary)
@@ -135,6 +145,7 @@ class _Wording:
         comparison = SequenceMatcher(None, expected, actual, False)
         changes = [(expected[a:b], actual[c:d]) for kind, a, b, c, d in comparison.get_opcodes() if kind != "equal"]
         changed = [word for sides in changes for side in sides for word in side]
+        matched = [start + run.b + at for run in comparison.get_matching_blocks() for at in range(run.size)]
         is_denied = not _NEGATIONS.isdisjoint(words[max(start - 1, 0) : start])
         return {
             "license": self.license,
@@ -142,6 +153,8 @@ class _Wording:
             "end": start + len(actual),
             "similarity": comparison.ratio(),
             "agreement": len(expected) - 2 * len(changed),
+            "matched": matched,
+            "coverage": 2 * len(matched) - len(expected),
             "confirmed": not is_denied and not any(map(_DECISIVE.fullmatch, changed)),
             "differences": [{"expected": " ".join(old), "found": " ".join(new)} for old, new in changes],
         }
@@ -159,22 +172,50 @@ class _Matcher:
         uncued = [len(stretch) for _, text in wordings for stretch in re.split(CUES, text)]
         self.margin = _MARGIN_CHARS + max(uncued, default=0)
 
-    def _blocks(self, words: list[str]) -> Iterator[tuple[_Wording, slice]]:
+    def _blocks(self, words: list[str], extra: int) -> Iterator[tuple[_Wording, slice]]:
         """Each template with the words on which it falls if a cue of both is the same, and some to spare."""
         starts = ((wording, at - own) for at, word in enumerate(words) for wording, own in self.by_cue.get(word, ()))
         for wording, start in dict.fromkeys(starts):
-            spare = int(2 * (1 - self.min_similarity) * len(wording.words))
+            spare = int(2 * (1 - self.min_similarity) * len(wording.words)) + extra
             yield wording, slice(max(start - spare, 0), start + len(wording.words) + spare)
 
-    def notices_in(self, text: str) -> Iterator[dict]:
-        """The winners that do not overlap. Of two that do, the closer wording stays, then the greater saving."""
-        (words, places), winners, taken = _words(text), [], set()
-        for wording, block in self._blocks(words):
+    def _winners(self, words: list[str], extra: int = 0) -> Iterator[dict]:
+        """The comparison of each block with each template that saves enough bytes on it."""
+        for wording, block in self._blocks(words, extra):
             if (saved := wording.saving(words[block])) >= self.min_saving * wording.best_saving:
                 notice = wording.compare(words, block)
-                if notice["similarity"] >= self.min_similarity:
-                    winners.append(notice | {"saved_bytes": saved})
-        for notice in sorted(winners, key=itemgetter("confirmed", "agreement", "saved_bytes"), reverse=True):
-            if taken.isdisjoint(span := range(notice["start"], notice["end"])):
-                taken.update(span)
-                yield notice | {"start": places[span[0]][0], "end": places[span[-1]][1]}
+                is_close = notice["similarity"] >= self.min_similarity
+                yield notice | {"saved_bytes": saved, "close": is_close, "confirmed": is_close and notice["confirmed"]}
+
+    def notices_in(self, text: str) -> Iterator[dict]:
+        """The winners that do not overlap. Of two that do, the closer wording stays, then the greater saving.
+
+        Looser wordings are sought only between the close ones, so that they never displace one.
+        """
+        words, places = _words(text)
+        close = _apart(filter(itemgetter("close"), self._winners(words)), "confirmed", "agreement", "saved_bytes")
+        yield from _located(close, places)
+
+        cued = set(_cued(text, places))
+        edges = sorted(notice[edge] for notice in close for edge in ("start", "end"))
+        for start, end in itertools.batched([0, *edges, len(words)], 2):
+            if not cued.isdisjoint(range(start, end)):
+                winners = (notice for extra in _EXTRA_WORDS for notice in self._winners(words[start:end], extra))
+                loose = (notice for notice in winners if any(start + at in cued for at in notice["matched"]))
+                yield from _located(_apart(loose, "coverage", "similarity", "saved_bytes"), places[start:end])
+
+
+def _apart(notices: Iterable[dict], *merits: str) -> list[dict]:
+    """The notices, best first, without those that overlap a better one."""
+    kept, taken = [], set()
+    for notice in sorted(notices, key=itemgetter(*merits), reverse=True):
+        if taken.isdisjoint(span := range(notice["start"], notice["end"])):
+            taken.update(span)
+            kept.append(notice)
+    return kept
+
+
+def _located(notices: Iterable[dict], places: Sequence[tuple[int, int]]) -> Iterator[dict]:
+    """The notices with their extent in characters instead of words."""
+    for notice in notices:
+        yield notice | {"start": places[notice["start"]][0], "end": places[notice["end"] - 1][1]}

@@ -58,6 +58,21 @@ def test_only_harmless_differences_are_confirmed(spark):
     ]
 
 
+def test_short_statements_with_inserted_words_are_returned_unconfirmed(spark):
+    statements = [
+        ("MIT", "Distributed under the {} MIT License", "terms of the"),
+        ("ISC", "Licensed under the {} ISC License", "terms and conditions of the very permissive"),
+        ("BSD-3-Clause", "Released under {} the BSD 3-Clause License", "the terms of"),
+    ]
+    expected = [(code, around.format(added), False, [("", added)]) for code, around, added in statements]
+    expected.append(("MIT", "Licensed under the MIT License", True, []))
+    text = ".\n".join([prose(1), *[wording for _, wording, _, _ in expected], prose(2)])
+    assert [
+        (row.license, text[row.start : row.end], row.confirmed, list(map(tuple, row.differences)))
+        for row in notices(spark, text)
+    ] == expected
+
+
 def test_own_templates(spark):
     own = Template("House", "Use of this text needs a licence from the house of Bako")
     assert [row.license for row in notices(spark, own.wording, MIT_GRANT, templates=[own])] == ["House"]
