@@ -22,9 +22,6 @@ ship_with_tasks(__name__)
 
 _PIECE = ["icao24", "leg_no", "piece"]
 
-# A spiral sheds only one turn per split. What is still too long after this many is halved instead.
-_FARTHEST_SPLITS = 40
-
 
 def simplify(silver: DataFrame, tolerance_km: float = 0.5, piece_rows: int = 16_384) -> DataFrame:
     """The reports that suffice to draw each leg within ``tolerance_km`` of all its positions.
@@ -58,12 +55,12 @@ def _split_long_pieces(points: DataFrame, tolerance: float, piece_rows: int) ->
         return pa.array(_angle_to_arc(point, np.arange(len(point)), start, end))
 
     row_no, fix, short = F.col("row_no"), F.struct("row_no", "latitude", "longitude"), []
-    for splits in itertools.count():
+    while True:
         points = materialize(points)
         arcs = points.groupBy(*_PIECE).agg(
             F.min(fix).alias("start"), F.max(fix).alias("end"), F.count("*").alias("rows")
         )
-        long = Lookup.of(arcs.where(F.col("rows") > piece_rows))
+        long = _fresh_lookup(arcs.where(F.col("rows") > piece_rows))
         if not long.size:
             return reduce(DataFrame.unionByName, short, points)
         short.append(long.join(points, _PIECE, "anti"))
@@ -71,15 +68,23 @@ def _split_long_pieces(points: DataFrame, tolerance: float, piece_rows: int) ->
         on_arcs = long.join(points, _PIECE)
         error = angle_off_arc(*[f"{of}{axis}" for of in ("", "start.", "end.") for axis in ("latitude", "longitude")])
         middle = F.expr("(start.row_no + end.row_no) DIV 2")
-        candidate = row_no if splits < _FARTHEST_SPLITS else middle
-        rank = F.struct(error.alias("error"), -F.abs(row_no - middle), candidate.alias("cut"))
+        rank = F.struct(error.alias("error"), -F.abs(row_no - middle), row_no.alias("cut"))
         worst = on_arcs.withColumn("rank", rank).groupBy(*_PIECE).agg(F.max("rank").alias("worst"))
 
         piece, cut = F.col("piece"), F.col("worst.cut")
         is_end = row_no.isin(F.col("start.row_no"), F.col("end.row_no"))
         halves = F.array_compact(F.array(F.when(row_no <= cut, piece), F.when(row_no >= cut, cut)))
         pieces = F.when(F.col("worst.error") > tolerance, halves).when(is_end, F.array(piece))
-        points = Lookup.of(worst).join(on_arcs, _PIECE).withColumn("piece", F.explode(pieces)).select(points.columns)
+        judged = _fresh_lookup(worst).join(on_arcs, _PIECE)
+        points = judged.withColumn("piece", F.explode(pieces)).select(points.columns)
+
+
+def _fresh_lookup(rows: DataFrame) -> Lookup:
+    """A lookup without Spark's estimate of its size.
+
+    Estimates survive checkpoints and joins multiply them, so their digits would quadruple with every split.
+    """
+    return Lookup.of(rows.sparkSession.createDataFrame(rows.rdd, rows.schema))
 
 
 def _needed_points(points: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarray:

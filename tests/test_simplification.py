@@ -79,6 +79,15 @@ def test_a_long_leg_keeps_no_more_than_it_needs(spark, latitude, kept):
     assert sorted(row.time_position for row in simplify(reports).collect()) == kept
 
 
+def test_a_leg_that_sheds_one_turn_per_split_keeps_only_its_corners(spark):
+    corners = np.arange(46)
+    steps = np.arange(7 * corners[-1] + 1)
+    latitudes = np.interp(steps, 7 * corners, (-0.95) ** corners)
+    reports = silver(spark, [report(i, latitude=value, longitude=i / 10_000) for i, value in enumerate(latitudes)])
+    kept = sorted(row.time_position - MIDNIGHT for row in simplify(reports, piece_rows=16).collect())
+    assert kept == list(7 * corners)
+
+
 def test_groups_reach_the_kernel_whole_and_sorted_however_arrow_cuts_them(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
 
