@@ -37,18 +37,22 @@ _SETTINGS_PATHS = "env\\b|conf|settings|credential|secret|deploy|\\.(ya?ml|ini|p
 
 _CONTEXT_CHARS = 80
 _TOKEN = r"[\w+/-]"
-_CANDIDATE = "|".join(
+_KNOWN_SHAPE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]{16,}+-----END [A-Z ]{0,20}PRIVATE KEY-----",
         r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
-        # The password in a URL, and any value given to a name that suggests a credential.
+        # The password in a URL.
         r"(?<=:)(?<=://[\w.-]{1,32}:)[^\s@/]{4,}+(?=@)",
-        r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)[^\s"',;]{6,}+""",
-        # A long run that is not just a word, as it has a digit or a capital after a small letter.
-        rf"(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:\d|[a-z][A-Z])){_TOKEN}++(?:==?(?![\w\"']))?",
     ]
 )
-CANDIDATE = rf"(?<!{_TOKEN})(?:{_CANDIDATE})"
+# A long run that is not just a word, as it has a digit or a capital after a small letter.
+_LONG_RUN = rf"(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:\d|[a-z][A-Z])){_TOKEN}++(?:==?(?![\w\"']))?"
+# From a name that suggests a credential to its value. The match before may have taken the sign already.
+_NAME = "(?i:password|passwd|pwd|secret|token|key)"
+_SIGN = r"""["']?[ \t]*+[=:]"""
+_ASSIGNMENT = rf"""(?:(?<=\w)(?={_SIGN})(?<={_NAME}){_SIGN}|(?<=[=:])(?<={_NAME}["']?[=:]))[ \t]*+["']??"""
+# A look-behind cannot span blanks of any length, so group 1 matches the assignment. The rest is the candidate.
+CANDIDATE = rf"""({_ASSIGNMENT})(?:{_KNOWN_SHAPE}|[^\s"',;]{{6,}}+)|(?<!{_TOKEN})(?:{_KNOWN_SHAPE}|{_LONG_RUN})"""
 
 
 def describe(candidate: Column, before: Column, after: Column, path: Column) -> Column:
@@ -64,7 +68,9 @@ def describe(candidate: Column, before: Column, after: Column, path: Column) ->
     def changes(pattern: str) -> Column:
         return per_character(F.regexp_count(candidate, F.lit(pattern)))
 
-    lead = F.substring_index(F.right(before, F.lit(_CONTEXT_CHARS)), "\n", -1)
+    # Alignment must not push a setting's name out of the context.
+    unpadded = F.regexp_replace(before, r"[ \t]{2,}+", " ")
+    lead = F.substring_index(F.right(unpadded, F.lit(_CONTEXT_CHARS)), "\n", -1)
     trail = F.substring_index(F.left(after, F.lit(_CONTEXT_CHARS)), "\n", 1)
     words_before, words_after = F.substring_index(_words(lead), " ", -3), F.substring_index(_words(trail), " ", 3)
     features = {
@@ -159,11 +165,16 @@ def redact_secrets(
 def _judged(documents: DataFrame, forest: Forest, path_column: str) -> DataFrame:
     """Each ``row`` with its ``candidates``, their ``probabilities``, and if it has any, the ``gaps`` around."""
     path = text_of(path_column) if path_column in documents.columns else F.lit("")
-    found = wrap(documents, candidates=F.regexp_extract_all(text_of(), F.lit(CANDIDATE), 0), path=path)
+    found = wrap(documents, matches=F.regexp_extract_all(text_of(), F.lit(CANDIDATE), 0), path=path)
+    has_any = F.size("matches") > 0
+    assignments = F.when(has_any, F.regexp_extract_all("row.text", F.lit(CANDIDATE), 1)).otherwise(F.array())
+    candidates = F.zip_with("matches", "assignments", lambda match, sign: F.substr(match, F.length(sign) + 1))
+    around = F.zip_with(F.split("row.text", CANDIDATE), "assignments", lambda gap, sign: F.concat_ws("", gap, sign))
     gaps = F.col("gaps")
     features = F.transform("candidates", lambda each, at: describe(each, gaps[at], gaps[at + 1], F.col("path")))
     return (
-        found.withColumn("gaps", F.when(F.size("candidates") > 0, F.split("row.text", CANDIDATE)))
+        found.withColumn("assignments", assignments)
+        .withColumns({"candidates": candidates, "gaps": F.when(has_any, around)})
         .withColumn("features", features)
         .withColumn("probabilities", F.expr(f"transform(features, seen -> {forest.probability_sql('seen')})"))
     )

@@ -47,6 +47,30 @@ def test_secrets_are_located_and_look_alikes_are_cleared(spark, forest):
     assert secrets == 2 * [secret for _, secret in SECRETS]
 
 
+def test_short_passwords_in_aligned_settings_are_found_and_masked(spark, forest):
+    password, wide = "Xk3!pq9z", " " * 500
+    settings = [
+        'password = "{}"',
+        'password    = "{}"',
+        "db_passwd\t=\t{}",
+        '"secret" \t:   "{}",',
+        "api_key:      {}",
+        f"pwd{wide}={wide}'{{}}'",
+    ]
+    block = "\n".join([*settings, "colour      = yellow"])
+    text = block.replace("{}", password)
+    given = documents(spark, [(1, text)])
+    found = [(text[row.start : row.start + row.length], row.is_secret) for row in scan_secrets(given, forest).collect()]
+    assert found == len(settings) * [(password, True)]
+    assert redact_secrets(given, forest).first().text == block.replace("{}", REDACTED)
+
+
+def test_a_password_in_a_url_may_start_with_a_quote(spark, forest):
+    text = "https://token:'Xk3pq9z,w7@localhost"
+    found = scan_secrets(documents(spark, [(1, text)]), forest).collect()
+    assert [text[row.start : row.start + row.length] for row in found] == ["'Xk3pq9z,w7"]
+
+
 def test_held_out_findings_are_judged_well(spark, forest):
     held_out = starter_findings(spark, 1_200, seed=1).select(
         F.col("is_secret").cast("bigint").alias("doc_id"), F.concat(
