@@ -53,6 +53,15 @@ _SIGN = r"""["']?[ \t]*+[=:]"""
 _ASSIGNMENT = rf"""(?:(?<=\w)(?={_SIGN})(?<={_NAME}){_SIGN}|(?<=[=:])(?<={_NAME}["']?[=:]))[ \t]*+["']??"""
 # A look-behind cannot span blanks of any length, so group 1 matches the assignment. The rest is the candidate.
 CANDIDATE = rf"""({_ASSIGNMENT})(?:{_KNOWN_SHAPE}|[^\s"',;]{{6,}}+)|(?<!{_TOKEN})(?:{_KNOWN_SHAPE}|{_LONG_RUN})"""
+# Every text with a candidate has one of these. They all hang on a capital, a digit or a sign, so that looking
+# for them costs most characters a single test.
+_TRACES = [
+    r"(?<=-----B|eyJ)",
+    r"(?<=:)//",
+    rf"""(?<=[=:])(?<=(?:{_NAME}|["' \t])[=:])""",
+    rf"(?<=\d|[a-z][A-Z]){_TOKEN}*+(?<={_TOKEN}{{16}})",
+]
+TRACE = rf"[0-9A-Z=:](?:{'|'.join(_TRACES)})"
 
 
 def describe(candidate: Column, before: Column, after: Column, path: Column) -> Column:
@@ -165,7 +174,8 @@ def redact_secrets(
 def _judged(documents: DataFrame, forest: Forest, path_column: str) -> DataFrame:
     """Each ``row`` with its ``candidates``, their ``probabilities``, and if it has any, the ``gaps`` around."""
     path = text_of(path_column) if path_column in documents.columns else F.lit("")
-    found = wrap(documents, matches=F.regexp_extract_all(text_of(), F.lit(CANDIDATE), 0), path=path)
+    matches = F.when(text_of().rlike(TRACE), F.regexp_extract_all(text_of(), F.lit(CANDIDATE), 0))
+    found = wrap(documents, matches=matches.otherwise(F.array()), path=path)
     has_any = F.size("matches") > 0
     assignments = F.when(has_any, F.regexp_extract_all("row.text", F.lit(CANDIDATE), 1)).otherwise(F.array())
     candidates = F.zip_with("matches", "assignments", lambda match, sign: F.substr(match, F.length(sign) + 1))

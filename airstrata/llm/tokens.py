@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -11,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from airstrata.llm.arrays import chunks_by_bytes, offsets_of, places_in_runs
 from airstrata.llm.frames import broadcast_with_code, text_of
@@ -26,6 +28,32 @@ _REMEMBERED_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 100
 _SEPARATOR = "~"
 
+_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
+_MARKS = ".,;:!?"
+# How tokenizers of the CLIP family prepare a text: lower-case it, and cut it where a run of letters ends.
+_CUTS_AT_LETTERS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
 
 def tokenize_in_pieces(
     documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int = 0, by_word: bool = False
@@ -46,7 +74,7 @@ def tokenize_in_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker keeps a broadcast value between tasks, and with it the words that it has learned.
-    encoder = broadcast_with_code(documents.sparkSession, (_WordEncoder if by_word else _TextEncoder)(tokenizer))
+    encoder = broadcast_with_code(documents.sparkSession, (_word_encoder if by_word else _TextEncoder)(tokenizer))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -93,30 +121,88 @@ class _WordEncoder(_TextEncoder):
             return self._encode_each(words)
         return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
 
-    def _learn(self, words: pa.Array) -> None:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        calls = [self._encode_together(list(some)) for some in batched(listed, _WORDS_PER_CALL)]
-        ids, counts = map(np.concatenate, zip(*calls))
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids = pa.concat_arrays([self.ids, pa.ListArray.from_arrays(offsets_of(counts), ids)])
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        return _in_calls(self._encode_together, words)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those met for the first time are encoded and remembered."""
         while self.words.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
             self.words, self.ids = self.words[: len(self.words) // 2], self.ids[: len(self.ids) // 2]
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-
-        met = pc.index_in(self.words, words.dictionary)
-        entries = np.full(len(words.dictionary), -1, np.int32)
+        met = pc.index_in(self.words, words)
+        entries = np.full(len(words), -1, np.int32)
         entries[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
         if len(unknown := np.flatnonzero(entries < 0)):
-            entries[unknown] = len(self.words) + np.arange(len(unknown))
-            self._learn(words.dictionary.take(unknown))
-        ids = self.ids.take(entries[words.indices.to_numpy()])
+            entries[unknown], new = len(self.words) + np.arange(len(unknown)), words.take(unknown)
+            self.ids = pa.concat_arrays([self.ids, self._encode_new(new)])
+            self.words = pa.concat_arrays([self.words, new])
+        return self.ids.take(entries)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
 
 
+class _StemEncoder(_WordEncoder):
+    """Learns "Word", "word," and "word." as one stem, for a tokenizer that :data:`_CUTS_AT_LETTERS` describes.
+
+    A stem is Latin-1 letters in lower case, which such a tokenizer neither changes nor cuts. So stems go
+    straight to its model. Every other word takes the whole way.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    @cached_property
+    def bare(self) -> Tokenizer:
+        """The model alone. Made in the worker, where it shares the tokenizer's vocabulary."""
+        bare, as_bytes = Tokenizer(self.tokenizer.model), pre_tokenizers.ByteLevel(False, use_regex=False)
+        bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        return bare
+
+    def _encode_stems(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(self.bare.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, ID_TYPE)
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(stems) else self._encode_together(stems)
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        is_stem = pc.and_(pc.equal(pc.utf8_ltrim(words, _LETTERS), ""), pc.not_equal(words, ""))
+        others = _in_calls(self._encode_together, words.filter(pc.invert(is_stem)))
+        stems = _in_calls(self._encode_stems, words.filter(is_stem))
+        return pa.concat_arrays([others, stems]).take(pc.sort_indices(pc.sort_indices(is_stem)))
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        tails = pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(tails, _MARKS), "")
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+        parts = pa.concat_arrays([heads, pc.if_else(is_plain, tails, "")]).dictionary_encode()
+        ids = super()._look_up(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
+
+def _word_encoder(tokenizer: Tokenizer) -> _WordEncoder:
+    settings = json.loads(tokenizer.to_str())
+    has_stems = (
+        all(settings[step] == expected for step, expected in _CUTS_AT_LETTERS.items())
+        and settings["model"].get("end_of_word_suffix") == "</w>"
+        and all(added["content"].strip(_LETTERS + _MARKS) for added in settings["added_tokens"])
+    )
+    return (_StemEncoder if has_stems else _WordEncoder)(tokenizer)
+
+
+def _in_calls(encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], words: pa.Array) -> pa.ListArray:
+    if not len(words):
+        return pa.array([], pa.list_(pa.uint32()))
+    listed = words.to_numpy(zero_copy_only=False).tolist()
+    ids, counts = map(np.concatenate, zip(*[encode(list(some)) for some in batched(listed, _WORDS_PER_CALL)]))
+    return pa.ListArray.from_arrays(offsets_of(counts), ids)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     document, piece = places_in_runs(-(-counts // max_tokens))
     start = piece * max_tokens

@@ -4,9 +4,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from airstrata.llm import tokens
 from airstrata.llm.packing import assemble_sequences, pack_pieces, sum_of_squares
 from airstrata.llm.tokens import tokenize_in_pieces
 from tests.llm.builders import assert_own_columns_survive, documents, odd_rows, unordered, with_clashing_columns
@@ -106,3 +108,22 @@ def test_a_length_that_cannot_be_placed_gets_no_place(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert pack_pieces(tokenize_in_pieces(documents(spark, []), tokenizer_file(), 8), 8).collect() == []
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_the_marks_after_it():
+    encoder = tokens._word_encoder(Tokenizer.from_file(tokenizer_file()))
+    encoder.encode(pa.array(["Größe größe, größe. GRÖßE, Été", "été. ÉTÉ"]))
+    assert sorted(filter(None, encoder.words.to_pylist())) == [",", ".", "größe", "été"]
+
+
+def test_words_of_any_characters_keep_their_ids_while_the_encoder_forgets(monkeypatch):
+    # Jumbled text, made up for the test.
+    bits = [*map(chr, range(0x100)), *"aeJIs.,!?' " * 12, *"̌́̇İΣǅ日🙂", "'ll", "</w>", "<|endoftext|>"]
+    draw, tokenizer = random.Random(3), Tokenizer.from_file(tokenizer_file())
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 20_000)
+    encoder = tokens._word_encoder(tokenizer)
+    for size in 0, 1, 2, 3, 5, 40:
+        texts = ["".join(draw.choices(bits, k=size)) for _ in range(2_000)]
+        ids, bounds = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == expected

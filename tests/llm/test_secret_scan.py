@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstrata.llm.secret_examples import starter_findings
-from airstrata.llm.secret_scan import REDACTED, redact_secrets, scan_secrets, train_filter
+from airstrata.llm.secret_scan import CANDIDATE, REDACTED, TRACE, redact_secrets, scan_secrets, train_filter
 from tests.llm.builders import assert_own_columns_survive, documents, odd_rows, prose, unordered, with_clashing_columns
 
 
@@ -114,3 +114,14 @@ def test_redaction_changes_nothing_else_even_in_odd_rows(spark, forest):
 
 def test_an_empty_table_gives_no_rows(spark, forest):
     assert scan_secrets(documents(spark, []), forest).collect() == []
+
+
+def test_every_text_with_a_candidate_has_a_trace_and_plain_prose_has_none(spark):
+    bits = [*"=:\"' \t\n@-_/é𝄞1aZ", "key", "PWD", "Token", "secret", "abcdefgh", "://me:", "eyJabcdefgh", ".abcdefgh"]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(bits, k=8)) for _ in range(60_000)]
+    texts += [around.format(secret) for around, secret in SECRETS] + LOOK_ALIKES + ["eyJabcdefgh.abcdefgh.abcdefgh"]
+    text = F.col("text")
+    traced = documents(spark, enumerate(texts)).where(text.rlike(CANDIDATE)).select(text.rlike(TRACE)).collect()
+    assert len(traced) > 1_000 and all(row[0] for row in traced)
+    assert documents(spark, [(0, f"Note: in 1999 {prose(1)}")]).where(text.rlike(TRACE)).isEmpty()
