@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(app_name: str) -> SparkSession:
     """The active session, or a new one with :data:`RECOMMENDED_SETTINGS`."""
@@ -39,6 +41,23 @@ def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iter
             spark.conf.unset(key)
 
 
+@contextmanager
+def at_most_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Within the block, share out a shuffle among no more than ``count`` tasks, if that is given."""
+    if count is None or count >= shuffle_partitions(spark):
+        yield
+        return
+    before = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session shares out a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))

@@ -31,6 +31,9 @@ from airstrata.workspace import run_folder
 RESTART_TIME = datetime(2026, 1, 2, tzinfo=UTC)
 CATCH_UP_BYTES = 10_000_000
 
+# Files of about a megabyte fill a limited micro-batch, and let several tasks read it.
+_BACKLOG_FILE_ROWS = 45_000
+
 _WHERE_IN_THE_AIR = (*REPORT_KEY, "latitude", "longitude", "baro_altitude", "on_ground")
 
 
@@ -64,7 +67,8 @@ def silver_stream_rate_limited(
     spark: SparkSession, data_dir: str, max_bytes: int = CATCH_UP_BYTES
 ) -> DataFrame:
     """Catch up on a backlog in micro-batches of limited size; list each key with its batch."""
-    replay = Replay.of(dataset.bronze_reports(spark, data_dir), utc_days("polled_at"), keep_journal=True)
+    bronze = dataset.bronze_reports(spark, data_dir)
+    replay = Replay.of(bronze, utc_days("polled_at"), keep_journal=True, file_rows=_BACKLOG_FILE_ROWS)
     replay.deliver_all()
     replay.resume(layers.start_silver_stream, replace(BACKLOG, max_bytes=max_bytes))
     silver = silver_table(replay.table).read_or_empty(spark)

@@ -47,16 +47,17 @@ class Replay:
     journal: str | None
 
     @classmethod
-    def of(cls, rows: DataFrame, delivery: Column, keep_journal: bool = False) -> Replay:
+    def of(cls, rows: DataFrame, delivery: Column, keep_journal: bool = False, file_rows: int | None = None) -> Replay:
         """Sort all rows, unchanged, into deliveries by a whole number, the order of their arrival.
 
         This takes one pass however many deliveries there are. Pass only the columns that the job
-        reads: writing them is most of the cost of a replay.
+        reads: writing them is most of the cost of a replay. No file gets more than ``file_rows`` rows, if given.
         """
         spark = rows.sparkSession
         folder = run_folder(spark, "replay")
         waiting = f"{folder}/waiting"
-        rows.withColumn("delivery", delivery).write.save(waiting, partitionBy="delivery")
+        limit = {} if file_rows is None else {"maxRecordsPerFile": file_rows}
+        rows.withColumn("delivery", delivery).write.save(waiting, partitionBy="delivery", **limit)
         return cls(
             spark,
             waiting,

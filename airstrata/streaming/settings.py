@@ -1,6 +1,7 @@
 """How a stream runs: its pace, where it keeps its state and how it writes its checkpoint.
 
-All Spark settings here are defaults. Whatever the session sets itself wins.
+The Spark settings here are defaults. Whatever the session sets itself wins, except that its number of
+shuffle partitions is only an upper bound for a stream whose micro-batches are limited in size.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airstrata.session import temporary_defaults
+from airstrata.session import at_most_partitions, temporary_defaults
 from airstrata.sources import storage
 
 _CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -24,6 +25,9 @@ _STATE_ON_DISK = {
 # A failure repeats one micro-batch, so this is the most work that it can cost.
 _BATCH_BYTES = 1 << 30
 
+# Every partition commits its state and writes a file in every micro-batch. Less input is not worth that.
+_PARTITION_BYTES = 2 << 20
+
 # A run that never waits for input needs no extra batches to expire state: its next batch does that.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -56,13 +60,23 @@ WITHOUT_PAUSE = Pace(interval="0 seconds", max_bytes=None)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Start a stream at ``pace``, leaving the session's settings as they were."""
+    """Start a stream at ``pace``, leaving the session's settings as they were.
+
+    Small micro-batches get one partition per core. A checkpoint keeps the number that it began with.
+    """
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
+    defaults = _defaults(spark, checkpoint, pace)
     # A stream copies the session's settings as it starts, and has no other way of taking these.
-    with temporary_defaults(spark, _defaults(spark, checkpoint, pace)):
+    with temporary_defaults(spark, defaults), at_most_partitions(spark, _useful_partitions(spark, pace)):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
+def _useful_partitions(spark: SparkSession, pace: Pace) -> int | None:
+    if pace.max_bytes is None:
+        return None
+    return max(spark.sparkContext.defaultParallelism, pace.max_bytes // _PARTITION_BYTES)
+
+
 def _defaults(spark: SparkSession, checkpoint: str, pace: Pace) -> dict[str, str]:
     defaults = dict(_STATE_ON_DISK)
     if pace.interval in (None, WITHOUT_PAUSE.interval):

@@ -5,6 +5,7 @@ import time
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -525,3 +526,22 @@ def test_sessions_need_no_stream_state(rig):
     stream = rig(sessions.start_contact_sessions, schemas.BRONZE)
     stream.deliver(*[report(second) for second in range(50)])
     assert [rows for event, rows in stream.events("event", "state_rows") if event == "batch"] == [0]
+
+
+def test_small_batches_keep_one_state_partition_per_core_however_many_the_session_has(spark, rig, setting):
+    stream, cores = rig(layers.start_silver_stream, schemas.BRONZE), spark.sparkContext.defaultParallelism
+    setting("spark.sql.shuffle.partitions", cores + 5)
+    land(stream.source, [report(0), report(0), report(1)], schemas.BRONZE)
+    query = stream.start(Pace(None, 1_000_000))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == cores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+
+    stream.deliver(report(1), report(2), pace=Pace(None, None))
+    assert stream.stored("time_position") == [(MIDNIGHT + second,) for second in range(3)]
+
+
+def test_a_replay_can_cut_its_deliveries_into_small_files(spark):
+    replay = Replay.of(spark.range(50, numPartitions=1), F.col("id") % 2, file_rows=10)
+    sizes = [pq.read_metadata(file).num_rows for file in spark.read.parquet(replay.waiting).inputFiles()]
+    assert sorted(sizes) == [5, 5, 10, 10, 10, 10]
