@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from airstrata import schemas
 from airstrata.operators import cleaning
+from airstrata.session import temporary_defaults
 from airstrata.sources.layers import SharedSilver, bronze_table, dated_silver_table, silver_table, with_date
 from airstrata.sources.tables import Table
 
+# A merge sorts what each task reads. Reports take ten times their stored size in memory, so larger splits spill.
+MERGE_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
+# The most files that a task of a merge may write, one per day, before a second shuffle is the lesser cost.
+_DAYS_PER_TASK = 16
+
 
 def quarantine_table(path: str) -> Table:
     """Bronze rows that cleaning rejects, with the reason."""
@@ -37,10 +44,16 @@ def merge_into_silver(
 
 
 def add_missing_reports(bronze: DataFrame, silver_path: str, now: datetime | None = None) -> int:
-    """:func:`merge_into_silver` for any bronze rows, such as those of a micro-batch."""
-    silver = SharedSilver.at(bronze.sparkSession, silver_path)
-    new = cleaning.missing_reports(bronze, silver.on_days_of(cleaning.valid_reports(bronze)))
-    return silver.append(cleaning.stamp_ingestion(new, now))
+    """:func:`merge_into_silver` for any bronze rows, such as those of a micro-batch.
+
+    The tasks that find the missing reports also write them, unless the rows span many days.
+    """
+    spark = bronze.sparkSession
+    silver = SharedSilver.at(spark, silver_path)
+    with temporary_defaults(spark, MERGE_SETTINGS):
+        days = silver.days_of(cleaning.valid_reports(bronze))
+        new = cleaning.missing_reports(bronze, silver.on_days(spark, days))
+        return silver.append(cleaning.stamp_ingestion(new, now), gather=len(days) > _DAYS_PER_TASK)
 
 
 def quarantine_rejects(spark: SparkSession, bronze_path: str, quarantine_path: str) -> int:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata import schemas
 from airstrata.functions.clock import utc_date
-from airstrata.sources.tables import Table
+from airstrata.sources.tables import Partition, Table
 
 
 def polls_table(path: str) -> Table:
@@ -48,16 +49,25 @@ class SharedSilver:
         is_flat = silver_table(path).stored_layout(spark) == []
         return cls(silver_table(path) if is_flat else dated_silver_table(path))
 
-    def on_days_of(self, reports: DataFrame) -> DataFrame:
-        """At least the stored reports of the same dates. With partitions, no other day is opened."""
-        stored = self.table.read_or_empty(reports.sparkSession)
+    def days_of(self, reports: DataFrame) -> set[Partition]:
+        """The partitions in which the reports belong; none if the table has none."""
+        return self.table.partitions_of(with_date(reports)) if self.table.partition_by else set()
+
+    def on_days(self, spark: SparkSession, days: Collection[Partition]) -> DataFrame:
+        """At least the stored reports of some days. With partitions, no other day is opened."""
+        stored = self.table.read_or_empty(spark)
         if not self.table.partition_by:
             return stored
-        return stored.where(self.table.in_partitions(self.table.partitions_of(with_date(reports)))).drop("date")
+        return stored.where(self.table.in_partitions(days)).drop("date")
+
+    def on_days_of(self, reports: DataFrame) -> DataFrame:
+        """:meth:`on_days` for the dates of ``reports``."""
+        return self.on_days(reports.sparkSession, self.days_of(reports))
 
-    def append(self, reports: DataFrame) -> int:
-        """Add silver rows; returns their number."""
-        return self.table.write(with_date(reports) if self.table.partition_by else reports, "append").rows
+    def append(self, reports: DataFrame, gather: bool = True) -> int:
+        """Add silver rows; returns their number. For ``gather``, see :class:`Table`."""
+        table = replace(self.table, gather=gather)
+        return table.write(with_date(reports) if table.partition_by else reports, "append").rows
 
 
 def gold_table(path: str) -> Table:

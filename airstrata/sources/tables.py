@@ -64,6 +64,8 @@ class Table:
         file_format: By default the session's ``spark.sql.sources.default``, normally Parquet.
         default_mode: The save mode of a write that names none.
         merge_schema: Whether an overwrite that does not say so may change the columns.
+        gather: Whether a write first shuffles each partition's rows together. Without that, every
+            task writes a file into each partition of which it has rows.
     """
 
     path: str
@@ -73,6 +75,7 @@ class Table:
     file_format: str | None = None
     default_mode: str = "append"
     merge_schema: bool = False
+    gather: bool = True
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything has been stored yet."""
@@ -285,7 +288,7 @@ class Table:
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that its file count follows its size."""
-        if not self.partition_by:
+        if not self.partition_by or not self.gather:
             return rows
         if not self.small_partitions:
             return rows.hint("rebalance", *self.partition_by)

@@ -11,7 +11,8 @@ from airstrata.operators.decoding import decode_polls
 from airstrata.operators.rollup import hourly_country_stats
 from airstrata.operators.watermarks import MAX_LEAD_SECONDS, is_ahead
 from airstrata.plans.gold import refresh_gold
-from airstrata.plans.silver import add_missing_reports
+from airstrata.plans.silver import MERGE_SETTINGS, add_missing_reports
+from airstrata.session import temporary_defaults
 from airstrata.sources.files import load_schema
 from airstrata.sources.layers import SharedSilver, bronze_table, gold_table, polls_table, silver_table
 from airstrata.streaming import sinks
@@ -89,7 +90,8 @@ def start_silver_merge_stream(
             add_missing_reports(batch, silver_path)
 
     bronze = Source(spark, bronze_table(bronze_path), checkpoint, pace)
-    return sinks.start_batches(bronze, bronze.rows(), merge_batch)
+    with temporary_defaults(spark, MERGE_SETTINGS):
+        return sinks.start_batches(bronze, bronze.rows(), merge_batch)
 
 
 def start_gold_stream(

@@ -2,6 +2,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airstrata import schemas
 from airstrata.operators.rollup import hourly_country_stats
@@ -228,3 +229,20 @@ def test_erasure_leaves_no_trace_in_any_file_and_spares_other_hours(spark, tmp_p
     every_file = data_files(tmp_path)
     assert erase_aircraft(spark, blocked, bronze, silver, gold) == {"silver": 0, "bronze": 0}
     assert data_files(tmp_path) == every_file
+
+
+@pytest.mark.parametrize(("days", "shuffles"), [(3, 1), (40, 2)])
+def test_a_merge_shuffles_its_rows_again_only_if_they_span_many_days(
+    spark, tmp_path, monkeypatch, capsys, days, shuffles
+):
+    def explain_and_write(rows):
+        rows.explain()
+        return DataFrameWriter(rows)
+
+    offered = [report(86_400 * day + second) for day in range(days) for second in (0, 0, 1, 2)]
+    bronze, silver = land(tmp_path / "bronze", offered, schemas.BRONZE), str(tmp_path / "silver")
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explain_and_write))
+    assert merge_into_silver(spark, bronze, silver) == 3 * days
+    assert capsys.readouterr().out.count("- Exchange ") == shuffles
+    assert len({file.parent.name for file in data_files(silver)}) == days
+    assert merge_into_silver(spark, bronze, silver) == 0
