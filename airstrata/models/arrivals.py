@@ -4,34 +4,49 @@ Every airfield is a candidate for every report, however far away. Naive Bayes we
 with odds that are counted on past trips. The time is the distance over the present speed, corrected by how
 long such stretches really took. The whole model is a few small tables of counts and medians.
 
-The pairs of reports and airfields are aggregated in the task that makes them, and never stored or shuffled.
+The pairs of reports and airfields never become rows. A task measures a few reports against all airfields at
+once, as arrays, and hands on only counts or winners.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.flight import FLIGHT_PHASES, flight_phase, is_airborne
-from airstrata.functions.geo import arc_km, unit_vector, wrap_degrees
+from airstrata.functions.geo import EARTH_RADIUS_KM, arc_km, unit_vector
 from airstrata.functions.validity import valid_coordinates
 from airstrata.functions.values import clamp, finite
+from airstrata.operators.batches import ship_with_tasks
 from airstrata.operators.lookups import Lookup
-from airstrata.places.routes import find_trips, reports_of_trips
+from airstrata.places.routes import ROUTE, find_trips, reports_of_trips
 from airstrata.schemas import REPORT_KEY
 from airstrata.session import shuffle_partitions
 from airstrata.workspace import materialize
 
+ship_with_tasks(__name__)
+
 _INPUTS = ("latitude", "longitude", "baro_altitude", "velocity", "true_track", "vertical_rate")
 _TYPICAL_SPEED = 200.0
 
 # A clue is the number of a bin on one of the scales. The last bin of each stands for an unknown value.
-_SCALES = 4 + len(FLIGHT_PHASES)
+_HEADING, _COURSE, _USE, _DISTANCE, _GLIDE = range(5)
+_SCALES = _GLIDE + len(FLIGHT_PHASES)
 _BINS = 64
 
 # Just enough to prefer the nearest of the airfields whose clues are the same.
 _LOG_ODDS_PER_KM = 1e-10
 
+_CLUE_INPUTS = ("origin_id", "origin_compass", "course", "position", "compass", "heading", "height_km", "phase")
+# Few enough for their arrays to stay in the processor's cache.
+_PAIRS_AT_ONCE = 50_000
+
 
 def predict_arrivals(silver: DataFrame, airfields: DataFrame, cut: int) -> DataFrame:
     """For each airborne report of a trip that took off from the epoch second ``cut`` on, truth and estimate.
@@ -60,12 +75,12 @@ def predict_arrivals(silver: DataFrame, airfields: DataFrame, cut: int) -> DataF
         .groupBy(stretch.alias("stretch"))
         .agg(F.percentile_approx(F.try_divide("remaining_seconds", direct_seconds), 0.5, 100).alias("delay"))
     )
-    score = sum(F.col("log_odds")[clue] for clue in _clues(F.col("visits"))) - _LOG_ODDS_PER_KM * F.col("distance_km")
     labels = (*REPORT_KEY, "destination_id", "remaining_seconds")
+    places = targets.toArrow().sort_by("airfield_id")
+    future = examples.where(is_future).select(*labels, "speed", *_CLUE_INPUTS)
     best = (
-        _options(examples.where(is_future), targets)
-        .withColumn("log_odds", _learn_log_odds(past, targets))
-        .withColumn("score", score)
+        _choose(future, places, _learn_log_odds(past, places))
+        .withColumn("distance_km", _distance_km())
         .groupBy(*labels, "phase", "speed")
         .agg(*[F.max_by(name, "score").alias(name) for name in ("airfield_id", "distance_km")])
     )
@@ -105,39 +120,106 @@ def _targets(airfields: DataFrame, past_trips: DataFrame) -> DataFrame:
     )
 
 
-def _options(examples: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each example with each target, and the ``distance_km`` between them."""
-    return examples.crossJoin(F.broadcast(targets)).withColumn("distance_km", _distance_km())
+def _learn_log_odds(past: DataFrame, places: pa.Table) -> np.ndarray:
+    """For each clue, how much likelier it is of the destination than of any airfield."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        right, seen = np.zeros((2, _SCALES * _BINS), np.int64)
+        visits = places["visits"].to_numpy()
+        for batch in batches:
+            start, end = (pc.index_in(batch[name], places["airfield_id"]).to_numpy() for name in ROUTE)
+            for rows, _, clues in _clues(batch, places):
+                for scale, bins in clues.items():
+                    _tally(seen, scale, bins)
+                    _tally(right, scale, bins[np.arange(len(bins)), end[rows]])
+            # A past trip must not count as its own evidence that an airfield is in use.
+            at_start, at_end = visits[start[start != end]], visits[end]
+            others_at_end = at_end - 1 - (start == end)
+            _tally(seen, _USE, _octaves(visits, 1), len(batch))
+            _tally(seen, _USE, _octaves(np.append(at_start, at_end), 1), -1)
+            _tally(seen, _USE, _octaves(np.append(at_start - 1, others_at_end), 1))
+            _tally(right, _USE, _octaves(others_at_end, 1))
+        yield pa.record_batch({"clue": np.arange(len(seen)), "right": right, "seen": seen}).filter(seen > 0)
 
-
-def _learn_log_odds(past: DataFrame, targets: DataFrame) -> Column:
-    """An array that says for each clue how much likelier it is of the destination than of any airfield."""
-    is_right = F.col("airfield_id") == F.col("destination_id")
-    # A past trip must not count as its own evidence that an airfield is in use.
-    own_visits = is_right.cast("int") + (F.col("airfield_id") == F.col("origin_id")).cast("int")
-    clues = _clues(F.col("visits") - own_visits)
     learned = (
-        _options(past, targets)
-        .select(is_right.alias("is_right"), *[clue.alias(f"clue_{at}") for at, clue in enumerate(clues)])
-        .unpivot("is_right", None, "kind", "clue")
+        past.select("destination_id", *_CLUE_INPUTS)
+        .sortWithinPartitions("origin_id")
+        .mapInArrow(count, "clue BIGINT, right BIGINT, seen BIGINT")
         .groupBy("clue")
-        .agg(F.log((F.count_if("is_right") + 1) / (F.count("*") / targets.count() + 1)).alias("log_odds"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("clue", "log_odds"))).alias("seen"))
+        .agg(F.log((F.sum("right") + 1) / (F.sum("seen") / len(places) + 1)))
+    )
+    log_odds = np.zeros(_SCALES * _BINS)
+    for clue, value in learned.collect():
+        log_odds[clue] = value
+    return log_odds
+
+
+def _choose(examples: DataFrame, places: pa.Table, log_odds: np.ndarray) -> DataFrame:
+    """Add the ``airfield_id``, ``target`` and ``score`` of the likeliest of all places."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_use = log_odds[_BINS * _USE + _octaves(places["visits"].to_numpy(), 1)]
+        for batch in batches:
+            best, best_scores = np.empty(len(batch), np.int64), np.empty(len(batch))
+            for rows, km, clues in _clues(batch, places):
+                scores = in_use - _LOG_ODDS_PER_KM * km
+                for scale, bins in clues.items():
+                    scores += log_odds[_BINS * scale :].take(bins)
+                best[rows], best_scores[rows] = scores.argmax(axis=1), scores.max(axis=1)
+            chosen = {name: places[name].take(best).combine_chunks() for name in ("airfield_id", "target")}
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | chosen | {"score": best_scores})
+
+    added = "airfield_id BIGINT, target STRUCT<x: DOUBLE, y: DOUBLE, z: DOUBLE>, score DOUBLE"
+    return examples.sortWithinPartitions("origin_id").mapInArrow(choose, f"{examples.schema.toDDL()}, {added}")
+
+
+def _clues(examples: pa.RecordBatch, places: pa.Table) -> Iterator[tuple[slice, np.ndarray, dict[int, np.ndarray]]]:
+    """Is the aircraft heading there, has it been since take-off, how far is it, does the height fit?
+
+    Yields a few rows of one origin at a time, with their kilometres to every place and their bins by scale.
+    Differences are taken in double precision; single precision is then enough to find their bins.
+    """
+    targets, position = _axes(places["target"].combine_chunks()), _axes(examples["position"]).T
+    east, north = (_axes(way).T for way in examples["compass"].flatten())
+    origin_compass = [_axes(way).T for way in examples["origin_compass"].flatten()]
+    heading, course, height_km, phase = (
+        examples[name].to_numpy(zero_copy_only=False)[:, None] for name in ("heading", "course", "height_km", "phase")
     )
-    every_clue = F.sequence(F.lit(0), F.lit(_SCALES * _BINS - 1))
-    return materialize(learned.select(F.transform(every_clue, lambda clue: F.zeroifnull(F.col("seen")[clue])))).scalar()
-
-
-def _clues(visits: Column) -> list[Column]:
-    """Is the aircraft heading there, has it been since take-off, is it in use, how far is it, does the height fit?"""
-    bins = [
-        _octave(2 * wrap_degrees(_bearing("compass", "target") - F.col("heading")), 1.5),
-        _octave(2 * wrap_degrees(_bearing("origin_compass", "target") - F.col("course")), 1.5),
-        _octave(visits, 1),
-        _octave(F.col("distance_km"), 1),
-        _BINS * F.col("phase") + _octave(F.col("distance_km") / (F.col("height_km") + 0.5), 3),
-    ]
-    return [(_BINS * scale + number).cast("int") for scale, number in enumerate(bins)]
+    sine, cosine = np.sin(np.radians(heading % 360)), np.cos(np.radians(heading % 360))
+    ahead, aside = sine * east + cosine * north, cosine * east - sine * north
+
+    origins, step = examples["origin_id"].to_numpy(), max(_PAIRS_AT_ONCE // len(places), 1)
+    for first, end in pairwise([0, *np.flatnonzero(origins[1:] != origins[:-1]) + 1, len(origins)]):
+        bearings = np.degrees(np.arctan2(*[(way[first, :, None] * targets).sum(axis=0) for way in origin_compass]))
+        for start in range(first, end, step):
+            rows = slice(start, min(start + step, end))
+            off_heading = np.arctan2(np.abs(np.float32(aside[rows] @ targets)), np.float32(ahead[rows] @ targets))
+            off_course = np.abs(np.float32(bearings - course[rows]))
+            km = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.float32(1 - position[rows] @ targets).clip(0, 2) / 2))
+            clues = {
+                _HEADING: _octaves(360 / np.pi * off_heading, 1.5),
+                _COURSE: _octaves(2 * np.minimum(off_course, 360 - off_course), 1.5),
+                _DISTANCE: _octaves(km, 1),
+                _GLIDE: np.int16(_BINS * phase[rows]) + _octaves(km / np.float32(height_km[rows] + 0.5), 3),
+            }
+            yield rows, km, clues
+
+
+def _axes(vectors: pa.StructArray) -> np.ndarray:
+    return np.stack([axis.to_numpy(zero_copy_only=False) for axis in vectors.flatten()])
+
+
+def _tally(counts: np.ndarray, scale: int, bins: np.ndarray, times: int = 1) -> None:
+    found = np.bincount(bins.ravel())
+    counts[_BINS * scale :][: len(found)] += times * found
+
+
+def _octaves(sizes: np.ndarray, bins_per_doubling: float) -> np.ndarray:
+    """:func:`_octave` of numbers that are not negative, with NaN for the unknown."""
+    bins = np.log2(1 + sizes)
+    bins *= bins_per_doubling
+    bins[np.isnan(bins)] = _BINS - 1
+    return bins.astype(np.int16)
 
 
 def _octave(value: Column, bins_per_doubling: float) -> Column:

@@ -8,7 +8,7 @@ import pytest
 
 from airstrata.models import altitude, anomalies, arrivals, corridors, forecast, landing, queries, regimes, sql
 from airstrata.sources import dataset
-from tests.builders import MIDNIGHT, airfield, airfields, report, silver
+from tests.builders import MIDNIGHT, NAN, airfield, airfields, report, silver
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.geometry import KM_PER_DEGREE
 
@@ -221,3 +221,23 @@ def test_a_far_destination_is_predicted_beyond_many_nearer_airfields_even_if_nob
     found = arrivals.predict_arrivals(silver(spark, reports), airfields(spark, fields), CUT).collect()
     assert [row.predicted_id for row in found] == 39 * [15]
     assert all(row.predicted_seconds == pytest.approx(row.remaining_seconds) for row in found)
+
+
+def test_airfields_are_scored_without_a_row_per_pair_and_alike_in_any_batches(spark, setting, capsys):
+    fields, reports = [airfield(100 + i, i % 80 - 40.0, i / 20 - 100.5) for i in range(4_000)], []
+    for trip in range(6):
+        longitude, start = 50.0 * trip - 120, CUT - MIDNIGHT + (0 if trip >= 4 else -20_000)
+        fields += [airfield(trip, 50.0, longitude), airfield(10 + trip, 70.0, longitude)]
+        for i, track in zip(range(41), [0.0, 360.0, -720.0, None, NAN] * 9):
+            flight = {"icao24": f"abc00{trip}", "longitude": longitude, "true_track": track}
+            reports.append(report(start + 240 * i, latitude=50 + i / 2, on_ground=i in (0, 40), **flight))
+    predicted = arrivals.predict_arrivals(silver(spark, reports), airfields(spark, fields), CUT)
+    predicted.explain()
+    assert "NestedLoop" not in capsys.readouterr().out
+    found = sorted(predicted.collect())
+    assert [row.destination_id for row in found] == 39 * [14] + 39 * [15]
+    for row, i in zip(found, 2 * [*range(1, 40)]):
+        # Without a heading, the origin can look likelier than the destination.
+        assert row.predicted_id == row.destination_id or (i % 5 >= 3 and row.predicted_id == row.destination_id - 10)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    assert sorted(predicted.select("*").collect()) == found
